@@ -1,0 +1,59 @@
+"""Small file operations on whichever file system a path names (HDFS, object store, local)."""
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones; none if the folder is missing."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def publish(spark: SparkSession, draft: str, target: str) -> None:
+    """Make a finished file or folder appear at ``target``, which must be free, by renaming it."""
+    system, location = locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    system.mkdirs(location.getParent())
+    if not system.rename(locate(spark, draft)[1], location):
+        raise OSError(f"could not rename {draft} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that readers see whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    system, location = locate(spark, draft)
+    stream = system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    publish(spark, draft, path)

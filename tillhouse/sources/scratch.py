@@ -1,0 +1,62 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts lineage, outlives any executor and tells Catalyst its true size.
+"""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.sources import files
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path under the checkpoint folder, grouped by application."""
+    application = spark.sparkContext.applicationId
+    return f"{_checkpoint_root(spark)}/tillhouse-{application}/{label}-{uuid4().hex}"
+
+
+class ScratchTable:
+    """``rows``, written once to a new folder and read back.
+
+    Attributes:
+        rows: the stored rows.
+        count: how many there are.
+        measures: the value of each aggregate passed by keyword, taken during the write.
+    """
+
+    def __init__(self, rows: DataFrame, label: str, **measures: Column) -> None:
+        spark = rows.sparkSession
+        self._folder = new_folder(spark, label)
+        observation = Observation()
+        aggregates = [measure.alias(name) for name, measure in measures.items()]
+        observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
+        observed.write.parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+        self.measures = observation.get
+        self.count: int = self.measures.pop("_count")
+
+    @property
+    def folder(self) -> str:
+        """Where the rows lie."""
+        return self._folder
+
+    def discard(self) -> None:
+        """Remove the folder that this object wrote. ``rows`` must not be used afterwards."""
+        system, location = files.locate(self.rows.sparkSession, self._folder)
+        system.delete(location, True)
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,35 @@
+"""What Spark knows about the size of a DataFrame without running it."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and local tables that ``rows`` reads."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the whole input is within ``spark.sql.files.maxPartitionBytes``."""
+    return input_bytes(rows) <= _sql_settings(rows).filesMaxPartitionBytes()
+
+
+def across_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input that a single task would scan, ahead of costly work on each row.
+
+    A larger input already has a task per split and is returned as it is.
+    """
+    if fits_one_task(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows
+
+
+def _sql_settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
