@@ -59,9 +59,13 @@ def summarize_block(block: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Yield a block's first events and what follows from each level that they can lead to.
 
     The level at the start of a block is unknown, but only a few are possible after its head.
+    A block that ends within its head has no outcomes.
     """
     latencies = chain.from_iterable(map(_latencies, block))
     head = list(islice(latencies, _HEAD_EVENTS))
+    if len(head) < _HEAD_EVENTS:
+        yield len(head), head, None, []
+        return
     lowest, highest = (_track(start, head)[1] for start in (0, _GREATEST_LATENCY))
     events, outcomes = len(head), [(0, level) for level in range(lowest, highest + 1)]
     while chunk := list(islice(latencies, _CHUNK_EVENTS)):
@@ -76,10 +80,10 @@ def combine_blocks(summaries: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     events, spikes, level = 0, 0, None
     for block in chain.from_iterable(batch.to_pylist() for batch in summaries):
         head_spikes, level = _track(level, block["head"])
-        rest = block["outcomes"][level - block["lowest_level"]]
-        events += block["event_count"]
-        spikes += head_spikes + rest["spikes"]
-        level = rest["level"]
+        events, spikes = events + block["event_count"], spikes + head_spikes
+        if block["outcomes"]:
+            rest = block["outcomes"][level - block["lowest_level"]]
+            spikes, level = spikes + rest["spikes"], rest["level"]
     yield events, spikes, level
 
 
