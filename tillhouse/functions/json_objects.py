@@ -3,8 +3,8 @@
 ``from_json`` alone is too forgiving for that: it reads ``7`` and ``"7"`` as the same string and
 ignores whatever follows the first value. Two preparations close the gaps:
 
-* Every string in the text gets a tag after its opening quote. A *raw value*, as returned here,
-  is therefore a decoded string behind the tag, or else the JSON text of another type.
+* Every string in the text is tagged with a space after its opening quote. A *raw value*, as
+  returned here, is therefore a decoded string behind the tag, or the JSON text of another type.
 * The text is parsed as the first element of an array whose second has an untagged key, which no
   tagged text can forge. Finding that key in place proves that the text was exactly one value.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAG = "s"
+_TAG = " "
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -66,13 +66,19 @@ def _fields(keys: Sequence[str]) -> str:
     return ", ".join(f"`{_TAG}{key.replace('`', '``')}`: string" for key in keys)
 
 
+def _tag(text: Column) -> Column:
+    """Without escaped quotes a plain replacement will do: a space after a string is harmless."""
+    by_pattern = F.regexp_replace(text, _STRING, f'"{_TAG}$1')
+    after_every_quote = F.replace(text, F.lit('"'), F.lit(f'"{_TAG}'))
+    return F.when(text.contains('\\"'), by_pattern).otherwise(after_every_quote)
+
+
 def _untag(tagged: Column) -> Column:
     return F.substr(tagged, F.lit(len(_TAG) + 1))
 
 
 def _parse(text: Column, object_type: str) -> Column:
-    tagged = F.regexp_replace(text, _STRING, f'"{_TAG}$1')
-    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
+    wrapped = F.concat(F.lit('{"items":['), _tag(text), F.lit(',{"end":""}]}'))
     parsed = F.from_json(wrapped, f"items array<{object_type}>, corrupt string", _STRICT)
     return F.transform(F.array(parsed), _sole_object)[0]
 

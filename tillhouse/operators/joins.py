@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.skew import SPLITS, hot_keys
 from tillhouse.sources.sizes import fits_broadcast
 
-_SALT = "_salt"
+SALT = "_salt"
 
 
 def join_on(
@@ -29,15 +29,18 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` (inner or left) without sending a hot key to one task.
 
     ``lookup`` is broadcast if its size allows. Otherwise ``facts`` is sampled for hot keys,
-    null included, and only those are salted.
+    null included, and only those are salted. If ``facts`` is costly to compute, name a cheaper
+    table with the same keys in ``keys_from``.
     """
     if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), key, how, null_safe=null_safe)
-    return salted_join(facts, lookup, key, how, hot_keys(facts, key), null_safe=null_safe)
+    hot = hot_keys(facts if keys_from is None else keys_from, key)
+    return salted_join(facts, lookup, key, how, hot, null_safe=null_safe)
 
 
 def salted_join(
@@ -52,17 +55,18 @@ def salted_join(
     """Spread the facts of each ``hot`` key over tasks and copy its lookup rows to all of them."""
     if hot is None:
         return join_on(facts, lookup, key, how, null_safe=null_safe)
-    splits = F.coalesce(SPLITS, F.lit(1))
+    every_salt = F.explode(F.coalesce(F.sequence(F.lit(1), SPLITS), F.array(F.lit(0))))
+    copies = _with_splits(lookup, key, hot).withColumn(SALT, every_salt).drop(SPLITS)
+    salted = with_salt(facts, key, hot)
+    return join_on(salted, copies, [*key, SALT], how, null_safe=null_safe).drop(SALT)
+
+
+def with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``SALT``: 0 for an ordinary key, and from 1 to its number of blocks for a ``hot`` one."""
+    flat = [name for name, kind in rows.dtypes if "map<" not in kind and "array<" not in kind]
     # The partition id separates identical rows and, unlike rand(), is the same in a retried task.
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), F.xxhash64(*_flat_columns(facts))), splits)
-    every_salt = F.explode(F.sequence(F.lit(0), splits - 1))
-    left, right = (
-        join_on(side, F.broadcast(hot), key, "left", null_safe=True)
-        .withColumn(_SALT, salt)
-        .drop(SPLITS)
-        for side, salt in ((facts, one_salt), (lookup, every_salt))
-    )
-    return join_on(left, right, [*key, _SALT], how, null_safe=null_safe).drop(_SALT)
+    salt = 1 + F.pmod(F.hash(F.spark_partition_id(), *flat), SPLITS)
+    return _with_splits(rows, key, hot).withColumn(SALT, F.zeroifnull(salt)).drop(SPLITS)
 
 
 def flag_matches(
@@ -74,5 +78,5 @@ def flag_matches(
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def _flat_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if "map<" not in kind and "array<" not in kind]
+def _with_splits(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    return join_on(rows, F.broadcast(hot), key, "left", null_safe=True)

@@ -1,14 +1,19 @@
 """Weighted PageRank with a guaranteed relative error on every node."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join, salted_join
 from tillhouse.operators.skew import hot_keys
+from tillhouse.session import min_block_rows, shuffle_partitions
 from tillhouse.sources.scratch import ScratchTable
 from tillhouse.sources.sizes import fits_broadcast
 
-_STEPS_PER_PASS = 4
+_STEPS_PER_PASS = 6
 
 
 def pagerank(
@@ -25,56 +30,48 @@ def pagerank(
     ``e`` of its limit: the error and the limit result from the change and the base through the
     same non-negative matrix.
     """
-    state = ScratchTable(_starting_scores(nodes, edges), "scores", **_measures())
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must lie in [0, 1) and tolerance above 0")
+    state = _store(_starting_scores(nodes, edges))
     if not state.count:
         return state.rows.select("node", "score")
-    links = ScratchTable(_links(state.rows, edges), "links")
-    broadcast_scores = fits_broadcast(state.rows)
-    hubs = None if broadcast_scores else hot_keys(links.rows, ["node"])
-
-    def step(scores: DataFrame, base: float) -> DataFrame:
-        sent = scores.select("node", "score")
-        sent = F.broadcast(sent) if broadcast_scores else sent
-        return (
-            salted_join(links.rows, sent, ["node"], "inner", hubs)
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-                F.max_by("score", "out_weight").alias("earlier_score"),
-                F.max("out_weight").alias("out_weight"),
-            )
-        )
 
     # Scaling to a sum of 1 can about double the error.
     allowed_change = tolerance / (2 + tolerance)
-    while True:
-        base = (state.measures["total"] - damping * state.measures["linked"]) / state.count
-        scores = state.rows
-        for _ in range(_STEPS_PER_PASS):
-            scores = step(scores, base)
-        state, earlier = ScratchTable(scores, "scores", **_measures()), state
-        earlier.discard()
-        if state.measures["change"] <= allowed_change * base:
-            links.discard()
-            share = F.col("score") / state.measures["total"]
-            return state.rows.select("node", share.alias("score"))
-
-
-def _measures() -> dict[str, Column]:
-    return {
-        "total": F.sum("score"),
-        "linked": F.sum(F.when(F.col("out_weight") > 0, F.col("score")).otherwise(0.0)),
-        "change": F.max(F.abs(F.col("score") - F.col("earlier_score"))),
-    }
+    with _joining(_links(state.rows, edges), fits_broadcast(state.rows)) as with_links:
+        converged = False
+        while not converged:
+            base = (state.measures["total"] - damping * state.measures["linked"]) / state.count
+            scores = state.rows
+            for _ in range(_STEPS_PER_PASS):
+                scores = _step(with_links(scores.select("node", "score")), base, damping)
+            state, earlier = _store(scores), state
+            earlier.discard()
+            converged = state.measures["change"] <= allowed_change * base
+    return state.rows.select("node", (F.col("score") / state.measures["total"]).alias("score"))
+
+
+def _store(scores: DataFrame) -> ScratchTable:
+    return ScratchTable(
+        scores,
+        "scores",
+        total=F.sum("score"),
+        linked=F.sum(F.when(F.col("out_weight") > 0, F.col("score")).otherwise(0.0)),
+        change=F.max(F.abs(F.col("score") - F.col("earlier_score"))),
+    )
 
 
 def _starting_scores(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    outgoing = edges.select(F.col("source").alias("node"), "weight")
+    """Scores by incoming weight, which is usually nearer to the limit than equal scores are."""
+    outgoing = edges.select(F.col("source").alias("node"), F.col("weight").alias("leaving"))
+    incoming = edges.select(F.col("target").alias("node"), F.col("weight").alias("arriving"))
     return (
-        outgoing.unionByName(nodes.select("node", F.lit(0).alias("weight")))
+        nodes.select("node", F.lit(0).alias("leaving"), F.lit(1.0).alias("arriving"))
+        .unionByName(outgoing, allowMissingColumns=True)
+        .unionByName(incoming, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("weight").alias("out_weight"))
-        .withColumns({"score": F.lit(1.0), "earlier_score": F.lit(0.0)})
+        .agg(F.sum("arriving").alias("score"), F.sum("leaving").alias("out_weight"))
+        .withColumn("earlier_score", F.lit(0.0))
     )
 
 
@@ -90,3 +87,33 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     own = weights.withColumns({"target": F.col("node"), "share": F.lit(0.0)})
     return shares.unionByName(own, allowMissingColumns=True)
+
+
+@contextmanager
+def _joining(
+    links: DataFrame, broadcast_scores: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare ``links`` once and yield a function that joins scores to the links they feed.
+
+    If scores can be broadcast, the links are kept grouped by target and a step shuffles nothing.
+    """
+    spark, stored = links.sparkSession, ScratchTable(links, "links")
+    if broadcast_scores:
+        tasks = min(shuffle_partitions(spark), math.ceil(stored.count / min_block_rows(spark)))
+        by_target = stored.rows.repartition(tasks, "target").persist()
+        try:
+            yield lambda scores: by_target.join(F.broadcast(scores), "node")
+        finally:
+            by_target.unpersist()
+    else:
+        hubs = hot_keys(stored.rows, ["node"])
+        yield lambda scores: salted_join(stored.rows, scores, ["node"], "inner", hubs)
+    stored.discard()
+
+
+def _step(fed_links: DataFrame, base: float, damping: float) -> DataFrame:
+    return fed_links.groupBy(F.col("target").alias("node")).agg(
+        (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+        F.max_by("score", "out_weight").alias("earlier_score"),
+        F.max("out_weight").alias("out_weight"),
+    )

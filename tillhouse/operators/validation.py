@@ -2,23 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import flag_matches
+from tillhouse.operators.joins import SALT, with_salt
+from tillhouse.operators.skew import hot_keys
 
 FAILED_RULES = "failed_rules"
 
 
 def flag_repeated(
-    rows: DataFrame, key: Sequence[str], flag: str, among: DataFrame | None = None
+    rows: DataFrame, key: Sequence[str], flag: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Add ``flag``: whether a row's key occurs more than once, null equalling null.
 
-    Keys are counted in ``among``, if given: a cheaper table with the same keys as ``rows``.
+    A hot key is known to be repeated, so its rows need not meet. Hot keys are looked for in
+    ``keys_from``, if given: a cheaper table with exactly the keys of ``rows``.
     """
-    counted = (rows if among is None else among).groupBy(*key).count()
-    return flag_matches(rows, counted.filter(F.col("count") > 1), key, flag, null_safe=True)
+    hot = hot_keys(rows if keys_from is None else keys_from, key)
+    if hot is None:
+        return rows.withColumn(flag, F.count("*").over(Window.partitionBy(*key)) > 1)
+    repeated = (F.col(SALT) > 0) | (F.count("*").over(Window.partitionBy(*key, SALT)) > 1)
+    return with_salt(rows, key, hot).withColumn(flag, repeated).drop(SALT)
 
 
 def failing_rows(rows: DataFrame, rules: Mapping[str, Column], columns: Sequence[str]) -> DataFrame:

@@ -40,8 +40,7 @@ def _check_orders(spark: SparkSession, data_dir: str, failures_path: str) -> Dat
         "order_unknown_customer": F.col("c_custkey").isNull(),
         "order_bad_price": price.isNull() | ~is_finite(price) | (price < 0),
     }
-    linked = _with_parent(orders, "o_custkey", customers, "c_custkey")
-    return _check(orders, linked, rules, failures_path)
+    return _check(orders, _with_parents(orders, o_custkey=customers), rules, failures_path)
 
 
 def _check_lines(spark: SparkSession, data_dir: str, failures_path: str) -> DataFrame:
@@ -56,15 +55,18 @@ def _check_lines(spark: SparkSession, data_dir: str, failures_path: str) -> Data
         "line_repeated_key": F.col("is_repeated"),
         "line_ships_early": F.col("l_shipdate") < F.col("o_orderdate"),
     }
-    linked = _with_parent(lines, "l_suppkey", suppliers, "s_suppkey")
-    linked = _with_parent(linked, "l_partkey", parts, "p_partkey")
-    linked = _with_parent(linked, "l_orderkey", orders, "o_orderkey")
-    linked = flag_repeated(linked, ["l_orderkey", "l_linenumber"], "is_repeated", among=lines)
+    linked = _with_parents(lines, l_suppkey=suppliers, l_partkey=parts, l_orderkey=orders)
+    linked = flag_repeated(linked, ["l_orderkey", "l_linenumber"], "is_repeated", keys_from=lines)
     return _check(lines, linked, rules, failures_path)
 
 
-def _with_parent(rows: DataFrame, link: str, parents: DataFrame, parent_key: str) -> DataFrame:
-    return lookup_join(rows, parents.withColumn(link, F.col(parent_key)), [link])
+def _with_parents(table: DataFrame, **parents: DataFrame) -> DataFrame:
+    """Left-join each parent table, whose first column is its key, on the column that names it."""
+    linked = table
+    for link, parent in parents.items():
+        keyed = parent.withColumn(link, F.col(parent.columns[0]))
+        linked = lookup_join(linked, keyed, [link], keys_from=table)
+    return linked
 
 
 def _check(

@@ -19,16 +19,30 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark's defaults suit a cluster. On one machine jobs are many, small and near their files.
+_ONE_MACHINE = {
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillhouse")
+    builder = SparkSession.builder.appName("tillhouse").config(map=_DEFAULTS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=_ONE_MACHINE if is_one_machine(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_one_machine(master: str) -> bool:
+    """Whether ``master`` runs all tasks inside the application's own process."""
+    return master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import is_one_machine
 from tillhouse.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -56,7 +57,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_one_machine(context.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()

@@ -20,6 +20,8 @@ from tillhouse.sources.layout import folder_writer, read_folders
 
 _BUCKET = "bucket"
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -44,9 +46,7 @@ class VersionedTable:
         """The rows as of the latest finished batch. Later batches do not affect the result."""
         return self._read(self._latest_commit(self.batches())["folders"].values())
 
-    def upsert(
-        self, batch: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def upsert(self, batch: int, changes: DataFrame, merge: Merge) -> None:
         """Apply batch number ``batch``, unless it has been applied before.
 
         ``merge`` is given the stored rows of the keys in ``changes`` together with the changes
@@ -60,13 +60,11 @@ class VersionedTable:
 
         commit = self._latest_commit(finished)
         bucket = F.pmod(F.xxhash64(self.key), F.lit(commit["bucket_count"]))
-        touched = [f"{_BUCKET}={row[0]}" for row in changes.select(bucket).distinct().collect()]
-        replaced = [commit["folders"].pop(name) for name in touched if name in commit["folders"]]
-
-        stored = flag_matches(self._read(replaced), changes, [self.key], "_changed", null_safe=True)
-        changed = stored.filter("_changed").drop("_changed")
-        merged = merge(changed.unionByName(changes, allowMissingColumns=True))
-        rows = stored.filter("NOT _changed").drop("_changed").unionByName(merged)
+        replaced = set(commit["folders"])
+        if len(replaced) > 1:
+            touched = changes.select(bucket).distinct().collect()
+            replaced &= {f"{_BUCKET}={row[0]}" for row in touched}
+        rows = self._merged(self._read(map(commit["folders"].pop, replaced)), changes, merge)
 
         folder = f"data/{batch}-{uuid4().hex}"
         folder_writer(rows.withColumn(_BUCKET, bucket), _BUCKET).parquet(f"{self.path}/{folder}")
@@ -74,6 +72,12 @@ class VersionedTable:
             commit["folders"][name] = f"{folder}/{name}"
         files.write_text(self.spark, f"{self.path}/commits/{batch}.json", json.dumps(commit))
 
+    def _merged(self, stored: DataFrame, changes: DataFrame, merge: Merge) -> DataFrame:
+        flagged = flag_matches(stored, changes, [self.key], "_changed", null_safe=True)
+        changed = flagged.filter("_changed").drop("_changed")
+        unchanged = flagged.filter("NOT _changed").drop("_changed")
+        return unchanged.unionByName(merge(changed.unionByName(changes, allowMissingColumns=True)))
+
     def _latest_commit(self, finished: list[int]) -> dict:
         if not finished:
             bucket_count = self.bucket_count or self.spark.sparkContext.defaultParallelism

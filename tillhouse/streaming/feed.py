@@ -27,6 +27,15 @@ def is_timely() -> Column:
     return F.coalesce(F.abs(F.col("event_ts") - F.col("received_ts")) <= tolerance, F.lit(False))
 
 
+def settled(events: DataFrame, *columns: str) -> DataFrame:
+    """Each of the timely ``events`` once, with ``columns``, as the watermark passes it.
+
+    Unlike ``dropDuplicates``, an aggregation collapses a flood of copies before the shuffle. The
+    wait costs nothing in a job whose results wait for the watermark anyway.
+    """
+    return events.groupBy(EVENT_TIME, "event_id", *columns).count().drop("count")
+
+
 @dataclass(frozen=True)
 class EventFeed:
     """Parquet files of events under ``folder``, delivered in ``received_ts`` order.

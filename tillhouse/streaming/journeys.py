@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.clock import from_instant
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.feed import EVENT_TIME, EventFeed
+from tillhouse.streaming.feed import EVENT_TIME, EventFeed, settled
 from tillhouse.streaming.running import replay, table_writer
 
 # Part of the stored state's keys: it cannot change for a stream that has a checkpoint.
@@ -24,7 +24,7 @@ def click_purchase_pairs(feed: EventFeed, output_dir: str) -> list[DataStreamWri
     """Write each click and purchase of one product by one account within an hour to ``pairs``."""
     events = feed.timely_events()
     hour = F.floor(F.unix_micros(EVENT_TIME) / _HOUR_MICROS)
-    clicks = _each_once(_product_events(events, "click")).select(
+    clicks = _first_deliveries(_product_events(events, "click")).select(
         "account_id",
         "sku",
         hour.alias("click_hour"),
@@ -33,7 +33,7 @@ def click_purchase_pairs(feed: EventFeed, output_dir: str) -> list[DataStreamWri
         F.col(EVENT_TIME).alias("click_time"),
     )
     purchases = (
-        _each_once(_product_events(events, "purchase"))
+        _first_deliveries(_product_events(events, "purchase"))
         .withColumn("click_hour", F.explode(F.array(hour - 1, hour)))
         .select(
             "account_id",
@@ -66,7 +66,7 @@ def abandoned_cart_alerts(feed: EventFeed, output_dir: str) -> list[DataStreamWr
     two_hours = F.window(EVENT_TIME, "2 hours", "1 hour")
     in_first_hour = time < from_instant(F.col("window.start")) + hour
     carts = (
-        _each_once(_product_events(events, "cart"))
+        settled(_product_events(events, "cart"), "account_id", "sku", "event_ts")
         .select("account_id", "sku", "event_id", "event_ts", _one_salt(), two_hours)
         .filter(in_first_hour)
     )
@@ -114,7 +114,8 @@ def _product_events(events: DataFrame, kind: str) -> DataFrame:
     return events.filter(complete & (F.col("kind") == kind))
 
 
-def _each_once(events: DataFrame) -> DataFrame:
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once and at once, so that a pair is written as soon as it is complete."""
     return events.dropDuplicates(["event_id", EVENT_TIME])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import overridden, shuffle_partitions
+from tillhouse.sources import files
 from tillhouse.sources.arrivals import BATCH_BYTES_PER_TASK, arrival_batches
 from tillhouse.sources.sizes import input_bytes
 from tillhouse.streaming.feed import EventFeed
@@ -19,6 +20,16 @@ StreamJob = Callable[[EventFeed, str], Sequence[DataStreamWriter]]
 
 # Merging sessions before the shuffle reduces a hot account to a few rows per task.
 _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# On a local disk the default manager starts processes for every rename, and Hadoop already keeps
+# a checksum of every file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+_MIN_BYTES_PER_STATE_PARTITION = 2 * 2**20
 
 
 def checkpointed(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
@@ -36,7 +47,8 @@ def start(
     job: StreamJob, feed: EventFeed, output_dir: str, **trigger: str | bool
 ) -> list[StreamingQuery]:
     """Start ``job`` with a trigger such as ``processingTime="1 minute"``."""
-    with overridden(feed.spark, _STREAM_SETTINGS):
+    disk_settings = _LOCAL_DISK_SETTINGS if files.is_local(feed.spark, output_dir) else {}
+    with overridden(feed.spark, _STREAM_SETTINGS | disk_settings):
         return [writer.trigger(**trigger).start() for writer in job(feed, output_dir)]
 
 
@@ -73,5 +85,7 @@ def replay(job: StreamJob, events: DataFrame, output_dir: str, batches: int | No
 
 def _state_partitions(spark: SparkSession, events: DataFrame) -> int:
     """Each partition commits state files in every batch, so use no more than the data needs."""
-    needed = math.ceil(input_bytes(events) / BATCH_BYTES_PER_TASK)
-    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, needed))
+    size = input_bytes(events)
+    needed = math.ceil(size / BATCH_BYTES_PER_TASK)
+    useful = min(spark.sparkContext.defaultParallelism, 2 + size // _MIN_BYTES_PER_STATE_PARTITION)
+    return min(shuffle_partitions(spark), max(needed, useful))

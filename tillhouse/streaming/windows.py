@@ -8,14 +8,14 @@ from tillhouse.functions.clock import from_instant
 from tillhouse.functions.money import total_amount
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.feed import EVENT_TIME, EventFeed, is_timely
+from tillhouse.streaming.feed import EVENT_TIME, EventFeed, is_timely, settled
 from tillhouse.streaming.running import replay, table_writer
 
 
 def hourly_counts(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]:
     """Write events and amounts per hour and kind to ``windows``, and the rest to ``untimely``."""
     counts = (
-        _each_once(feed.timely_events(), "kind", "amount")
+        settled(feed.timely_events(), "kind", "amount")
         .groupBy(F.window(EVENT_TIME, "1 hour"), "kind")
         .agg(F.count("*").alias("event_count"), total_amount("amount").alias("amount_total"))
         .select(*_window_bounds(), "kind", "event_count", "amount_total")
@@ -30,7 +30,7 @@ def hourly_counts(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]:
 def trailing_hour_counts(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]:
     """Write the events and errors of the past hour, every 15 minutes, to ``windows``."""
     counts = (
-        _each_once(feed.timely_events(), "kind")
+        settled(feed.timely_events(), "kind")
         .groupBy(F.window(EVENT_TIME, "1 hour", "15 minutes"))
         .agg(
             F.count("*").alias("event_count"),
@@ -45,7 +45,7 @@ def account_sessions(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]
     """Write each account's sessions, which end after over 30 idle minutes, to ``sessions``."""
     signed_in = feed.timely_events().filter(F.col("account_id").isNotNull())
     sessions = (
-        _each_once(signed_in, "account_id", "event_ts", "amount")
+        settled(signed_in, "account_id", "event_ts", "amount")
         .groupBy("account_id", F.session_window(EVENT_TIME, "30 minutes"))
         .agg(
             F.min("event_ts").alias("first_ts"),
@@ -87,14 +87,5 @@ def stream_session_counts(
     return spark.read.parquet(f"{output_dir}/sessions")
 
 
-def _each_once(events: DataFrame, *columns: str) -> DataFrame:
-    """Each event once, as the watermark passes it.
-
-    Unlike ``dropDuplicates``, an aggregation collapses a flood of copies before the shuffle. The
-    wait costs nothing, since the event's windows wait for the watermark too.
-    """
-    return events.groupBy(EVENT_TIME, "event_id", *columns).count().drop("count")
-
-
 def _window_bounds() -> list[Column]:
     return [from_instant(F.col("window")[end]).alias(f"window_{end}") for end in ("start", "end")]
