@@ -155,6 +155,7 @@ def _catalogue(chance) -> dict[str, list[dict]]:
     attributes = dict(brand=[None, "", "x", "X"], category_id=[None, 99, *range(9)])
     products = _rows(chance, len(skus), "sku", title=["t"], list_price=AMOUNTS, **attributes)
     parents = [None, 0, 1, 2, 5, 6, 4, 6, 8, 77, 7, 10]
+    periods = dict(starts_ts=_times(-7, 0), ends_ts=[None, *_times(0)])
     rates = [None, *map(Decimal, ["0.500000", "0.923457", "1.166665"])]
     return {
         "products": [row | {"sku": sku} for row, sku in zip(products, skus)],
@@ -162,9 +163,7 @@ def _catalogue(chance) -> dict[str, list[dict]]:
             dict(category_id=number, parent_id=parent, category_name="c")
             for number, parent in enumerate(parents)
         ],
-        "promotions": _rows(
-            chance, 30, "promo_id", sku=SKUS[1:], starts_ts=_times(-7, 0), ends_ts=[None, *_times(0)]
-        ),
+        "promotions": _rows(chance, 30, "promo_id", sku=SKUS[1:], **periods),
         "exchange_rates": [
             dict(currency=code, rate_date=START + timedelta(day), eur_rate=chance.choice(rates))
             for code, days in {"EUR": (-20, 0), "USD": (-8, -7, -1, 9), "GBP": (0, 1)}.items()
@@ -204,6 +203,6 @@ def _ledger(chance) -> dict[str, list[dict]]:
         ),
         "part": _rows(chance, 2, "p_partkey"),
         "supplier": _rows(chance, 2, "s_suppkey"),
-        "nation": [dict(n_nationkey=key, n_name=f"N{key}", n_regionkey=key % 2) for key in range(4)],
+        "nation": [dict(n_nationkey=n, n_name=f"N{n}", n_regionkey=n % 2) for n in range(4)],
         "region": [dict(r_regionkey=key, r_name=f"R{key}") for key in range(3)],
     }

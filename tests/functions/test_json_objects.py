@@ -6,7 +6,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.functions import json_objects as js
+from tillhouse.functions.json_objects import (
+    array_length,
+    as_int,
+    as_object,
+    as_string,
+    json_members,
+    json_object,
+    member,
+)
 
 TEXTS = [
     ' {"a" : "x\\"y\\\\", "b": {"a": "deep"}, "c": [1, {"a": []}]}\n',
@@ -15,7 +23,7 @@ TEXTS = [
     '{"a":[[],{},"]"],"b":"{\\"a\\":\\"text\\"}","A":true,"$1":"$1"}',
     *[f'{{"a":{number}}}' for number in "2147483647 -2147483648 2147483648 1.0 1e2 1e999".split()],
     *[f'{{"a":{number}}}' for number in "01 +1 .5 1. NaN Infinity 0x1 tru".split()],
-    *['{"a":""}', '{"a":"\t"}', '{"a":"\\x"}', '{"z":"\\u12"}', "{a:1}", '{"a":1/**/}', "﻿{}"],
+    *['{"a":""}', '{"a":"\t"}', '{"a":"\\x"}', '{"z":"\\u12"}', "{a:1}", '{"a":1/**/}', "\ufeff{}"],
     *["{}{}", "{},{}", "{}]}", '{},{"end":""}]}', "[{}]", '"{}"', "null", "7", "", " ", "{}\x00"],
     '{"a":"' + 'long \\"text\\" ' * 20_000 + '"}',
     '{"a":"' + 'cut \\"off\\" ' * 20_000,
@@ -50,10 +58,10 @@ def texts(spark):
 
 
 def test_typed_members(texts):
-    parsed = texts.withColumn("parsed", js.json_object(F.col("text"), ["a", "b"]))
-    a, b = js.member(F.col("parsed"), "a"), js.member(F.col("parsed"), "b")
-    nested = js.as_string(js.member(js.as_object(b, ["a"]), "a"))
-    typed = [js.as_string(a), js.as_int(a), js.array_length(a), nested]
+    parsed = texts.withColumn("parsed", json_object(F.col("text"), ["a", "b"]))
+    a, b = member(F.col("parsed"), "a"), member(F.col("parsed"), "b")
+    nested = as_string(member(as_object(b, ["a"]), "a"))
+    typed = [as_string(a), as_int(a), array_length(a), nested]
     for text, is_broken, *actual in parsed.select("text", F.isnull("parsed"), *typed).collect():
         document = parse(text)
         assert is_broken == (document is None), text
@@ -67,7 +75,7 @@ def test_typed_members(texts):
 
 
 def test_all_members(texts):
-    for text, members in texts.select("text", js.json_members(F.col("text"))).collect():
+    for text, members in texts.select("text", json_members(F.col("text"))).collect():
         document = parse(text)
         if document is None:
             assert members is None, text

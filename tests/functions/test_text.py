@@ -1,8 +1,9 @@
-from tillhouse.functions.text import event_kind, search_term
+from tillhouse.functions.events import event_kind
+from tillhouse.functions.text import search_term
 
 
 def test_search_terms_follow_unicode_lower_casing_and_keep_other_spaces(spark):
-    terms = {" A\t\r\n b ": "a b", "ΟΔΟΣ": "οδος", "İ": "i̇", "É \f": "é \f"}
+    terms = {" A\t\r\n b ": "a b", "ΟΔΟΣ": "οδος", "İ": "i\u0307", "É\u00a0\f": "é\u00a0\f"}
     texts = spark.createDataFrame([(text,) for text in terms], "text string")
     assert dict(texts.select("text", search_term("text")).collect()) == terms
 

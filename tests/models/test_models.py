@@ -55,8 +55,8 @@ def checked_picks(recommendations, earlier):
         assert rank == len(picks[account])
     assert set(picks) <= set(earlier)
     for account, bought in earlier.items():
-        candidates = skus - bought
-        assert len(picks[account]) == len(candidates & set(picks[account])) == min(10, len(candidates))
+        candidates, picked = skus - bought, picks[account]
+        assert len(picked) == len(candidates.intersection(picked)) == min(10, len(candidates))
     return picks
 
 
@@ -103,7 +103,8 @@ def test_segments_are_compact(spark, sample_dir):
 
 
 def test_segments_of_few_accounts_with_a_constant_habit(spark, tmp_path):
-    baskets = {1: [(None, 2, None), ("A", 4, None), ("A", 0, None), None], 2: [], 3: [("A", -1, None)]}
+    mixed = [(None, 2, None), ("A", 4, None), ("A", 0, None), None]
+    baskets = {1: mixed, 2: [], 3: [("A", -1, None)]}
     orders = [checkout(key, at(), basket, account_id=key) for key, basket in baskets.items()]
     orders += [checkout(4, at(), account_id=4, basket=None), checkout(5, at())]
     rows = rows_of(account_segments(spark, write_tables(tmp_path, checkouts=orders)))

@@ -16,7 +16,8 @@ from tillhouse.operators.pagerank import pagerank
 def tangled_parents():
     """A long chain, a hub, an unlisted root, and loops of 1, 2, 5 and 8 nodes, one with a tail."""
     parents = {0: None} | {node: node - 1 for node in range(1, 40)}
-    parents |= dict.fromkeys(range(100, 160), 3) | {200: 999, 201: 200, 210: 210, 220: 221, 221: 220}
+    parents |= dict.fromkeys(range(100, 160), 3)
+    parents |= {200: 999, 201: 200, 210: 210, 220: 221, 221: 220}
     parents |= {300 + step: 300 + (step + 1) % 5 for step in range(5)}
     parents |= {400 + step: 400 + (step + 1) % 8 for step in range(8)}
     return parents | {node: node - 1 for node in range(305, 325)}

@@ -37,8 +37,8 @@ def test_exact_percentiles(spark, at_both_scales):
     shares = {"least": 0.0, "median": 0.5, "high": 0.99, "greatest": 1.0}
     rows = [(key, value) for key, values in groups.items() for value in values]
     table = spark.createDataFrame(rows, "key string, value double")
-    actual = {key: rest for key, *rest in exact_percentiles(table, ["key"], "value", shares).collect()}
-    assert actual == {
+    percentiles = exact_percentiles(table, ["key"], "value", shares).collect()
+    assert {key: rest for key, *rest in percentiles} == {
         key: pytest.approx([len(values), *np.quantile(values, list(shares.values()))], rel=1e-12)
         for key, values in groups.items()
     }
@@ -52,13 +52,15 @@ def test_frequent_pairs(spark, at_both_scales, min_count):
     pairs = Counter(pair for items in sets for pair in combinations(sorted(items), 2))
     table = spark.createDataFrame(list(enumerate(sets)), "set_id int, items array<int>")
     assert rows_of(frequent_pairs(table, min_count, tile_items=8)) == sorted(
-        (a, b, count, singles[a], singles[b]) for (a, b), count in pairs.items() if count >= min_count
+        (a, b, count, singles[a], singles[b])
+        for (a, b), count in pairs.items()
+        if count >= min_count
     )
 
 
 def test_giant_sets_are_counted_without_being_expanded(spark):
-    last = F.when(F.col("id") < 2, 200_000).otherwise(2)
-    sets = spark.range(3).select(F.col("id").alias("set_id"), F.sequence(F.lit(1), last).alias("items"))
+    items = F.sequence(F.lit(1), F.when(F.col("id") < 2, 200_000).otherwise(2))
+    sets = spark.range(3).select(F.col("id").alias("set_id"), items.alias("items"))
     assert rows_of(frequent_pairs(sets, 3)) == [(1, 2, 3, 3, 3)]
 
 
@@ -81,8 +83,9 @@ def test_rolling_distinct(spark, appearances):
 
 def test_heavy_hitters_among_more_values_than_a_sketch_tracks(spark):
     total, slot = 1_000_000, F.col("id") % 10_000
-    value = F.when(slot < 3000, -1).when(slot < 3050, -2).when(slot < 3089, -3).otherwise(F.col("id"))
-    rows = spark.range(total, numPartitions=20).select(value.alias("key"), F.lit(None).alias("empty"))
+    common = F.when(slot < 3000, -1).when(slot < 3050, -2).when(slot < 3089, -3)
+    columns = {"key": F.coalesce(common, "id"), "empty": F.lit(None)}
+    rows = spark.range(total, numPartitions=20).withColumns(columns)
     found = heavy_hitters(rows, ["key", "empty"], share=0.005, error=0.0005)
     assert rows_of(found) == [
         ("key", "-1", pytest.approx(300_000, abs=0.0005 * total)),

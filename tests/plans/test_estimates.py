@@ -32,7 +32,8 @@ def test_active_devices(spark, data_dir, tmp_path):
     estimates = approx_active_devices(spark, data_dir, str(tmp_path))
     assert all(str(tmp_path) in path for path in estimates.inputFiles())
     assert rows_of(estimates) == [
-        (grain, start, pytest.approx(count, rel=0.05, abs=2)) for grain, start, count in rows_of(exact)
+        (grain, start, pytest.approx(count, rel=0.05, abs=2))
+        for grain, start, count in rows_of(exact)
     ]
 
 

@@ -4,8 +4,9 @@ from hypothesis import strategies as st
 
 from tillhouse.plans.activity.latency_spikes import combine_blocks, count_spikes, summarize_block
 
+LATENCIES = st.sampled_from([0, 1, 7, 10, 22, 28, 31, 2**31 - 1])
 # Long runs of one latency are the hard case: different starting levels never quite meet.
-RUNS = st.lists(st.tuples(st.sampled_from([0, 1, 7, 10, 22, 28, 31, 2**31 - 1]), st.integers(1, 120)))
+RUNS = st.lists(st.tuples(LATENCIES, st.integers(1, 120)))
 BLOCKS = RUNS.filter(bool).map(lambda runs: [value for value, times in runs for _ in range(times)])
 
 

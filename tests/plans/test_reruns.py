@@ -41,7 +41,7 @@ from tillhouse.sources.tables import SchemaMismatchError, read_table
         (daily_activity_refresh, "finished/1"),
     ],
 )
-def test_backfill_resumes_after_the_last_finished_batch(spark, awkward_dir, tmp_path, job, last_step):
+def test_backfill_resumes_and_is_not_repeated(spark, awkward_dir, tmp_path, job, last_step):
     with stopping_at(files, "publish", lambda _spark, _draft, target: target.endswith(last_step)):
         job(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(job, job(spark, awkward_dir, str(tmp_path)), awkward_dir)
@@ -53,13 +53,15 @@ def test_backfill_resumes_after_the_last_finished_batch(spark, awkward_dir, tmp_
 
 def test_a_late_change_neither_overwrites_nor_revives_an_account(spark, tmp_path):
     snapshot = AccountSnapshot(spark, str(tmp_path))
+    old, new = at(days=1), at(days=2)
     batches = [
-        [change(1, 1, at(days=2), tier="gold"), *[change(n, n, at(days=2), "delete") for n in (2, 3)]],
-        [change(4, 1, at(days=1), tier="basic"), change(5, 2, at(days=1)), change(6, 3, at(days=2))],
+        [change(1, 1, new, tier="gold"), change(2, 2, new, "delete"), change(3, 3, new, "delete")],
+        [change(4, 1, old, tier="basic"), change(5, 2, old), change(6, 3, new)],
     ]
     for number, changes in enumerate(batches):
         snapshot.merge(number, frame(spark, "account_updates", changes))
-    assert rows_of(snapshot.live_accounts().select("account_id", "tier")) == [(1, "gold"), (3, None)]
+    tiers = snapshot.live_accounts().select("account_id", "tier")
+    assert rows_of(tiers) == [(1, "gold"), (3, None)]
 
 
 def test_a_late_change_splits_the_version_around_it(spark, tmp_path):

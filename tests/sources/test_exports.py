@@ -10,9 +10,10 @@ from tests.support import frame, rows_of
 from tillhouse.session import overridden
 from tillhouse.sources.exports import FORMATS, read_export, write_export
 
-TEXTS = [None, "null", "NULL", "\\N", "NaN", "é😀 \x85", "﻿x", "long " * 30_000]
+TEXTS = [None, "null", "NULL", "\\N", "NaN", "é😀\u2028\x85", "\ufeffx", "long " * 30_000]
 TEXTS += ["".join(parts) for size in range(4) for parts in product('a ",\n\r\\\t\0#', repeat=size)]
-TIMES = [None, datetime.min, datetime.max, datetime(1582, 10, 10), datetime(2024, 3, 10, 2, 30, 0, 1)]
+TIMES = [None, datetime.min, datetime.max, datetime(1582, 10, 10)]
+TIMES += [datetime(2024, 3, 10, 2, 30, 0, 1)]
 PRICES = [None, float("nan"), float("inf"), float("-inf"), -0.0, 5e-324, 2e23, 0.1 + 0.2]
 
 

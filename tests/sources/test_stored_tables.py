@@ -49,6 +49,14 @@ def test_appending_adds_only_unknown_ids(spark, dated):
     assert rows_of(dated.read()) == [(1, MONDAY), (2, TUESDAY), (3, None), (4, None)]
 
 
+def test_appending_ignores_what_a_killed_append_left_behind(spark, dated, tmp_path):
+    rows = spark.createDataFrame([(4, MONDAY)], DATED)
+    finished_task = tmp_path / "_temporary" / "0" / "task_0_0000_m_000000"
+    rows.write.partitionBy("day").parquet(str(finished_task))
+    dated.append_new(rows, "id", {MONDAY})
+    assert rows_of(dated.read({MONDAY})) == [(1, MONDAY), (4, MONDAY)]
+
+
 def test_replacing_dates_can_empty_them_and_leaves_others_alone(spark, dated, tmp_path):
     untouched = file_stamps(tmp_path / f"day={TUESDAY}")
     dated.replace_dates(spark.createDataFrame([(9, MONDAY)], DATED), {MONDAY, None})
@@ -57,11 +65,13 @@ def test_replacing_dates_can_empty_them_and_leaves_others_alone(spark, dated, tm
 
 
 def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
-    rows = spark.range(200_000, numPartitions=8).select(
-        F.hash("id").alias("id"), F.date_add(F.lit(MONDAY), (F.col("id") == 0).cast("int")).alias("day")
-    )
-    limits = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
-    with overridden(spark, dict.fromkeys(limits, "200k")):
+    day = F.when(F.col("id") == 0, TUESDAY).otherwise(MONDAY)
+    rows = spark.range(200_000, numPartitions=8).withColumns({"id": F.hash("id"), "day": day})
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "200k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+    }
+    with overridden(spark, small_tasks):
         DatedTable(spark, str(tmp_path), DATED, "day").replace_dates(rows)
     assert len(file_stamps(tmp_path / f"day={MONDAY}")) > 3
 
@@ -95,7 +105,7 @@ def test_batches_follow_arrival_order_and_belong_to_one_input(spark, tmp_path, a
     events = [event(number, at(hours=number)) for number in reversed(range(40))]
     feed = read_table(spark, write_tables(tmp_path / "data", activity_log=events), "activity_log")
     batches = arrival_batches(feed, str(tmp_path / "batches"), 4)
-    ids = [sorted(row[0] for row in spark.read.parquet(path).collect()) for path in batches.values()]
+    ids = [[row[0] for row in rows_of(spark.read.parquet(path))] for path in batches.values()]
     assert len(ids) == 4
     assert sum(ids, []) == list(range(40))
 

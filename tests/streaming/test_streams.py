@@ -10,7 +10,12 @@ import pytest
 from tests.support import arrow_table, assert_matches_sql, at, event, frame, rows_of, stopping_at
 from tillhouse.streaming.feed import EventFeed
 from tillhouse.streaming.journeys import abandoned_cart_alerts, click_purchase_pairs
-from tillhouse.streaming.ledgers import event_table, running_brand_totals, totals_table, unique_events
+from tillhouse.streaming.ledgers import (
+    event_table,
+    running_brand_totals,
+    totals_table,
+    unique_events,
+)
 from tillhouse.streaming.running import catch_up, start
 from tillhouse.streaming.windows import account_sessions, hourly_counts, stream_sliding_counts
 
@@ -91,7 +96,7 @@ def test_a_session_stays_open_across_restarts_and_watermarks(stream_of):
 def test_clicks_and_purchases_wait_for_each_other(stream_of):
     stream, purchase = stream_of(click_purchase_pairs), event(9, at(minutes=90), "purchase")
     stream.process(purchase)
-    times = [at(minutes=minutes, microseconds=nudge) for minutes in (30, 90) for nudge in (-1, 0, 1)]
+    times = [at(minutes=edge, microseconds=nudge) for edge in (30, 90) for nudge in (-1, 0, 1)]
     clicks = [event(n, time, "click", received_ts=at(hours=2)) for n, time in enumerate(times)]
     stream.process(purchase, *clicks, *clicks)
     assert stream.table("pairs", "click_id", "purchase_id") == [(1, 9), (2, 9), (3, 9), (4, 9)]

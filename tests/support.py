@@ -99,14 +99,14 @@ def file_stamps(folder: Path) -> dict[Path, int]:
 @contextmanager
 def stopping_at(owner, name: str, when=lambda *arguments: True):
     """Expect the enclosed run to be stopped just before a call of ``owner.name``."""
-    original = getattr(owner, name)
+    original, message = getattr(owner, name), "stopped by the test"
 
     def stop(*arguments):
         if when(*arguments):
-            raise RuntimeError("stopped by the test")
+            raise RuntimeError(message)
         return original(*arguments)
 
-    with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(owner, name, stop), pytest.raises(Exception, match=message):
         yield
 
 

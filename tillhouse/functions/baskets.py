@@ -12,22 +12,22 @@ def entry_value(entry: Column) -> Column:
     return entry["quantity"] * entry["unit_price"]
 
 
-def basket_total(basket: Column | str = "basket") -> Column:
+def basket_total() -> Column:
     """The sum of the entries that have a value, negative ones included; 0 if there are none."""
     zero = F.lit(0).cast(_TOTAL)
     total = F.aggregate(
-        basket,
+        "basket",
         zero,
         lambda so_far, entry: (so_far + F.coalesce(entry_value(entry), zero)).cast(_TOTAL),
     )
     return F.coalesce(total, zero)
 
 
+def unpriced_entries() -> Column:
+    """The basket as (sku, quantity) entries, in a form that lets the scan skip the prices."""
+    return F.arrays_zip(*[F.col(f"basket.{field}").alias(field) for field in ("sku", "quantity")])
+
+
 def is_sale(entry: Column) -> Column:
     """Whether an entry names a product and a quantity above zero."""
     return entry["sku"].isNotNull() & (entry["quantity"] > 0)
-
-
-def sold_entries(basket: Column | str = "basket") -> Column:
-    """The entries that are sales, in basket order."""
-    return F.filter(basket, is_sale)

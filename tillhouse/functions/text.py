@@ -4,11 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def event_kind(event_type: Column | str = "event_type") -> Column:
-    """An event type in lower case without outer spaces; null and empty stay as they are."""
-    return F.lower(F.trim(event_type))
-
-
 def currency_code(currency: Column | str = "currency") -> Column:
     """A currency in upper case without outer spaces."""
     return F.upper(F.trim(currency))

@@ -13,6 +13,7 @@ from tillhouse.plans.accounts.history import account_version_history
 from tillhouse.plans.accounts.purge import deleted_account_purge
 from tillhouse.plans.accounts.snapshot import account_snapshot_merge
 from tillhouse.plans.activity.daily_summary import daily_activity_refresh
+from tillhouse.plans.activity.deliveries import feed_delivery_report
 from tillhouse.plans.activity.engagement import (
     conversion_funnel,
     rolling_active_accounts,
@@ -30,7 +31,12 @@ from tillhouse.plans.activity.payloads import (
     payload_typed_columns,
     top_search_terms,
 )
-from tillhouse.plans.activity.timelines import account_running_totals, purchase_last_click
+from tillhouse.plans.activity.timelines import (
+    account_running_totals,
+    purchase_last_click,
+    restated_sessions,
+    signed_out_attribution,
+)
 from tillhouse.plans.graphs.accounts import identity_groups, referral_chains
 from tillhouse.plans.graphs.catalogue import category_tree_rollup, product_pagerank
 from tillhouse.plans.orders.customers import customer_rfm_scores, customers_kept_lost_gained
@@ -96,6 +102,9 @@ JOBS: dict[str, Job] = {
         approx_active_devices,
         approx_latency_quantiles,
         approx_hot_keys,
+        feed_delivery_report,
+        signed_out_attribution,
+        restated_sessions,
         account_snapshot_merge,
         account_version_history,
         deleted_account_purge,

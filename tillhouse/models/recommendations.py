@@ -11,6 +11,7 @@ from tillhouse.operators.factors import best_unseen_items
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.sales.products import sales
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.layout import empty_table
 from tillhouse.sources.scratch import ScratchTable
 from tillhouse.sources.tables import read_table
@@ -46,7 +47,7 @@ def recommend(purchases: DataFrame, picks: int) -> DataFrame:
     numbered = lookup_join(lookup_join(bought.rows, skus, ["sku"]), accounts, ["account_id"])
     seen = ScratchTable(numbered.select("user", "item"), "seen").rows
 
-    blocks = min(spark.sparkContext.defaultParallelism, 1 + bought.count // _PURCHASES_PER_BLOCK)
+    blocks = min(shuffle_partitions(spark), 1 + bought.count // _PURCHASES_PER_BLOCK)
     als = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **_ALS_SETTINGS)
     model = als.fit(seen.withColumn("rating", F.lit(1.0)))
     best = best_unseen_items(model.userFactors, model.itemFactors, seen, picks)

@@ -22,19 +22,17 @@ SELECT *, concat(
         concat_ws('=', 'market', shipping.market),
         concat_ws('=', 'express', string(shipping.express)),
         concat_ws('=', 'currency', upper(trim(currency))),
-        concat_ws('=', 'account', string(account_id)),
-        concat_ws('=', 'repeats', string(has_repeated_sku))
+        concat_ws('=', 'account', string(account_id))
     ),
     transform(sequence(0, int(log2(greatest(entry_count, 1)))), step -> 'entries>' || step),
     transform(sequence(0, int(log2(greatest(top_price, 1)))), step -> 'price>' || step),
-    transform(brands, brand -> 'brand=' || brand),
-    transform(categories, category -> 'category=' || category)
+    transform(coalesce(brands, array()), brand -> 'brand=' || brand)
 ) AS traits
 FROM __THIS__
 """
 _HASH_SLOTS = 2**16
 # Weights are drawn towards 0 as by a normal prior of this variance, so rare traits count little.
-_PRIOR_VARIANCE = 0.05
+_PRIOR_VARIANCE = 0.1
 _MAX_ITERATIONS = 30
 _UNINFORMED = 0.5
 
@@ -86,24 +84,12 @@ def _order_facts(checkouts: DataFrame, products: DataFrame) -> DataFrame:
     """Checkouts with what the catalogue says about their baskets."""
     entries = checkouts.select("checkout_id", F.explode("basket.sku").alias("sku"))
     contents = (
-        lookup_join(entries, products.drop("title"), ["sku"], "inner")
+        lookup_join(entries, products.select("sku", "brand", "list_price"), ["sku"], "inner")
         .groupBy("checkout_id")
-        .agg(
-            F.collect_set("brand").alias("brands"),
-            F.collect_set("category_id").alias("categories"),
-            F.max("list_price").alias("top_price"),
-        )
+        .agg(F.collect_set("brand").alias("brands"), F.max("list_price").alias("top_price"))
     )
-    entry_count = F.size("basket.sku")
+    entry_count = F.array_size("basket.sku").alias("entry_count")
     orders = checkouts.select(
-        "checkout_id",
-        "account_id",
-        "currency",
-        "shipping",
-        "was_returned",
-        entry_count.alias("entry_count"),
-        (F.size(F.array_distinct("basket.sku")) < entry_count).alias("has_repeated_sku"),
-    )
-    return orders.join(contents, "checkout_id", "left").withColumns(
-        {name: F.coalesce(name, F.array()) for name in ("brands", "categories")}
+        "checkout_id", "account_id", "currency", "shipping", "was_returned", entry_count
     )
+    return orders.join(contents, "checkout_id", "left")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import ScratchTable
 
 TILE_ITEMS = 128
@@ -71,5 +70,5 @@ def _tile_combinations(large: DataFrame, frequent: DataFrame, tile_items: int) -
     across = tiles.select("set_id", "tile", every_tile, "items").toDF(*cell, "items")
     down = tiles.select("set_id", every_tile, "tile", "items").toDF(*cell, "partners")
     # An explicit count keeps adaptive execution from merging these small but costly partitions.
-    tasks = shuffle_partitions(large.sparkSession)
+    tasks = large.sparkSession.sparkContext.defaultParallelism
     return across.repartition(tasks, *cell).join(down.repartition(tasks, *cell), cell).drop(*cell)

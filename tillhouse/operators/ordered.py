@@ -10,12 +10,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.skew import pinned, sample_blocks
 
 BLOCK = "_block"
 IS_CUT = "_is_cut"
 _CUTS = "_cuts"
+# Catalyst traces a join key back by substitution, which triples it with every inlined step.
+_INLINED_STEPS = 4
 
 
 class KeyOrder:
@@ -44,10 +47,11 @@ class KeyOrder:
         rows = join_on(rows, F.broadcast(self._cuts), self.key, "left", null_safe=True)
         most_cuts = max(row[0] for row in self._cuts.select(F.size(_CUTS)).collect())
         # A binary search, unrolled so that it stays inside generated code.
-        for power in reversed(range(most_cuts.bit_length())):
+        for step, power in enumerate(reversed(range(most_cuts.bit_length())), start=1):
             ahead = F.col(BLOCK) + 2**power
             passed = F.get(_CUTS, ahead - 1) < F.struct(*self.order)
-            rows = rows.withColumn(BLOCK, F.when(passed, ahead).otherwise(F.col(BLOCK)))
+            block = F.when(passed, ahead).otherwise(F.col(BLOCK))
+            rows = rows.withColumn(BLOCK, block if step % _INLINED_STEPS else evaluated_once(block))
         return rows.withColumn(IS_CUT, F.col(_CUTS).isNotNull()).drop(_CUTS)
 
     def scan(

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.events import received_date
 from tillhouse.operators.joins import flag_matches
 from tillhouse.plans.accounts.snapshot import deciding_changes, is_delete
 from tillhouse.sources import files
@@ -22,9 +23,9 @@ _REMOVALS = "received_date date, removed_rows bigint, removed_accounts bigint"
 class EventArchive:
     """Events stored by arrival date in ``<folder>/events``, from which accounts can be erased.
 
-    A purge first saves the rows that stay to the checkpoint folder and notes that in its journal
-    under ``<folder>/purges``. Only then are dates replaced. If it stops, the next purge starts
-    by replacing them again from the saved rows, so no kept row is ever lost.
+    A purge first saves the rows that stay in its journal under ``<folder>/purges``. Only then are
+    dates replaced. If it stops, the next purge starts by replacing them again from the saved
+    rows, so no kept row is ever lost.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -36,8 +37,7 @@ class EventArchive:
         """Fill the archive. Once that is done it is not repeated, lest erased rows come back."""
         marker = f"{self._folder}/stored"
         if not files.exists(self._spark, marker):
-            dated = events.withColumn("received_date", F.col("received_ts").cast("date"))
-            self.events.replace_dates(dated)
+            self.events.replace_all(events.select("*", received_date()))
             files.write_text(self._spark, marker)
 
     def purge(self, accounts: DataFrame) -> None:
@@ -48,7 +48,7 @@ class EventArchive:
         _removals(self.events.read(), erased.rows).write.parquet(f"{journal}/removals")
         if dates := self._dates_of(journal):
             flagged = flag_matches(self.events.read(dates), erased.rows, ["account_id"], "erased")
-            kept = ScratchTable(flagged.filter(~F.col("erased")).drop("erased"), "kept-events")
+            kept = ScratchTable(flagged.filter("NOT erased").drop("erased"), "kept", parent=journal)
             files.write_text(self._spark, f"{journal}/saved", kept.folder)
             self._replace_dates(journal, kept.rows, dates)
             kept.discard()

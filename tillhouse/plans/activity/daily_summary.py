@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.events import event_kind
 from tillhouse.functions.money import total_amount
-from tillhouse.functions.text import event_kind
 from tillhouse.sources import files
 from tillhouse.sources.arrivals import backfill
 from tillhouse.sources.dated import DatedTable

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import week_start
-from tillhouse.functions.text import event_kind
+from tillhouse.functions.events import event_kind, is_on_timeline
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.series import IS_FILLER, fill_days, rolling_distinct
 from tillhouse.sources.tables import read_table
@@ -70,5 +70,4 @@ def rolling_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _account_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = read_table(spark, data_dir, "activity_log")
-    return events.filter(F.col("account_id").isNotNull() & F.col("event_ts").isNotNull())
+    return read_table(spark, data_dir, "activity_log").filter(is_on_timeline())

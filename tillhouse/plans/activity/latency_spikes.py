@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.events import is_on_timeline
 from tillhouse.operators.histories import Blockwise, apply_to_histories
 from tillhouse.sources.tables import read_table
 
@@ -31,8 +32,7 @@ def account_history_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each account's latency spikes: responses over three times its smoothed level."""
     events = (
         read_table(spark, data_dir, "activity_log")
-        .filter(F.col("account_id").isNotNull() & F.col("event_ts").isNotNull())
-        .filter(F.col("latency_ms") >= 0)
+        .filter(is_on_timeline() & (F.col("latency_ms") >= 0))
         .select("account_id", "event_ts", "event_id", "latency_ms")
     )
     return apply_to_histories(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import week_start
-from tillhouse.functions.text import event_kind
+from tillhouse.functions.events import event_kind, received_date
 from tillhouse.operators.profile import profile_columns
 from tillhouse.operators.sketches import heavy_hitters
 from tillhouse.sources.scratch import new_folder
@@ -62,11 +62,10 @@ def device_estimates(sketches: DataFrame) -> DataFrame:
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 95th and 99th percentile latency per arrival date and kind of event."""
     estimates = F.percentile_approx("latency_ms", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    received_date = F.col("received_ts").cast("date").alias("received_date")
     return (
         read_table(spark, data_dir, "activity_log")
         .filter(F.col("latency_ms") >= 0)
-        .groupBy(received_date, event_kind().alias("kind"))
+        .groupBy(received_date(), event_kind().alias("kind"))
         .agg(
             F.count("*").alias("row_count"),
             *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import hour_start, week_start
 from tillhouse.functions.evaluation import evaluated_once
+from tillhouse.functions.events import event_kind
 from tillhouse.functions.json_objects import (
     array_length,
     as_int,
@@ -18,7 +19,7 @@ from tillhouse.functions.json_objects import (
     json_object,
     member,
 )
-from tillhouse.functions.text import event_kind, search_term
+from tillhouse.functions.text import search_term
 from tillhouse.operators.ranking import top_rows_per_key
 from tillhouse.sources.sizes import across_all_cores
 from tillhouse.sources.tables import read_table
@@ -91,9 +92,10 @@ def top_search_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
         .filter((event_kind() == "search") & F.col("event_ts").isNotNull())
         .select("event_id", week_start(F.col("event_ts")).alias("week_start"), "payload")
     )
-    term = search_term(as_string(member(json_object(F.col("payload"), ["q"]), "q")))
+    typed = member(json_object(F.col("payload"), ["q"]), "q")
     counts = (
-        searches.select("event_id", "week_start", evaluated_once(term).alias("term"))
+        searches.select("event_id", "week_start", evaluated_once(typed).alias("typed"))
+        .withColumn("term", search_term(as_string(F.col("typed"))))
         .filter(F.col("term") != "")
         .groupBy("week_start", "term")
         .agg(F.count_distinct("event_id").alias("search_count"))

@@ -1,11 +1,11 @@
-"""Jobs that walk along each account's events in the order in which they happened."""
+"""Jobs that walk along the events of each account or device in the order they happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import micros_between
+from tillhouse.functions.events import SESSION_GAP, event_kind, is_on_timeline, session_measures
 from tillhouse.functions.money import MONEY
-from tillhouse.functions.text import event_kind
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.ordered import KeyOrder
 from tillhouse.sources.tables import read_table
@@ -16,11 +16,7 @@ def account_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Events without an account or a time are left out, and repeated deliveries count once.
     """
-    events = (
-        read_table(spark, data_dir, "activity_log")
-        .filter(F.col("account_id").isNotNull() & F.col("event_ts").isNotNull())
-        .select("event_id", "account_id", "event_ts", "amount")
-    )
+    events = _timeline_events(spark, data_dir)
     history = KeyOrder(events, ["account_id"], ["event_ts", "event_id"])
     return history.scan(
         events.distinct(),
@@ -59,3 +55,49 @@ def purchase_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lag = micros_between(F.col("click_ts"), F.col("event_ts")).alias("lag_micros")
     return attributed.select("purchase_id", "account_id", "amount", "click_id", lag)
+
+
+def signed_out_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each signed-out event the account that last used its device, if any did by then.
+
+    ``idle_micros`` is the time since that use, by which a reader can judge the guess.
+    """
+    events = read_table(spark, data_dir, "activity_log")
+    signed_out = events.filter(F.col("account_id").isNull())
+    uses = events.filter(F.col("account_id").isNotNull()).withColumnsRenamed(
+        {"account_id": "likely_account_id", "event_id": "use_id", "event_ts": "use_ts"}
+    )
+    attributed = asof_join(
+        signed_out.select("event_id", "device_id", "event_ts"),
+        uses.select("device_id", "likely_account_id", "use_id", "use_ts"),
+        ["device_id"],
+        left_order=("event_ts", "event_id"),
+        right_order=("use_ts", "use_id"),
+        inclusive=True,
+        drop_copies=True,
+    )
+    idle = micros_between(F.col("use_ts"), F.col("event_ts")).alias("idle_micros")
+    return attributed.select("event_id", "device_id", "likely_account_id", idle)
+
+
+def restated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's sessions from all its events, including those too late for the stream.
+
+    A session ends after more than 30 idle minutes. The columns are those of the streamed
+    sessions, which this result can replace once late events have come in.
+    """
+    events = _timeline_events(spark, data_dir)
+    history = KeyOrder(events, ["account_id"], ["event_ts", "event_id"])
+    paused = history.scan(events.distinct(), previous={"previous_ts": F.col("event_ts")})
+    starts_session = F.col("event_ts") > F.col("previous_ts") + F.expr(f"INTERVAL {SESSION_GAP}")
+    return (
+        history.scan(paused, totals={"session": starts_session.cast("bigint")})
+        .groupBy("account_id", "session")
+        .agg(*session_measures())
+        .drop("session")
+    )
+
+
+def _timeline_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = read_table(spark, data_dir, "activity_log").filter(is_on_timeline())
+    return events.select("event_id", "account_id", "event_ts", "amount")

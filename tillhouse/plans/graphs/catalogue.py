@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import event_kind
+from tillhouse.functions.events import event_kind
 from tillhouse.operators.hierarchies import subtree_totals
 from tillhouse.operators.ordered import KeyOrder
 from tillhouse.operators.pagerank import pagerank

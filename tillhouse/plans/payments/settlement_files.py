@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_records import amount_field, csv_fields, text_field, timestamp_field
 from tillhouse.functions.evaluation import evaluated_once
+from tillhouse.functions.events import received_date
 from tillhouse.session import side_by_side
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.scratch import new_folder
@@ -52,7 +53,7 @@ class PaymentStore:
 
     def load(self, lines: DataFrame) -> None:
         """Put each line into one of the two tables, unless an earlier load has done so."""
-        dated = lines.withColumn("received_date", F.col("received_ts").cast("date"))
+        dated = lines.select("*", received_date())
         dates = self.payments.dates_in(dated)
         parsed, is_ok = parse_lines(dated), F.col("status") == "ok"
         good = parsed.filter(is_ok).select("line_id", *_FIELDS, "received_date")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.baskets import is_sale, sold_entries
+from tillhouse.functions.baskets import is_sale, unpriced_entries
 from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import lookup_join
@@ -14,7 +14,7 @@ from tillhouse.sources.tables import read_table
 def sales(checkouts: DataFrame) -> DataFrame:
     """One row per basket entry with a sku and a quantity above zero, with its checkout's keys."""
     return (
-        checkouts.withColumn("entry", F.explode("basket"))
+        checkouts.withColumn("entry", F.explode(unpriced_entries()))
         .filter(is_sale(F.col("entry")))
         .select("checkout_id", "account_id", "placed_ts", "entry.sku", "entry.quantity")
     )
@@ -72,7 +72,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
 
     A lift above 1 means that they are bought together more often than by chance.
     """
-    skus = F.array_distinct(sold_entries()["sku"])
+    skus = F.array_distinct(F.filter(unpriced_entries(), is_sale)["sku"])
     baskets = (
         read_table(spark, data_dir, "checkouts")
         .select(F.col("checkout_id").alias("set_id"), evaluated_once(skus).alias("items"))

@@ -1,5 +1,6 @@
 """A plain Parquet table with one folder per date, and loads into it that can be repeated."""
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +11,7 @@ from tillhouse.sources import files
 from tillhouse.sources.layout import empty_table, folder_writer, read_folders
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 Dates = Collection[date | None]
 
@@ -29,11 +31,10 @@ class DatedTable:
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of ``dates``; the files of other dates are not even listed."""
-        stored = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
         if dates is None:
-            folders = [self.path] if stored else []
+            folders = [self.path] if files.exists(self.spark, self.path) else []
         else:
-            folders = sorted(stored.intersection(map(self._folder, dates)))
+            folders = sorted(map(self._folder, self._stored(dates)))
         return read_folders(self.spark, folders, self.schema, basePath=self.path)
 
     def append_new(self, rows: DataFrame, id_column: str, dates: Dates) -> None:
@@ -43,22 +44,33 @@ class DatedTable:
         a stop, even one in the middle of a commit, a repeat adds exactly what is missing.
         """
         fresh = rows.join(self.read(dates).select(id_column), id_column, "left_anti")
-        folder_writer(fresh, self.date_column).mode("append").parquet(self.path)
+        # Under the default attempt number, the commit would adopt the output of a killed write.
+        writer = folder_writer(fresh, self.date_column).option(_ATTEMPT, secrets.randbits(31))
+        writer.mode("append").parquet(self.path)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._overwrite(rows, "static")
 
     def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
         """Make ``rows`` the whole content of their dates and leave other dates alone.
 
         Those of ``dates`` for which there are no rows are left empty.
         """
-        stored = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
-        emptied = {day for day in dates if self._folder(day) in stored}
-        if emptied:
-            emptied -= self.dates_in(rows)
-        writer = folder_writer(rows, self.date_column).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        stored = self._stored(dates)
+        emptied = stored.difference(self.dates_in(rows)) if stored else ()
+        self._overwrite(rows, "dynamic")
         for day in emptied:
             nothing = empty_table(self.spark, self.schema).drop(self.date_column)
             nothing.write.mode("overwrite").parquet(self._folder(day))
 
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        writer = folder_writer(rows, self.date_column).option("partitionOverwriteMode", scope)
+        writer.mode("overwrite").parquet(self.path)
+
+    def _stored(self, dates: Dates) -> set[date | None]:
+        folders = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
+        return {day for day in dates if self._folder(day) in folders}
+
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{self.date_column}={day or _NULL_FOLDER}"

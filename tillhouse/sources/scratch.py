@@ -15,14 +15,14 @@ from tillhouse.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the checkpoint folder, grouped by application."""
-    application = spark.sparkContext.applicationId
-    return f"{_checkpoint_root(spark)}/tillhouse-{application}/{label}-{uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path under ``parent``, by default this application's checkpoint subfolder."""
+    parent = parent or f"{_checkpoint_root(spark)}/tillhouse-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid4().hex}"
 
 
 class ScratchTable:
-    """``rows``, written once to a new folder and read back.
+    """``rows``, written once to a :func:`new_folder` and read back.
 
     Attributes:
         rows: the stored rows.
@@ -30,9 +30,11 @@ class ScratchTable:
         measures: the value of each aggregate passed by keyword, taken during the write.
     """
 
-    def __init__(self, rows: DataFrame, label: str, **measures: Column) -> None:
+    def __init__(
+        self, rows: DataFrame, label: str, *, parent: str | None = None, **measures: Column
+    ) -> None:
         spark = rows.sparkSession
-        self._folder = new_folder(spark, label)
+        self._folder = new_folder(spark, label, parent)
         observation = Observation()
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)

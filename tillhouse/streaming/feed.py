@@ -3,30 +3,23 @@
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import to_instant
-from tillhouse.functions.text import event_kind
+from tillhouse.functions.events import CLOCK_TOLERANCE_HOURS, event_kind, is_timely
 from tillhouse.sources import files
 from tillhouse.sources.tables import SCHEMAS
 
 EVENT_TIME = "event_time"
 
-_CLOCK_TOLERANCE_HOURS = 2
 # One timely event can run ahead of its arrival by the tolerance while the next lags behind by as
 # much. The extra second is there because Spark drops an event that lies exactly on the watermark.
-_WATERMARK_DELAY = f"{2 * _CLOCK_TOLERANCE_HOURS} hours 1 second"
+_WATERMARK_DELAY = f"{2 * CLOCK_TOLERANCE_HOURS} hours 1 second"
 _SCHEMA = f"{SCHEMAS['activity_log']}, ends_feed boolean"
 _END_OF_TIME = "TIMESTAMP '+20000-01-01 00:00:00Z'"
 
 
-def is_timely() -> Column:
-    """Whether an event's own time is within two hours of its arrival; never null."""
-    tolerance = F.expr(f"INTERVAL {_CLOCK_TOLERANCE_HOURS} HOURS")
-    return F.coalesce(F.abs(F.col("event_ts") - F.col("received_ts")) <= tolerance, F.lit(False))
-
-
 def settled(events: DataFrame, *columns: str) -> DataFrame:
     """Each of the timely ``events`` once, with ``columns``, as the watermark passes it.
 

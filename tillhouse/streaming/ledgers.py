@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.events import event_kind, received_date
 from tillhouse.functions.money import total_amount
-from tillhouse.functions.text import event_kind
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.scratch import ScratchTable, new_folder
 from tillhouse.sources.tables import SCHEMAS, read_table
@@ -47,7 +47,8 @@ def unique_events(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]:
     def store(events: DataFrame, _batch: int) -> None:
         table.append_new(events.distinct(), "event_id", table.dates_in(events))
 
-    return [checkpointed(_dated(feed.events()), output_dir, "events").foreachBatch(store)]
+    dated = feed.events().select("*", received_date())
+    return [checkpointed(dated, output_dir, "events").foreachBatch(store)]
 
 
 def running_brand_totals(
@@ -70,8 +71,10 @@ def running_brand_totals(
         totals.upsert(batch, gains.rows, partial(_add_up, "brand"))
         gains.discard()
 
-    purchases = _dated(feed.events().filter(event_kind() == "purchase")).select(
-        "event_id", "event_ts", "sku", "amount", "received_date"
+    purchases = (
+        feed.events()
+        .filter(event_kind() == "purchase")
+        .select("event_id", "event_ts", "sku", "amount", received_date())
     )
     return [checkpointed(purchases, output_dir, "brand_totals").foreachBatch(add)]
 
@@ -95,10 +98,6 @@ def stream_brand_totals(
     return totals_table(spark, output_dir).read()
 
 
-def _dated(events: DataFrame) -> DataFrame:
-    return events.withColumn("received_date", F.col("received_ts").cast("date"))
-
-
 def _by_brand(purchases: DataFrame, products: DataFrame) -> DataFrame:
     single = purchases.select(
         "sku",

@@ -1,5 +1,6 @@
 WITH timely AS (
-    SELECT DISTINCT event_id, event_ts, lower(trim(event_type, ' ')) AS kind, account_id, sku, amount
+    SELECT DISTINCT
+        event_id, event_ts, lower(trim(event_type, ' ')) AS kind, account_id, sku, amount
     FROM activity_log
     WHERE event_ts BETWEEN received_ts - INTERVAL 2 HOUR AND received_ts + INTERVAL 2 HOUR
 )

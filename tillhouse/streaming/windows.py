@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.clock import from_instant
+from tillhouse.functions.events import SESSION_GAP, is_timely, session_measures
 from tillhouse.functions.money import total_amount
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.feed import EVENT_TIME, EventFeed, is_timely, settled
+from tillhouse.streaming.feed import EVENT_TIME, EventFeed, settled
 from tillhouse.streaming.running import replay, table_writer
 
 
@@ -46,13 +47,8 @@ def account_sessions(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]
     signed_in = feed.timely_events().filter(F.col("account_id").isNotNull())
     sessions = (
         settled(signed_in, "account_id", "event_ts", "amount")
-        .groupBy("account_id", F.session_window(EVENT_TIME, "30 minutes"))
-        .agg(
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.count("*").alias("event_count"),
-            total_amount("amount").alias("amount_total"),
-        )
+        .groupBy("account_id", F.session_window(EVENT_TIME, SESSION_GAP))
+        .agg(*session_measures())
         .drop("session_window")
     )
     return [table_writer(sessions, output_dir, "sessions")]
