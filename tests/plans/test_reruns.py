@@ -28,7 +28,7 @@ from tillhouse.plans.orders.quality import order_quality_report
 from tillhouse.plans.payments.settlement_files import PaymentStore, payment_file_load
 from tillhouse.plans.sales.order_lines import load_order_lines
 from tillhouse.plans.sales.revenue import daily_revenue_report
-from tillhouse.sources import files
+from tillhouse.runtime import files
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.tables import SchemaMismatchError, read_table
 

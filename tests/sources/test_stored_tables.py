@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, event, file_stamps, rows_of, stopping_at, write_tables
+from tillhouse.runtime import files, scratch
 from tillhouse.session import overridden
-from tillhouse.sources import files, scratch
 from tillhouse.sources.arrivals import arrival_batches
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.tables import read_table

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.periods import DEFAULT_CUTOFF
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.sales.products import sales
-from tillhouse.sources.scratch import ScratchTable
+from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.sources.tables import read_table
 
 # A day's weight falls by one per day of age from this, down to 1.

@@ -11,9 +11,9 @@ from tillhouse.operators.factors import best_unseen_items
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.sales.products import sales
+from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.layout import empty_table
-from tillhouse.sources.scratch import ScratchTable
 from tillhouse.sources.tables import read_table
 
 # Chosen on the two weeks before the default cutoff, learning from the weeks before those.

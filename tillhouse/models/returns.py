@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.periods import DEFAULT_CUTOFF, placed_before
 from tillhouse.operators.joins import lookup_join
-from tillhouse.sources.scratch import ScratchTable, new_folder
+from tillhouse.runtime.scratch import ScratchTable, new_folder
 from tillhouse.sources.tables import read_table
 
 # Sizes and prices become one trait per doubling that they reach, so that neighbouring values

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import ScratchTable
 from tillhouse.sources.tables import read_table
 
 _HABITS = ("checkout_count", "entries_per_checkout", "units_per_entry")

@@ -5,20 +5,18 @@ chains included, by a constant factor. Components that have shrunk to one node d
 Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
+from tillhouse.runtime.scratch import ScratchTable
+from tillhouse.runtime.shipping import ship_with_tasks
 from tillhouse.session import min_block_rows
-from tillhouse.sources.scratch import ScratchTable
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

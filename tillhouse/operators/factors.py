@@ -7,19 +7,17 @@ only each user's best few.
 """
 
 import math
-import sys
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import top_rows_per_key
+from tillhouse.runtime.shipping import ship_with_tasks
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 SHARD_ITEMS = 20_000
 _GROUP_USERS = 20_000

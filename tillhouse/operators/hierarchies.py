@@ -7,13 +7,13 @@ of all ancestors, which is quadratic in the depth.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import flag_matches, lookup_join
-from tillhouse.sources.scratch import ScratchTable
-from tillhouse.sources.sizes import fits_broadcast
+from tillhouse.runtime.scratch import ScratchTable
+from tillhouse.runtime.sizes import fits_broadcast
 
 # A jump through a broadcast table needs no shuffle, so a pass can afford several.
 _BROADCAST_JUMPS = 5
@@ -35,15 +35,16 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     )
     state = ScratchTable(start, "chains", open=still_open)
     while state.measures["open"]:
-        earlier, walked = state, state.rows
+        earlier, walked = state, state.rows.filter(_is_open())
         for _ in range(_BROADCAST_JUMPS if fits_broadcast(earlier.rows) else 1):
             walked = _jump(walked, earlier.rows)
-        state = ScratchTable(walked, "chains", open=still_open)
+        arrived = earlier.rows.filter(~_is_open())
+        state = ScratchTable(walked.unionByName(arrived), "chains", open=still_open)
         earlier.discard()
         # Of the open chains that have a root, the shortest always reaches it in the next jump.
         if state.measures == earlier.measures:
             break
-    depth = F.when(F.col("ahead").isNull(), F.col("depth"))
+    depth = F.when(~_is_open(), F.col("depth"))
     return state.rows.select("node", "root", depth.alias("depth"))
 
 
@@ -66,6 +67,10 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     return state.rows.select("node", *values)
 
 
+def _is_open() -> Column:
+    return F.col("ahead").isNotNull()
+
+
 def _jump(walkers: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.toDF("ahead", "next_ahead", "next_root", "next_depth")
     unlisted_root = F.when(F.col("next_depth").isNull(), F.col("ahead"))
@@ -79,15 +84,14 @@ def _jump(walkers: DataFrame, known: DataFrame) -> DataFrame:
 
 def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
     """From totals over k levels and the ancestor k steps up, get the same for 2k."""
-    onward = state.select(F.col("node").alias("ahead"), F.col("ahead").alias("next_ahead"))
-    own = lookup_join(state, onward, ["ahead"]).select(
-        "node", F.col("next_ahead").alias("ahead"), *values, F.lit(False).alias("reached")
-    )
-    passed_up = state.filter(F.col("ahead").isNotNull()).select(
-        F.col("ahead").alias("node"), *values, F.lit(True).alias("reached")
-    )
+    climbing = state.filter(_is_open())
+    pointers = climbing.select("node", "ahead")
+    doubled = lookup_join(pointers, pointers.toDF("ahead", "next_ahead"), ["ahead"], "inner")
+    own = state.select("node", *values, F.lit(False).alias("reached"))
+    passed_up = climbing.select(F.col("ahead").alias("node"), *values, F.lit(True).alias("reached"))
     return (
         own.unionByName(passed_up, allowMissingColumns=True)
+        .unionByName(doubled.selectExpr("node", "next_ahead AS ahead"), allowMissingColumns=True)
         .groupBy("node")
         .agg(
             F.max("ahead").alias("ahead"),
@@ -99,7 +103,7 @@ def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
 
 def _correct_loops(state: DataFrame, start: DataFrame, values: Sequence[str]) -> DataFrame:
     """Give the nodes on a loop the totals of their whole component, all of which reaches them."""
-    endless = state.filter(F.col("ahead").isNotNull())
+    endless = state.filter(_is_open())
     members = start.join(endless, "node", "left_semi")
     labels = connected_components(members.select("node", "ahead"))
     sums = [F.sum(name).alias(name) for name in values]

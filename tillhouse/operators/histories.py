@@ -1,6 +1,5 @@
 """Applying a caller's Python function to each key's ordered rows."""
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice, pairwise
@@ -8,16 +7,15 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.ordered import BLOCK, IS_CUT, KeyOrder
+from tillhouse.runtime.shipping import ship_with_tasks
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 HistoryFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]
 

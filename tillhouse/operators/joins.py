@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import SPLITS, hot_keys
-from tillhouse.sources.sizes import fits_broadcast
+from tillhouse.runtime.sizes import fits_broadcast
 
 SALT = "_salt"
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join, salted_join
 from tillhouse.operators.skew import hot_keys
+from tillhouse.runtime.scratch import ScratchTable
+from tillhouse.runtime.sizes import fits_broadcast
 from tillhouse.session import min_block_rows, shuffle_partitions
-from tillhouse.sources.scratch import ScratchTable
-from tillhouse.sources.sizes import fits_broadcast
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 7
+
+_Join = Callable[[DataFrame], DataFrame]
 
 
 def pagerank(
@@ -42,10 +44,7 @@ def pagerank(
         converged = False
         while not converged:
             base = (state.measures["total"] - damping * state.measures["linked"]) / state.count
-            scores = state.rows
-            for _ in range(_STEPS_PER_PASS):
-                scores = _step(with_links(scores.select("node", "score")), base, damping)
-            state, earlier = _store(scores), state
+            state, earlier = _store(_steps(state.rows, with_links, base, damping)), state
             earlier.discard()
             converged = state.measures["change"] <= allowed_change * base
     return state.rows.select("node", (F.col("score") / state.measures["total"]).alias("score"))
@@ -90,9 +89,7 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _joining(
-    links: DataFrame, broadcast_scores: bool
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _joining(links: DataFrame, broadcast_scores: bool) -> Iterator[_Join]:
     """Prepare ``links`` once and yield a function that joins scores to the links they feed.
 
     If scores can be broadcast, the links are kept grouped by target and a step shuffles nothing.
@@ -111,9 +108,13 @@ def _joining(
     stored.discard()
 
 
-def _step(fed_links: DataFrame, base: float, damping: float) -> DataFrame:
-    return fed_links.groupBy(F.col("target").alias("node")).agg(
+def _steps(scores: DataFrame, with_links: _Join, base: float, damping: float) -> DataFrame:
+    receiver = F.col("target").alias("node")
+    received = [
         (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
         F.max_by("score", "out_weight").alias("earlier_score"),
         F.max("out_weight").alias("out_weight"),
-    )
+    ]
+    for _ in range(_STEPS_PER_PASS):
+        scores = with_links(scores.select("node", "score")).groupBy(receiver).agg(*received)
+    return scores

@@ -7,8 +7,8 @@ from tillhouse.operators.ordered import KeyOrder
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.versions import mark_versions
 from tillhouse.plans.accounts.snapshot import is_delete
-from tillhouse.sources.arrivals import backfill
-from tillhouse.sources.scratch import new_folder
+from tillhouse.runtime.scratch import new_folder
+from tillhouse.sources.arrivals import DEFAULT_BATCHES, backfill
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.versioned import VersionedTable
 
@@ -45,13 +45,16 @@ class AccountHistory:
 
 
 def account_version_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Merge the account updates batch by batch into a history, and return its versions."""
     output_dir = output_dir or new_folder(spark, "account-history")
     history = AccountHistory(spark, f"{output_dir}/history")
     updates = read_table(spark, data_dir, "account_updates").select(*_CHANGE_COLUMNS, "received_ts")
-    backfill(updates, f"{output_dir}/batches", history.merge)
+    backfill(updates, f"{output_dir}/batches", batches, history.merge)
     return history.versions()
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.events import received_date
 from tillhouse.operators.joins import flag_matches
 from tillhouse.plans.accounts.snapshot import deciding_changes, is_delete
-from tillhouse.sources import files
+from tillhouse.runtime import files
+from tillhouse.runtime.scratch import ScratchTable, new_folder
 from tillhouse.sources.dated import DatedTable, Dates
 from tillhouse.sources.layout import read_folders
-from tillhouse.sources.scratch import ScratchTable, new_folder
 from tillhouse.sources.tables import SCHEMAS, read_table
 
 _LOG = logging.getLogger(__name__)

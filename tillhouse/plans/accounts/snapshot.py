@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.sources.arrivals import backfill
-from tillhouse.sources.scratch import new_folder
+from tillhouse.runtime.scratch import new_folder
+from tillhouse.sources.arrivals import DEFAULT_BATCHES, backfill
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.versioned import VersionedTable
 
@@ -44,11 +44,14 @@ class AccountSnapshot:
 
 
 def account_snapshot_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Merge the account updates batch by batch into a table, and return its live accounts."""
     output_dir = output_dir or new_folder(spark, "account-snapshot")
     snapshot = AccountSnapshot(spark, f"{output_dir}/accounts")
     updates = read_table(spark, data_dir, "account_updates")
-    backfill(updates, f"{output_dir}/batches", snapshot.merge)
+    backfill(updates, f"{output_dir}/batches", batches, snapshot.merge)
     return snapshot.live_accounts()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.events import event_kind
 from tillhouse.functions.money import total_amount
-from tillhouse.sources import files
-from tillhouse.sources.arrivals import backfill
+from tillhouse.runtime import files
+from tillhouse.runtime.scratch import new_folder
+from tillhouse.sources.arrivals import DEFAULT_BATCHES, backfill
 from tillhouse.sources.dated import DatedTable
-from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import read_table
 
 _EVENTS = "event_id bigint, kind string, account_id bigint, amount decimal(12,2), event_date date"
@@ -55,7 +55,10 @@ class DailyActivity:
 
 
 def daily_activity_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Load the event log batch by batch into a daily summary, and return that summary."""
     output_dir = output_dir or new_folder(spark, "daily-activity")
@@ -63,7 +66,7 @@ def daily_activity_refresh(
     events = read_table(spark, data_dir, "activity_log").select(
         "event_id", "event_ts", "received_ts", "account_id", "event_type", "amount"
     )
-    backfill(events, f"{output_dir}/batches", activity.load)
+    backfill(events, f"{output_dir}/batches", batches, activity.load)
     return activity.summary()
 
 

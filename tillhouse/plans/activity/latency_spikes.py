@@ -1,20 +1,18 @@
 """Latency spikes per account: a worked example of a custom function over histories."""
 
-import sys
 from collections.abc import Iterator
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.events import is_on_timeline
 from tillhouse.operators.histories import Blockwise, apply_to_histories
+from tillhouse.runtime.shipping import ship_with_tasks
 from tillhouse.sources.tables import read_table
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _RESULT = "event_count bigint, spike_count bigint, final_level bigint"
 _SUMMARY = (

@@ -7,14 +7,15 @@ from tillhouse.functions.clock import week_start
 from tillhouse.functions.events import event_kind, received_date
 from tillhouse.operators.profile import profile_columns
 from tillhouse.operators.sketches import heavy_hitters
-from tillhouse.sources.scratch import new_folder
-from tillhouse.sources.sizes import across_all_cores
+from tillhouse.runtime.scratch import new_folder
+from tillhouse.runtime.sizes import across_all_cores
 from tillhouse.sources.tables import read_table
 
 # A HyperLogLog sketch of 2**14 registers takes 16 KB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-_QUANTILE_ACCURACY = 10_000
+# An estimate is off by at most one in this many of its group's rows.
+_QUANTILE_ACCURACY = 2_000
 _HOT_KEY_COLUMNS = ("account_id", "device_id", "sku")
 
 

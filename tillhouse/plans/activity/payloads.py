@@ -21,7 +21,7 @@ from tillhouse.functions.json_objects import (
 )
 from tillhouse.functions.text import search_term
 from tillhouse.operators.ranking import top_rows_per_key
-from tillhouse.sources.sizes import across_all_cores
+from tillhouse.runtime.sizes import across_all_cores
 from tillhouse.sources.tables import read_table
 
 

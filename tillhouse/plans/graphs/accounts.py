@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.hierarchies import trace_roots
 from tillhouse.operators.joins import lookup_join
-from tillhouse.sources.scratch import ScratchTable
+from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from tillhouse.operators.hierarchies import subtree_totals
 from tillhouse.operators.ordered import KeyOrder
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.plans.sales.products import sales
-from tillhouse.sources.scratch import ScratchTable
+from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.sources.tables import read_table
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, price_in_cents, sum_cents
 from tillhouse.operators.quantiles import values_at_positions
-from tillhouse.sources.scratch import ScratchTable
+from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.sources.tables import read_table
 
 _TOP_SCORE = 5

@@ -5,9 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.scratch import new_folder
 from tillhouse.session import side_by_side
 from tillhouse.sources.exports import FORMATS, read_export, write_export
-from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import read_table
 
 

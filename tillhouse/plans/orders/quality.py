@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import is_finite
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.validation import failing_rows, flag_repeated, rule_report
+from tillhouse.runtime.scratch import new_folder
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import read_table
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import is_finite, price_in_cents, sum_cents
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.quantiles import exact_percentiles
-from tillhouse.sources.scratch import ScratchTable
+from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.sources.tables import read_table
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

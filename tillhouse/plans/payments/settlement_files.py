@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_records import amount_field, csv_fields, text_field, timestamp_field
 from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.functions.events import received_date
+from tillhouse.runtime.scratch import new_folder
 from tillhouse.session import side_by_side
 from tillhouse.sources.dated import DatedTable
-from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import read_table
 
 # The fields of a record in order: name, reader, and the line's status if the reader gives null.

@@ -7,8 +7,8 @@ from tillhouse.functions.baskets import entry_value
 from tillhouse.functions.money import MONEY
 from tillhouse.functions.text import currency_code
 from tillhouse.operators.joins import lookup_join
+from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.dated import DatedTable
-from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import read_table
 
 

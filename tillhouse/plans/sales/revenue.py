@@ -12,8 +12,8 @@ from tillhouse.operators.asof import asof_join
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.series import IS_FILLER, fill_days
 from tillhouse.plans.accounts.snapshot import is_delete
+from tillhouse.runtime.scratch import ScratchTable, new_folder
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import ScratchTable, new_folder
 from tillhouse.sources.tables import read_checked_table
 
 _INPUTS = ("checkouts", "account_updates", "exchange_rates")

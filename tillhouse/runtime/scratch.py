@@ -9,8 +9,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import files
 from tillhouse.session import is_one_machine
-from tillhouse.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -1,32 +1,30 @@
 """Backfilling: cutting a stored feed into batches, in the order in which its rows arrived."""
 
 import hashlib
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import epoch_micros
-from tillhouse.session import shuffle_partitions
-from tillhouse.sources import files
-from tillhouse.sources.sizes import input_bytes
+from tillhouse.runtime import files
+from tillhouse.runtime.sizes import input_bytes
 
-BATCH_BYTES_PER_TASK = 32 * 2**20
-_MIN_BATCHES = 2
+# More batches make a stop cheaper, but each may rewrite much of the table that it is merged into.
+DEFAULT_BATCHES = 2
+_BATCH_SIZE_TOLERANCE = 0.1
 
 
-def arrival_batches(feed: DataFrame, folder: str, count: int | None = None) -> dict[int, str]:
-    """Write ``feed`` as batches that follow one another in ``received_ts``, in one pass.
+def arrival_batches(feed: DataFrame, folder: str, count: int) -> dict[int, str]:
+    """Write ``feed`` as up to ``count`` batches of similar size, in ``received_ts`` order.
 
-    By default there are enough batches for each to be a modest load per task. Returns the
-    folder of every batch that lies in ``folder``, by batch number and in order. A backfill that
-    is started again finds the batches as they were cut the first time.
+    Returns the folder of every batch that lies in ``folder``, by batch number and in order. A
+    backfill that is started again finds the batches as they were cut the first time.
     """
     spark = feed.sparkSession
     marker, source = f"{folder}/_source", _fingerprint(feed)
     if not files.exists(spark, marker):
-        _write_batches(feed, folder, count or _batch_count(feed))
+        _write_batches(feed, folder, count)
         files.write_text(spark, marker, source)
     elif files.read_text(spark, marker) != source:
         raise ValueError(f"{folder} holds the backfill of another input; use a new output folder")
@@ -35,26 +33,19 @@ def arrival_batches(feed: DataFrame, folder: str, count: int | None = None) -> d
 
 
 def backfill(
-    feed: DataFrame, folder: str, load: Callable[[int, DataFrame], None], count: int | None = None
+    feed: DataFrame, folder: str, count: int, load: Callable[[int, DataFrame], None]
 ) -> None:
     """Call ``load`` with the number and the rows of each of the :func:`arrival_batches`."""
     for number, path in arrival_batches(feed, folder, count).items():
         load(number, feed.sparkSession.read.schema(feed.schema).parquet(path))
 
 
-def _batch_count(feed: DataFrame) -> int:
-    batch_bytes = BATCH_BYTES_PER_TASK * shuffle_partitions(feed.sparkSession)
-    return max(_MIN_BATCHES, math.ceil(input_bytes(feed) / batch_bytes))
-
-
 def _write_batches(feed: DataFrame, folder: str, count: int) -> None:
     timed = feed.withColumn("_arrival", epoch_micros(F.col("received_ts")))
-    shares = [index / count for index in range(1, count + 1)]
-    ends = timed.agg(F.percentile_approx("_arrival", shares, 20 * count)).first()[0] or []
-    earlier_batches = [
-        F.when(F.col("_arrival") <= end, number) for number, end in enumerate(ends[:-1])
-    ]
-    numbered = timed.withColumn("batch", F.coalesce(*earlier_batches, F.lit(count - 1)))
+    shares = [index / count for index in range(1, count)]
+    ends = timed.approxQuantile("_arrival", shares, _BATCH_SIZE_TOLERANCE / count)
+    bounded = [F.when(F.col("_arrival") <= end, number) for number, end in enumerate(ends)]
+    numbered = timed.withColumn("batch", F.coalesce(*bounded, F.lit(count - 1)))
     writer = numbered.drop("_arrival").write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy="batch")
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources import files
+from tillhouse.runtime import files
 from tillhouse.sources.layout import empty_table, folder_writer, read_folders
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"

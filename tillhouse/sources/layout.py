@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillhouse.sources.sizes import fits_one_task
+from tillhouse.runtime.sizes import fits_one_task
 
 
 def folder_writer(rows: DataFrame, column: str) -> DataFrameWriter:

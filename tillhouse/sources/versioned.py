@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import flag_matches
-from tillhouse.sources import files
+from tillhouse.runtime import files
 from tillhouse.sources.layout import folder_writer, read_folders
 
 _BUCKET = "bucket"

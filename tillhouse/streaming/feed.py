@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import to_instant
 from tillhouse.functions.events import CLOCK_TOLERANCE_HOURS, event_kind, is_timely
-from tillhouse.sources import files
+from tillhouse.runtime import files
 from tillhouse.sources.tables import SCHEMAS
 
 EVENT_TIME = "event_time"

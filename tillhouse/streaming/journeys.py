@@ -1,7 +1,8 @@
 """Stream-to-stream joins that relate clicks and carts to the purchases of the following hour.
 
 Both join on account, product, hour and a salt, so that even one account's flood of events on one
-product is shared between tasks.
+product is shared between tasks. The number of ``salts`` is part of the stored state: it cannot
+change for a stream that has a checkpoint.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,18 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.clock import from_instant
-from tillhouse.sources.scratch import new_folder
+from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.feed import EVENT_TIME, EventFeed, settled
 from tillhouse.streaming.running import replay, table_writer
 
-# Part of the stored state's keys: it cannot change for a stream that has a checkpoint.
-_SALTS = 4
+DEFAULT_SALTS = 4
 _HOUR_MICROS = 3_600_000_000
 _HOUR = "INTERVAL 1 HOUR"
 
 
-def click_purchase_pairs(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]:
+def click_purchase_pairs(
+    feed: EventFeed, output_dir: str, salts: int = DEFAULT_SALTS
+) -> list[DataStreamWriter]:
     """Write each click and purchase of one product by one account within an hour to ``pairs``."""
     events = feed.timely_events()
     hour = F.floor(F.unix_micros(EVENT_TIME) / _HOUR_MICROS)
@@ -28,7 +30,7 @@ def click_purchase_pairs(feed: EventFeed, output_dir: str) -> list[DataStreamWri
         "account_id",
         "sku",
         hour.alias("click_hour"),
-        _one_salt(),
+        _one_salt(salts),
         F.col("event_id").alias("click_id"),
         F.col(EVENT_TIME).alias("click_time"),
     )
@@ -39,7 +41,7 @@ def click_purchase_pairs(feed: EventFeed, output_dir: str) -> list[DataStreamWri
             "account_id",
             "sku",
             "click_hour",
-            _every_salt(),
+            _every_salt(salts),
             F.col("event_id").alias("purchase_id"),
             F.col(EVENT_TIME).alias("purchase_time"),
             "amount",
@@ -55,7 +57,9 @@ def click_purchase_pairs(feed: EventFeed, output_dir: str) -> list[DataStreamWri
     return [table_writer(pairs, output_dir, "pairs")]
 
 
-def abandoned_cart_alerts(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]:
+def abandoned_cart_alerts(
+    feed: EventFeed, output_dir: str, salts: int = DEFAULT_SALTS
+) -> list[DataStreamWriter]:
     """Write each cart to ``alerts`` once no timely purchase within an hour can clear it any more.
 
     Carts are not paired with purchases. Only the last purchase of a cart's clock hour and the
@@ -67,7 +71,7 @@ def abandoned_cart_alerts(feed: EventFeed, output_dir: str) -> list[DataStreamWr
     in_first_hour = time < from_instant(F.col("window.start")) + hour
     carts = (
         settled(_product_events(events, "cart"), "account_id", "sku", "event_ts")
-        .select("account_id", "sku", "event_id", "event_ts", _one_salt(), two_hours)
+        .select("account_id", "sku", "event_id", "event_ts", _one_salt(salts), two_hours)
         .filter(in_first_hour)
     )
     purchases = (
@@ -78,7 +82,7 @@ def abandoned_cart_alerts(feed: EventFeed, output_dir: str) -> list[DataStreamWr
             F.max(F.when(in_first_hour, time)).alias("last_of_hour"),
             F.min(F.when(~in_first_hour, time)).alias("first_of_next_hour"),
         )
-        .select("*", _every_salt())
+        .select("*", _every_salt(salts))
     )
     cleared = (F.col("last_of_hour") >= time) | (F.col("first_of_next_hour") <= time + hour)
     alerts = (
@@ -119,9 +123,9 @@ def _first_deliveries(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id", EVENT_TIME])
 
 
-def _one_salt() -> Column:
-    return F.pmod(F.hash("event_id"), F.lit(_SALTS)).alias("salt")
+def _one_salt(salts: int) -> Column:
+    return F.pmod(F.hash("event_id"), F.lit(salts)).alias("salt")
 
 
-def _every_salt() -> Column:
-    return F.explode(F.lit(list(range(_SALTS)))).alias("salt")
+def _every_salt(salts: int) -> Column:
+    return F.explode(F.lit(list(range(salts)))).alias("salt")

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.events import event_kind, received_date
 from tillhouse.functions.money import total_amount
+from tillhouse.runtime.scratch import ScratchTable, new_folder
 from tillhouse.sources.dated import DatedTable
-from tillhouse.sources.scratch import ScratchTable, new_folder
 from tillhouse.sources.tables import SCHEMAS, read_table
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.feed import EventFeed

@@ -10,10 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.runtime import files
+from tillhouse.runtime.sizes import input_bytes
 from tillhouse.session import overridden, shuffle_partitions
-from tillhouse.sources import files
-from tillhouse.sources.arrivals import BATCH_BYTES_PER_TASK, arrival_batches
-from tillhouse.sources.sizes import input_bytes
+from tillhouse.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from tillhouse.streaming.feed import EventFeed
 
 StreamJob = Callable[[EventFeed, str], Sequence[DataStreamWriter]]
@@ -29,6 +29,7 @@ _LOCAL_DISK_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+_BATCH_BYTES_PER_TASK = 32 * 2**20
 _MIN_BYTES_PER_STATE_PARTITION = 2 * 2**20
 
 
@@ -66,13 +67,16 @@ def catch_up(job: StreamJob, feed: EventFeed, output_dir: str) -> None:
 def replay(job: StreamJob, events: DataFrame, output_dir: str, batches: int | None = None) -> None:
     """Deliver stored ``events`` to ``job`` batch by batch in arrival order, then close the feed.
 
-    The job stops after each batch and resumes from its checkpoint, so its state never holds more
-    than about two batches. A replay that was interrupted goes on where it was.
+    The job stops after each batch and resumes from its checkpoint. Its state never holds more
+    than about two batches, and by default there are enough of them to keep that small per task.
+    A replay that was interrupted goes on where it was.
     """
-    spark = events.sparkSession
+    spark, size = events.sparkSession, input_bytes(events)
+    partitions = _state_partitions(spark, size)
+    batches = batches or max(DEFAULT_BATCHES, math.ceil(size / partitions / _BATCH_BYTES_PER_TASK))
     feed = EventFeed(spark, f"{output_dir}/feed")
     pending = arrival_batches(events, f"{output_dir}/batches", batches)
-    with overridden(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(spark, events))}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for number, folder in pending.items():
             feed.deliver(folder, f"batch-{number}")
             if number < max(pending):
@@ -83,9 +87,8 @@ def replay(job: StreamJob, events: DataFrame, output_dir: str, batches: int | No
         catch_up(job, feed, output_dir)
 
 
-def _state_partitions(spark: SparkSession, events: DataFrame) -> int:
+def _state_partitions(spark: SparkSession, size: int) -> int:
     """Each partition commits state files in every batch, so use no more than the data needs."""
-    size = input_bytes(events)
-    needed = math.ceil(size / BATCH_BYTES_PER_TASK)
+    needed = math.ceil(size / _BATCH_BYTES_PER_TASK)
     useful = min(spark.sparkContext.defaultParallelism, 2 + size // _MIN_BYTES_PER_STATE_PARTITION)
     return min(shuffle_partitions(spark), max(needed, useful))

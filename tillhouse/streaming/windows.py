@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.clock import from_instant
 from tillhouse.functions.events import SESSION_GAP, is_timely, session_measures
 from tillhouse.functions.money import total_amount
-from tillhouse.sources.scratch import new_folder
+from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.feed import EVENT_TIME, EventFeed, settled
 from tillhouse.streaming.running import replay, table_writer
