@@ -21,7 +21,7 @@ from tests.support import (
     write_tables,
 )
 from tillhouse.plans.accounts.history import AccountHistory, account_version_history
-from tillhouse.plans.accounts.purge import deleted_account_purge
+from tillhouse.plans.accounts.purge import EventArchive, deleted_account_purge
 from tillhouse.plans.accounts.snapshot import AccountSnapshot, account_snapshot_merge
 from tillhouse.plans.activity.daily_summary import DailyActivity, daily_activity_refresh
 from tillhouse.plans.orders.quality import order_quality_report
@@ -150,6 +150,7 @@ def test_purge_survives_a_stop(spark, purge_dir, tmp_path, step):
     assert stored_event_ids(archive / "events") == [0, 0, 1, 1, 2, 2]
     assert step == "stored" or clean_day.items() < file_stamps(archive).items()
     assert file_stamps(tmp_path / "data") == source
+    assert len(EventArchive(spark, str(archive)).leftovers()) == (0 if step == "stored" else 1)
 
 
 def test_revenue_report_checks_schemas_before_replacing_the_report(spark, tmp_path):

@@ -41,6 +41,13 @@ def test_round_trip(spark, tmp_path, file_format):
     assert list(map(repr, rows_of(exported))) == list(map(repr, rows_of(source)))
 
 
+def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_export(orders(spark, 1), str(tmp_path), "csv", "year")
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_rerun_replaces_an_earlier_and_a_half_written_export(spark, tmp_path):
     write_export(orders(spark, 50), str(tmp_path), "csv", "year")
     (tmp_path / "year=1234").mkdir()

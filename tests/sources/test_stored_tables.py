@@ -110,8 +110,9 @@ def test_batches_follow_arrival_order_and_belong_to_one_input(spark, tmp_path, a
     assert sum(ids, []) == list(range(40))
 
     assert arrival_batches(feed, str(tmp_path / "batches"), 7) == batches
+    other_feed = read_table(spark, awkward_dir, "activity_log")
     with pytest.raises(ValueError, match="another input"):
-        arrival_batches(read_table(spark, awkward_dir, "activity_log"), str(tmp_path / "batches"))
+        arrival_batches(other_feed, str(tmp_path / "batches"), 4)
 
 
 def test_scratch_tables_are_measured_while_written_and_can_be_discarded(spark):

@@ -98,7 +98,9 @@ def test_clicks_and_purchases_wait_for_each_other(stream_of):
     stream.process(purchase)
     times = [at(minutes=edge, microseconds=nudge) for edge in (30, 90) for nudge in (-1, 0, 1)]
     clicks = [event(n, time, "click", received_ts=at(hours=2)) for n, time in enumerate(times)]
-    stream.process(purchase, *clicks, *clicks)
+    # The watermark passes the early clicks first, and the purchase only after another restart.
+    stream.process(purchase, *clicks, *clicks, event(10, at(hours=5, minutes=30)))
+    stream.process(event(11, at(hours=6)))
     assert stream.table("pairs", "click_id", "purchase_id") == [(1, 9), (2, 9), (3, 9), (4, 9)]
 
 

@@ -12,6 +12,7 @@ from tillhouse.runtime import files
 from tillhouse.runtime.scratch import ScratchTable, new_folder
 from tillhouse.sources.dated import DatedTable, Dates
 from tillhouse.sources.layout import read_folders
+from tillhouse.sources.once import write_once
 from tillhouse.sources.tables import SCHEMAS, read_table
 
 _LOG = logging.getLogger(__name__)
@@ -35,10 +36,8 @@ class EventArchive:
 
     def store(self, events: DataFrame) -> None:
         """Fill the archive. Once that is done it is not repeated, lest erased rows come back."""
-        marker = f"{self._folder}/stored"
-        if not files.exists(self._spark, marker):
-            self.events.replace_all(events.select("*", received_date()))
-            files.write_text(self._spark, marker)
+        dated = events.select("*", received_date())
+        write_once(dated, f"{self._folder}/stored", self.events.replace_all)
 
     def purge(self, accounts: DataFrame) -> None:
         """Erase all rows with an ``account_id`` of ``accounts``, rewriting only their dates."""
@@ -66,12 +65,21 @@ class EventArchive:
             .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
         )
 
+    def leftovers(self) -> list[str]:
+        """Folders in which stopped purges left copies of rows that they kept.
+
+        Later erasures do not reach those copies. Remove them once another purge has finished.
+        """
+        patterns = (f"{self._folder}/purges/*/kept-*", f"{self.events.path}/.spark-staging-*")
+        return [folder for pattern in patterns for folder in files.matching(self._spark, pattern)]
+
     def _finish_stopped_purges(self) -> None:
         for journal in set(self._journals("saved")) - set(self._journals("finished")):
             saved = files.read_text(self._spark, f"{journal}/saved")
             kept = read_folders(self._spark, [saved], _EVENTS)
             self._replace_dates(journal, kept, self._dates_of(journal))
-            _LOG.warning("Finished a stopped purge; its saved rows in %s can be removed", saved)
+        for folder in self.leftovers():
+            _LOG.warning("A stopped purge left copies of events in %s; remove that folder", folder)
 
     def _replace_dates(self, journal: str, kept: DataFrame, dates: Dates) -> None:
         self.events.replace_dates(kept, dates)

@@ -60,7 +60,7 @@ def purchase_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
 def signed_out_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each signed-out event the account that last used its device, if any did by then.
 
-    ``idle_micros`` is the time since that use, by which a reader can judge the guess.
+    ``idle_micros`` is the time since that use, and the longer it is, the weaker the guess.
     """
     events = read_table(spark, data_dir, "activity_log")
     signed_out = events.filter(F.col("account_id").isNull())

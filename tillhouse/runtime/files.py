@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, hidden ones included."""
+    system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Make a finished file or folder appear at ``target``, which must be free, by renaming it."""
     system, location = locate(spark, target)

@@ -1,6 +1,5 @@
 """Backfilling: cutting a stored feed into batches, in the order in which its rows arrived."""
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import epoch_micros
 from tillhouse.runtime import files
-from tillhouse.runtime.sizes import input_bytes
+from tillhouse.sources.layout import check_replaceable
+from tillhouse.sources.once import write_once
 
 # More batches make a stop cheaper, but each may rewrite much of the table that it is merged into.
 DEFAULT_BATCHES = 2
@@ -22,12 +22,7 @@ def arrival_batches(feed: DataFrame, folder: str, count: int) -> dict[int, str]:
     backfill that is started again finds the batches as they were cut the first time.
     """
     spark = feed.sparkSession
-    marker, source = f"{folder}/_source", _fingerprint(feed)
-    if not files.exists(spark, marker):
-        _write_batches(feed, folder, count)
-        files.write_text(spark, marker, source)
-    elif files.read_text(spark, marker) != source:
-        raise ValueError(f"{folder} holds the backfill of another input; use a new output folder")
+    write_once(feed, f"{folder}/_source", lambda rows: _write_batches(rows, folder, count))
     numbers = sorted(int(name.removeprefix("batch=")) for name in files.list_names(spark, folder))
     return {number: f"{folder}/batch={number}" for number in numbers}
 
@@ -41,6 +36,7 @@ def backfill(
 
 
 def _write_batches(feed: DataFrame, folder: str, count: int) -> None:
+    check_replaceable(feed.sparkSession, folder, "batch")
     timed = feed.withColumn("_arrival", epoch_micros(F.col("received_ts")))
     shares = [index / count for index in range(1, count)]
     ends = timed.approxQuantile("_arrival", shares, _BATCH_SIZE_TOLERANCE / count)
@@ -48,8 +44,3 @@ def _write_batches(feed: DataFrame, folder: str, count: int) -> None:
     numbered = timed.withColumn("batch", F.coalesce(*bounded, F.lit(count - 1)))
     writer = numbered.drop("_arrival").write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy="batch")
-
-
-def _fingerprint(feed: DataFrame) -> str:
-    description = "\n".join([str(input_bytes(feed)), *sorted(feed.inputFiles())])
-    return hashlib.sha256(description.encode()).hexdigest()

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime import files
-from tillhouse.sources.layout import empty_table, folder_writer, read_folders
+from tillhouse.sources.layout import check_replaceable, empty_table, folder_writer, read_folders
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -50,6 +50,7 @@ class DatedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
+        check_replaceable(self.spark, self.path, self.date_column)
         self._overwrite(rows, "static")
 
     def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:

@@ -5,6 +5,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.layout import check_replaceable
+
 _TIMESTAMPS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -31,6 +33,7 @@ def write_export(rows: DataFrame, path: str, file_format: str, partition_by: str
     Each task writes its own rows, so nothing is shuffled and a hot value stays spread out.
     In CSV, null is an empty field and empty text is ``""``.
     """
+    check_replaceable(rows.sparkSession, path, partition_by)
     rows.write.save(
         path,
         format=file_format,

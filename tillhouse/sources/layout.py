@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tillhouse.runtime import files
 from tillhouse.runtime.sizes import fits_one_task
 
 
@@ -20,6 +21,13 @@ def folder_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return arranged.write.partitionBy(column)
 
 
+def check_replaceable(spark: SparkSession, path: str, column: str) -> None:
+    """Refuse to overwrite ``path`` if it holds anything but a table stored by ``column``."""
+    foreign = [name for name in files.list_names(spark, path) if not name.startswith(f"{column}=")]
+    if foreign:
+        raise FileExistsError(f"{path} is not a table by {column}: it holds {foreign[0]}")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that Catalyst removes from the joins and unions that use it."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

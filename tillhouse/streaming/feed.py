@@ -24,7 +24,7 @@ def settled(events: DataFrame, *columns: str) -> DataFrame:
     """Each of the timely ``events`` once, with ``columns``, as the watermark passes it.
 
     Unlike ``dropDuplicates``, an aggregation collapses a flood of copies before the shuffle. The
-    wait costs nothing in a job whose results wait for the watermark anyway.
+    price is the wait for the watermark, which windows and alerts have to pay anyway.
     """
     return events.groupBy(EVENT_TIME, "event_id", *columns).count().drop("count")
 

@@ -26,7 +26,7 @@ def click_purchase_pairs(
     """Write each click and purchase of one product by one account within an hour to ``pairs``."""
     events = feed.timely_events()
     hour = F.floor(F.unix_micros(EVENT_TIME) / _HOUR_MICROS)
-    clicks = _first_deliveries(_product_events(events, "click")).select(
+    clicks = settled(_product_events(events, "click"), "account_id", "sku").select(
         "account_id",
         "sku",
         hour.alias("click_hour"),
@@ -35,7 +35,7 @@ def click_purchase_pairs(
         F.col(EVENT_TIME).alias("click_time"),
     )
     purchases = (
-        _first_deliveries(_product_events(events, "purchase"))
+        settled(_product_events(events, "purchase"), "account_id", "sku", "amount")
         .withColumn("click_hour", F.explode(F.array(hour - 1, hour)))
         .select(
             "account_id",
@@ -118,11 +118,6 @@ def _product_events(events: DataFrame, kind: str) -> DataFrame:
     return events.filter(complete & (F.col("kind") == kind))
 
 
-def _first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once and at once, so that a pair is written as soon as it is complete."""
-    return events.dropDuplicates(["event_id", EVENT_TIME])
-
-
 def _one_salt(salts: int) -> Column:
     return F.pmod(F.hash("event_id"), F.lit(salts)).alias("salt")
 
