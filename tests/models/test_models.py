@@ -10,10 +10,12 @@ import pytest
 from tests.awkward_shop import awkward_tables
 from tests.support import at, checkout, query, rows_of, write_tables
 from tillhouse.models.demand import brand_demand_forecast
-from tillhouse.models.recommendations import product_recommendations
+from tillhouse.models.periods import placed_before
+from tillhouse.models.recommendations import product_recommendations, recommend
 from tillhouse.models.returns import return_risk_model, score_return_risk
 from tillhouse.models.segments import account_segments
 from tillhouse.operators.factors import best_unseen_items
+from tillhouse.plans.sales.products import sales
 from tillhouse.sources.tables import read_table
 
 CUTOFF = datetime(2024, 3, 18)
@@ -112,9 +114,15 @@ def test_segments_of_few_accounts_with_a_constant_habit(spark, tmp_path):
     assert rows[0][4] != rows[1][4] == rows[2][4] == rows[3][4]
 
 
-def test_recommendations_beat_the_best_sellers(spark, sample_dir):
+def with_popular_products_in_pieces(spark, data_dir):
+    checkouts = read_table(spark, data_dir, "checkouts").filter(placed_before(CUTOFF))
+    return recommend(sales(checkouts).filter("account_id IS NOT NULL"), 10, piece_buyers=50)
+
+
+@pytest.mark.parametrize("job", [product_recommendations, with_popular_products_in_pieces])
+def test_recommendations_beat_the_best_sellers(spark, sample_dir, job):
     earlier, later = purchases(sample_dir)
-    picks = checked_picks(rows_of(product_recommendations(spark, sample_dir)), earlier)
+    picks = checked_picks(rows_of(job(spark, sample_dir)), earlier)
     buyers = Counter(sku for bought in earlier.values() for sku in bought)
     best_sellers = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
     hits = baseline_hits = 0

@@ -57,6 +57,9 @@ def test_a_hot_key_is_cut_even_if_all_its_times_tie(spark, at_scale):
 def test_number_rows(spark, at_both_scales):
     squares = spark.range(300).select((F.col("id") * F.col("id")).alias("square")).repartition(5)
     assert rows_of(number_rows(squares, ["square"], "root")) == [(n * n, n) for n in range(300)]
+    odd = spark.range(1, 600, 2)
+    starts = number_rows(odd, ["id"], "start", width=F.col("id"))
+    assert rows_of(starts) == [(2 * n + 1, n * n) for n in range(300)]
 
 
 @pytest.mark.parametrize("inclusive", [True, False])

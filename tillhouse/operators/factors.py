@@ -11,7 +11,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import top_rows_per_key
@@ -29,22 +29,20 @@ def best_unseen_items(
 ) -> DataFrame:
     """Each ``user``'s ``k`` items with the greatest dot product, by ``rank`` from 1.
 
-    ``users`` and ``items`` have an int ``id``, numbered densely, and ``features``. ``seen`` holds
-    the distinct (``user``, ``item``) pairs to leave out. Ties go to the smaller item.
+    ``users`` and ``items`` have a unique int ``id`` and ``features``. ``seen`` holds the
+    distinct (``user``, ``item``) pairs to leave out. Ties go to the smaller item.
     """
     cores = users.sparkSession.sparkContext.defaultParallelism
     groups = max(cores, math.ceil(users.count() / _GROUP_USERS))
     shards = max(1, math.ceil(items.count() / shard_items))
 
-    seen_lists = seen.groupBy(F.col("user").alias("id"), (F.col("item") % shards).alias("shard"))
+    seen_lists = seen.groupBy(F.col("user").alias("id"), _one_of(shards, "item").alias("shard"))
     user_side = (
-        users.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        users.withColumn("shard", _each_of(shards))
         .join(seen_lists.agg(F.collect_list("item").alias("seen")), ["id", "shard"], "left")
-        .withColumn("group", F.col("id") % groups)
-    )
-    item_side = items.withColumn("shard", F.col("id") % shards).withColumn(
-        "group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+        .withColumn("group", _one_of(groups, "id"))
     )
+    item_side = items.withColumns({"shard": _one_of(shards, "id"), "group": _each_of(groups)})
     user_tiles, item_tiles = (
         side.repartition(groups * shards, "group", "shard").groupBy("group", "shard")
         for side in (user_side, item_side)
@@ -56,6 +54,14 @@ def best_unseen_items(
     return top_rows_per_key(candidates, ["user"], order, k, "rank").drop("score")
 
 
+def _one_of(count: int, id_column: str) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(count)).cast("int")
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def _best_in_tile(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
     schema = pa.schema([("user", pa.int32()), ("item", pa.int32()), ("score", pa.float32())])
     if not (users.num_rows and items.num_rows):

@@ -27,6 +27,7 @@ class KeyOrder:
     The cuts come from a sample of ``rows``. They suit any table that has the ``key`` and
     ``order`` columns, so they can be planned on a cheap scan and used after a costly step such
     as removing copies. The order is ascending with nulls first; null is a key like any other.
+    Without ``key`` columns, all rows form one sequence.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
@@ -44,7 +45,10 @@ class KeyOrder:
         rows = rows.withColumn(BLOCK, F.lit(0))
         if not self.has_cuts:
             return rows.withColumn(IS_CUT, F.lit(False))
-        rows = join_on(rows, F.broadcast(self._cuts), self.key, "left", null_safe=True)
+        if self.key:
+            rows = join_on(rows, F.broadcast(self._cuts), self.key, "left", null_safe=True)
+        else:
+            rows = rows.withColumn(_CUTS, self._cuts.scalar())
         most_cuts = max(row[0] for row in self._cuts.select(F.size(_CUTS)).collect())
         # A binary search, unrolled so that it stays inside generated code.
         for step, power in enumerate(reversed(range(most_cuts.bit_length())), start=1):
@@ -124,8 +128,12 @@ class KeyOrder:
         )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 by the unique ``order``, without sorting them in one task."""
-    keyed = rows.withColumn("_whole", F.lit(0))
-    counted = KeyOrder(keyed, ["_whole"], order).scan(keyed, totals={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) - 1).drop("_whole")
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, width: Column | int = 1
+) -> DataFrame:
+    """Number all rows from 0 by the unique ``order``, without sorting them in one task.
+
+    Each row takes up ``width`` consecutive numbers and gets the first of them.
+    """
+    counted = KeyOrder(rows, [], order).scan(rows, totals={name: F.lit(width)})
+    return counted.withColumn(name, F.col(name) - width)
