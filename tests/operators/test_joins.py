@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import in_order, rows_of
 from tillhouse.operators.joins import flag_matches, lookup_join
+from tillhouse.operators.validation import flag_orphans
 from tillhouse.session import overridden
 
 FACTS = [(key, number % 4) for number, key in enumerate([None, 1, 1, 1, 2, 3] * 40 + [4, 5])]
@@ -29,6 +30,14 @@ def test_flag_matches_never_multiplies_rows(spark, at_both_scales):
     assert rows_of(flag_matches(facts, lookup, ["key"], "found")) == expected
 
 
+def test_orphans_of_a_large_parent_table_are_flagged_without_shuffling_the_rows(spark):
+    rows = spark.createDataFrame([(1,), (-1,), (None,)], "key bigint").coalesce(1)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        flagged = flag_orphans(rows, "key", spark.range(2_000_000), "orphan")
+        placed = flagged.withColumn("task", F.spark_partition_id())
+        assert rows_of(placed) == [(None, True, 0), (-1, True, 0), (1, False, 0)]
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_no_task_gets_a_whole_hot_key(spark, at_scale, hot_key):
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))

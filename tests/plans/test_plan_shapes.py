@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import JOBS
-from tillhouse.operators.ordered import KeyOrder
+from tillhouse.operators.ordered import KeyOrder, number_rows
 from tillhouse.session import overridden
 
 
@@ -56,6 +56,11 @@ def test_payloads_are_parsed_once(plan_of, name):
     assert plan_of(name).count('{"items":[') == 1
 
 
+def test_numbering_all_rows_needs_no_nested_loop(spark, at_scale, capsys):
+    number_rows(spark.range(1000), ["id"], "number").explain()
+    assert "NestedLoopJoin" not in capsys.readouterr().out
+
+
 def test_a_key_can_be_cut_for_a_large_cluster(spark, at_scale):
     rows = spark.range(50_000, numPartitions=2).withColumn("key", F.lit(0))
     with overridden(spark, {"spark.sql.shuffle.partitions": "20000"}):

@@ -5,12 +5,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import SALT, with_salt
+from tillhouse.operators.joins import SALT, flag_matches, with_salt
 from tillhouse.operators.skew import hot_keys
+from tillhouse.runtime.scratch import ScratchTable
+from tillhouse.runtime.sizes import fits_broadcast
 
 FAILED_RULES = "failed_rules"
 
 
+def flag_orphans(rows: DataFrame, link: str, parent_keys: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether ``link`` is null or missing from the one column of ``parent_keys``.
+
+    If there are too many parents to broadcast, the distinct links are checked instead. Few of
+    them fail as a rule, and then ``rows`` still need not be shuffled.
+    """
+    parents = parent_keys.toDF(link)
+    if fits_broadcast(parents):
+        return flag_matches(rows, parents, [link], flag).withColumn(flag, ~F.col(flag))
+    unknown = ScratchTable(rows.select(link).distinct().join(parents, link, "left_anti"), "orphans")
+    return flag_matches(rows, unknown.rows, [link], flag, null_safe=True)
+
+
 def flag_repeated(
     rows: DataFrame, key: Sequence[str], flag: str, keys_from: DataFrame | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import is_finite
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.validation import failing_rows, flag_repeated, rule_report
+from tillhouse.operators.validation import failing_rows, flag_orphans, flag_repeated, rule_report
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.session import side_by_side
 from tillhouse.sources.tables import read_table
@@ -37,38 +37,34 @@ def _check_orders(spark: SparkSession, data_dir: str, failures_path: str) -> Dat
     customers = read_table(spark, data_dir, "customer").select("c_custkey")
     price = F.col("o_totalprice")
     rules = {
-        "order_unknown_customer": F.col("c_custkey").isNull(),
+        "order_unknown_customer": F.col("lacks_customer"),
         "order_bad_price": price.isNull() | ~is_finite(price) | (price < 0),
     }
-    return _check(orders, _with_parents(orders, o_custkey=customers), rules, failures_path)
+    linked = flag_orphans(orders, "o_custkey", customers, "lacks_customer")
+    return _check(orders, linked, rules, failures_path)
 
 
 def _check_lines(spark: SparkSession, data_dir: str, failures_path: str) -> DataFrame:
     lines = read_table(spark, data_dir, "lineitem")
-    orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_orderdate")
+    orders = read_table(spark, data_dir, "orders").select(
+        F.col("o_orderkey").alias("l_orderkey"), "o_orderkey", "o_orderdate"
+    )
     parts = read_table(spark, data_dir, "part").select("p_partkey")
     suppliers = read_table(spark, data_dir, "supplier").select("s_suppkey")
     rules = {
         "line_unknown_order": F.col("o_orderkey").isNull(),
-        "line_unknown_part": F.col("p_partkey").isNull(),
-        "line_unknown_supplier": F.col("s_suppkey").isNull(),
+        "line_unknown_part": F.col("lacks_part"),
+        "line_unknown_supplier": F.col("lacks_supplier"),
         "line_repeated_key": F.col("is_repeated"),
         "line_ships_early": F.col("l_shipdate") < F.col("o_orderdate"),
     }
-    linked = _with_parents(lines, l_suppkey=suppliers, l_partkey=parts, l_orderkey=orders)
+    linked = flag_orphans(lines, "l_suppkey", suppliers, "lacks_supplier")
+    linked = flag_orphans(linked, "l_partkey", parts, "lacks_part")
+    linked = lookup_join(linked, orders, ["l_orderkey"], keys_from=lines)
     linked = flag_repeated(linked, ["l_orderkey", "l_linenumber"], "is_repeated", keys_from=lines)
     return _check(lines, linked, rules, failures_path)
 
 
-def _with_parents(table: DataFrame, **parents: DataFrame) -> DataFrame:
-    """Left-join each parent table, whose first column is its key, on the column that names it."""
-    linked = table
-    for link, parent in parents.items():
-        keyed = parent.withColumn(link, F.col(parent.columns[0]))
-        linked = lookup_join(linked, keyed, [link], keys_from=table)
-    return linked
-
-
 def _check(
     table: DataFrame, linked: DataFrame, rules: Mapping[str, Column], failures_path: str
 ) -> DataFrame:
