@@ -26,18 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Passes go on until the remaining edges are counted to fit one block, which a task resolves.
     """
     graph = ScratchTable(edges.toDF("a", "b"), "edges")
-    contractions: list[DataFrame] = []
-    while not contractions or graph.count > min_block_rows(edges.sparkSession):
-        merges = ScratchTable(_least_neighbours(graph.rows, seed=len(contractions)), "merges").rows
-        contractions.append(merges)
-        graph, earlier = ScratchTable(_contract(graph.rows, merges), "edges"), graph
-        earlier.discard()
-
-    remainder = graph.rows.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
-    labels = ScratchTable(remainder, "labels")
-    for merges in reversed(contractions):
-        labels, later = ScratchTable(_relabel(merges, "component", labels.rows), "labels"), labels
-        later.discard()
+    passes: list[ScratchTable] = []
+    while not passes or graph.count > min_block_rows(edges.sparkSession):
+        merges = ScratchTable(_least_neighbours(graph.rows, seed=len(passes)), "merges")
+        graph = graph.replaced_by(_merge_nodes(graph.rows, merges.rows))
+        passes.append(merges)
+
+    remainder = graph.rows.coalesce(1)
+    labels = graph.replaced_by(remainder.mapInArrow(_union_find, "node bigint, component bigint"))
+    for merges in reversed(passes):
+        labels = labels.replaced_by(_relabel(merges.rows, "component", labels.rows))
+        merges.discard()
     return labels.rows
 
 
@@ -53,7 +52,7 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, merges: DataFrame) -> DataFrame:
     moved = _relabel(_relabel(edges, "a", merges), "b", merges).filter(F.col("a") != F.col("b"))
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

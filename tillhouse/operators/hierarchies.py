@@ -25,7 +25,6 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     Returns ``node``, that ``root`` and the ``depth`` in steps; both are null where the chain
     runs into a loop.
     """
-    still_open = F.count("ahead")
     has_parent = F.col("parent").isNotNull()
     start = nodes.select(
         "node",
@@ -33,14 +32,13 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
         F.when(~has_parent, F.col("node")).alias("root"),
         has_parent.cast("bigint").alias("depth"),
     )
-    state = ScratchTable(start, "chains", open=still_open)
+    state = ScratchTable(start, "chains", open=F.count("ahead"))
     while state.measures["open"]:
         earlier, walked = state, state.rows.filter(_is_open())
         for _ in range(_BROADCAST_JUMPS if fits_broadcast(earlier.rows) else 1):
             walked = _jump(walked, earlier.rows)
         arrived = earlier.rows.filter(~_is_open())
-        state = ScratchTable(walked.unionByName(arrived), "chains", open=still_open)
-        earlier.discard()
+        state = earlier.replaced_by(walked.unionByName(arrived))
         # Of the open chains that have a root, the shortest always reaches it in the next jump.
         if state.measures == earlier.measures:
             break
@@ -58,9 +56,7 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     measures = {"open": F.count("ahead"), "reached": F.count_if("reached")}
     state = ScratchTable(start.withColumn("reached", F.lit(True)), "subtrees", **measures)
     while state.measures["open"]:
-        earlier = state
-        state = ScratchTable(_double_reach(earlier.rows, values), "subtrees", **measures)
-        earlier.discard()
+        earlier, state = state, state.replaced_by(_double_reach(state.rows, values))
         # Longer jumps land on ever fewer nodes, until only those on loops are left.
         if state.measures["reached"] == earlier.measures["reached"]:
             return _correct_loops(state.rows, start, values)

@@ -44,8 +44,7 @@ def pagerank(
         converged = False
         while not converged:
             base = (state.measures["total"] - damping * state.measures["linked"]) / state.count
-            state, earlier = _store(_steps(state.rows, with_links, base, damping)), state
-            earlier.discard()
+            state = state.replaced_by(_steps(state.rows, with_links, base, damping))
             converged = state.measures["change"] <= allowed_change * base
     return state.rows.select("node", (F.col("score") / state.measures["total"]).alias("score"))
 

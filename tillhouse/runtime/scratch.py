@@ -4,6 +4,7 @@ A written table cuts lineage, outlives any executor and tells Catalyst its true
 """
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,6 +36,7 @@ class ScratchTable:
     ) -> None:
         spark = rows.sparkSession
         self._folder = new_folder(spark, label, parent)
+        self._store_next = partial(ScratchTable, label=label, parent=parent, **measures)
         observation = Observation()
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
@@ -48,6 +50,12 @@ class ScratchTable:
         """Where the rows lie."""
         return self._folder
 
+    def replaced_by(self, rows: DataFrame) -> "ScratchTable":
+        """Store and measure the next state of an iteration like this one, then discard this one."""
+        following = self._store_next(rows)
+        self.discard()
+        return following
+
     def discard(self) -> None:
         """Remove the folder that this object wrote. ``rows`` must not be used afterwards."""
         system, location = files.locate(self.rows.sparkSession, self._folder)

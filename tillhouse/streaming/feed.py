@@ -33,7 +33,8 @@ def settled(events: DataFrame, *columns: str) -> DataFrame:
 class EventFeed:
     """Parquet files of events under ``folder``, delivered in ``received_ts`` order.
 
-    Copies of an event may come at any time after it.
+    Copies of an event may come at any time after it. Spark's watermark starts in 1970, so the
+    collector's clock must be past that.
     """
 
     spark: SparkSession
