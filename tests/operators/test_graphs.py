@@ -4,10 +4,9 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-import numpy as np
 import pytest
 
-from tests.support import rows_of
+from tests.support import rows_of, solve_pagerank
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.hierarchies import subtree_totals, trace_roots
 from tillhouse.operators.pagerank import pagerank
@@ -33,17 +32,6 @@ def path_from(node, parents):
     return path, False
 
 
-def solve_pagerank(nodes, edges):
-    """PageRank as the solution of its linear system."""
-    index = {node: place for place, node in enumerate(nodes)}
-    moves = np.zeros((len(nodes), len(nodes)))
-    for source, target, weight in edges:
-        moves[index[target], index[source]] += weight
-    moves[:, moves.sum(axis=0) == 0] = 1
-    system = np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
-
-
 def test_connected_components(spark, at_both_scales):
     ids = random.Random(1).sample(range(-(2**61), 2**61), 260)
     chain, star, loner, pair = ids[:150], ids[150:257], ids[257:258], ids[258:]

@@ -4,8 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.operators.test_graphs import solve_pagerank
-from tests.support import query, rows_of
+from tests.support import query, rows_of, solve_pagerank
 from tillhouse.plans.activity.monitoring import (
     approx_active_devices,
     approx_hot_keys,

@@ -1,4 +1,4 @@
-"""Building small tables and comparing results with DuckDB."""
+"""Building small tables and working out expected results without Spark."""
 
 import math
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -91,6 +92,17 @@ def assert_matches_sql(job, result, data_dir: str) -> None:
         assert all(map(_same, row, expected_row)), f"{row} != {expected_row}"
 
 
+def solve_pagerank(nodes, edges):
+    """PageRank as the solution of its linear system."""
+    index = {node: place for place, node in enumerate(nodes)}
+    moves = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        moves[index[target], index[source]] += weight
+    moves[:, moves.sum(axis=0) == 0] = 1
+    system = np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """The data files under a folder and when each was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

@@ -8,7 +8,7 @@ WITH events AS (
 ), numbered AS (
     SELECT
         *,
-        count(*) FILTER (event_ts > previous_ts + INTERVAL 30 MINUTE)
+        sum(CASE WHEN event_ts > previous_ts + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
             OVER (PARTITION BY account_id ORDER BY event_ts) AS session_number
     FROM gaps
 )
