@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.language import fit_language_classifier
+from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.mixing import plan_mix, prose_share
+from tillhouse.llm.near_duplicates import near_duplicate_groups
+from tillhouse.llm.quality import judge_quality
+from tillhouse.llm.quality_evidence import fit_text_classifier
 from tillhouse.llm.tables import read_table
 from tillhouse.llm.urls import judge_urls, rule_table
 from tillhouse.runtime.sizes import across_all_cores
@@ -22,11 +27,40 @@ def standard_mix(documents: DataFrame) -> DataFrame:
     return plan_mix(documents, (5, 2, 1), budget=1.5, max_epochs=2.0, quality=quality)
 
 
+def standard_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Learn from ``labels`` and judge. Lacking URLs, source and language stand for host and path."""
+    classifier = fit_text_classifier(documents, labels)
+    return judge_quality(documents, classifier, host=F.col("source"), path=F.col("lang"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of each document, and its source's size and target."""
     return standard_mix(_documents(spark, data_dir)).drop("document")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of 3 lines or 50 words that occurred earlier."""
+    return remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a classifier that a quarter of them are kept from."""
+    documents = _documents(spark, data_dir).withColumn("held_out", _fold(4) == 2)
+    classifier = fit_language_classifier(documents.filter(~F.col("held_out")))
+    return classifier.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a Jaccard similarity of 0.8 on five-word shingles is a link."""
+    return near_duplicate_groups(_documents(spark, data_dir)).drop("document")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being neither junk nor toxic, and whether to keep it."""
+    labels = read_table(spark, data_dir, "labels")
+    return standard_quality(_documents(spark, data_dir), labels).drop("document")
+
+
 def url_verdicts(
     spark: SparkSession,
     data_dir: str,
@@ -52,3 +86,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_all_cores(read_table(spark, data_dir, "documents"))
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds

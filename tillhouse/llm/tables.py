@@ -31,13 +31,14 @@ def document_key() -> Column:
 
 
 def select_documents(documents: DataFrame, keys: ScratchTable, how: str) -> DataFrame:
-    """The ``documents`` whose key is (``semi``) or is not (``anti``) in a table of keys.
+    """The ``documents`` whose key is (``semi``) or is not (``anti``) a ``document`` in ``keys``.
 
     While the keys are few enough to broadcast, no text is shuffled.
     """
     name = unused_name(documents)
     small = keys.count <= MAX_BROADCAST_KEYS
-    listed = keys.rows.toDF(name).hint("broadcast" if small else "shuffle_hash")
+    listed = keys.rows.select(F.col("document").alias(name))
+    listed = listed.hint("broadcast" if small else "shuffle_hash")
     return documents.join(listed, document_key() == F.col(name), how)
 
 

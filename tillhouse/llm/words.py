@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def stems(self, n_bytes: int) -> "Words":
+        """The first bytes of each word."""
+        return replace(self, lengths=np.minimum(self.lengths, n_bytes))
+
     def hashes(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A 64-bit hash of all the bytes of each chosen word."""
         starts, lengths = self.starts[which], self.lengths[which]
