@@ -28,7 +28,7 @@ from tillhouse.runtime.scratch import ScratchTable
 
 CLASSES = CLEAN, JUNK, TOXIC = range(3)
 
-_STEM_BYTES = 5
+_STEM_BYTES = 4, 5, 6, 7
 _MIN_MARKER_PURITY = 0.9
 _MIN_HASHES = 3
 # A statistic becomes one feature for each step that it reaches.
@@ -162,18 +162,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"]):
             words = Words.of(batch["text"][rows], ALPHANUMERIC)
-            terms, text = _terms(words).T.ravel(), owners(2 * words.counts)
-            order = np.argsort(terms, kind="stable")
-            uses = order[run_starts(terms[order], text[order])]
-            starts = run_starts(terms[uses])
-            is_toxic = batch["label"][rows].to_numpy()[text[uses]] == TOXIC
-            toxic, other = np.add.reduceat([is_toxic, ~is_toxic], starts, axis=1, dtype=np.int64)
-            yield pa.record_batch({"term": terms[uses[starts]], "toxic": toxic, "other": other})
+            is_toxic = batch["label"][rows].to_numpy() == TOXIC
+            hashes = _terms(words)
+            terms, term = np.unique(hashes.ravel(), return_inverse=True)
+            uses = np.sort(term * len(is_toxic) + np.tile(owners(words.counts), len(hashes)))
+            term, text = np.divmod(uses[run_starts(uses)], len(is_toxic))
+            toxic = np.bincount(term[is_toxic[text]], minlength=len(terms))
+            other = np.bincount(term, minlength=len(terms)) - toxic
+            yield pa.record_batch({"term": terms, "toxic": toxic, "other": other})
 
 
 def _terms(words: Words) -> np.ndarray:
-    """A row with the hash of each word, and a row with that of its stem."""
-    return np.stack([words.hashes(), words.stems(_STEM_BYTES).hashes()]).view(np.int64)
+    """A row with the hash of each word, and a row for its stem of each length."""
+    forms = [words, *map(words.stems, _STEM_BYTES)]
+    return np.stack([form.hashes() for form in forms]).view(np.int64)
 
 
 def _features(texts: pa.Array, markers: np.ndarray) -> SparseRows:
