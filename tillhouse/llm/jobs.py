@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chat import ChatFormat, format_conversations, read_tokenizer
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.language import fit_language_classifier
+from tillhouse.llm.language_model import BloomLanguageModel
 from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.mixing import plan_mix, prose_share
 from tillhouse.llm.near_duplicates import near_duplicate_groups
+from tillhouse.llm.neighbours import top_inner_products
+from tillhouse.llm.ngrams import NgramCounts, unigram_scores
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.quality_evidence import fit_text_classifier
 from tillhouse.llm.tables import read_table
@@ -33,6 +37,12 @@ def standard_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return judge_quality(documents, classifier, host=F.col("source"), path=F.col("lang"))
 
 
+def chat_examples(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Each conversation as a text, its token ids, and a loss mask over the assistant's words."""
+    turns = read_table(spark, data_dir, "conversations")
+    return format_conversations(turns, ChatFormat(read_tokenizer(spark, tokenizer)))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of each document, and its source's size and target."""
     return standard_mix(_documents(spark, data_dir)).drop("document")
@@ -61,6 +71,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_quality(_documents(spark, data_dir), labels).drop("document")
 
 
+def top_neighbours(spark: SparkSession, data_dir: str, k: int = 5, one_in: int = 50) -> DataFrame:
+    """The best matches, by inner product in whole 256ths, of each vector whose id is a multiple."""
+    quantised = F.transform("embedding", lambda x: _floor(256 * x.cast("double"))).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised)
+    found = top_inner_products(vectors.filter(F.col("vec_id") % one_in == 0), vectors, k)
+    return found.withColumn("score", F.col("score").try_cast("bigint"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Each text's log10 probability by an n-gram and a unigram model that a tenth are kept from."""
+    documents, held_out = _documents(spark, data_dir), _fold(10) == 0
+    counts = NgramCounts(documents.filter(~held_out), order)
+    scores = BloomLanguageModel(counts).score(documents)
+    return scores.join(unigram_scores(documents, counts), "document").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(counts.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def url_verdicts(
     spark: SparkSession,
     data_dir: str,
@@ -90,3 +124,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def _floor(number: Column) -> Column:
+    """Round down to a double. Spark's own ``floor`` would turn NaN and infinity into integers."""
+    return F.when(F.abs(number) < 2**53, F.floor(number)).otherwise(number)

@@ -27,11 +27,13 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES, max_bytes)
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = CHUNK_BYTES
+) -> Column:
     """The column that ``function`` computes from ``text``, given a chunk of texts at a time."""
 
     def by_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in chunks(texts)])
+        return pa.concat_arrays([function(texts[rows]) for rows in chunks(texts, max_bytes)])
 
     # Otherwise Catalyst would evaluate it once more for a filter on its result.
     return F.arrow_udf(by_chunks, result_type).asNondeterministic()("text")
