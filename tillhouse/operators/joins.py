@@ -14,7 +14,7 @@ SALT = "_salt"
 def join_on(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:
-    """An inner or left join on equally named columns; with ``null_safe``, null matches null."""
+    """An inner, left or anti join on equally named columns; ``null_safe`` matches null to null."""
     if not null_safe:
         return left.join(right, list(key), how)
     renamed = {name: f"_right_{name}" for name in key}

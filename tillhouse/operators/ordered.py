@@ -63,6 +63,7 @@ class KeyOrder:
         rows: DataFrame,
         *,
         totals: Mapping[str, Column] | None = None,
+        maxima: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
         following: Mapping[str, Column] | None = None,
     ) -> DataFrame:
@@ -72,12 +73,13 @@ class KeyOrder:
 
         Args:
             totals: the sum up to and including the row, with null counting as 0.
+            maxima: the greatest value up to and including the row.
             previous: the nearest non-null value before the row.
             following: the nearest non-null value after the row.
         """
         totals, previous, following = totals or {}, previous or {}, following or {}
-        neighbours = {**previous, **following}
-        blocks = self.with_blocks(rows.withColumns({**totals, **neighbours}))
+        maxima, neighbours = maxima or {}, {**previous, **following}
+        blocks = self.with_blocks(rows.withColumns({**totals, **maxima, **neighbours}))
 
         def windows(partition: list[str], order: list[str], last_summed: int) -> dict[str, Column]:
             start = Window.unboundedPreceding
@@ -85,6 +87,7 @@ class KeyOrder:
             backward = Window.partitionBy(*partition).orderBy(*map(F.desc, order))
             summed = forward.rowsBetween(start, last_summed)
             columns = {name: F.coalesce(F.sum(name).over(summed), F.lit(0)) for name in totals}
+            columns |= {name: F.max(name).over(summed) for name in maxima}
             for name in neighbours:
                 direction = forward if name in previous else backward
                 columns[name] = F.last(name, True).over(direction.rowsBetween(start, -1))
@@ -99,15 +102,17 @@ class KeyOrder:
             .groupBy(*self.key, BLOCK)
             .agg(
                 *[F.sum(name).alias(name) for name in totals],
+                *[F.max(name).alias(name) for name in maxima],
                 *[F.max_by(name, self._place_if_set(name)).alias(name) for name in previous],
                 *[F.min_by(name, self._place_if_set(name)).alias(name) for name in following],
             )
         )
-        carried = {name: f"_carried_{name}" for name in (*totals, *neighbours)}
+        carried = {name: f"_carried_{name}" for name in (*totals, *maxima, *neighbours)}
         carries = summaries.withColumns(windows(self.key, [BLOCK], -1)).withColumnsRenamed(carried)
         return (
             join_on(scanned, F.broadcast(carries), [*self.key, BLOCK], "left", null_safe=True)
             .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in totals})
+            .withColumns({name: F.greatest(name, carried[name]) for name in maxima})
             .withColumns({name: F.coalesce(name, carried[name]) for name in neighbours})
             .drop(BLOCK, IS_CUT, *carried.values())
         )

@@ -52,8 +52,22 @@ def pinned(per_block: DataFrame) -> DataFrame | None:
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The keys that exceed a block, with their number of blocks in ``SPLITS``; None if none do."""
-    sample = sample_blocks(rows.select(*key))
+    return hot_keys_each(rows, [key])[0]
+
+
+def hot_keys_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[DataFrame | None]:
+    """The :func:`hot_keys` for each of several ``keys``, from a single sample of ``rows``."""
+    columns = list(dict.fromkeys(name for key in keys for name in key))
+    sample = sample_blocks(rows.select(*columns))
     if sample is None:
-        return None
-    blocks = F.ceil(F.count("*") / sample.per_block).cast("int")
-    return pinned(sample.rows.groupBy(*key).agg(blocks.alias(SPLITS)).filter(F.col(SPLITS) > 1))
+        return [None] * len(keys)
+    blocks = F.ceil(F.count("*") / sample.per_block).cast("int").alias(SPLITS)
+    counted = sample.rows.groupingSets(keys, *columns).agg(blocks, F.grouping_id().alias("_set"))
+    hot = pinned(counted.filter(F.col(SPLITS) > 1))
+
+    def of(key: Sequence[str]) -> DataFrame | None:
+        left_out = sum(2**bit for bit, name in enumerate(reversed(columns)) if name not in key)
+        found = hot.filter(F.col("_set") == left_out).select(*key, SPLITS)
+        return None if found.isEmpty() else found
+
+    return [hot and of(key) for key in keys]
