@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, settings
 
 from tests.awkward_shop import awkward_tables
 from tests.support import write_tables
+from tillhouse.operators import components
 from tillhouse.session import MIN_BLOCK_ROWS, build_session, overridden
 
 # Every example is a Spark job, so there are few, each with many values.
@@ -39,8 +40,9 @@ def spark():
 
 
 @pytest.fixture
-def at_scale(spark):
+def at_scale(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, and hot keys are split."""
+    monkeypatch.setattr(components, "ONE_TASK_EDGES", 10)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_BLOCK_ROWS: "10"}):
         yield
 
@@ -55,6 +57,8 @@ def at_both_scales(request):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.runtime.shipping import ship_with_tasks
-from tillhouse.session import min_block_rows
 
 ship_with_tasks(__name__)
 
+ONE_TASK_EDGES = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``edges`` (two non-null bigint columns).
 
     Nodes share a ``component`` exactly if they are connected; the label is one of their ids.
-    Passes go on until the remaining edges are counted to fit one block, which a task resolves.
+    Passes go on until at most ``ONE_TASK_EDGES`` are counted to remain, which one task resolves.
     """
     graph = ScratchTable(edges.toDF("a", "b"), "edges")
     passes: list[ScratchTable] = []
-    while not passes or graph.count > min_block_rows(edges.sparkSession):
+    while not passes or graph.count > ONE_TASK_EDGES:
         merges = ScratchTable(_least_neighbours(graph.rows, seed=len(passes)), "merges")
         graph = graph.replaced_by(_merge_nodes(graph.rows, merges.rows))
         passes.append(merges)
