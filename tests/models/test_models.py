@@ -9,13 +9,14 @@ import pytest
 
 from tests.awkward_shop import awkward_tables
 from tests.support import at, checkout, query, rows_of, write_tables
+from tillhouse.models import convergence
 from tillhouse.models.demand import brand_demand_forecast
-from tillhouse.models.periods import placed_before
-from tillhouse.models.recommendations import product_recommendations, recommend
-from tillhouse.models.returns import return_risk_model, score_return_risk
+from tillhouse.models.recommendations import product_recommendations
+from tillhouse.models.returns import return_risk_model, score_return_risk, train_return_model
 from tillhouse.models.segments import account_segments
+from tillhouse.operators.factorisation import factorise
 from tillhouse.operators.factors import best_unseen_items
-from tillhouse.plans.sales.products import sales
+from tillhouse.session import MIN_BLOCK_ROWS, overridden
 from tillhouse.sources.tables import read_table
 
 CUTOFF = datetime(2024, 3, 18)
@@ -93,6 +94,32 @@ def test_return_risk_with_nothing_to_tell_apart(spark, tmp_path, label, expected
     assert rows_of(scored) == [(2, expected, None)]
 
 
+def test_a_tolerance_ends_the_fits_and_running_out_of_steps_is_an_error(
+    spark, data_root, tmp_path, monkeypatch
+):
+    data_dir = f"{data_root}/sf0.01"
+    labelled = read_table(spark, data_dir, "checkouts").dropna(subset="was_returned")
+    arguments = labelled, read_table(spark, data_dir, "products"), str(tmp_path)
+    assert 2 < train_return_model(*arguments).stages[-1].summary.numIterations < 10
+
+    monkeypatch.setattr(convergence, "MAX_ITERATIONS", 2)
+    with pytest.raises(convergence.NotConvergedError, match="the return model"):
+        train_return_model(*arguments)
+    with pytest.raises(convergence.NotConvergedError, match="k-means"):
+        account_segments(spark, data_dir)
+
+
+def test_an_accounts_own_returns_raise_its_risk(spark, tmp_path):
+    orders = [
+        checkout(n, at(minutes=n), account_id=2**40 + n % 20, was_returned=n % 20 < 5 or n % 7 == 0)
+        for n in range(400)
+    ]
+    orders += [checkout(400 + n, CUTOFF, account_id=2**40 + n) for n in (0, 10, 99)]
+    scored = rows_of(return_risk_model(spark, write_tables(tmp_path, checkouts=orders)))
+    returner, keeper, stranger = (probability for _, probability, _ in scored)
+    assert returner > stranger > keeper
+
+
 def test_segments_are_compact(spark, sample_dir):
     rows = np.array(rows_of(account_segments(spark, sample_dir)))
     points, labels = np.log1p(rows[:, 1:4]), rows[:, 4].astype(int)
@@ -114,15 +141,27 @@ def test_segments_of_few_accounts_with_a_constant_habit(spark, tmp_path):
     assert rows[0][4] != rows[1][4] == rows[2][4] == rows[3][4]
 
 
-def with_popular_products_in_pieces(spark, data_dir):
-    checkouts = read_table(spark, data_dir, "checkouts").filter(placed_before(CUTOFF))
-    return recommend(sales(checkouts).filter("account_id IS NOT NULL"), 10, piece_buyers=50)
+def test_recommendations_do_not_depend_on_partitions_or_on_what_is_split(spark, data_root):
+    whole = rows_of(product_recommendations(spark, f"{data_root}/sf0.01"))
+    split = {"spark.sql.shuffle.partitions": "37", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, split | {MIN_BLOCK_ROWS: "10"}):
+        assert rows_of(product_recommendations(spark, f"{data_root}/sf0.01")) == whole
+
+
+def test_factors_solve_their_normal_equations_also_for_a_hot_user(spark, at_scale):
+    listed = np.random.default_rng(1).random((40, 6000)) < 0.02
+    listed[0] = True
+    pairs = spark.createDataFrame(np.argwhere(listed).tolist(), "user bigint, item bigint")
+    found = factorise(pairs, rank=3, penalty=0.1, confidence=4.0, sweeps=1)
+    users, items = (np.array([features for _, features in rows_of(side)]) for side in found)
+    for features, own in zip(users, (items[row] for row in listed)):
+        left = items.T @ items + 4 * own.T @ own + 0.1 * len(own) * np.eye(3)
+        assert features == pytest.approx(np.linalg.solve(left, 5 * own.sum(axis=0)), abs=1e-4)
 
 
-@pytest.mark.parametrize("job", [product_recommendations, with_popular_products_in_pieces])
-def test_recommendations_beat_the_best_sellers(spark, sample_dir, job):
+def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     earlier, later = purchases(sample_dir)
-    picks = checked_picks(rows_of(job(spark, sample_dir)), earlier)
+    picks = checked_picks(rows_of(product_recommendations(spark, sample_dir)), earlier)
     buyers = Counter(sku for bought in earlier.values() for sku in bought)
     best_sellers = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
     hits = baseline_hits = 0

@@ -23,6 +23,13 @@ def basket_total() -> Column:
     return F.coalesce(total, zero)
 
 
+def basket_units() -> Column:
+    """The sum of the quantities above zero; 0 if there are none."""
+    quantities = F.filter("basket.quantity", lambda quantity: quantity > 0)
+    units = F.aggregate(quantities, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+    return F.zeroifnull(units)
+
+
 def unpriced_entries() -> Column:
     """The basket as (sku, quantity) entries, in a form that lets the scan skip the prices."""
     return F.arrays_zip(*[F.col(f"basket.{field}").alias(field) for field in ("sku", "quantity")])

@@ -1,25 +1,20 @@
-"""Product recommendations from implicit-feedback matrix factorisation (ALS)."""
+"""Product recommendations from implicit-feedback matrix factorisation."""
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.periods import DEFAULT_CUTOFF, placed_before
+from tillhouse.operators.factorisation import factorise
 from tillhouse.operators.factors import best_unseen_items
-from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.sales.products import sales
 from tillhouse.runtime.scratch import ScratchTable
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.layout import empty_table
 from tillhouse.sources.tables import read_table
 
 # Chosen on the two weeks before the default cutoff, learning from the weeks before those.
-_ALS_SETTINGS = {"rank": 16, "regParam": 1.0, "alpha": 5.0, "maxIter": 6, "seed": 1}
-_PURCHASES_PER_BLOCK = 250_000
-PIECE_BUYERS = 1_000_000
+_SETTINGS = {"rank": 16, "penalty": 1.0, "confidence": 5.0, "sweeps": 3}
 
 
 def product_recommendations(
@@ -31,50 +26,15 @@ def product_recommendations(
     return recommend(sales(known), picks)
 
 
-def recommend(purchases: DataFrame, picks: int, piece_buyers: int = PIECE_BUYERS) -> DataFrame:
+def recommend(purchases: DataFrame, picks: int) -> DataFrame:
     """For each ``account_id`` in ``purchases``, the best ``picks`` of the other accounts' skus.
 
     Only whether an account bought a product counts, not how often, so that a very busy account
-    cannot dominate the model. ALS solves each product in one task. One with more than
-    ``piece_buyers`` buyers is therefore learned as several pieces, each with some of the buyers,
-    and scores as their sum.
+    cannot dominate the model. Every account is scored against the whole catalogue.
     """
-    bought = ScratchTable(purchases.select("account_id", "sku").distinct(), "bought")
+    pairs = purchases.select("account_id", "sku").toDF("user", "item").distinct()
+    bought = ScratchTable(pairs, "bought")
     if not bought.count:
         return empty_table(purchases.sparkSession, "account_id bigint, pick_rank int, sku string")
-
-    piece_count = F.ceil(F.count("*") / piece_buyers).cast("int").alias("pieces")
-    skus = _numbered(bought.rows.groupBy("sku").agg(piece_count), "sku", "item", F.col("pieces"))
-    accounts = _numbered(bought.rows.select("account_id").distinct(), "account_id", "user")
-    numbered = lookup_join(lookup_join(bought.rows, skus, ["sku"]), accounts, ["account_id"])
-    piece = (F.col("item") + F.pmod(F.hash("account_id"), "pieces")).alias("piece")
-    seen = ScratchTable(numbered.select("user", "item", piece), "seen")
-    bought.discard()
-
-    model = _fit(seen)
-    best = best_unseen_items(model.userFactors, _item_factors(model, skus), seen.rows, picks)
-    named = lookup_join(best, skus, ["item"]).join(accounts, "user")
-    return named.select("account_id", F.col("rank").alias("pick_rank"), "sku")
-
-
-def _numbered(rows: DataFrame, key: str, number: str, width: Column | int = 1) -> DataFrame:
-    """ALS takes 32-bit ids."""
-    numbered = number_rows(rows, [key], number, width)
-    return ScratchTable(numbered.withColumn(number, F.col(number).cast("int")), number).rows
-
-
-def _fit(seen: ScratchTable) -> ALSModel:
-    blocks = min(shuffle_partitions(seen.rows.sparkSession), 1 + seen.count // _PURCHASES_PER_BLOCK)
-    als = ALS(implicitPrefs=True, itemCol="piece", **_ALS_SETTINGS).setNumBlocks(blocks)
-    return als.fit(seen.rows.withColumn("rating", F.lit(1.0)))
-
-
-def _item_factors(model: ALSModel, skus: DataFrame) -> DataFrame:
-    piece_ids = F.sequence("item", F.col("item") + F.col("pieces") - 1)
-    sums = F.array(*[F.sum(F.col("features")[index]) for index in range(model.rank)])
-    return (
-        skus.withColumn("id", F.explode(piece_ids))
-        .join(model.itemFactors, "id")
-        .groupBy(F.col("item").alias("id"))
-        .agg(sums.cast("array<float>").alias("features"))
-    )
+    best = best_unseen_items(*factorise(bought.rows, **_SETTINGS), bought.rows, picks)
+    return best.select("user", "rank", "item").toDF("account_id", "pick_rank", "sku")

@@ -1,39 +1,47 @@
-"""The chance that an order comes back: a logistic regression on hashed traits of the order."""
+"""The chance that an order comes back, by logistic regression on its traits and account."""
 
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.models import convergence
 from tillhouse.models.periods import DEFAULT_CUTOFF, placed_before
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.ordered import KeyOrder
 from tillhouse.runtime.scratch import ScratchTable, new_folder
 from tillhouse.sources.tables import read_table
 
 # Sizes and prices become one trait per doubling that they reach, so that neighbouring values
-# share most of their weights.
+# share most of their weights. An account's record is how far its share of returns lies above the
+# shop's, as if it had also placed some orders that were quite average.
 _TRAITS = """
 SELECT *, concat(
     array(
         concat_ws('=', 'market', shipping.market),
         concat_ws('=', 'express', string(shipping.express)),
-        concat_ws('=', 'currency', upper(trim(currency))),
-        concat_ws('=', 'account', string(account_id))
+        concat_ws('=', 'currency', upper(trim(currency)))
     ),
     transform(sequence(0, int(log2(greatest(entry_count, 1)))), step -> 'entries>' || step),
     transform(sequence(0, int(log2(greatest(top_price, 1)))), step -> 'price>' || step),
-    transform(coalesce(brands, array()), brand -> 'brand=' || brand)
-) AS traits
+    transform(brands, brand -> 'brand=' || brand)
+) AS traits,
+zeroifnull(
+    (earlier_returns - {share}D * earlier_orders) / (earlier_orders + {average_orders})
+) AS record
 FROM __THIS__
 """
-_HASH_SLOTS = 2**16
+_RECORDS = "account_id bigint, earlier_orders bigint, earlier_returns bigint"
+_AVERAGE_ORDERS = 5
+# Each step solves a dense system with a row for each of the commonest traits.
+_MAX_TRAITS = 4000
 # Weights are drawn towards 0 as by a normal prior of this variance, so rare traits count little.
 _PRIOR_VARIANCE = 0.1
-_MAX_ITERATIONS = 30
+# The fit ends when a step moves no weight by this much.
+_WEIGHT_TOLERANCE = 1e-4
 _UNINFORMED = 0.5
 
 
@@ -49,47 +57,81 @@ def return_risk_model(
     checkouts = read_table(spark, data_dir, "checkouts")
     products = read_table(spark, data_dir, "products")
     past = checkouts.filter(placed_before(cutoff) & F.col("was_returned").isNotNull())
-    new = checkouts.filter(~placed_before(cutoff))
-    if past.isEmpty():
-        even_odds = F.lit(_UNINFORMED).alias("return_probability")
-        return new.select("checkout_id", even_odds, "was_returned")
     train_return_model(past, products, f"{output_dir}/model")
+    new = checkouts.filter(~placed_before(cutoff))
     return score_return_risk(new, products, f"{output_dir}/model")
 
 
-def train_return_model(labelled: DataFrame, products: DataFrame, path: str) -> None:
-    """Fit the model to checkouts with a known outcome and save it with its feature stages."""
-    facts = _order_facts(labelled, products).withColumn("label", F.col("was_returned").cast("int"))
-    training = ScratchTable(facts, "return-training")
-    regression = LogisticRegression(
-        regParam=1 / (_PRIOR_VARIANCE * training.count),
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        family="binomial",
+def train_return_model(labelled: DataFrame, products: DataFrame, path: str) -> PipelineModel:
+    """Fit the model to checkouts with a known outcome; save it with the accounts' records.
+
+    An order is learned with its account's record before it, just as a new one will be scored.
+
+    Raises:
+        NotConvergedError: if the fit does not meet its tolerance.
+    """
+    label = F.col("was_returned").cast("bigint")
+    signed_in = F.col("account_id").isNotNull().cast("bigint")
+    counted = {"earlier_orders": signed_in, "earlier_returns": signed_in * label}
+    history = KeyOrder(labelled, ["account_id"], ["placed_ts", "checkout_id"])
+    facts = history.scan(_order_facts(labelled, products), totals=counted).withColumns(
+        {"label": label, **{name: F.col(name) - own for name, own in counted.items()}}
     )
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_SLOTS)
-    pipeline = Pipeline(stages=[SQLTransformer(statement=_TRAITS), hashing, regression])
-    pipeline.fit(training.rows).write().overwrite().save(path)
+    training = ScratchTable(facts, "return-training", share=F.avg("label"))
+    model = _fit(training)
+    model.write().overwrite().save(f"{path}/pipeline")
+    totals = (F.sum(own).alias(name) for name, own in counted.items())
+    training.rows.groupBy("account_id").agg(*totals).write.parquet(f"{path}/records", "overwrite")
     training.discard()
+    return model
 
 
 def score_return_risk(checkouts: DataFrame, products: DataFrame, path: str) -> DataFrame:
     """Each checkout's ``return_probability`` under the model saved at ``path``."""
-    scored = PipelineModel.load(path).transform(_order_facts(checkouts, products))
-    probability = vector_to_array("probability")[1].alias("return_probability")
-    return scored.select("checkout_id", probability, "was_returned")
+    records = checkouts.sparkSession.read.schema(_RECORDS).parquet(f"{path}/records")
+    facts = _order_facts(checkouts, products)
+    facts = lookup_join(facts, records, ["account_id"], keys_from=checkouts)
+    scored = PipelineModel.load(f"{path}/pipeline").transform(facts)
+    return scored.select("checkout_id", "return_probability", "was_returned")
+
+
+def _fit(training: ScratchTable) -> PipelineModel:
+    """Fit by Newton's method, which needs only a handful of passes over the orders."""
+    share = training.measures["share"] if training.count else _UNINFORMED
+    if not training.count or share in (0, 1):
+        constant = f"SELECT *, {share}D AS return_probability FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        predictionCol="return_probability",
+        # MLlib weighs the penalty against the summed variances of the labels.
+        regParam=1 / (_PRIOR_VARIANCE * training.count * share * (1 - share)),
+        tol=_WEIGHT_TOLERANCE,
+        maxIter=convergence.MAX_ITERATIONS,
+    )
+    stages = [
+        SQLTransformer(statement=_TRAITS.format(share=share, average_orders=_AVERAGE_ORDERS)),
+        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS),
+        VectorAssembler(inputCols=["flags", "record"], outputCol="features"),
+    ]
+    preparation = Pipeline(stages=stages).fit(training.rows)
+    examples = ScratchTable(preparation.transform(training.rows).select("label", "features"), "fit")
+    fitted = regression.fit(examples.rows)
+    convergence.check_converged("the return model", fitted.summary.numIterations)
+    examples.discard()
+    return PipelineModel([*preparation.stages, fitted])
 
 
 def _order_facts(checkouts: DataFrame, products: DataFrame) -> DataFrame:
     """Checkouts with what the catalogue says about their baskets."""
-    entries = checkouts.select("checkout_id", F.explode("basket.sku").alias("sku"))
-    contents = (
-        lookup_join(entries, products.select("sku", "brand", "list_price"), ["sku"], "inner")
-        .groupBy("checkout_id")
-        .agg(F.collect_set("brand").alias("brands"), F.max("list_price").alias("top_price"))
-    )
-    entry_count = F.array_size("basket.sku").alias("entry_count")
-    orders = checkouts.select(
-        "checkout_id", "account_id", "currency", "shipping", "was_returned", entry_count
+    own = ["checkout_id", "account_id", "placed_ts", "currency", "shipping", "was_returned"]
+    entries = checkouts.select(*own, F.explode_outer("basket.sku").alias("sku"))
+    return (
+        lookup_join(entries, products.select("sku", "brand", "list_price"), ["sku"])
+        .groupBy(*own)
+        .agg(
+            F.count("*").alias("entry_count"),
+            F.collect_set("brand").alias("brands"),
+            F.max("list_price").alias("top_price"),
+        )
     )
-    return orders.join(contents, "checkout_id", "left")

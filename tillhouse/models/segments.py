@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.baskets import basket_units
+from tillhouse.models import convergence
 from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.session import side_by_side
 from tillhouse.sources.tables import read_table
@@ -15,13 +17,13 @@ _HABITS = ("checkout_count", "entries_per_checkout", "units_per_entry")
 # A single run can settle on a poor division, so the best of several is kept.
 _SEEDS = (1, 2, 3)
 _CENTRE_TOLERANCE = 0.01
-_MAX_ITERATIONS = 100
 
 
 def account_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Divide accounts into ``segments`` by how often, how much and in what quantities they buy.
 
-    Habits are compared on a logarithmic scale, each standardised over all accounts.
+    Habits are compared on a logarithmic scale, each standardised over all accounts. The fit ends
+    when no centre moves by a hundredth of a standard deviation, and raises if that never happens.
     """
     habits = ScratchTable(buying_habits(read_table(spark, data_dir, "checkouts")), "habits")
     if not habits.count:
@@ -30,18 +32,17 @@ def account_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> D
     point = F.array(*[_standardised(name, spreads[name]) for name in _HABITS])
     points = habits.rows.withColumn("features", array_to_vector(point))
 
-    kmeans = partial(
-        KMeans, k=segments, tol=_CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment"
-    )
+    ending = {"tol": _CENTRE_TOLERANCE, "maxIter": convergence.MAX_ITERATIONS}
+    kmeans = partial(KMeans, k=segments, predictionCol="segment", **ending)
     models = side_by_side(spark, [partial(kmeans(seed=seed).fit, points) for seed in _SEEDS])
     best = min(models, key=lambda model: model.summary.trainingCost)
+    convergence.check_converged("k-means", best.summary.numIter)
     return best.transform(points).drop("features")
 
 
 def buying_habits(checkouts: DataFrame) -> DataFrame:
     """Per account: checkouts, entries per checkout and units per entry, of entries above zero."""
     quantities = F.filter("basket.quantity", lambda quantity: quantity > 0)
-    units = F.aggregate(quantities, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
     entries = F.zeroifnull(F.sum(F.array_size(quantities)))
     return (
         checkouts.filter(F.col("account_id").isNotNull())
@@ -49,7 +50,7 @@ def buying_habits(checkouts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("checkout_count"),
             (entries / F.count("*")).alias("entries_per_checkout"),
-            F.zeroifnull(F.try_divide(F.sum(units), entries)).alias("units_per_entry"),
+            F.zeroifnull(F.try_divide(F.sum(basket_units()), entries)).alias("units_per_entry"),
         )
     )
 

@@ -29,7 +29,7 @@ def best_unseen_items(
 ) -> DataFrame:
     """Each ``user``'s ``k`` items with the greatest dot product, by ``rank`` from 1.
 
-    ``users`` and ``items`` have a unique int ``id`` and ``features``. ``seen`` holds the
+    ``users`` and ``items`` have a unique ``id`` and ``features``. ``seen`` holds the
     distinct (``user``, ``item``) pairs to leave out. Ties go to the smaller item.
     """
     cores = users.sparkSession.sparkContext.defaultParallelism
@@ -47,8 +47,9 @@ def best_unseen_items(
         side.repartition(groups * shards, "group", "shard").groupBy("group", "shard")
         for side in (user_side, item_side)
     )
+    schema = seen.select("user", "item").schema.add("score", "float")
     candidates = user_tiles.cogroup(item_tiles).applyInArrow(
-        lambda group, shard: _best_in_tile(group, shard, k), "user int, item int, score float"
+        lambda group, shard: _best_in_tile(group, shard, k), schema
     )
     order = [F.desc("score"), F.asc("item")]
     return top_rows_per_key(candidates, ["user"], order, k, "rank").drop("score")
@@ -63,21 +64,21 @@ def _each_of(count: int) -> Column:
 
 
 def _best_in_tile(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    schema = pa.schema([("user", pa.int32()), ("item", pa.int32()), ("score", pa.float32())])
+    schema = pa.schema({"user": users["id"].type, "item": items["id"].type, "score": pa.float32()})
     if not (users.num_rows and items.num_rows):
         return schema.empty_table()
     (shard,) = items.sort_by("id").combine_chunks().to_batches()
-    item_ids, item_factors = shard["id"].to_numpy(), _matrix(shard)
+    item_ids, item_factors = shard["id"], _matrix(shard)
     best = []
     for batch in users.to_batches(_USERS_AT_ONCE):
         # Rounding hides the last bits, which depend on how the multiplication was blocked.
         scores = (_matrix(batch) @ item_factors.T).astype(np.float32)
-        seen_at = np.searchsorted(item_ids, pc.list_flatten(batch["seen"]).to_numpy())
+        seen_at = pc.index_in(pc.list_flatten(batch["seen"]), item_ids).to_numpy()
         scores[pc.list_parent_indices(batch["seen"]).to_numpy(), seen_at] = -np.inf
         rows = np.arange(batch.num_rows)
         for _ in range(min(k, len(item_ids))):
             top = scores.argmax(axis=1)
-            picked = pa.record_batch([batch["id"], item_ids[top], scores[rows, top]], schema)
+            picked = pa.record_batch([batch["id"], item_ids.take(top), scores[rows, top]], schema)
             best.append(picked.filter(pc.is_finite(picked["score"])))
             scores[rows, top] = -np.inf
     return pa.Table.from_batches(best, schema).combine_chunks()
