@@ -95,6 +95,31 @@ def test_late_events_correct_only_their_own_day(spark, tmp_path):
     assert second_day.items() < file_stamps(tmp_path / "summary").items()
 
 
+def test_a_new_event_without_a_time_rereads_no_earlier_one(spark, tmp_path):
+    def load(batch, *events):
+        activity.load(batch, frame(spark, "activity_log", events))
+
+    activity = DailyActivity(spark, str(tmp_path))
+    untimed = [event(day, None, received_ts=at(days=day), account_id=day % 2) for day in range(3)]
+    load(0, untimed[0])
+    load(1, untimed[1])
+    for path in file_stamps(tmp_path / "news" / "0" / "events"):
+        path.write_bytes(b"spoilt for the test, so that reading it would fail")
+    load(2, untimed[1], untimed[2])
+    assert rows_of(activity.summary()) == [(None, "view", 3, 2, 0)]
+
+
+@pytest.mark.parametrize("kind", [AccountSnapshot, AccountHistory])
+def test_a_small_batch_writes_few_rows(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path))
+    first = [change(n, n % 2000, at(minutes=n), tier=str(n)) for n in range(10_000)]
+    table.merge(0, frame(spark, "account_updates", first))
+    one_percent = [change(10_000 + n, n, at(days=9), tier="gold") for n in range(0, 2000, 100)]
+    table.merge(1, frame(spark, "account_updates", one_percent))
+    (layer,) = tmp_path.glob("data/1-*")
+    assert len(one_percent) <= pq.read_table(layer).num_rows <= 2 * len(one_percent)
+
+
 def test_reloading_dates_replaces_their_order_lines(spark, tmp_path):
     def load(*checkouts):
         rows, products = frame(spark, "checkouts", checkouts), frame(spark, "products", [])
@@ -129,28 +154,38 @@ def purge_dir(tmp_path):
 
 
 def stored_event_ids(folder):
-    tables = [pq.read_table(path, columns=["event_id"]) for path in folder.rglob("*.parquet")]
-    return sorted(value for table in tables for value in table["event_id"].to_pylist())
+    """The events in any Parquet file under a folder, hidden ones included."""
+    rows = (row for path in folder.rglob("*.parquet") for row in pq.read_table(path).to_pylist())
+    return sorted(row["event_id"] for row in rows if "event_id" in row)
 
 
-@pytest.mark.parametrize("step", ["stored", "saved", "finished"])
-def test_purge_survives_a_stop(spark, purge_dir, tmp_path, step):
+def stopping_purge(step):
+    if step == "emptying":
+        return stopping_at(DatedTable, "replace_all", lambda _table, rows: rows.isEmpty())
+    return stopping_at(files, "publish", lambda _spark, _draft, target: target.endswith(step))
+
+
+@pytest.mark.parametrize("step", ["stored", "saved", "finished", "emptying"])
+def test_purge_survives_a_stop_and_leaves_no_copy(spark, purge_dir, tmp_path, step):
     archive, source = tmp_path / "archive", file_stamps(tmp_path / "data")
-    with stopping_at(files, "publish", lambda _spark, _draft, target: target.endswith(step)):
+    with stopping_purge(step):
         deleted_account_purge(spark, purge_dir, str(archive))
     clean_day = file_stamps(archive / "events" / "received_date=2024-03-10")
     if step == "finished":
-        # As if the stop had come between the removal of a date's files and their replacement.
+        # As if the stop had come before a date's new files were committed.
         for path in file_stamps(archive / "events" / "received_date=2024-03-11"):
-            path.unlink()
+            (path.parent / "_temporary").mkdir(exist_ok=True)
+            path.rename(path.parent / "_temporary" / path.name)
 
     for _ in range(2):
         report = deleted_account_purge(spark, purge_dir, str(archive))
         assert_matches_sql(deleted_account_purge, report, purge_dir)
-    assert stored_event_ids(archive / "events") == [0, 0, 1, 1, 2, 2]
+    assert stored_event_ids(archive) == stored_event_ids(archive / "events") == [0, 0, 1, 1, 2, 2]
     assert step == "stored" or clean_day.items() < file_stamps(archive).items()
     assert file_stamps(tmp_path / "data") == source
-    assert len(EventArchive(spark, str(archive)).leftovers()) == (0 if step == "stored" else 1)
+
+    EventArchive(spark, str(archive)).purge(spark.range(1, 2).toDF("account_id"))
+    assert stored_event_ids(archive) == [2, 2]
 
 
 def test_revenue_report_checks_schemas_before_replacing_the_report(spark, tmp_path):

@@ -27,7 +27,7 @@ def dated(spark, tmp_path):
 
 @pytest.fixture
 def counts(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), COUNTS, "name", bucket_count=16)
+    return VersionedTable(spark, str(tmp_path), COUNTS, "name", max_layers=3)
 
 
 def add(table, batch, *rows):
@@ -76,12 +76,21 @@ def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
     assert len(file_stamps(tmp_path / f"day={MONDAY}")) > 3
 
 
-def test_a_batch_counts_once_and_rewrites_only_its_buckets(counts, tmp_path):
+def test_a_batch_counts_once_and_writes_only_its_rows(counts, tmp_path):
     add(counts, 0, ("a", 1), ("b", 1), ("c", 1), (None, 1))
     for _ in range(2):
         add(counts, 1, (None, 5))
     assert rows_of(counts.read()) == [(None, 6), ("a", 1), ("b", 1), ("c", 1)]
-    assert len(list(tmp_path.glob("data/1-*/bucket=*"))) == 1
+    (layer,) = tmp_path.glob("data/1-*")
+    assert rows_of(counts.spark.read.parquet(str(layer))) == [(None, 6)]
+
+
+def test_layers_are_compacted_on_schedule(counts):
+    for batch, layers in enumerate([1, 2, 3, 1, 2]):
+        add(counts, batch, ("all", 1), (str(batch), 1))
+        singles = [(str(number), 1) for number in range(batch + 1)]
+        assert rows_of(counts.read()) == [*singles, ("all", batch + 1)]
+        assert len({Path(name).parent for name in counts.read().inputFiles()}) == layers
 
 
 def test_readers_see_only_whole_batches(counts):

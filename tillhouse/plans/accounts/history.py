@@ -10,7 +10,7 @@ from tillhouse.plans.accounts.snapshot import is_delete
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.arrivals import DEFAULT_BATCHES, backfill
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.versioned import DEFAULT_MAX_LAYERS, VersionedTable
 
 _TRACKED = ("tier", "market")
 _CHANGE_COLUMNS = ("account_id", "changed_ts", "change_id", "change_type", *_TRACKED)
@@ -24,11 +24,15 @@ class AccountHistory:
     """A stored table of all changes, in which those that open a version are marked.
 
     A batch marks the changes of its accounts anew, which repairs the versions around a late
-    change. The rows of other accounts are kept as they are.
+    change. Only the rows that differ afterwards are written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_count: int | None = None) -> None:
-        self._table = VersionedTable(spark, path, _HISTORY, "account_id", bucket_count)
+    def __init__(
+        self, spark: SparkSession, path: str, max_layers: int = DEFAULT_MAX_LAYERS
+    ) -> None:
+        self._table = VersionedTable(
+            spark, path, _HISTORY, "account_id", within_key=["changed_ts"], max_layers=max_layers
+        )
 
     def merge(self, batch: int, updates: DataFrame) -> None:
         """Apply a numbered batch of account updates, wholly or not at all, and only once."""

@@ -1,7 +1,5 @@
 """Erasing the events of deleted accounts from a stored copy of the event log."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,10 @@ from tillhouse.plans.accounts.snapshot import deciding_changes, is_delete
 from tillhouse.runtime import files
 from tillhouse.runtime.scratch import ScratchTable, new_folder
 from tillhouse.sources.dated import DatedTable, Dates
-from tillhouse.sources.layout import read_folders
+from tillhouse.sources.layout import empty_table, read_folders
 from tillhouse.sources.once import write_once
 from tillhouse.sources.tables import SCHEMAS, read_table
 
-_LOG = logging.getLogger(__name__)
-
 _EVENTS = f"{SCHEMAS['activity_log']}, received_date date"
 _REMOVALS = "received_date date, removed_rows bigint, removed_accounts bigint"
 
@@ -24,15 +20,17 @@ _REMOVALS = "received_date date, removed_rows bigint, removed_accounts bigint"
 class EventArchive:
     """Events stored by arrival date in ``<folder>/events``, from which accounts can be erased.
 
-    A purge first saves the rows that stay in its journal under ``<folder>/purges``. Only then are
-    dates replaced. If it stops, the next purge starts by replacing them again from the saved
-    rows, so no kept row is ever lost.
+    A purge first saves the rows that stay in the table ``<folder>/staging`` and notes that in its
+    journal under ``<folder>/purges``. Only then are dates replaced. If it stops, the next purge
+    starts by replacing them again, so no kept row is ever lost. Rows are put nowhere else, and
+    every purge ends with that table empty, so no erased row outlives a purge that succeeds.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
         self.events = DatedTable(spark, f"{folder}/events", _EVENTS, "received_date")
+        self._staging = DatedTable(spark, f"{folder}/staging", _EVENTS, "received_date")
 
     def store(self, events: DataFrame) -> None:
         """Fill the archive. Once that is done it is not repeated, lest erased rows come back."""
@@ -47,10 +45,10 @@ class EventArchive:
         _removals(self.events.read(), erased.rows).write.parquet(f"{journal}/removals")
         if dates := self._dates_of(journal):
             flagged = flag_matches(self.events.read(dates), erased.rows, ["account_id"], "erased")
-            kept = ScratchTable(flagged.filter("NOT erased").drop("erased"), "kept", parent=journal)
-            files.write_text(self._spark, f"{journal}/saved", kept.folder)
-            self._replace_dates(journal, kept.rows, dates)
-            kept.discard()
+            self._staging.replace_all(flagged.filter("NOT erased").drop("erased"))
+            files.write_text(self._spark, f"{journal}/saved")
+            self._replace_dates(journal, dates)
+        self._staging.replace_all(empty_table(self._spark, _EVENTS))
         erased.discard()
 
     def report(self) -> DataFrame:
@@ -65,24 +63,12 @@ class EventArchive:
             .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
         )
 
-    def leftovers(self) -> list[str]:
-        """Folders in which stopped purges left copies of rows that they kept.
-
-        Later erasures do not reach those copies. Remove them once another purge has finished.
-        """
-        patterns = (f"{self._folder}/purges/*/kept-*", f"{self.events.path}/.spark-staging-*")
-        return [folder for pattern in patterns for folder in files.matching(self._spark, pattern)]
-
     def _finish_stopped_purges(self) -> None:
         for journal in set(self._journals("saved")) - set(self._journals("finished")):
-            saved = files.read_text(self._spark, f"{journal}/saved")
-            kept = read_folders(self._spark, [saved], _EVENTS)
-            self._replace_dates(journal, kept, self._dates_of(journal))
-        for folder in self.leftovers():
-            _LOG.warning("A stopped purge left copies of events in %s; remove that folder", folder)
-
-    def _replace_dates(self, journal: str, kept: DataFrame, dates: Dates) -> None:
-        self.events.replace_dates(kept, dates)
+            self._replace_dates(journal, self._dates_of(journal))
+
+    def _replace_dates(self, journal: str, dates: Dates) -> None:
+        self.events.copy_dates_from(self._staging, dates)
         files.write_text(self._spark, f"{journal}/finished")
 
     def _dates_of(self, journal: str) -> Dates:

@@ -7,7 +7,7 @@ from tillhouse.operators.ranking import latest_per_key
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.arrivals import DEFAULT_BATCHES, backfill
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.versioned import DEFAULT_MAX_LAYERS, VersionedTable
 
 _ACCOUNTS = (
     "account_id bigint, change_id bigint, changed_ts timestamp_ntz, change_type string, "
@@ -31,8 +31,10 @@ class AccountSnapshot:
     Deletions stay in it, so that an older change that arrives late cannot revive the account.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_count: int | None = None) -> None:
-        self._table = VersionedTable(spark, path, _ACCOUNTS, "account_id", bucket_count)
+    def __init__(
+        self, spark: SparkSession, path: str, max_layers: int = DEFAULT_MAX_LAYERS
+    ) -> None:
+        self._table = VersionedTable(spark, path, _ACCOUNTS, "account_id", max_layers=max_layers)
 
     def merge(self, batch: int, updates: DataFrame) -> None:
         """Apply a numbered batch of account updates, wholly or not at all, and only once."""

@@ -1,51 +1,83 @@
 """A summary of each day's events that is corrected when late events arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.events import event_kind
+from tillhouse.functions.events import event_kind, received_date
 from tillhouse.functions.money import total_amount
+from tillhouse.operators.joins import join_on
 from tillhouse.runtime import files
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.arrivals import DEFAULT_BATCHES, backfill
-from tillhouse.sources.dated import DatedTable
+from tillhouse.sources.dated import DatedTable, Dates
+from tillhouse.sources.layout import read_folders
 from tillhouse.sources.tables import read_table
 
-_EVENTS = "event_id bigint, kind string, account_id bigint, amount decimal(12,2), event_date date"
-_SUMMARY = (
-    "kind string, event_count bigint, account_count bigint, amount_total decimal(38,2), "
-    "event_date date"
-)
+_SCHEMAS = {
+    "events": (
+        "event_id bigint, received_date date, event_date date, kind string, account_id bigint, "
+        "amount decimal(12,2)"
+    ),
+    "accounts": "event_date date, kind string, account_id bigint",
+    "totals": (
+        "kind string, event_count bigint, account_count bigint, amount_total decimal(38,2), "
+        "event_date date"
+    ),
+}
 
 
 class DailyActivity:
-    """The summary in ``<folder>/summary`` and the events behind it in ``<folder>/events``.
+    """The summary in ``<folder>/summary``, which each batch adds its news to.
 
-    Distinct counts cannot be added up, so a batch has its dates summarised afresh from a narrow
-    copy of their events. Other dates are neither read nor written.
+    A batch's folder under ``<folder>/news`` holds the ``events`` that it was the first to bring,
+    the ``accounts`` that it was the first to see on a date and kind, and the ``totals`` so far.
+    Its file in ``<folder>/finished`` lists which batches have rows of which dates. A copy arrives
+    on its original's date, so a batch reads earlier ids only for its own arrival dates, and of
+    the days that it corrects only their accounts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._finished = f"{folder}/finished"
-        self._events = DatedTable(spark, f"{folder}/events", _EVENTS, "event_date")
-        self._summary = DatedTable(spark, f"{folder}/summary", _SUMMARY, "event_date")
+        self._folder = folder
+        self._summary = DatedTable(spark, f"{folder}/summary", _SCHEMAS["totals"], "event_date")
 
     def load(self, batch: int, events: DataFrame) -> None:
         """Take in a batch of the event log. A finished batch is skipped, a stopped one redone."""
-        if files.exists(self._spark, f"{self._finished}/{batch}"):
+        finished = sorted(map(int, files.list_names(self._spark, f"{self._folder}/finished")))
+        if batch in finished:
             return
-        narrow = events.select(
-            "event_id",
-            event_kind().alias("kind"),
-            "account_id",
-            "amount",
-            F.col("event_ts").cast("date").alias("event_date"),
-        )
-        dates = self._events.dates_in(narrow)
-        self._events.append_new(narrow.distinct(), "event_id", dates)
-        self._summary.replace_dates(_summarize(self._events.read(dates)))
-        files.write_text(self._spark, f"{self._finished}/{batch}")
+        if finished and batch < finished[-1]:
+            raise ValueError(f"batch {batch} cannot follow batch {finished[-1]}")
+        index = {"events": {}, "accounts": {}}
+        if finished:
+            latest = f"{self._folder}/finished/{finished[-1]}"
+            index = json.loads(files.read_text(self._spark, latest))
+
+        def store_new(rows: DataFrame, table: str, key: list[str], dates: Dates) -> DataFrame:
+            """Store the ``rows`` whose ``key``, which starts with one of ``dates``, is new."""
+            holders = [index[table].setdefault(str(day), []) for day in dates]
+            known = self._read(table, set().union(*holders)).filter(_is_among(key[0], dates))
+            for batches in holders:
+                batches.append(batch)
+            new = join_on(rows.dropDuplicates(key), known.select(key), key, "anti", null_safe=True)
+            return self._write(table, batch, new.sortWithinPartitions(key[0]))
+
+        day, kind = F.col("event_ts").cast("date").alias("event_date"), event_kind().alias("kind")
+        events = events.select("event_id", received_date(), day, kind, "account_id", "amount")
+        pairs = events.select("received_date", "event_date").distinct().collect()
+        arrival_dates, dates = ({pair[side] for pair in pairs} for side in range(2))
+        events = store_new(events, "events", ["received_date", "event_id"], arrival_dates)
+        accounts = events.select("event_date", "kind", "account_id").dropna(subset="account_id")
+        accounts = store_new(accounts, "accounts", accounts.columns, dates)
+
+        totals = _add_up(self._read("totals", finished[-1:]), events, accounts)
+        totals = self._write("totals", batch, totals)
+        self._summary.replace_dates(totals.filter(_is_among("event_date", dates)))
+        files.write_text(self._spark, f"{self._folder}/finished/{batch}", json.dumps(index))
 
     def summary(self) -> DataFrame:
         """Events, distinct accounts and total amount per date and kind of event."""
@@ -53,6 +85,14 @@ class DailyActivity:
             "event_date", "kind", "event_count", "account_count", "amount_total"
         )
 
+    def _read(self, table: str, batches: Iterable[int]) -> DataFrame:
+        folders = [f"{self._folder}/news/{batch}/{table}" for batch in batches]
+        return read_folders(self._spark, folders, _SCHEMAS[table])
+
+    def _write(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{self._folder}/news/{batch}/{table}")
+        return self._read(table, [batch])
+
 
 def daily_activity_refresh(
     spark: SparkSession,
@@ -70,9 +110,20 @@ def daily_activity_refresh(
     return activity.summary()
 
 
-def _summarize(events: DataFrame) -> DataFrame:
-    return events.groupBy("event_date", "kind").agg(
-        F.count("*").alias("event_count"),
-        F.count_distinct("account_id").alias("account_count"),
-        total_amount("amount").alias("amount_total"),
+def _is_among(column: str, dates: Dates) -> Column:
+    is_listed = F.col(column).isin([day for day in dates if isinstance(day, date)])
+    return is_listed | F.col(column).isNull() if None in dates else is_listed
+
+
+def _add_up(totals: DataFrame, events: DataFrame, accounts: DataFrame) -> DataFrame:
+    events = events.withColumns({"event_count": F.lit(1), "amount_total": F.col("amount")})
+    return (
+        totals.unionByName(events, allowMissingColumns=True)
+        .unionByName(accounts.withColumn("account_count", F.lit(1)), allowMissingColumns=True)
+        .groupBy("event_date", "kind")
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.zeroifnull(F.sum("account_count")).alias("account_count"),
+            total_amount("amount_total").alias("amount_total"),
+        )
     )

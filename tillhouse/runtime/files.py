@@ -32,10 +32,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, hidden ones included."""
-    system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+def latest_change(spark: SparkSession, folder: str) -> int:
+    """The greatest modification time of the entries of a folder, in milliseconds; 0 if none."""
+    system, location = locate(spark, folder)
+    return max((status.getModificationTime() for status in system.listStatus(location)), default=0)
+
+
+def set_changed(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a modification time, which not every file system allows."""
+    system, location = locate(spark, path)
+    system.setTimes(location, millis, -1)
+    if system.getFileStatus(location).getModificationTime() != millis:
+        raise OSError(f"could not set the modification time of {path}")
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:

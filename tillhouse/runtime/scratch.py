@@ -16,9 +16,9 @@ from tillhouse.session import is_one_machine
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """An unused path under ``parent``, by default this application's checkpoint subfolder."""
-    parent = parent or f"{_checkpoint_root(spark)}/tillhouse-{spark.sparkContext.applicationId}"
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's subfolder of the checkpoint folder."""
+    parent = f"{_checkpoint_root(spark)}/tillhouse-{spark.sparkContext.applicationId}"
     return f"{parent}/{label}-{uuid4().hex}"
 
 
@@ -31,12 +31,10 @@ class ScratchTable:
         measures: the value of each aggregate passed by keyword, taken during the write.
     """
 
-    def __init__(
-        self, rows: DataFrame, label: str, *, parent: str | None = None, **measures: Column
-    ) -> None:
+    def __init__(self, rows: DataFrame, label: str, **measures: Column) -> None:
         spark = rows.sparkSession
-        self._folder = new_folder(spark, label, parent)
-        self._store_next = partial(ScratchTable, label=label, parent=parent, **measures)
+        self._folder = new_folder(spark, label)
+        self._store_next = partial(ScratchTable, label=label, **measures)
         observation = Observation()
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)

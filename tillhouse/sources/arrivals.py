@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import epoch_micros
@@ -10,7 +10,7 @@ from tillhouse.runtime import files
 from tillhouse.sources.layout import check_replaceable
 from tillhouse.sources.once import write_once
 
-# More batches make a stop cheaper, but each may rewrite much of the table that it is merged into.
+# More batches make a stop cheaper, but each has to look up its keys in the stored table.
 DEFAULT_BATCHES = 2
 _BATCH_SIZE_TOLERANCE = 0.1
 
@@ -40,7 +40,15 @@ def _write_batches(feed: DataFrame, folder: str, count: int) -> None:
     timed = feed.withColumn("_arrival", epoch_micros(F.col("received_ts")))
     shares = [index / count for index in range(1, count)]
     ends = timed.approxQuantile("_arrival", shares, _BATCH_SIZE_TOLERANCE / count)
-    bounded = [F.when(F.col("_arrival") <= end, number) for number, end in enumerate(ends)]
-    numbered = timed.withColumn("batch", F.coalesce(*bounded, F.lit(count - 1)))
+    numbered = timed.withColumn("batch", _batch_number(ends, 0, len(ends)))
     writer = numbered.drop("_arrival").write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy="batch")
+
+
+def _batch_number(ends: list[float], first: int, last: int) -> Column:
+    """A binary search for the first batch that ends at or after a row's arrival."""
+    if first == last:
+        return F.lit(first)
+    middle = (first + last) // 2
+    earlier = F.when(F.col("_arrival") <= ends[middle], _batch_number(ends, first, middle))
+    return earlier.otherwise(_batch_number(ends, middle + 1, last))

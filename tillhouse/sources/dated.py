@@ -4,10 +4,12 @@ import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime import files
+from tillhouse.session import side_by_side
 from tillhouse.sources.layout import check_replaceable, empty_table, folder_writer, read_folders
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -25,6 +27,11 @@ class DatedTable:
     schema: str
     date_column: str
 
+    def dates(self) -> Dates:
+        """The dates that have a folder."""
+        names = (name.partition("=")[2] for name in files.list_names(self.spark, self.path))
+        return {None if name == _NULL_FOLDER else date.fromisoformat(name) for name in names}
+
     def dates_in(self, rows: DataFrame) -> Dates:
         """The dates that ``rows`` touch; the calendar bounds their number."""
         return {row[0] for row in rows.select(self.date_column).distinct().collect()}
@@ -48,10 +55,10 @@ class DatedTable:
         writer = folder_writer(fresh, self.date_column).option(_ATTEMPT, secrets.randbits(31))
         writer.mode("append").parquet(self.path)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+    def replace_all(self, rows: DataFrame, **options: int) -> None:
+        """Make ``rows`` the whole content of the table, written with any further ``options``."""
         check_replaceable(self.spark, self.path, self.date_column)
-        self._overwrite(rows, "static")
+        self._overwrite(rows, "static", **options)
 
     def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
         """Make ``rows`` the whole content of their dates and leave other dates alone.
@@ -65,9 +72,22 @@ class DatedTable:
             nothing = empty_table(self.spark, self.schema).drop(self.date_column)
             nothing.write.mode("overwrite").parquet(self._folder(day))
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+    def copy_dates_from(self, other: "DatedTable", dates: Dates) -> None:
+        """Make ``dates`` hold what they hold in ``other``.
+
+        Each date is written in its own folder, so a stop leaves no rows anywhere else.
+        """
+        stored = other._stored(dates)
+
+        def copy(day: date | None) -> None:
+            rows = read_folders(self.spark, [other._folder(day)] * (day in stored), self.schema)
+            rows.drop(self.date_column).write.mode("overwrite").parquet(self._folder(day))
+
+        side_by_side(self.spark, [partial(copy, day) for day in dates])
+
+    def _overwrite(self, rows: DataFrame, scope: str, **options: int) -> None:
         writer = folder_writer(rows, self.date_column).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").parquet(self.path)
+        writer.options(**options).mode("overwrite").parquet(self.path)
 
     def _stored(self, dates: Dates) -> set[date | None]:
         folders = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}

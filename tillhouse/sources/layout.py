@@ -1,5 +1,6 @@
 """Shared pieces of reading and writing tables that are stored in folders."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -40,3 +41,22 @@ def read_folders(
     if not folders:
         return empty_table(spark, schema)
     return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the plain Parquet table at ``path``, and read that back."""
+    spark = rows.sparkSession
+    foreign = [name for name in files.list_names(spark, path) if not name.startswith("part-")]
+    if foreign:
+        raise FileExistsError(f"{path} is not a plain table: it holds {foreign[0]}")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def files_in_row_order(spark: SparkSession, folder: str) -> list[str]:
+    """The files that one write made in ``folder``, by task and then as the task made them."""
+
+    def numbers(name: str) -> list[int]:
+        return [int(number) for number in re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()]
+
+    return [f"{folder}/{name}" for name in sorted(files.list_names(spark, folder), key=numbers)]

@@ -1,24 +1,26 @@
 """A keyed Parquet table that changes one whole batch at a time.
 
-Rows are hashed into buckets by key. A batch writes the buckets it touches to a new folder and
-then publishes a small commit file that names the current folder of every bucket. Readers follow
-the latest commit, so they never see half a batch, and a batch that stopped leaves no trace in
-the table.
+The table is a base and a few later layers, each holding only the rows that one batch added or
+changed. A batch writes its layer and then publishes a small commit file that names all layers.
+Readers follow the latest commit, so they never see half a batch, and a batch that stopped leaves
+no trace in the table. Every so often the layers are compacted into a new base.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import flag_matches
+from tillhouse.operators.joins import flag_matches, join_on
+from tillhouse.operators.ranking import latest_per_key
 from tillhouse.runtime import files
-from tillhouse.sources.layout import folder_writer, read_folders
+from tillhouse.sources.layout import read_folders
 
-_BUCKET = "bucket"
+DEFAULT_MAX_LAYERS = 16
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -27,15 +29,16 @@ Merge = Callable[[DataFrame], DataFrame]
 class VersionedTable:
     """The table at ``path``, with one writer at a time.
 
-    ``bucket_count``, by default one per core, applies when the table is created; later batches
-    keep the stored count.
+    A row is identified by its ``key`` together with the columns ``within_key``. The batch that
+    would leave more than ``max_layers`` compacts the table.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: str
-    bucket_count: int | None = None
+    within_key: Sequence[str] = ()
+    max_layers: int = DEFAULT_MAX_LAYERS
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""
@@ -44,13 +47,14 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the latest finished batch. Later batches do not affect the result."""
-        return self._read(self._latest_commit(self.batches())["folders"].values())
+        return self._resolve(self._layers(self.batches()))
 
     def upsert(self, batch: int, changes: DataFrame, merge: Merge) -> None:
         """Apply batch number ``batch``, unless it has been applied before.
 
         ``merge`` is given the stored rows of the keys in ``changes`` together with the changes
-        themselves, and returns the new rows of those keys. Null is a key like any other.
+        themselves, and returns the new rows of those keys. Rows are added or replaced, never
+        removed. Null is a key like any other.
         """
         finished = self.batches()
         if batch in finished:
@@ -58,32 +62,38 @@ class VersionedTable:
         if finished and batch < finished[-1]:
             raise ValueError(f"batch {batch} cannot follow batch {finished[-1]}")
 
-        commit = self._latest_commit(finished)
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(commit["bucket_count"]))
-        replaced = set(commit["folders"])
-        if len(replaced) > 1:
-            touched = changes.select(bucket).distinct().collect()
-            replaced &= {f"{_BUCKET}={row[0]}" for row in touched}
-        rows = self._merged(self._read(map(commit["folders"].pop, replaced)), changes, merge)
-
-        folder = f"data/{batch}-{uuid4().hex}"
-        folder_writer(rows.withColumn(_BUCKET, bucket), _BUCKET).parquet(f"{self.path}/{folder}")
-        for name in files.list_names(self.spark, f"{self.path}/{folder}"):
-            commit["folders"][name] = f"{folder}/{name}"
-        files.write_text(self.spark, f"{self.path}/commits/{batch}.json", json.dumps(commit))
-
-    def _merged(self, stored: DataFrame, changes: DataFrame, merge: Merge) -> DataFrame:
-        flagged = flag_matches(stored, changes, [self.key], "_changed", null_safe=True)
-        changed = flagged.filter("_changed").drop("_changed")
-        unchanged = flagged.filter("NOT _changed").drop("_changed")
-        return unchanged.unionByName(merge(changed.unionByName(changes, allowMissingColumns=True)))
-
-    def _latest_commit(self, finished: list[int]) -> dict:
+        layers = self._layers(finished)
+        stored = self._resolve(layers)
+        if layers:
+            flagged = flag_matches(stored, changes, [self.key], "_touched", null_safe=True)
+            stored = flagged.filter("_touched").drop("_touched")
+        rows = merge(stored.unionByName(changes, allowMissingColumns=True)).select(stored.columns)
+        changed = join_on(rows, stored, stored.columns, "anti", null_safe=True)
+        layers.append(self._write(batch, changed))
+        if len(layers) > self.max_layers:
+            layers = [self._write(batch, self._resolve(layers))]
+        files.write_text(self.spark, f"{self.path}/commits/{batch}.json", json.dumps(layers))
+
+    def _layers(self, finished: list[int]) -> list[str]:
         if not finished:
-            bucket_count = self.bucket_count or self.spark.sparkContext.defaultParallelism
-            return {"bucket_count": bucket_count, "folders": {}}
+            return []
         return json.loads(files.read_text(self.spark, f"{self.path}/commits/{finished[-1]}.json"))
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return read_folders(self.spark, paths, self.schema)
+    def _write(self, batch: int, rows: DataFrame) -> str:
+        folder = f"data/{batch}-{uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _resolve(self, layers: list[str]) -> DataFrame:
+        """The latest version of each row. While the layers are small, the base is not shuffled."""
+        paths = [f"{self.path}/{folder}" for folder in layers]
+        base = read_folders(self.spark, paths[:1], self.schema)
+        later = [
+            read_folders(self.spark, [path], self.schema).withColumn("_layer", F.lit(number))
+            for number, path in enumerate(paths[1:])
+        ]
+        if not later:
+            return base
+        identity, later = [self.key, *self.within_key], reduce(DataFrame.union, later)
+        untouched = join_on(base, later.select(identity), identity, "anti", null_safe=True)
+        return untouched.unionByName(latest_per_key(later, identity, ["_layer"]).drop("_layer"))

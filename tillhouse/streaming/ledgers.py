@@ -30,25 +30,29 @@ _TOTALS = (
 )
 
 
-def event_table(spark: SparkSession, output_dir: str) -> DatedTable:
-    """The table that :func:`unique_events` writes."""
-    return DatedTable(spark, f"{output_dir}/events", _EVENTS, "received_date")
+def event_table(spark: SparkSession, output_dir: str, name: str = "events") -> DatedTable:
+    """The table that an :func:`event_writer` fills."""
+    return DatedTable(spark, f"{output_dir}/{name}", _EVENTS, "received_date")
+
+
+def event_writer(events: DataFrame, output_dir: str, name: str = "events") -> DataStreamWriter:
+    """A writer that stores each of a stream's ``events`` once in its :func:`event_table`."""
+    table = event_table(events.sparkSession, output_dir, name)
+
+    def store(batch: DataFrame, _number: int) -> None:
+        table.append_new(batch.dropDuplicates(["event_id"]), "event_id", table.dates_in(batch))
+
+    return checkpointed(events.select("*", received_date()), output_dir, name).foreachBatch(store)
 
 
 def totals_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The table that :func:`running_brand_totals` keeps."""
-    return VersionedTable(spark, f"{output_dir}/brand_totals", _TOTALS, "brand", bucket_count=1)
+    return VersionedTable(spark, f"{output_dir}/brand_totals", _TOTALS, "brand")
 
 
 def unique_events(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]:
     """Write each event once to :func:`event_table`."""
-    table = event_table(feed.spark, output_dir)
-
-    def store(events: DataFrame, _batch: int) -> None:
-        table.append_new(events.distinct(), "event_id", table.dates_in(events))
-
-    dated = feed.events().select("*", received_date())
-    return [checkpointed(dated, output_dir, "events").foreachBatch(store)]
+    return [event_writer(feed.events(), output_dir)]
 
 
 def running_brand_totals(
@@ -64,7 +68,8 @@ def running_brand_totals(
 
     def add(purchases: DataFrame, batch: int) -> None:
         dates = ledger.dates_in(purchases)
-        noted = purchases.distinct().withColumn("batch", F.lit(batch).cast("bigint"))
+        once = purchases.dropDuplicates(["event_id"])
+        noted = once.withColumn("batch", F.lit(batch).cast("bigint"))
         ledger.append_new(noted, "event_id", dates)
         new = ledger.read(dates).filter(F.col("batch") == batch)
         gains = ScratchTable(_by_brand(new, products), "brand-gains")
