@@ -1,23 +1,34 @@
 """Streams fed by hand. The job is stopped and resumed after every delivery."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from itertools import count
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, at, event, frame, rows_of, stopping_at
-from tillhouse.streaming.feed import EventFeed
-from tillhouse.streaming.journeys import abandoned_cart_alerts, click_purchase_pairs
+from tests.support import assert_matches_sql, at, event, frame, rows_of, stopping_at, write_tables
+from tillhouse.jobs import JOBS
+from tillhouse.runtime import files
+from tillhouse.streaming.feed import EventFeed, FeedClosedError
+from tillhouse.streaming.journeys import abandoned_cart_alerts, click_purchase_pairs, salts_for
 from tillhouse.streaming.ledgers import (
     event_table,
     running_brand_totals,
     totals_table,
     unique_events,
 )
-from tillhouse.streaming.running import catch_up, start
-from tillhouse.streaming.windows import account_sessions, hourly_counts, stream_sliding_counts
+from tillhouse.streaming.running import CLUSTER_DEFAULTS, catch_up, replay, start
+from tillhouse.streaming.windows import (
+    account_sessions,
+    hourly_counts,
+    stream_sliding_counts,
+    trailing_hour_counts,
+)
+
+WATERMARKED = [
+    name for name in JOBS if name.startswith("stream_") and not name.endswith(("events", "totals"))
+]
 
 
 class Stream:
@@ -28,10 +39,8 @@ class Stream:
         self.feed = EventFeed(spark, str(folder / "feed"))
 
     def deliver(self, *events):
-        draft = self.folder / f"delivery-{next(self.numbers)}"
-        draft.mkdir()
-        pq.write_table(arrow_table("activity_log", events), draft / "events.parquet")
-        self.feed.deliver(str(draft), draft.name)
+        rows = frame(self.feed.spark, "activity_log", events)
+        self.feed.deliver(rows, f"delivery-{next(self.numbers)}")
 
     def process(self, *events):
         self.deliver(*events)
@@ -66,7 +75,7 @@ def test_the_slowest_timely_clock_may_follow_the_fastest(stream_of):
     assert stream.table("windows", "window_start", "event_count") == [(at(hours=10), 1)]
 
     stream.forget_last_commit()
-    stream.deliver(slow)
+    stream.deliver(slow, too_slow, too_slow)
     stream.finish()
     expected = [(at(hours=hour), 1) for hour in (10, 14, 16)]
     assert stream.table("windows", "window_start", "event_count") == expected
@@ -134,6 +143,66 @@ def test_state_is_dropped_behind_the_watermark(stream_of, job):
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 0
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column", "expected"),
+    [
+        (trailing_hour_counts, "windows", "event_count", [1] * 8),
+        (account_sessions, "sessions", "event_count", [1, 1]),
+        (abandoned_cart_alerts, "alerts", "cart_id", [7]),
+    ],
+)
+def test_copies_before_and_after_the_watermark(stream_of, job, table, column, expected):
+    stream, cart = stream_of(job), event(7, at(), "cart")
+    stream.process(cart)
+    stream.process(cart, event(8, at(days=1)))
+    stream.deliver(cart)
+    stream.finish()
+    assert stream.table(table, column) == [(value,) for value in expected]
+
+
+def test_a_backfill_can_go_on_live_until_its_feed_is_closed(spark, stream_of):
+    stream, stored = stream_of(account_sessions), frame(spark, "activity_log", [event(1, at())])
+    replay(account_sessions, stored, str(stream.folder), close=False)
+    stream.deliver(event(2, at(minutes=30)))
+    stream.finish()
+    assert stream.table("sessions", "first_ts", "event_count") == [(at(), 2)]
+    with pytest.raises(FeedClosedError):
+        stream.deliver(event(3, at(hours=1)))
+
+
+@pytest.mark.parametrize("name", WATERMARKED)
+def test_events_up_to_1970_count(spark, tmp_path, name):
+    starts = datetime(1901, 1, 1), datetime(1969, 12, 31, 23, 59)
+    events = [
+        event(start.year + step, start + timedelta(minutes=step), kind)
+        for start in starts
+        for step, kind in enumerate(["click", "purchase", "cart"])
+    ]
+    data_dir = write_tables(tmp_path, activity_log=events)
+    result = JOBS[name](spark, data_dir)
+    assert result.count() >= 2
+    assert_matches_sql(JOBS[name], result, data_dir)
+
+
+def test_only_hot_keys_are_salted_and_state_can_leave_the_heap(spark, at_scale, stream_of):
+    flood = [event(n, at(minutes=59), "click", sku="hot") for n in range(10, 50)]
+    purchase = partial(event, event_ts=at(hours=1), event_type="purchase")
+    events = [*flood, purchase(0, sku="A"), purchase(1, sku="hot")]
+    salts = salts_for(frame(spark, "activity_log", events))
+    assert salts == {(1, "hot"): 5}
+
+    stream = stream_of(partial(click_purchase_pairs, salts=salts))
+    stream.deliver(*events)
+    stream.feed.close()
+    folder = str(stream.folder)
+    (query,) = start(stream.job, stream.feed, folder, CLUSTER_DEFAULTS, availableNow=True)
+    query.awaitTermination()
+    (join,) = (state for state in query.lastProgress.stateOperators if "Join" in state.operatorName)
+    assert join.numRowsUpdated == len(flood) + 1 + 2 * 5
+    assert any(name.startswith("rocksdb") for name in join.customMetrics)
+    assert stream.table("pairs", "click_id", "purchase_id") == [(n, 1) for n in range(10, 50)]
+
+
 def test_copies_are_recognised_a_year_later_and_in_a_replayed_batch(spark, stream_of):
     stream, original = stream_of(unique_events), event(1, None, received_ts=at())
     stream.process(original, original, event(2, at(days=365)))
@@ -158,7 +227,7 @@ def test_a_replayed_batch_is_not_added_to_brand_totals_twice(spark, stream_of):
 
 
 def test_an_interrupted_replay_goes_on_where_it_was(spark, awkward_dir, tmp_path):
-    with stopping_at(EventFeed, "deliver", lambda _feed, _folder, name: name == "batch-1"):
+    with stopping_at(files, "publish", lambda _spark, _draft, target: target.endswith("replayed")):
         stream_sliding_counts(spark, awkward_dir, str(tmp_path))
     for _ in range(2):
         result = stream_sliding_counts(spark, awkward_dir, str(tmp_path))

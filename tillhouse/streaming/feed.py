@@ -1,23 +1,39 @@
 """The folder in which event files arrive, read as a stream."""
 
+import time
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import to_instant
+from tillhouse.functions.clock import from_instant, to_instant
 from tillhouse.functions.events import CLOCK_TOLERANCE_HOURS, event_kind, is_timely
 from tillhouse.runtime import files
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.layout import files_in_row_order
 from tillhouse.sources.tables import SCHEMAS
 
 EVENT_TIME = "event_time"
+DEFAULT_FILE_ROWS = 250_000
 
 # One timely event can run ahead of its arrival by the tolerance while the next lags behind by as
 # much. The extra second is there because Spark drops an event that lies exactly on the watermark.
 _WATERMARK_DELAY = f"{2 * CLOCK_TOLERANCE_HOURS} hours 1 second"
+# Spark's watermark starts in 1970, so event time runs on a clock that is over 1,970 years fast.
+_HEAD_START = "INTERVAL 720000 DAYS"
 _SCHEMA = f"{SCHEMAS['activity_log']}, ends_feed boolean"
-_END_OF_TIME = "TIMESTAMP '+20000-01-01 00:00:00Z'"
+_END, _END_OF_TIME = "end", "TIMESTAMP '+20000-01-01 00:00:00Z'"
+_MIN_BATCH_FILES = 16
+
+
+class FeedClosedError(RuntimeError):
+    """Events were delivered to a feed that has been closed, whose streams would ignore them."""
+
+
+def from_event_time(event_time: Column) -> Column:
+    """The ``timestamp_ntz`` that an ``EVENT_TIME``, or the bound of a window, stands for."""
+    return from_instant(event_time) - F.expr(_HEAD_START)
 
 
 def settled(events: DataFrame, *columns: str) -> DataFrame:
@@ -31,26 +47,43 @@ def settled(events: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class EventFeed:
-    """Parquet files of events under ``folder``, delivered in ``received_ts`` order.
+    """Parquet files of events under ``folder``, delivered in ``received_ts`` order by one writer.
 
-    Copies of an event may come at any time after it. Spark's watermark starts in 1970, so the
-    collector's clock must be past that.
+    Copies of an event may come at any time after it. However large the backlog, a micro-batch takes
+    at most ``batch_files`` files of ``file_rows`` rows: by default one per shuffle partition.
     """
 
     spark: SparkSession
     folder: str
+    file_rows: int = DEFAULT_FILE_ROWS
+    batch_files: int | None = None
+
+    def has(self, name: str) -> bool:
+        """Whether a delivery of that name has been made."""
+        return files.exists(self.spark, f"{self.folder}/{name}")
 
-    def deliver(self, files_folder: str, name: str) -> None:
-        """Move a folder of finished event files into the feed, so that they appear together."""
-        files.publish(self.spark, files_folder, f"{self.folder}/{name}")
+    def deliver(self, events: DataFrame, name: str) -> None:
+        """Add ``events`` all at once, under a new ``name``.
+
+        They are filed in order of arrival, so a micro-batch may end after any file without the
+        watermark overtaking the rest.
+
+        Raises:
+            FeedClosedError: if the feed has been closed.
+        """
+        if self.has(_END):
+            raise FeedClosedError(f"{self.folder} is closed")
+        if name == _END or name.startswith(("_", ".")):
+            raise ValueError(f"a delivery cannot be named {name}")
+        # The row number lets a flood that arrived in one instant be spread over tasks.
+        numbered = events.withColumn("_row", F.monotonically_increasing_id())
+        ordered = numbered.repartitionByRange("received_ts", "_row").drop("_row")
+        self._publish(ordered.sortWithinPartitions("received_ts"), name)
 
     def close(self) -> None:
         """Declare that nothing more will come, so that streams emit all they are holding back."""
-        end = f"{self.folder}/end"
-        if not files.exists(self.spark, end):
-            draft = f"{self.folder}/_draft-{uuid4().hex}"
-            self.spark.sql("SELECT true AS ends_feed").write.parquet(draft)
-            files.publish(self.spark, draft, end)
+        if not self.has(_END):
+            self._publish(self.spark.sql("SELECT true AS ends_feed"), _END)
 
     def events(self) -> DataFrame:
         """Every delivered row as a stream, with the columns of the event log."""
@@ -64,8 +97,8 @@ class EventFeed:
         pushing a job's filters below the watermark, which therefore advances with all events,
         and with the mark that closes the feed, however few of them the job wants.
         """
-        ends_feed, end_of_time = F.col("ends_feed"), F.expr(_END_OF_TIME)
-        event_time = F.when(ends_feed, end_of_time).otherwise(to_instant(F.col("event_ts")))
+        ends_feed, fast_clock = F.col("ends_feed"), F.col("event_ts") + F.expr(_HEAD_START)
+        event_time = F.when(ends_feed, F.expr(_END_OF_TIME)).otherwise(to_instant(fast_clock))
         return (
             self._rows()
             .filter(ends_feed | is_timely())
@@ -77,6 +110,16 @@ class EventFeed:
             .drop("ends_feed")
         )
 
+    def _publish(self, rows: DataFrame, name: str) -> None:
+        """Spark takes files by their modification times, so these are set to follow the rows."""
+        draft = f"{self.folder}/_draft-{uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", self.file_rows).parquet(draft)
+        first = max(time.time_ns() // 10**6, files.latest_change(self.spark, self.folder) + 1)
+        for millis, path in enumerate([*files_in_row_order(self.spark, draft), draft], first):
+            files.set_changed(self.spark, path, millis)
+        files.publish(self.spark, draft, f"{self.folder}/{name}")
+
     def _rows(self) -> DataFrame:
-        reader = self.spark.readStream.schema(_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder)
+        batch_files = self.batch_files or max(_MIN_BATCH_FILES, shuffle_partitions(self.spark))
+        reader = self.spark.readStream.schema(_SCHEMA).option("maxFilesPerTrigger", batch_files)
+        return reader.option("recursiveFileLookup", "true").parquet(self.folder)

@@ -1,47 +1,61 @@
 """Stream-to-stream joins that relate clicks and carts to the purchases of the following hour.
 
-Both join on account, product, hour and a salt, so that even one account's flood of events on one
-product is shared between tasks. The number of ``salts`` is part of the stored state: it cannot
-change for a stream that has a checkpoint.
+Both join on account and product. An ordinary event is kept in the state once. For the few keys
+that are named as hot, the clicks or carts are dealt over several *salts* and only those keys'
+purchases are copied to each.
 """
 
+import json
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.clock import from_instant
+from tillhouse.operators.skew import hot_keys
+from tillhouse.runtime import files
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.feed import EVENT_TIME, EventFeed, settled
+from tillhouse.streaming.feed import EVENT_TIME, EventFeed, from_event_time, settled
 from tillhouse.streaming.running import replay, table_writer
 
-DEFAULT_SALTS = 4
+# For each hot pair of account id and sku, the number of tasks that share its events.
+Salts = Mapping[tuple[int, str], int]
+
 _HOUR_MICROS = 3_600_000_000
 _HOUR = "INTERVAL 1 HOUR"
 
 
+def salts_for(events: DataFrame) -> Salts:
+    """Salts in proportion to the traffic of the hot keys in a stored log."""
+    hot = hot_keys(events.select("account_id", "sku").dropna(), ["account_id", "sku"])
+    return {(account, sku): count for account, sku, count in hot.collect()} if hot else {}
+
+
 def click_purchase_pairs(
-    feed: EventFeed, output_dir: str, salts: int = DEFAULT_SALTS
+    feed: EventFeed, output_dir: str, salts: Salts | None = None
 ) -> list[DataStreamWriter]:
     """Write each click and purchase of one product by one account within an hour to ``pairs``."""
-    events = feed.timely_events()
-    hour = F.floor(F.unix_micros(EVENT_TIME) / _HOUR_MICROS)
+    events, count = feed.timely_events(), _salt_count(feed.spark, output_dir, salts)
+    # A hot key is also divided by the hour, so that a purchase meets only the clicks near it.
+    hour = F.when(count > 1, F.floor(F.unix_micros(EVENT_TIME) / _HOUR_MICROS)).otherwise(0)
     clicks = settled(_product_events(events, "click"), "account_id", "sku").select(
         "account_id",
         "sku",
         hour.alias("click_hour"),
-        _one_salt(salts),
+        _one_salt(count),
         F.col("event_id").alias("click_id"),
         F.col(EVENT_TIME).alias("click_time"),
     )
     purchases = (
         settled(_product_events(events, "purchase"), "account_id", "sku", "amount")
-        .withColumn("click_hour", F.explode(F.array(hour - 1, hour)))
+        .withColumn("click_hour", F.explode(F.sequence(hour - (count > 1).cast("int"), hour)))
         .select(
             "account_id",
             "sku",
             "click_hour",
-            _every_salt(salts),
+            _every_salt(count),
             F.col("event_id").alias("purchase_id"),
             F.col(EVENT_TIME).alias("purchase_time"),
             "amount",
@@ -58,20 +72,20 @@ def click_purchase_pairs(
 
 
 def abandoned_cart_alerts(
-    feed: EventFeed, output_dir: str, salts: int = DEFAULT_SALTS
+    feed: EventFeed, output_dir: str, salts: Salts | None = None
 ) -> list[DataStreamWriter]:
     """Write each cart to ``alerts`` once no timely purchase within an hour can clear it any more.
 
     Carts are not paired with purchases. Only the last purchase of a cart's clock hour and the
     first of the next can matter, so each cart meets a single summary of those two hours.
     """
-    events = feed.timely_events()
+    events, count = feed.timely_events(), _salt_count(feed.spark, output_dir, salts)
     time, hour = F.col("event_ts"), F.expr(_HOUR)
     two_hours = F.window(EVENT_TIME, "2 hours", "1 hour")
-    in_first_hour = time < from_instant(F.col("window.start")) + hour
+    in_first_hour = time < from_event_time(F.col("window.start")) + hour
     carts = (
         settled(_product_events(events, "cart"), "account_id", "sku", "event_ts")
-        .select("account_id", "sku", "event_id", "event_ts", _one_salt(salts), two_hours)
+        .select("account_id", "sku", "event_id", "event_ts", _one_salt(count), two_hours)
         .filter(in_first_hour)
     )
     purchases = (
@@ -82,7 +96,7 @@ def abandoned_cart_alerts(
             F.max(F.when(in_first_hour, time)).alias("last_of_hour"),
             F.min(F.when(~in_first_hour, time)).alias("first_of_next_hour"),
         )
-        .select("*", _every_salt(salts))
+        .select("*", _every_salt(count))
     )
     cleared = (F.col("last_of_hour") >= time) | (F.col("first_of_next_hour") <= time + hour)
     alerts = (
@@ -94,22 +108,24 @@ def abandoned_cart_alerts(
 
 
 def stream_click_purchase_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salts: Salts | None = None
 ) -> DataFrame:
     """Replay the event log as a stream and pair purchases with the clicks of the hour before."""
     output_dir = output_dir or new_folder(spark, "click-purchases")
     events = read_table(spark, data_dir, "activity_log").drop("payload")
-    replay(click_purchase_pairs, events, output_dir)
+    salts = salts_for(events) if salts is None else salts
+    replay(partial(click_purchase_pairs, salts=salts), events, output_dir)
     return spark.read.parquet(f"{output_dir}/pairs")
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salts: Salts | None = None
 ) -> DataFrame:
     """Replay the event log as a stream and list the carts that were not bought within an hour."""
     output_dir = output_dir or new_folder(spark, "abandoned-carts")
     events = read_table(spark, data_dir, "activity_log").drop("payload")
-    replay(abandoned_cart_alerts, events, output_dir)
+    salts = salts_for(events) if salts is None else salts
+    replay(partial(abandoned_cart_alerts, salts=salts), events, output_dir)
     return spark.read.parquet(f"{output_dir}/alerts")
 
 
@@ -118,9 +134,21 @@ def _product_events(events: DataFrame, kind: str) -> DataFrame:
     return events.filter(complete & (F.col("kind") == kind))
 
 
-def _one_salt(salts: int) -> Column:
-    return F.pmod(F.hash("event_id"), F.lit(salts)).alias("salt")
+def _salt_count(spark: SparkSession, output_dir: str, salts: Salts | None) -> Column:
+    """An event's number of salts. They shape the state, so a stream keeps those it began with."""
+    path = f"{output_dir}/salts.json"
+    if not files.exists(spark, path):
+        files.write_text(spark, path, json.dumps(sorted((salts or {}).items())))
+    cases = (
+        F.when((F.col("account_id") == account) & (F.col("sku") == sku), max(count, 1))
+        for (account, sku), count in json.loads(files.read_text(spark, path))
+    )
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _one_salt(count: Column) -> Column:
+    return F.pmod(F.hash("event_id"), count).alias("salt")
 
 
-def _every_salt(salts: int) -> Column:
-    return F.explode(F.lit(list(range(salts)))).alias("salt")
+def _every_salt(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1)).alias("salt")

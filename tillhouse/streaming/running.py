@@ -5,32 +5,40 @@ started. It keeps its checkpoints in that folder, so starting it again resumes i
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.runtime import files
 from tillhouse.runtime.sizes import input_bytes
-from tillhouse.session import overridden, shuffle_partitions
-from tillhouse.sources.arrivals import DEFAULT_BATCHES, arrival_batches
+from tillhouse.session import is_one_machine, overridden, shuffle_partitions
+from tillhouse.sources.once import write_once
 from tillhouse.streaming.feed import EventFeed
 
 StreamJob = Callable[[EventFeed, str], Sequence[DataStreamWriter]]
 
 # Merging sessions before the shuffle reduces a hot account to a few rows per task.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# On a local disk the default manager starts processes for every rename, and Hadoop already keeps
-# a checksum of every file.
-_LOCAL_DISK_SETTINGS = {
+_STREAM_DEFAULTS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# State is kept off the executors' heaps, and only its changes are checkpointed.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On one machine's disk the default manager starts processes for every rename, and Hadoop already
+# keeps a checksum of every file.
+_LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-_BATCH_BYTES_PER_TASK = 32 * 2**20
+_BYTES_PER_STATE_PARTITION = 32 * 2**20
 _MIN_BYTES_PER_STATE_PARTITION = 2 * 2**20
+_BACKFILL = "backfill"
 
 
 def checkpointed(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
@@ -45,17 +53,33 @@ def table_writer(rows: DataFrame, output_dir: str, table: str) -> DataStreamWrit
 
 
 def start(
-    job: StreamJob, feed: EventFeed, output_dir: str, **trigger: str | bool
+    job: StreamJob,
+    feed: EventFeed,
+    output_dir: str,
+    settings: Mapping[str, str] | None = None,
+    **trigger: str | bool,
 ) -> list[StreamingQuery]:
-    """Start ``job`` with a trigger such as ``processingTime="1 minute"``."""
-    disk_settings = _LOCAL_DISK_SETTINGS if files.is_local(feed.spark, output_dir) else {}
-    with overridden(feed.spark, _STREAM_SETTINGS | disk_settings):
-        return [writer.trigger(**trigger).start() for writer in job(feed, output_dir)]
-
+    """Start ``job`` with a trigger such as ``processingTime="1 minute"``.
 
-def catch_up(job: StreamJob, feed: EventFeed, output_dir: str) -> None:
+    ``settings`` apply to its queries alone, which copy them as they start. So do the defaults
+    above, where the session does not say otherwise.
+    """
+    spark, writers = feed.spark, job(feed, output_dir)
+    defaults = dict(_STREAM_DEFAULTS)
+    if not is_one_machine(spark.sparkContext.master):
+        defaults |= CLUSTER_DEFAULTS
+    elif files.is_local(spark, output_dir):
+        defaults |= _LOCAL_DISK_DEFAULTS
+    chosen = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    with overridden(spark, chosen | dict(settings or {})):
+        return [writer.trigger(**trigger).start() for writer in writers]
+
+
+def catch_up(
+    job: StreamJob, feed: EventFeed, output_dir: str, settings: Mapping[str, str] | None = None
+) -> None:
     """Process all that has arrived since ``job`` last ran, then stop."""
-    queries = start(job, feed, output_dir, availableNow=True)
+    queries = start(job, feed, output_dir, settings, availableNow=True)
     try:
         for query in queries:
             query.awaitTermination()
@@ -64,31 +88,32 @@ def catch_up(job: StreamJob, feed: EventFeed, output_dir: str) -> None:
             query.stop()
 
 
-def replay(job: StreamJob, events: DataFrame, output_dir: str, batches: int | None = None) -> None:
-    """Deliver stored ``events`` to ``job`` batch by batch in arrival order, then close the feed.
+def replay(
+    job: StreamJob, events: DataFrame, output_dir: str, *, close: bool = True, **batch_size: int
+) -> EventFeed:
+    """Run ``job`` over stored ``events`` in arrival order, through the feed ``<output_dir>/feed``.
 
-    The job stops after each batch and resumes from its checkpoint. Its state never holds more
-    than about two batches, and by default there are enough of them to keep that small per task.
-    A replay that was interrupted goes on where it was.
+    One query works through them in bounded micro-batches; ``batch_size`` goes to the feed. A
+    replay that was interrupted goes on where it was. Unless it is to ``close`` the feed, which
+    releases all that is still held back, the job can go on with live deliveries.
     """
-    spark, size = events.sparkSession, input_bytes(events)
-    partitions = _state_partitions(spark, size)
-    batches = batches or max(DEFAULT_BATCHES, math.ceil(size / partitions / _BATCH_BYTES_PER_TASK))
-    feed = EventFeed(spark, f"{output_dir}/feed")
-    pending = arrival_batches(events, f"{output_dir}/batches", batches)
-    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for number, folder in pending.items():
-            feed.deliver(folder, f"batch-{number}")
-            if number < max(pending):
-                # The next batch will emit what this one completes; no empty batch is needed.
-                with overridden(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-                    catch_up(job, feed, output_dir)
+    spark = events.sparkSession
+    feed = EventFeed(spark, f"{output_dir}/feed", **batch_size)
+
+    def deliver(rows: DataFrame) -> None:
+        if not feed.has(_BACKFILL):
+            feed.deliver(rows, _BACKFILL)
+
+    write_once(events, f"{output_dir}/replayed", deliver)
+    if close:
         feed.close()
-        catch_up(job, feed, output_dir)
+    partitions = _state_partitions(spark, input_bytes(events))
+    catch_up(job, feed, output_dir, {"spark.sql.shuffle.partitions": str(partitions)})
+    return feed
 
 
 def _state_partitions(spark: SparkSession, size: int) -> int:
     """Each partition commits state files in every batch, so use no more than the data needs."""
-    needed = math.ceil(size / _BATCH_BYTES_PER_TASK)
+    needed = math.ceil(size / _BYTES_PER_STATE_PARTITION)
     useful = min(spark.sparkContext.defaultParallelism, 2 + size // _MIN_BYTES_PER_STATE_PARTITION)
     return min(shuffle_partitions(spark), max(needed, useful))

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.clock import from_instant
 from tillhouse.functions.events import SESSION_GAP, is_timely, session_measures
 from tillhouse.functions.money import total_amount
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.feed import EVENT_TIME, EventFeed, settled
+from tillhouse.streaming.feed import EVENT_TIME, EventFeed, from_event_time, settled
+from tillhouse.streaming.ledgers import event_writer
 from tillhouse.streaming.running import replay, table_writer
 
 
@@ -24,7 +24,7 @@ def hourly_counts(feed: EventFeed, output_dir: str) -> list[DataStreamWriter]:
     untimely = feed.events().filter(~is_timely())
     return [
         table_writer(counts, output_dir, "windows"),
-        table_writer(untimely, output_dir, "untimely"),
+        event_writer(untimely, output_dir, "untimely"),
     ]
 
 
@@ -84,4 +84,5 @@ def stream_session_counts(
 
 
 def _window_bounds() -> list[Column]:
-    return [from_instant(F.col("window")[end]).alias(f"window_{end}") for end in ("start", "end")]
+    window = F.col("window")
+    return [from_event_time(window[end]).alias(f"window_{end}") for end in ("start", "end")]
