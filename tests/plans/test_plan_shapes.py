@@ -19,6 +19,26 @@ def plan_of(spark, data_root, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run_by(spark, data_root):
+    """The plans of all the queries that a job runs."""
+
+    def plans_by_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(0, store.executionsCount() - 100), 100)
+        runs = map(latest.apply, range(latest.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    def run(name):
+        before = max(plans_by_id(), default=-1)
+        with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+            JOBS[name](spark, f"{data_root}/sf0.001").collect()
+        return "".join(plan for number, plan in plans_by_id().items() if number > before)
+
+    return run
+
+
 @pytest.mark.parametrize(
     ("name", "unneeded"),
     [
@@ -40,8 +60,22 @@ def test_scans_are_pruned_and_joins_have_keys(plan_of, at_both_scales, name, unn
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
-def test_the_date_range_reaches_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*LessThan\(o_orderdate", plan_of("orders_date_extract"))
+@pytest.mark.parametrize("name", ["orders_date_extract", "customers_kept_lost_gained"])
+def test_the_date_range_reaches_the_scan(plan_of, name):
+    assert re.search(r"PushedFilters: .*LessThan\(o_orderdate", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most"),
+    [("order_quality_report", "lineitem", 4), ("products_bought_together", "checkouts", 1)],
+)
+def test_a_large_table_is_scanned_few_times(plans_run_by, at_scale, name, table, most):
+    assert 0 < len(re.findall(rf"Location: .*/{table}\.parquet", plans_run_by(name))) <= most
+
+
+def test_payloads_are_never_a_shuffle_key(plans_run_by):
+    keys = re.findall(r"hashpartitioning\(.*", plans_run_by("stream_dedup_events"))
+    assert any("event_id" in key for key in keys) and not any("payload" in key for key in keys)
 
 
 def test_top_orders_are_cut_down_before_the_shuffle(plan_of):

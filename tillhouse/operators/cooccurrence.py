@@ -12,10 +12,10 @@ TILE_ITEMS = 128
 def frequent_pairs(sets: DataFrame, min_count: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """The pairs of items found together in at least ``min_count`` sets.
 
-    ``sets`` has a unique ``set_id`` and an array ``items`` without nulls or repeats. Returns
-    ``item_a`` < ``item_b``, ``pair_count``, and in ``count_a`` and ``count_b`` the sets holding
-    each item. Pairs are summed in the task that forms them. Large sets are tamed without
-    changing any count:
+    ``sets``, best a stored table, has a unique ``set_id`` and an array ``items`` without nulls or
+    repeats. Returns ``item_a`` < ``item_b``, ``pair_count``, and in ``count_a`` and ``count_b`` the
+    sets holding each item. A set's pairs are formed once and summed in the task that forms them.
+    Large sets are tamed without changing any count:
 
     * The ``min_count - 1`` largest are never expanded. A frequent pair also occurs in some other
       set, and gets their contribution from its two items afterwards.
@@ -37,13 +37,18 @@ def frequent_pairs(sets: DataFrame, min_count: int, tile_items: int = TILE_ITEMS
 
     expanded = sets.filter(~is_held_out)
     is_small = F.size("items") <= tile_items
-    small = expanded.filter(is_small).select("items", F.col("items").alias("partners"))
+    small = expanded.filter(is_small).select(
+        "items", F.col("items").alias("partners"), F.lit(True).alias("is_same")
+    )
+    later_ones = F.slice("partners", F.col("place") + 2, F.size("partners"))
+    partner = F.explode(F.when(F.col("is_same"), later_ones).otherwise(F.col("partners")))
     pairs = (
         small.unionByName(_tile_combinations(expanded.filter(~is_small), items, tile_items))
-        .select(F.explode("items").alias("item_a"), "partners")
-        .select("item_a", F.explode("partners").alias("item_b"))
-        .filter(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
+        .select(F.posexplode("items").alias("place", "one"), "partners", "is_same")
+        .select("one", partner.alias("other"))
+        .groupBy(
+            F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
+        )
         .agg(F.count("*").alias("pair_count"))
     )
     for side in "ab":
@@ -65,10 +70,12 @@ def _tile_combinations(large: DataFrame, frequent: DataFrame, tile_items: int) -
         .groupBy("set_id", "tile_count", F.pmod(F.hash("item"), "tile_count").alias("tile"))
         .agg(F.collect_list("item").alias("items"))
     )
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tile_count") - 1))
+    from_here = F.explode(F.sequence("tile", F.col("tile_count") - 1))
+    up_to_here = F.explode(F.sequence(F.lit(0), "tile"))
     cell = ["set_id", "row", "column"]
-    across = tiles.select("set_id", "tile", every_tile, "items").toDF(*cell, "items")
-    down = tiles.select("set_id", every_tile, "tile", "items").toDF(*cell, "partners")
+    across = tiles.select("set_id", "tile", from_here, "items").toDF(*cell, "items")
+    down = tiles.select("set_id", up_to_here, "tile", "items").toDF(*cell, "partners")
     # An explicit count keeps adaptive execution from merging these small but costly partitions.
     tasks = large.sparkSession.sparkContext.defaultParallelism
-    return across.repartition(tasks, *cell).join(down.repartition(tasks, *cell), cell).drop(*cell)
+    cells = across.repartition(tasks, *cell).join(down.repartition(tasks, *cell), cell)
+    return cells.select("items", "partners", (F.col("row") == F.col("column")).alias("is_same"))

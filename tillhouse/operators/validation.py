@@ -1,40 +1,47 @@
 """Checking a table against named rules."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import SALT, flag_matches, with_salt
-from tillhouse.operators.skew import hot_keys
 from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.runtime.sizes import fits_broadcast
 
 FAILED_RULES = "failed_rules"
 
 
-def flag_orphans(rows: DataFrame, link: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``link`` is null or missing from the one column of ``parent_keys``.
+def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``<link>_unknown`` for each link column: whether it is null or none of its ``parents``.
 
-    If there are too many parents to broadcast, the distinct links are checked instead. Few of
-    them fail as a rule, and then ``rows`` still need not be shuffled.
+    Each table of parents has one column. Where there are too many to broadcast, the distinct links
+    are checked instead, all in one pass. Few fail as a rule, and then ``rows`` is not shuffled.
     """
-    parents = parent_keys.toDF(link)
-    if fits_broadcast(parents):
-        return flag_matches(rows, parents, [link], flag).withColumn(flag, ~F.col(flag))
-    unknown = ScratchTable(rows.select(link).distinct().join(parents, link, "left_anti"), "orphans")
-    return flag_matches(rows, unknown.rows, [link], flag, null_safe=True)
+    large = [link for link, keys in parents.items() if not fits_broadcast(keys)]
+    if large:
+        links = rows.unpivot([], large, "link", "value").distinct()
+        known = (parents[link].select(F.lit(link), "*").toDF(*links.columns) for link in large)
+        missing = links.join(reduce(DataFrame.union, known), links.columns, "anti")
+        unknown = ScratchTable(missing, "orphans").rows
+    for link, keys in parents.items():
+        flag = f"{link}_unknown"
+        if link in large:
+            orphans = unknown.filter(F.col("link") == link).select(F.col("value").alias(link))
+            rows = flag_matches(rows, orphans, [link], flag, null_safe=True)
+        else:
+            rows = flag_matches(rows, keys.toDF(link), [link], flag).withColumn(flag, ~F.col(flag))
+    return rows
 
 
 def flag_repeated(
-    rows: DataFrame, key: Sequence[str], flag: str, keys_from: DataFrame | None = None
+    rows: DataFrame, key: Sequence[str], flag: str, hot: DataFrame | None
 ) -> DataFrame:
     """Add ``flag``: whether a row's key occurs more than once, null equalling null.
 
-    A hot key is known to be repeated, so its rows need not meet. Hot keys are looked for in
-    ``keys_from``, if given: a cheaper table with exactly the keys of ``rows``.
+    The ``hot`` keys of ``rows`` are known to be repeated, so their rows need not meet.
     """
-    hot = hot_keys(rows if keys_from is None else keys_from, key)
     if hot is None:
         return rows.withColumn(flag, F.count("*").over(Window.partitionBy(*key)) > 1)
     repeated = (F.col(SALT) > 0) | (F.count("*").over(Window.partitionBy(*key, SALT)) > 1)

@@ -1,10 +1,12 @@
 """What the order ledger says about each customer."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.clock import moment
 from tillhouse.functions.money import MONEY, price_in_cents, sum_cents
 from tillhouse.operators.quantiles import values_at_positions
 from tillhouse.runtime.scratch import ScratchTable
@@ -19,12 +21,16 @@ def customers_kept_lost_gained(
     spark: SparkSession, data_dir: str, first_year: int = 1996, second_year: int = 1997
 ) -> DataFrame:
     """Customers who ordered in both years (kept), only the first (lost) or the second (gained)."""
-    year = F.year("o_orderdate")
-    in_first, in_second = F.bool_or(year == first_year), F.bool_or(year == second_year)
+    placed = F.col("o_orderdate")
+    first, second = (
+        (placed >= moment(date(year, 1, 1))) & (placed < moment(date(year + 1, 1, 1)))
+        for year in (first_year, second_year)
+    )
+    in_first, in_second = F.bool_or(first), F.bool_or(second)
     movement = F.when(in_first & in_second, "kept").when(in_first, "lost").otherwise("gained")
     return (
         read_table(spark, data_dir, "orders")
-        .filter(F.col("o_custkey").isNotNull() & year.isin(first_year, second_year))
+        .filter(F.col("o_custkey").isNotNull() & (first | second))
         .groupBy("o_custkey")
         .agg(movement.alias("movement"))
     )

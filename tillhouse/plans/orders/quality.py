@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import is_finite
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
+from tillhouse.operators.skew import hot_keys_each
 from tillhouse.operators.validation import failing_rows, flag_orphans, flag_repeated, rule_report
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.session import side_by_side
@@ -37,10 +38,10 @@ def _check_orders(spark: SparkSession, data_dir: str, failures_path: str) -> Dat
     customers = read_table(spark, data_dir, "customer").select("c_custkey")
     price = F.col("o_totalprice")
     rules = {
-        "order_unknown_customer": F.col("lacks_customer"),
+        "order_unknown_customer": F.col("o_custkey_unknown"),
         "order_bad_price": price.isNull() | ~is_finite(price) | (price < 0),
     }
-    linked = flag_orphans(orders, "o_custkey", customers, "lacks_customer")
+    linked = flag_orphans(orders, {"o_custkey": customers})
     return _check(orders, linked, rules, failures_path)
 
 
@@ -53,22 +54,25 @@ def _check_lines(spark: SparkSession, data_dir: str, failures_path: str) -> Data
     suppliers = read_table(spark, data_dir, "supplier").select("s_suppkey")
     rules = {
         "line_unknown_order": F.col("o_orderkey").isNull(),
-        "line_unknown_part": F.col("lacks_part"),
-        "line_unknown_supplier": F.col("lacks_supplier"),
+        "line_unknown_part": F.col("l_partkey_unknown"),
+        "line_unknown_supplier": F.col("l_suppkey_unknown"),
         "line_repeated_key": F.col("is_repeated"),
         "line_ships_early": F.col("l_shipdate") < F.col("o_orderdate"),
     }
-    linked = flag_orphans(lines, "l_suppkey", suppliers, "lacks_supplier")
-    linked = flag_orphans(linked, "l_partkey", parts, "lacks_part")
-    linked = lookup_join(linked, orders, ["l_orderkey"], keys_from=lines)
-    linked = flag_repeated(linked, ["l_orderkey", "l_linenumber"], "is_repeated", keys_from=lines)
+    line_key = ["l_orderkey", "l_linenumber"]
+    hot_orders, hot_lines = hot_keys_each(lines, [["l_orderkey"], line_key])
+    linked = flag_orphans(lines, {"l_suppkey": suppliers, "l_partkey": parts})
+    linked = salted_join(linked, orders, ["l_orderkey"], "left", hot_orders)
+    linked = flag_repeated(linked, line_key, "is_repeated", hot_lines)
     return _check(lines, linked, rules, failures_path)
 
 
 def _check(
     table: DataFrame, linked: DataFrame, rules: Mapping[str, Column], failures_path: str
 ) -> DataFrame:
-    failures = failing_rows(linked, rules, table.columns)
+    checked = Observation()
+    counted = linked.observe(checked, F.count("*").alias("rows"))
+    failures = failing_rows(counted, rules, table.columns)
     failures.write.mode("overwrite").parquet(failures_path)
     written = table.sparkSession.read.schema(failures.schema).parquet(failures_path)
-    return rule_report(written, list(rules), table.count())
+    return rule_report(written, list(rules), checked.get["rows"])

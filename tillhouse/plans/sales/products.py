@@ -8,6 +8,7 @@ from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.series import IS_FILLER, fill_days
+from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.sources.tables import read_table
 
 
@@ -78,7 +79,8 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
         .select(F.col("checkout_id").alias("set_id"), evaluated_once(skus).alias("items"))
         .filter(F.size("items") > 0)
     )
-    basket_count = baskets.select(F.count("*").cast("double")).scalar()
+    stored = ScratchTable(baskets, "baskets")
+    basket_count = float(stored.count)
     lift = F.col("pair_count") * basket_count / (F.col("count_a").cast("double") * F.col("count_b"))
-    pairs = frequent_pairs(baskets, min_baskets).withColumn("lift", lift)
+    pairs = frequent_pairs(stored.rows, min_baskets).withColumn("lift", lift)
     return pairs.withColumnsRenamed({"item_a": "sku_a", "item_b": "sku_b"})
