@@ -82,3 +82,22 @@ def test_all_members(texts):
         else:
             expected = sorted((key, value is None) for key, value in document.items())
             assert sorted((key, value is None) for key, value in members) == expected, text
+
+
+def test_a_repeated_key_among_very_many(spark):
+    text = "{" + "".join(f'"k{number % 50_000}":{number},' for number in range(50_001)) + '"z":0}'
+    (members,) = spark.range(1).select(json_members(F.lit(text))).first()
+    assert len(members) == 50_001 and dict(members)["k0"] == "50000"
+
+
+@pytest.mark.parametrize(
+    ("text_of", "accepted", "refused"),
+    [
+        (lambda digits: '{"a":' + "1" * digits + "}", 1000, 1200),
+        (lambda levels: '{"a":' + "[" * levels + "]" * levels + "}", 990, 1200),
+        (lambda length: '{"' + "k" * length + '":1}', 49_000, 60_000),
+    ],
+)
+def test_the_limits_of_the_parser(spark, text_of, accepted, refused):
+    parsed = (json_members(F.lit(text_of(size))).isNotNull() for size in (accepted, refused))
+    assert tuple(spark.range(1).select(*parsed).first()) == (True, False)

@@ -7,6 +7,9 @@ ignores whatever follows the first value. Two preparations close the gaps:
   returned here, is therefore a decoded string behind the tag, or the JSON text of another type.
 * The text is parsed as the first element of an array whose second has an untagged key, which no
   tagged text can forge. Finding that key in place proves that the text was exactly one value.
+
+Spark's parser refuses numbers of over 1,000 digits, keys of about 50,000 characters and nesting
+about 1,000 levels deep, as the JSON standard allows. Such a text counts as not being an object.
 """
 
 from collections.abc import Sequence
@@ -89,9 +92,16 @@ def _sole_object(parsed: Column) -> Column:
 
 
 def _last_per_key(entries: Column) -> Column:
-    keys = entries["key"]
-    last_ones = F.filter(
-        F.reverse(entries),
-        lambda entry, index: F.array_position(F.reverse(keys), entry["key"]) == index + 1,
+    """If a key repeats, sort the entries by key and from last to first, and keep the firsts."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda entry, n: ~entry["key"].eqNullSafe(F.get(ordered, n - 1)["key"])
+        )
+
+    placed = F.transform(
+        entries, lambda entry, n: F.struct(entry["key"].alias("key"), -n, entry.alias("entry"))
     )
+    last_ones = F.transform(F.array(F.sort_array(placed)), firsts)[0]["entry"]
+    keys = entries["key"]
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
