@@ -10,8 +10,11 @@ from tillhouse.models.recommendations import product_recommendations
 from tillhouse.models.returns import return_risk_model
 from tillhouse.models.segments import account_segments
 from tillhouse.plans.accounts.history import account_version_history
+from tillhouse.plans.accounts.lookalikes import lookalike_accounts
 from tillhouse.plans.accounts.purge import deleted_account_purge
 from tillhouse.plans.accounts.snapshot import account_snapshot_merge
+from tillhouse.plans.activity.anomalies import traffic_anomaly_report
+from tillhouse.plans.activity.compaction import activity_table_compaction
 from tillhouse.plans.activity.daily_summary import daily_activity_refresh
 from tillhouse.plans.activity.deliveries import feed_delivery_report
 from tillhouse.plans.activity.engagement import (
@@ -37,6 +40,7 @@ from tillhouse.plans.activity.timelines import (
     restated_sessions,
     signed_out_attribution,
 )
+from tillhouse.plans.activity.visit_paths import frequent_visit_paths
 from tillhouse.plans.graphs.accounts import identity_groups, referral_chains
 from tillhouse.plans.graphs.catalogue import category_tree_rollup, product_pagerank
 from tillhouse.plans.orders.customers import customer_rfm_scores, customers_kept_lost_gained
@@ -54,6 +58,7 @@ from tillhouse.plans.orders.reports import (
     revenue_rollup_by_region,
     sales_by_status,
 )
+from tillhouse.plans.orders.suppliers import supplier_scorecard
 from tillhouse.plans.payments.reconciliation import payment_reconciliation
 from tillhouse.plans.payments.settlement_files import payment_file_load
 from tillhouse.plans.sales.order_lines import basket_fact_load
@@ -62,7 +67,10 @@ from tillhouse.plans.sales.products import (
     products_bought_together,
     promotion_sales,
 )
+from tillhouse.plans.sales.release import masked_order_release
+from tillhouse.plans.sales.repeat_purchases import repeat_purchase_survival
 from tillhouse.plans.sales.revenue import daily_revenue_report
+from tillhouse.plans.sales.risk_signals import checkout_risk_signals
 from tillhouse.streaming.journeys import stream_abandoned_carts, stream_click_purchase_join
 from tillhouse.streaming.ledgers import stream_brand_totals, stream_dedup_events
 from tillhouse.streaming.windows import (
@@ -88,6 +96,7 @@ JOBS: dict[str, Job] = {
         order_quality_report,
         customer_rfm_scores,
         order_value_percentiles,
+        supplier_scorecard,
         account_running_totals,
         payload_typed_columns,
         payload_key_profile,
@@ -105,14 +114,21 @@ JOBS: dict[str, Job] = {
         feed_delivery_report,
         signed_out_attribution,
         restated_sessions,
+        frequent_visit_paths,
+        traffic_anomaly_report,
+        activity_table_compaction,
         account_snapshot_merge,
         account_version_history,
         deleted_account_purge,
+        lookalike_accounts,
         daily_revenue_report,
         basket_fact_load,
         promotion_sales,
         products_bought_together,
         product_daily_trend,
+        checkout_risk_signals,
+        repeat_purchase_survival,
+        masked_order_release,
         payment_file_load,
         payment_reconciliation,
         identity_groups,
@@ -136,5 +152,8 @@ JOBS: dict[str, Job] = {
 
 def plain_sql(job: Job) -> str | None:
     """The DuckDB statement kept beside ``job`` that states its result, if SQL can state it."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
