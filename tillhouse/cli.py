@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from tillhouse.jobs import JOBS, Job
@@ -12,10 +12,10 @@ from tillhouse.session import build_session
 _PARAMETER_READERS = {int: int, date: date.fromisoformat, tuple: lambda text: text.split(",")}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named in ``arguments`` and show or store its result."""
-    options = vars(_parser().parse_args(arguments))
-    job = JOBS[options.pop("job")]
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run the one of ``jobs`` that ``arguments`` name, and show or store its result."""
+    options = vars(_parser(jobs).parse_args(arguments))
+    job = jobs[options.pop("job")]
     spark, result_path = build_session(options.pop("master")), options.pop("result")
     result = job(spark, **options)
     if result_path:
@@ -24,10 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -42,5 +42,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "output_dir":
             command.add_argument(flag, help="where the job keeps its tables; reuse it to resume")
+        elif isinstance(default, str) or parameter.annotation == str | None:
+            command.add_argument(flag, default=default)
         elif reader := _PARAMETER_READERS.get(type(default)):
             command.add_argument(flag, type=reader, default=default, help="default: %(default)s")
