@@ -33,7 +33,7 @@ def test_flag_matches_never_multiplies_rows(spark, at_both_scales):
 def test_orphans_of_a_large_parent_table_are_flagged_without_shuffling_the_rows(spark):
     rows = spark.createDataFrame([(1,), (-1,), (None,)], "key bigint").coalesce(1)
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        flagged = flag_orphans(rows, "key", spark.range(2_000_000), "orphan")
+        flagged = flag_orphans(rows, {"key": spark.range(2_000_000)})
         placed = flagged.withColumn("task", F.spark_partition_id())
         assert rows_of(placed) == [(None, True, 0), (-1, True, 0), (1, False, 0)]
 
