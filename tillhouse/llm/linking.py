@@ -1,9 +1,12 @@
 """Verifying candidates until every link is accounted for, without comparing all pairs of a group.
 
-The sets that share a signature form a bucket. A *pivot* is compared with those members of its
-bucket that it is not yet connected to, and then leaves. A bucket is settled once all its
-remaining members are connected. So a group of near copies costs about one comparison per member,
-and a pair is passed over only if it is connected already or is proven not to be similar.
+The sets that share a signature form a bucket, which is settled once all its members are connected.
+First each set is compared with its most central candidate. That settles groups of near copies of
+any size at one comparison per member.
+
+Buckets that remain are made as fine as can be, with one shingle to a block. Then, in turns, some
+*pivots* are compared with the members that they are not yet connected to, and leave the bucket.
+So a pair is passed over only if it is connected already or is proven not to be similar.
 """
 
 from functools import reduce
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.shingles import PARITY_WORDS
+from tillhouse.llm.signature_join import rarest_signatures
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.skew import hot_keys
@@ -25,19 +29,21 @@ def link_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     """The ``component`` of each ``node`` that has a link.
 
     Args:
-        members: stored rows of signature, node, size and the bucket's first pivot, which has left.
+        members: the stored :func:`rarest_signatures` of the sketches.
         sets: stored rows of node, shingles and parity.
         percent: the least Jaccard similarity of a link.
     """
-    links = [_verify(members.select("pivot", "node"), sets, percent)]
-    labels = connected_components(links[0].rows)
     hot = hot_keys(members, ["signature"])
-    waiting = _unsettled(members.drop("pivot"), labels, hot)
+    links = [_verify(_most_central_candidates(members, hot), sets, percent)]
+    labels = connected_components(links[0].rows)
+    waiting = _unsettled(members.select("signature", "node", "size"), labels, hot)
     if not waiting.count:
         return labels
-    waiting = _unsettled(_with_overlap_bounds(waiting.rows, sets, percent), labels, hot)
+    members = ScratchTable(_refined(waiting.rows, sets, percent), "refined").rows
+    hot = hot_keys(members, ["signature"])
 
     for turn in count(1):
+        waiting = _unsettled(members, labels, hot)
         if not waiting.count:
             break
         quota = _PIVOT_GROWTH**turn
@@ -48,17 +54,26 @@ def link_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
             labels = connected_components(reduce(DataFrame.union, (found.rows for found in links)))
         if waiting.measures["most_outsiders"] <= quota:
             break
-        waiting = _unsettled(waiting.rows.filter(~is_pivot), labels, hot)
+        members = waiting.rows.filter(~is_pivot).select(members.columns)
     return labels
 
 
+def _most_central_candidates(members: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """For each node, as its ``pivot``, the most central member of any of its buckets."""
+    centres = members.groupBy("signature").agg(F.max(F.struct("centrality", "node")).alias("centre"))
+    return (
+        salted_join(members, ScratchTable(centres, "centres").rows, ["signature"], "inner", hot)
+        .groupBy("node")
+        .agg(F.max_by("centre.node", "centre.centrality").alias("pivot"))
+        .filter(F.col("pivot") != F.col("node"))
+        .select("pivot", "node")
+    )
+
+
 def _unsettled(members: DataFrame, labels: DataFrame, hot: DataFrame | None) -> ScratchTable:
     """The members of buckets with ``outsiders`` to their ``main``, that is largest, component."""
-    labelled = (
-        members.drop("component", "main", "outsiders", "least_size")
-        .join(labels, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
+    labelled = members.join(labels, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     buckets = (
         labelled.groupBy("signature", "component")
         .agg(F.count("*").alias("members"), F.min("size").alias("size"))
@@ -76,43 +91,35 @@ def _unsettled(members: DataFrame, labels: DataFrame, hot: DataFrame | None) ->
     return ScratchTable(waiting, "waiting", most_outsiders=F.max("outsiders"))
 
 
-def _with_overlap_bounds(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add each member's ``parity`` and the number of its shingles that are ``shared`` at all.
+def _refined(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The waiting nodes in buckets of their rarest shingles, with their ``parity`` sketches.
 
-    Members that share too few even for the smallest set of their bucket leave it. Documents that
-    only quote the same passage are thus never compared with one another.
+    A coarse block hides how many of its shingles differ. Without that blur, documents that only
+    quote one passage, or have drifted too far from their original, no longer share a bucket.
     """
-    sets = sets.join(waiting.select("node").distinct(), "node", "semi")
-    private = (
-        sets.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .filter(F.col("holders") == 1)
-        .groupBy("node")
-        .count()
-    )
-    described = sets.select("node", "parity").join(private, "node", "left")
-    shared = F.col("size") - F.zeroifnull("count")
-    hopeful = (
-        waiting.join(described, "node")
-        .filter(_suffices(shared, F.col("size") + F.col("least_size"), percent))
-        .select("signature", "node", "size", "parity", shared.alias("shared"))
-    )
-    return ScratchTable(hopeful, "hopeful").rows
+    nodes = waiting.groupBy("node", "size").agg(F.min("least_size").alias("least_size"))
+    partner = F.greatest("least_size", F.floor(F.col("size") * percent / 100))
+    needed = F.ceil((F.col("size") + partner) * percent / (100 + percent)).alias("needed")
+    wanted = sets.hint("merge").join(nodes, "node").select(*sets.columns, "size", needed)
+    stored = ScratchTable(wanted, "sets").rows
+    postings = stored.select("node", "size", "needed", F.explode("shingles").alias("signature"))
+    members = rarest_signatures(postings.withColumn("holder", F.col("node"))).drop("centrality")
+    return members.join(stored.select("node", "parity"), "node")
 
 
 def _pairs(waiting: DataFrame, is_pivot: Column, hot: DataFrame | None, percent: int) -> DataFrame:
     """Each pivot with the members of other components that its bounds do not rule out."""
-    described = ("size", "shared", "parity", "component")
-    pivots = waiting.filter(is_pivot).select(
+    has_hope = _suffices(F.col("most_shared"), F.col("size") + F.col("least_size"), percent)
+    described = ("size", "most_shared", "parity", "component")
+    pivots = waiting.filter(is_pivot & has_hope).select(
         "signature", F.col("node").alias("pivot"), *(F.col(c).alias(f"pivot_{c}") for c in described)
     )
     sizes = F.col("size") + F.col("pivot_size")
     return (
         salted_join(waiting, pivots, ["signature"], "inner", hot)
         .filter(F.col("component") != F.col("pivot_component"))
+        .filter(_suffices(F.least("most_shared", "pivot_most_shared"), sizes, percent))
         .filter(~is_pivot | (F.col("pivot") < F.col("node")))
-        .filter(_suffices(F.least("shared", "pivot_shared"), sizes, percent))
         .filter(_parities_allow(sizes, percent))
         .select("pivot", "node")
     )

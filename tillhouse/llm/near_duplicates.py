@@ -60,8 +60,7 @@ def near_duplicate_groups(documents: DataFrame, *, width: int = 5, percent: int
     )
     sets = ScratchTable(_whole_sets(documents, candidates.rows, width), "sets")
     postings = candidates.rows.withColumn("signature", F.explode("signatures"))
-    members = rarest_signatures(postings.drop("document", "signatures"))
-    members = candidates.replaced_by(members.filter(F.col("node") != F.col("pivot")))
+    members = candidates.replaced_by(rarest_signatures(postings.drop("document", "signatures")))
     labels = link_components(members.rows, sets.rows, percent)
     members.discard()
     sets.discard()

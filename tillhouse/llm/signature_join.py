@@ -44,18 +44,22 @@ def rarest_signatures(postings: DataFrame) -> DataFrame:
 
     A similar pair shares at least ``needed`` signatures, so it still shares one after each side
     has given up its ``needed - 1`` commonest. That is what keeps boilerplate out of the join.
-    Each remaining row names the smallest set that has its signature as its ``pivot``.
+
+    Returns:
+        ``signature``, ``node`` and ``size``; the ``most_shared`` with a set that has no rarer
+        signature of the node's; and the node's ``centrality``, which grows with how many sets
+        agree with it in how much.
     """
-    buckets = postings.groupBy("signature").agg(
-        F.count("*").alias("members"), F.min_by("node", F.struct("size", "node")).alias("pivot")
-    )
+    buckets = postings.groupBy("signature").agg(F.count("*").alias("members"))
     stored = ScratchTable(buckets.filter(F.col("members") > 1), "buckets")
-    commonest_first = Window.partitionBy("holder", "node").orderBy(F.desc("members"), "signature")
+    sketch = Window.partitionBy("holder", "node")
+    place = F.row_number().over(sketch.orderBy(F.desc("members"), "signature"))
+    centrality = F.sum("members").over(sketch) / F.col("size")
     return (
         lookup_join(postings, stored.rows, ["signature"], "inner")
-        .withColumn("place", F.row_number().over(commonest_first))
-        .filter(F.col("place") >= F.col("needed"))
-        .select("signature", "node", "size", "pivot")
+        .withColumns({"most_shared": place.cast("bigint"), "centrality": centrality})
+        .filter(F.col("most_shared") >= F.col("needed"))
+        .select("signature", "node", "size", "most_shared", "centrality")
     )
 
 
