@@ -3,7 +3,8 @@
 A count is rounded to a geometric scale, and its key is inserted once for each step up to it. To
 read a count, the steps are probed in turn until one is absent. Errors are one-sided: a count may
 come back too high, but never too low. See Talbot and Osborne, "Smoothed Bloom filter language
-models" (2007). All bits of one entry lie in one machine word, so a probe reads memory once.
+models" (2007). All bits of one step lie in one machine word, and a key's steps in consecutive
+words, so reading a count touches little memory.
 """
 
 import math
@@ -13,30 +14,63 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import chain, scaled
+from tillhouse.llm.arrays import scaled, scramble
 from tillhouse.runtime.scratch import ScratchTable
 
-_BITS_SET = 5
 _BITS_PER_ENTRY = 16
+_BITS_SET = 6
+_PATTERN_BITS = 14
+# An entry sets the bits of one of these random patterns.
+_RANDOM_BITS = np.uint64(1) << scramble(np.arange(_BITS_SET << _PATTERN_BITS, dtype=np.uint64)) % 64
+_PATTERNS = np.bitwise_or.reduce(_RANDOM_BITS.reshape(_BITS_SET, -1))
 
 
-def count_scale(base: float) -> np.ndarray:
-    """0 and the distinct whole numbers that are nearest to the powers of ``base``."""
-    if base <= 1:
-        raise ValueError("the base must be above 1")
-    return np.unique([0, *np.rint(base ** np.arange(math.log(2**62, base)))]).astype(np.int64)
+@dataclass(frozen=True)
+class CountScale:
+    """The whole numbers that are nearest to the powers of ``base``."""
+
+    base: float
+
+    def __post_init__(self) -> None:
+        if self.base <= 1:
+            raise ValueError("the base must be above 1")
+
+    def steps(self) -> np.ndarray:
+        """0 and those numbers, each once. A count's place here is its *level*."""
+        return np.unique([0, *self._powers()])
+
+    def nearest(self, count: Column) -> Column:
+        """A positive count, rounded to the scale."""
+        return self._pick(self._powers(), F.rint(F.log(float(self.base), count)))
+
+    def level(self, count: Column) -> Column:
+        """The level of the step that is nearest to a positive count."""
+        levels = np.searchsorted(self.steps(), self._powers())
+        return self._pick(levels, F.rint(F.log(float(self.base), count)))
+
+    def _powers(self) -> np.ndarray:
+        return np.rint(self.base ** np.arange(math.log(2**62, self.base))).astype(np.int64)
+
+    @staticmethod
+    def _pick(values: np.ndarray, index: Column) -> Column:
+        return F.expr(f"array({', '.join(f'{value}L' for value in values)})")[index.cast("int")]
 
 
 @dataclass(frozen=True)
 class FilterLayout:
-    """Where a key's bits lie among ``n_shards`` arrays of ``shard_words`` 64-bit words."""
+    """Where a key's bits lie among ``n_shards`` arrays, each with ``n_starts`` words to start at."""
 
-    scale: np.ndarray
+    steps: np.ndarray
     n_shards: int
-    shard_words: int
+    n_starts: int
+
+    @property
+    def shard_words(self) -> int:
+        """The number of 64-bit words in a shard."""
+        return self.n_starts + len(self.steps)
 
     @property
     def n_bytes(self) -> int:
@@ -48,30 +82,31 @@ class FilterLayout:
         return keys.view(np.int64) % self.n_shards
 
     def fill(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The shard that holds ``counts``, rounded up to the scale."""
-        bits, levels = np.zeros(self.shard_words, np.uint64), np.searchsorted(self.scale, counts)
+        """The shard that holds ``counts``, rounded up to the next step."""
+        bits, levels = np.zeros(self.shard_words, np.uint64), np.searchsorted(self.steps, counts)
+        hashes = scramble(keys)
         for level in range(1, 1 + levels.max(initial=0)):
-            keys, levels = keys[levels >= level], levels[levels >= level]
-            np.bitwise_or.at(bits, *self._places(keys, level))
+            hashes, levels = hashes[levels >= level], levels[levels >= level]
+            np.bitwise_or.at(bits, scaled(hashes, self.n_starts) + level, _patterns(hashes, level))
         return bits
 
     def read(self, bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The counts of ``keys``, from the ``bits`` of the whole filter or of their own shard."""
-        counts, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        origins = self.shards(keys) * self.shard_words % len(bits)
-        for level in range(1, len(self.scale)):
-            words, masks = self._places(keys[present], level)
-            present = present[bits[origins[present] + words] & masks == masks]
-            if not len(present):
+        counts, present, hashes = np.zeros(len(keys), np.int64), np.arange(len(keys)), scramble(keys)
+        starts = self.shards(keys) * self.shard_words % len(bits) + scaled(hashes, self.n_starts)
+        for level in range(1, len(self.steps)):
+            patterns = _patterns(hashes, level)
+            found = np.flatnonzero(bits[level:].take(starts) & patterns == patterns)
+            if not len(found):
                 break
-            counts[present] = self.scale[level]
+            present, hashes, starts = present.take(found), hashes.take(found), starts.take(found)
+            counts[present] = self.steps[level]
         return counts
 
-    def _places(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        hashes, masks = chain(keys, level), np.zeros(len(keys), np.uint64)
-        for bit in range(_BITS_SET):
-            masks |= np.uint64(1) << (hashes >> np.uint64(6 * bit) & np.uint64(63))
-        return scaled(hashes, self.shard_words), masks
+
+def _patterns(hashes: np.ndarray, level: int) -> np.ndarray:
+    factor = scramble(np.array([level], np.uint64)) | np.uint64(1)
+    return _PATTERNS.take((hashes * factor >> np.uint64(64 - _PATTERN_BITS)).view(np.int64))
 
 
 class CountFilter:
@@ -82,12 +117,10 @@ class CountFilter:
         shards: a stored table of ``shard`` and ``bits``.
     """
 
-    def __init__(self, counts: DataFrame, scale: np.ndarray, shard_bytes: int) -> None:
-        distinct = counts.groupBy("count").agg(F.count("*").alias("keys"))
-        level = F.size(F.filter(F.lit(scale.tolist()), lambda step: step < F.col("count")))
-        n_entries = distinct.agg(F.sum(level * F.col("keys"))).first()[0] or 1
+    def __init__(self, counts: DataFrame, scale: CountScale, shard_bytes: int) -> None:
+        n_entries = counts.agg(F.sum(scale.level(F.col("count")))).first()[0] or 1
         n_shards = math.ceil(n_entries * _BITS_PER_ENTRY / (8 * shard_bytes))
-        self.layout = layout = FilterLayout(scale, n_shards, shard_bytes // 8)
+        self.layout = layout = FilterLayout(scale.steps(), n_shards, shard_bytes // 8)
 
         def build(entries: pa.Table) -> pa.Table:
             bits = layout.fill(entries["key"].to_numpy().view(np.uint64), entries["count"].to_numpy())
@@ -100,9 +133,8 @@ class CountFilter:
     def broadcast(self) -> Broadcast:
         """Send all bits to the workers. Check ``layout.n_bytes`` first."""
         bits = np.zeros((self.layout.n_shards, self.layout.shard_words), np.uint64)
-        stored = self.shards.toArrow()
-        for shard, its_bits in zip(stored["shard"].to_pylist(), stored["bits"]):
-            bits[shard] = np.frombuffer(its_bits.as_buffer(), np.uint64)
+        for shard, its_bits in self.shards.toLocalIterator():
+            bits[shard] = np.frombuffer(its_bits, np.uint64)
         return self.shards.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def answer(self, requests: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import look_up
-from tillhouse.llm.bloom import CountFilter, count_scale
+from tillhouse.llm.bloom import CountFilter, CountScale
 from tillhouse.llm.ngrams import NO_CONTEXT, PSEUDO_COUNT, NgramCounts, Tokens
 from tillhouse.llm.parcels import pack, unpack
 from tillhouse.llm.tables import document_key
@@ -29,7 +29,7 @@ from tillhouse.runtime.scratch import ScratchTable
 
 # A context's two statistics are filed under its hash with one of these bits flipped.
 _KEPT, _FOLLOWERS = 1, 2
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 
 
 class BloomLanguageModel:
@@ -42,14 +42,10 @@ class BloomLanguageModel:
     """
 
     def __init__(self, counts: NgramCounts, *, base: float = 1.3, shard_bytes: int = 1 << 18) -> None:
-        scale = count_scale(base)
-
-        def nearest_step(values: pa.Array) -> pa.Array:
-            return pa.array(scale[np.searchsorted(scale[:-1] / 2 + scale[1:] / 2, values)])
-
+        scale = CountScale(base)
         is_token = F.col("context") == NO_CONTEXT
         discounted = F.col("count") - (~is_token).cast("int")
-        rounded = counts.rows.withColumn("rounded", F.arrow_udf(nearest_step, "bigint")(discounted))
+        rounded = counts.rows.withColumn("rounded", scale.nearest(discounted))
         sums = rounded.groupBy(F.col("context").alias("ngram")).agg(
             F.sum("rounded").alias("kept"), F.sum(discounted).alias("repeats")
         )
@@ -125,7 +121,7 @@ class _Smoothing:
 
     def keys(self, texts: pa.Array) -> np.ndarray:
         """All keys that :meth:`scores` reads for ``texts``."""
-        *shorter, longest = (np.unique(found) for _, found, _ in Tokens.of(texts).ngrams(self.order))
+        *shorter, longest = (np.unique(found.hashes) for found in Tokens.of(texts).ngrams(self.order))
         flips = np.array([0, _KEPT, _FOLLOWERS], np.uint64)
         return np.concatenate([longest, *(ngrams ^ flip for ngrams in shorter for flip in flips)])
 
@@ -133,14 +129,14 @@ class _Smoothing:
         """The log10 probability of each text, given a way to ``read`` counts by their keys."""
         tokens = Tokens.of(texts)
         orders = tokens.ngrams(self.order)
-        distinct, which = np.unique(next(orders)[1], return_inverse=True)
+        distinct, which = np.unique(next(orders).hashes, return_inverse=True)
         chances = (read(distinct)[which] + PSEUDO_COUNT) / self.token_total
-        for _, ngrams, fits in orders:
+        for ngrams in orders:
             context = np.roll(which, 1)
             kept = read(distinct ^ np.uint64(_KEPT))[context]
             followers = read(distinct ^ np.uint64(_FOLLOWERS))[context]
-            distinct, which = np.unique(ngrams, return_inverse=True)
+            distinct, which = np.unique(ngrams.hashes, return_inverse=True)
             # No n-gram outnumbers its context, which exposes most false positives.
             mass = np.minimum(read(distinct)[which], kept) + followers * chances
-            np.divide(mass, kept + followers, out=chances, where=fits & (followers > 0))
+            np.divide(mass, kept + followers, out=chances, where=ngrams.fits & (followers > 0))
         return pa.array(tokens.totals(np.log10(chances)))

@@ -26,11 +26,25 @@ NO_CONTEXT = 0
 PSEUDO_COUNT = 0.1
 
 _END = 1
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 _BUCKET_BYTES = 8 << 20
 _HEAD_SUMS = "n_tokens bigint, n_known bigint, log_counts double, tail array<bigint>"
 
 
+@dataclass(frozen=True)
+class Ngrams:
+    """The ``hashes`` of n-grams, their two parts, and whether each one ``fits`` into its text.
+
+    A single token is its whole hash as the stem, and the ending 0. A longer n-gram has its context
+    as the stem, and as the ending 32 bits of its last token, which are never 0.
+    """
+
+    hashes: np.ndarray
+    stems: np.ndarray
+    endings: np.ndarray
+    fits: np.ndarray
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The ``hashes`` of the tokens of several texts, and the ``bounds`` of each text."""
@@ -44,17 +58,17 @@ class Tokens:
         words = Words.of(texts)
         return cls(np.insert(words.hashes(), words.bounds[1:], _END), bounds_of(words.counts + 1))
 
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For n up to ``order``: each token's context, its n-gram, and whether that fits its text.
+    def ngrams(self, order: int) -> Iterator["Ngrams"]:
+        """For each n up to ``order``, the n-gram that ends with each token.
 
         An end token stands before each text's first token.
         """
         place = ranges(0, np.diff(self.bounds))
-        contexts = np.full(len(place), NO_CONTEXT, np.uint64)
+        stems, endings = self.hashes, np.zeros(len(place), np.uint32)
         for n in range(1, order + 1):
-            ngrams = chain(contexts, self.hashes)
-            yield contexts, ngrams, place >= n - 2
-            contexts = np.roll(ngrams, 1)
+            ngrams = Ngrams(chain(stems, endings), stems, endings, place >= n - 2)
+            yield ngrams
+            stems, endings = np.roll(ngrams.hashes, 1), self.hashes.astype(np.uint32) | 1
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of a value per token."""
@@ -79,7 +93,7 @@ class NgramCounts:
         is_token = F.col("context") == NO_CONTEXT
         table = ScratchTable(
             documents.select("text")
-            .mapInArrow(send, "bucket bigint, contexts binary, tokens binary, counts binary")
+            .mapInArrow(send, "bucket bigint, stems binary, endings binary, counts binary")
             .groupBy("bucket")
             .applyInArrow(_add_counts, "context bigint, ngram bigint, count bigint"),
             "ngrams",
@@ -138,7 +152,7 @@ def _head_threshold(vocabulary: DataFrame, head_size: int) -> int:
 def _head_sums(texts: pa.Array, head: np.ndarray, head_counts: np.ndarray) -> pa.StructArray:
     """Each text's sums as if only the head had been counted, and its tokens outside the head."""
     tokens = Tokens.of(texts)
-    unigrams = next(tokens.ngrams(1))[1].view(np.int64)
+    unigrams = next(tokens.ngrams(1)).hashes.view(np.int64)
     distinct, which = np.unique(unigrams, return_inverse=True)
     counts = look_up(head, head_counts, distinct, 0)[which]
     tail = np.flatnonzero(counts == 0)
@@ -156,28 +170,28 @@ def _send_counts(
     """Count within each chunk, so that even the commonest n-gram is sent once per chunk."""
     for batch in batches:
         for rows in chunks(batch["text"], _CHUNK_BYTES):
-            tokens = Tokens.of(batch["text"][rows])
-            for contexts, ngrams, fits in tokens.ngrams(order):
-                places = np.flatnonzero(fits)[np.argsort(ngrams[fits])]
-                starts = run_starts(ngrams[places])
+            for ngrams in Tokens.of(batch["text"][rows]).ngrams(order):
+                places = np.flatnonzero(ngrams.fits)[np.argsort(ngrams.hashes[ngrams.fits])]
+                starts = run_starts(ngrams.hashes[places])
                 counts = np.diff(starts, append=len(places)).astype(np.uint32)
                 # Equal contexts side by side make the parcels compress well.
-                by_context = np.argsort(contexts[places[starts]])
-                sent = places[starts[by_context]]
+                by_stem = np.argsort(ngrams.stems[places[starts]])
+                sent = places[starts[by_stem]]
                 yield pack(
-                    scaled(ngrams[sent], n_buckets),
-                    contexts=contexts[sent],
-                    tokens=tokens.hashes[sent],
-                    counts=counts[by_context],
+                    scaled(ngrams.hashes[sent], n_buckets),
+                    stems=ngrams.stems[sent],
+                    endings=ngrams.endings[sent],
+                    counts=counts[by_stem],
                 )
 
 
 def _add_counts(parcels: pa.Table) -> pa.Table:
-    contexts = unpack(parcels, "contexts", np.uint64)
-    ngrams = chain(contexts, unpack(parcels, "tokens", np.uint64)).view(np.int64)
+    stems, endings = unpack(parcels, "stems", np.uint64), unpack(parcels, "endings", np.uint32)
+    ngrams = chain(stems, endings).view(np.int64)
     order = np.argsort(ngrams)
     starts = run_starts(ngrams[order])
     counts = np.add.reduceat(unpack(parcels, "counts", np.uint32)[order], starts, dtype=np.int64)
-    contexts, ngrams = contexts[order[starts]].view(np.int64), ngrams[order[starts]]
-    kept = (contexts == NO_CONTEXT) | (counts > 1)
-    return pa.table({"context": contexts[kept], "ngram": ngrams[kept], "count": counts[kept]})
+    is_kept = (endings[order[starts]] == 0) | (counts > 1)
+    kept = order[starts[is_kept]]
+    contexts = np.where(endings[kept] == 0, NO_CONTEXT, stems[kept].view(np.int64))
+    return pa.table({"context": contexts, "ngram": ngrams[kept], "count": counts[is_kept]})
