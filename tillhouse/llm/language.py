@@ -81,13 +81,10 @@ def fit_language_classifier(
 
     label = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
     numbered = usable.select("text", label.alias("label"), F.xxhash64("text").alias("draw"))
-    sample = ScratchTable(bounded_sample(numbered, max_examples // n_classes), "sample")
-    features = map_texts(lambda texts: _tf_idf(texts, idf).to_arrow(), FEATURES)
-    examples = sample.replaced_by(
-        numbered.join(F.broadcast(sample.rows), ["label", "draw"], "semi")
-        .dropDuplicates(["label", "draw"])
-        .select("label", "draw", features.alias("features"))
-    )
+    sample = bounded_sample(numbered, n_classes, max_examples // n_classes)
+    features = map_texts(lambda texts: _tf_idf(texts, idf).to_arrow(), FEATURES).alias("features")
+    distinct = sample.dropDuplicates(["label", "draw"])
+    examples = ScratchTable(distinct.select("label", "draw", features), "examples")
     # A language's first example is never held back, since it may be its only one.
     firsts = [row[1] for row in examples.rows.groupBy("label").min("draw").collect()]
     held_back = (F.col("draw") % _CALIBRATE_ONE_IN == 0) & ~F.col("draw").isin(firsts)

@@ -88,11 +88,11 @@ def fit_text_classifier(
         "examples",
         **{f"class_{kind}": F.count_if(F.col("label") == kind) for kind in CLASSES},
     )
-    sample = labelled.replaced_by(bounded_sample(labelled.rows, max_examples // len(CLASSES)))
-    texts = sample.replaced_by(
+    sample = bounded_sample(labelled.rows, len(CLASSES), max_examples // len(CLASSES)).distinct()
+    texts = labelled.replaced_by(
         documents.select(F.xxhash64("doc_id").alias("draw"), "text")
         .dropna()
-        .join(F.broadcast(sample.rows), "draw")
+        .join(F.broadcast(sample), "draw")
         .groupBy("label", "draw")
         .agg(F.max("text").alias("text"))
         .withColumn("min_hashes", map_texts(_min_hashes, "array<bigint>"))

@@ -5,8 +5,9 @@ McMahan et al., "Ad click prediction: a view from the trenches" (2013). Shards o
 learn side by side, and their states are averaged after each cycle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, lists, owners, records
-from tillhouse.operators.ranking import top_rows_per_key
 
 FEATURES = "indices array<int>, values array<float>"
 
+_BANDS_PER_DOUBLING = 16
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -110,33 +112,45 @@ class Ftrl:
         excess = np.clip(gradients, -self.l1, self.l1) - gradients
         return excess / ((1 + norms) / self.rate + self.l2)
 
-    def learn(self, state: np.ndarray, rows: SparseRows, labels: Sequence[int]) -> None:
-        """Update ``state`` with each example in turn."""
-        for begin, end, label in zip(rows.bounds.tolist(), rows.bounds[1:].tolist(), labels):
-            indices, values = rows.indices[begin:end], rows.values[begin:end]
-            touched = state.take(indices, axis=0)
-            weights = self.weights(touched)
-            errors = np.exp(log_probabilities(values @ weights))
-            errors[label] -= 1
-            gradients = values[:, None] * errors
-            norms = np.sqrt(touched[:, 1] ** 2 + gradients**2)
-            touched[:, 0] += gradients - (norms - touched[:, 1]) / self.rate * weights
-            touched[:, 1] = norms
-            state[indices] = touched
+    def learn(self, state: np.ndarray, label: int, indices: np.ndarray, values: np.ndarray) -> None:
+        """Update ``state`` with one example."""
+        touched = state.take(indices, axis=0)
+        weights = self.weights(touched)
+        errors = np.exp(log_probabilities(values @ weights))
+        errors[label] -= 1
+        gradients = values[:, None] * errors
+        norms = np.sqrt(touched[:, 1] ** 2 + gradients**2)
+        touched[:, 0] += gradients - (norms - touched[:, 1]) / self.rate * weights
+        touched[:, 1] = norms
+        state[indices] = touched
+
 
+def bounded_sample(labelled: DataFrame, n_labels: int, per_label: int) -> DataFrame:
+    """For each ``label``, the rows with up to ``per_label`` distinct values of the hash ``draw``.
 
-def bounded_sample(labelled: DataFrame, per_label: int) -> DataFrame:
-    """For each ``label``, its ``per_label`` least distinct values of the hash ``draw``."""
-    draws = labelled.select("label", "draw").distinct()
-    return top_rows_per_key(draws, ["label"], [F.col("draw")], per_label, "place").drop("place")
+    Draws are counted in narrow bands of magnitude, and whole bands are taken from the smallest up.
+    """
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2(1 + F.abs(F.col("draw").cast("double"))))
+    sizes = np.zeros((n_labels, 64 * _BANDS_PER_DOUBLING), np.int64)
+    for label, its_band, size in labelled.groupBy("label", band).agg(F.count_distinct("draw")).collect():
+        sizes[label, its_band] = size
+    n_bands = (sizes.cumsum(axis=1) <= per_label).sum(axis=1)
+    return labelled.filter(band < F.get(F.lit(n_bands.tolist()), "label"))
 
 
 def _learner(settings: Ftrl, start: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def learn(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by("draw")
-        rows, state = SparseRows.from_arrow(examples["features"].combine_chunks()), start.copy()
-        for _ in range(settings.passes):
-            settings.learn(state, rows, examples["label"].to_pylist())
+        state, in_order = start.copy(), sorted(_examples(examples), key=itemgetter(0))
+        for _, *example in in_order * settings.passes:
+            settings.learn(state, *example)
         return pa.table({"shard": examples["shard"][:1], "state": [state.tobytes()]})
 
     return learn
+
+
+def _examples(table: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Each row's draw, label, indices and values, without copying them."""
+    for batch in table.to_batches():
+        rows = SparseRows.from_arrow(batch["features"])
+        features = (np.split(column, rows.bounds[1:-1]) for column in (rows.indices, rows.values))
+        yield from zip(batch["draw"].to_pylist(), batch["label"].to_pylist(), *features)
