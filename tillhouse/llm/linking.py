@@ -58,9 +58,20 @@ def link_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return labels
 
 
+def all_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every similar ``pivot`` and ``node``, for the arguments of :func:`link_components`."""
+    pivots = members.select("signature", "node", "size").toDF("signature", "pivot", "pivot_size")
+    both = salted_join(members, pivots, ["signature"], "inner", hot_keys(members, ["signature"]))
+    sizes = F.col("size") + F.col("pivot_size")
+    alike = both.filter(_suffices(F.least("size", "pivot_size"), sizes, percent))
+    candidates = alike.filter(F.col("pivot") < F.col("node")).select("pivot", "node")
+    return _verify(candidates, sets, percent).rows
+
+
 def _most_central_candidates(members: DataFrame, hot: DataFrame | None) -> DataFrame:
     """For each node, as its ``pivot``, the most central member of any of its buckets."""
-    centres = members.groupBy("signature").agg(F.max(F.struct("centrality", "node")).alias("centre"))
+    centre = F.max(F.struct("centrality", "node")).alias("centre")
+    centres = members.groupBy("signature").agg(centre)
     return (
         salted_join(members, ScratchTable(centres, "centres").rows, ["signature"], "inner", hot)
         .groupBy("node")
@@ -112,7 +123,9 @@ def _pairs(waiting: DataFrame, is_pivot: Column, hot: DataFrame | None, percent:
     has_hope = _suffices(F.col("most_shared"), F.col("size") + F.col("least_size"), percent)
     described = ("size", "most_shared", "parity", "component")
     pivots = waiting.filter(is_pivot & has_hope).select(
-        "signature", F.col("node").alias("pivot"), *(F.col(c).alias(f"pivot_{c}") for c in described)
+        "signature",
+        F.col("node").alias("pivot"),
+        *(F.col(name).alias(f"pivot_{name}") for name in described),
     )
     sizes = F.col("size") + F.col("pivot_size")
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import lists, records
-from tillhouse.llm.linking import link_components
+from tillhouse.llm.linking import all_links, link_components
 from tillhouse.llm.shingles import PARITY_WORDS, ShingleSets
 from tillhouse.llm.signature_join import rarest_signatures, shared_signatures
 from tillhouse.llm.tables import document_key, select_documents
@@ -42,25 +42,7 @@ def near_duplicate_groups(documents: DataFrame, *, width: int = 5, percent: int
     A text that is null or has no words links with nothing. Each row is grouped by its own text,
     whatever its id; a null id names a group only if that has no other. Other columns are ignored.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
-    summary = map_texts(partial(_summarise, width=width, percent=percent), _SUMMARY).alias("set")
-    rows = ScratchTable(
-        documents.select(document_key().alias("document"), summary).select("document", "set.*"),
-        "summaries",
-        shingles=F.zeroifnull(F.sum("size")),
-    )
-    nodes = ScratchTable(_distinct_sets(rows.rows), "nodes").rows
-    shared = shared_signatures(documents, rows.measures["shingles"], width, percent)
-    candidates = ScratchTable(
-        nodes.select("node", "document", "size", F.inline("sketches"))
-        .join(shared, "holder")
-        .filter(F.size("signatures") >= F.col("needed")),
-        "candidates",
-    )
-    sets = ScratchTable(_whole_sets(documents, candidates.rows, width), "sets")
-    postings = candidates.rows.withColumn("signature", F.explode("signatures"))
-    members = candidates.replaced_by(rarest_signatures(postings.drop("document", "signatures")))
+    rows, nodes, members, sets = _sketch_join(documents, width, percent)
     labels = link_components(members.rows, sets.rows, percent)
     members.discard()
     sets.discard()
@@ -74,6 +56,30 @@ def near_duplicate_groups(documents: DataFrame, *, width: int = 5, percent: int
     )
 
 
+def similar_pairs(
+    documents: DataFrame, *, width: int = 5, percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """All the links of :func:`near_duplicate_groups`, which itself never needs to list them.
+
+    Documents with equal sets are represented by their least id. Near copies can still have as many
+    links as the square of their number.
+
+    Returns:
+        The links, as ``doc_id`` and the greater ``other_id`` of two representatives; and each input
+        row's ``doc_id`` with its ``representative``, which is null for a text without words.
+    """
+    rows, nodes, members, sets = _sketch_join(documents, width, percent)
+    links = all_links(members.rows, sets.rows, percent)
+    for end in ("pivot", "node"):
+        links = lookup_join(links, nodes.select("node", "least_id").toDF(end, f"{end}_id"), [end])
+    ends = F.sort_array(F.array("pivot_id", "node_id"))
+    represented = lookup_join(rows.rows, nodes.select("digest", "least_id"), ["digest"])
+    return (
+        links.select(ends[0].alias("doc_id"), ends[1].alias("other_id")),
+        represented.select("document.doc_id", F.col("least_id").alias("representative")),
+    )
+
+
 def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``documents`` that name their :func:`near_duplicate_groups`; repeated rows only once."""
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
@@ -87,8 +93,34 @@ def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     return single.union(once)
 
 
+def _sketch_join(
+    documents: DataFrame, width: int, percent: int
+) -> tuple[ScratchTable, DataFrame, ScratchTable, ScratchTable]:
+    """Store each row's summary, the nodes, the members of the buckets and their whole sets."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
+    summary = map_texts(partial(_summarise, width=width, percent=percent), _SUMMARY).alias("set")
+    rows = ScratchTable(
+        documents.select(document_key().alias("document"), summary).select("document", "set.*"),
+        "summaries",
+        shingles=F.zeroifnull(F.sum("size")),
+    )
+    nodes = ScratchTable(_distinct_sets(rows.rows), "nodes").rows
+    shared = shared_signatures(documents, rows.measures["shingles"], width, percent)
+    candidates = ScratchTable(
+        nodes.select("node", "document", "size", F.inline("sketches"))
+        .join(shared, "holder")
+        .filter(F.size("signatures") >= F.col("needed")),
+        "candidates",
+    )
+    sets = ScratchTable(_whole_sets(documents, candidates.rows, width), "sets")
+    postings = candidates.rows.withColumn("signature", F.explode("signatures"))
+    members = candidates.replaced_by(rarest_signatures(postings.drop("document", "signatures")))
+    return rows, nodes, members, sets
+
+
 def _distinct_sets(summaries: DataFrame) -> DataFrame:
-    """A numbered ``node`` for each non-empty set, with its least id and one document that has it."""
+    """A numbered ``node`` for each non-empty set, with its least id and a document that has it."""
     return (
         summaries.filter(F.col("size") > 0)
         .groupBy("digest")

@@ -3,7 +3,8 @@
 A parity sketch XORs each shingle's hash into one of its blocks. A shingle that two sets share
 cancels out between their sketches, so the number of blocks in which these differ, their Hamming
 distance, is at most the size of the symmetric difference. Similar sets of a given size differ in
-at most some ``d`` shingles, and so by the pigeonhole principle agree in one of any ``d + 1`` blocks.
+at most some ``d`` shingles, so by the pigeonhole principle they agree in one of any ``d + 1``
+blocks.
 """
 
 from dataclasses import dataclass
