@@ -26,13 +26,13 @@ BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
-    """Plan a mix of 150% of all words, with sources weighted 5, 2, 1 in turn and used up to twice."""
+    """Plan a mix of 150% of all words; sources weigh 5, 2, 1 in turn and are used up to twice."""
     quality = prose_share(F.col("text"))
     return plan_mix(documents, (5, 2, 1), budget=1.5, max_epochs=2.0, quality=quality)
 
 
 def standard_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from ``labels`` and judge. Lacking URLs, source and language stand for host and path."""
+    """Learn from ``labels`` and judge, with source and language standing for host and path."""
     classifier = fit_text_classifier(documents, labels)
     return judge_quality(documents, classifier, host=F.col("source"), path=F.col("lang"))
 
@@ -54,7 +54,10 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language, by a classifier that a quarter of them are kept from."""
+    """Each document's predicted language and its probability.
+
+    A quarter of the ids are ``held_out`` from learning. A row without an id teaches nothing either.
+    """
     documents = _documents(spark, data_dir).withColumn("held_out", _fold(4) == 2)
     classifier = fit_language_classifier(documents.filter(~F.col("held_out")))
     return classifier.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
@@ -72,15 +75,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_neighbours(spark: SparkSession, data_dir: str, k: int = 5, one_in: int = 50) -> DataFrame:
-    """The best matches, by inner product in whole 256ths, of each vector whose id is a multiple."""
+    """The ``k`` best matches of each vector whose id is divisible by ``one_in``.
+
+    Components are rounded down to whole 256ths, and a score is the inner product of those numbers.
+    """
     quantised = F.transform("embedding", lambda x: _floor(256 * x.cast("double"))).alias("vector")
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised)
-    found = top_inner_products(vectors.filter(F.col("vec_id") % one_in == 0), vectors, k)
-    return found.withColumn("score", F.col("score").try_cast("bigint"))
+    queries = vectors.filter(F.col("vec_id") % one_in == 0)
+    return top_inner_products(queries, vectors, k, integers=True)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
-    """Each text's log10 probability by an n-gram and a unigram model that a tenth are kept from."""
+    """Each text's log10 probability under an n-gram model, and under exact unigram counts.
+
+    A tenth of the ids are ``held_out`` from counting. A row without an id is not counted either.
+    """
     documents, held_out = _documents(spark, data_dir), _fold(10) == 0
     counts = NgramCounts(documents.filter(~held_out), order)
     scores = BloomLanguageModel(counts).score(documents)
@@ -106,7 +115,7 @@ def url_verdicts(
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in 13-word passages of benchmark items, and of which."""
+    """How many of each document's words lie in 13-word passages of which benchmark items."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return find_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",
@@ -118,6 +127,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        chat_examples,
+        source_mix,
+        repeated_lines,
+        language_predictions,
+        near_duplicates,
+        quality_verdicts,
+        top_neighbours,
+        language_model_scores,
+        url_verdicts,
+        benchmark_contamination,
+    )
+}
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_all_cores(read_table(spark, data_dir, "documents"))
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from tillhouse.llm.tables import with_fields
 from tillhouse.operators.ranking import top_rows_per_key
 from tillhouse.runtime.scratch import ScratchTable
 
-_SCORES = "query_id bigint, vec_id bigint, score double"
+_SCORES = "query_id bigint, vec_id bigint, score {}"
 # Distances come from square roots of rounded differences; bounds allow for that.
 _SLACK = 1e-5
 _VALUES_AT_ONCE = 1 << 21
@@ -33,6 +34,7 @@ def top_inner_products(
     data: DataFrame,
     k: int,
     *,
+    integers: bool = False,
     max_pivots: int = 1024,
     tile_values: int = 1 << 22,
 ) -> DataFrame:
@@ -43,8 +45,9 @@ def top_inner_products(
     crowded cell is spread over many tasks. The pivots affect the work done, never the result.
 
     Returns:
-        ``query_id``, ``rank`` (from 1, ties going to the smaller id), ``vec_id`` and ``score``. Scores
-        are doubles, and exact for whole numbers as long as sums stay below 2**53.
+        ``query_id``, ``rank`` (from 1, ties going to the smaller id), ``vec_id`` and ``score``.
+        That is a double, unless the components are declared to be ``integers``: then it is a
+        bigint, exact as long as any product of two norms fits one, and null if it overflows.
 
     Rows with a null id, a null vector, or a component that is null or not finite take no part.
     Short vectors are padded with zeros. Of rows with one id, the greatest vector stands for all.
@@ -54,11 +57,12 @@ def top_inner_products(
         raise ValueError("k must be positive")
     asked, stored = _usable(queries), _usable(data)
     if asked.count and stored.count:
-        scores = VoronoiJoin(asked, stored, k, max_pivots, tile_values).local_winners()
+        scores = VoronoiJoin(asked, stored, k, max_pivots, tile_values).local_winners(integers)
     else:
-        scores = queries.sparkSession.createDataFrame([], _SCORES)
+        scores = queries.sparkSession.createDataFrame([], _SCORES.format("double"))
     best = top_rows_per_key(scores, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    score = F.col("score").try_cast("bigint" if integers else "double")
+    return best.select("query_id", "rank", "vec_id", score)
 
 
 class VoronoiJoin:
@@ -72,11 +76,13 @@ class VoronoiJoin:
     ) -> None:
         width = max(1, queries.measures["width"], data.measures["width"])
         self._k, self._sphere = k, _Sphere(width, math.sqrt(data.measures["square"]) or 1.0)
+        self._score_limit = math.sqrt(queries.measures["square"]) * self._sphere.norm
         tile_rows = max(1, tile_values // width)
         n_groups = min(max_pivots, max(_MIN_GROUPS, queries.count // tile_rows))
         query_pivots = self._sphere.queries(_sample(queries.rows, n_groups))
         pivots = self._sphere.data(_sample(data.rows, min(max_pivots, math.isqrt(data.count))))
-        self._queries = queries.replaced_by(_place(queries.rows, self._sphere.queries, query_pivots))
+        grouped = _place(queries.rows, self._sphere.queries, query_pivots)
+        self._queries = queries.replaced_by(grouped)
         self._data = data.replaced_by(_place(data.rows, self._sphere.data, pivots))
         self._least_distance = self._distance_bounds(pivots, len(query_pivots))
 
@@ -93,13 +99,16 @@ class VoronoiJoin:
             needed = least_distance[cells.to_numpy()] <= distances.to_numpy()[:, None]
             return lists(bounds_of(needed.sum(axis=1)), np.nonzero(needed)[1].copy())
 
-        groups = F.arrow_udf(groups_in_need, "array<bigint>").asNondeterministic()("cell", "distance")
-        listed = self._data.rows.withColumn("groups", groups)
+        groups = F.arrow_udf(groups_in_need, "array<bigint>").asNondeterministic()
+        listed = self._data.rows.withColumn("groups", groups("cell", "distance"))
         return listed.select("vec_id", "vector", F.explode("groups").alias("group"))
 
-    def local_winners(self) -> DataFrame:
+    def local_winners(self, integers: bool) -> DataFrame:
         """The best k scores of each query in each tile."""
         k, sphere = self._k, self._sphere
+        # Doubles multiply much faster, and hold whole numbers exactly up to 2**53.
+        needs_integers = integers and 2**52 < self._score_limit < 2**63
+        kind, sql_type = (np.int64, "bigint") if needs_integers else (np.float64, "double")
 
         def one_of(counts: np.ndarray) -> Column:
             return F.pmod(F.hash("vec_id"), F.lit(counts.tolist())[F.col("group")])
@@ -108,21 +117,25 @@ class VoronoiJoin:
             return F.explode(F.sequence(F.lit(0), F.lit(counts.tolist())[F.col("group")] - 1))
 
         def solve(its_queries: pa.Table, its_data: pa.Table) -> pa.Table:
-            return _best_in_tile(its_queries, its_data.sort_by("vec_id"), sphere, k)
+            return _best_in_tile(its_queries, its_data.sort_by("vec_id"), sphere, k, kind)
 
         queries = self._queries.rows.select("vec_id", "vector", F.col("cell").alias("group"))
-        queries = queries.withColumns({"block": one_of(self._n_blocks), "shard": each_of(self._n_shards)})
+        queries = queries.withColumns(
+            {"block": one_of(self._n_blocks), "shard": each_of(self._n_shards)}
+        )
         data = self.replicas()
         data = data.withColumns({"block": each_of(self._n_blocks), "shard": one_of(self._n_shards)})
         tile = "group", "block", "shard"
-        return queries.groupBy(*tile).cogroup(data.groupBy(*tile)).applyInArrow(solve, _SCORES)
+        tiles = queries.groupBy(*tile).cogroup(data.groupBy(*tile))
+        return tiles.applyInArrow(solve, _SCORES.format(sql_type))
 
     def _distance_bounds(self, pivots: np.ndarray, n_groups: int) -> np.ndarray:
-        """For each group and cell, how far from the pivot a point must be to matter to the group."""
+        """For each group and cell, how far from its pivot a point must be to matter."""
         k, sphere = self._k, self._sphere
         central = top_rows_per_key(self._data.rows, ["cell"], [F.col("distance")], k + 1, "rank")
         witnesses = central.select("vec_id", "vector").toArrow()
-        witness_ids, witness_points = witnesses["vec_id"].to_numpy(), sphere.data(witnesses["vector"])
+        witness_ids = witnesses["vec_id"].to_numpy()
+        witness_points = sphere.data(witnesses["vector"])
 
         def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = np.full((n_groups, len(pivots)), np.inf)
@@ -180,8 +193,10 @@ def _sample(rows: DataFrame, size: int) -> pa.ChunkedArray:
     return rows.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()["vector"]
 
 
-def _place(rows: DataFrame, lift: Callable[[pa.Array], np.ndarray], pivots: np.ndarray) -> DataFrame:
-    """Add each vector's ``cell``, the number of its nearest pivot, and its ``distance`` from that."""
+def _place(
+    rows: DataFrame, lift: Callable[[pa.Array], np.ndarray], pivots: np.ndarray
+) -> DataFrame:
+    """Add each vector's ``cell``, the number of its nearest pivot, and its ``distance``."""
 
     def nearest(vectors: pa.Array) -> pa.Array:
         found = []
@@ -202,20 +217,21 @@ def _summaries(placed: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarray]
     return sizes, radii
 
 
-def _best_in_tile(queries: pa.Table, data: pa.Table, sphere: _Sphere, k: int) -> pa.Table:
-    """The best k of ``data``, which is sorted by id, for each query."""
+def _best_in_tile(
+    queries: pa.Table, data: pa.Table, sphere: _Sphere, k: int, kind: type
+) -> pa.Table:
+    """For each query the best k + 1 of ``data``, which is sorted by id, but for its own row."""
     query_ids, ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
-    candidates, found = sphere.matrix(data["vector"]).T, [(ids[:0], ids[:0], np.empty(0))]
-    for rows in _strides(len(queries) if len(ids) else 0, len(ids)):
-        scores = sphere.matrix(queries["vector"][rows]) @ candidates
-        scores[query_ids[rows, None] == ids] = -np.inf
-        kth = min(k, len(ids))
-        query, row = np.nonzero(scores >= np.partition(scores, -kth)[:, [-kth]])
-        order = np.lexsort((-scores[query, row], query))
-        best = order[(ranges(0, np.bincount(query)) < k) & (scores[query, row][order] > -np.inf)]
+    candidates, wanted = sphere.matrix(data["vector"]).T.astype(kind), min(k + 1, len(ids))
+    found = [(ids[:0], ids[:0], np.empty(0, kind))]
+    for rows in _strides(len(queries) if wanted else 0, len(ids)):
+        scores = sphere.matrix(queries["vector"][rows]).astype(kind) @ candidates
+        query, row = np.nonzero(scores >= np.partition(scores, -wanted)[:, [-wanted]])
+        best = np.lexsort((-scores[query, row], query))[ranges(0, np.bincount(query)) < wanted]
         query, row = query[best], row[best]
-        found.append((query_ids[rows][query], ids[row], scores[query, row] + 0.0))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        found.append((query_ids[rows][query], ids[row], scores[query, row]))
+    table = pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    return table.filter(pc.not_equal(table["query_id"], table["vec_id"]))
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
