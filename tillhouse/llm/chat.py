@@ -4,10 +4,10 @@ A conversation is rendered whole and encoded once. The tokenizer's character off
 of the turns are both sorted, so binary search finds the tokens that each turn covers.
 """
 
-import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from hashlib import sha256
 from itertools import compress, groupby, islice
 from operator import itemgetter
 
@@ -98,7 +98,7 @@ class ChatFormat:
             yield part | {"text": text, "input_ids": encoding.ids, "loss_mask": mask}
 
     def read_back(self, parts: Iterable[dict]) -> Iterator[dict]:
-        """Add each part's counts, and its ``turns`` and ``loss`` texts or, if whole, their digests."""
+        """Add each part's counts, and its ``turns`` and ``loss`` texts or their digests."""
         tokenizer = self.tokenizer()
         for part in parts:
             turns = [f"{role}\n{text}\n" for role, text in self.template.parse(part["text"])]
@@ -107,7 +107,7 @@ class ChatFormat:
             counts = len(turns), len(loss), len(part["text"]), len(part["input_ids"])
             texts = {"turns": "".join(turns), "loss": loss}
             if part["is_whole"]:
-                texts = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in texts.items()}
+                texts = {name: sha256(text.encode()).hexdigest() for name, text in texts.items()}
             yield part | dict(zip(_COUNTS, counts)) | texts
 
 
@@ -159,10 +159,12 @@ def _in_parts(turns: DataFrame, max_bytes: int) -> DataFrame:
     undivided = {"is_whole": F.lit(True), "part": F.lit(0).cast("bigint")}
     if not long.count:
         return turns.withColumns(undivided)
-    marked = lookup_join(turns, long.rows, ["conv_id"], null_safe=True)
-    # Any numbering tells identical rows apart, so that they too can be spread over tasks.
-    numbered = marked.filter(~F.col("is_whole")).withColumn("row", F.monotonically_increasing_id())
-    placed = with_totals_before(numbered, ["conv_id"], ["turn", "row"], {"offset": size})
+    # The input partition tells identical rows apart, so that they too are spread over tasks.
+    tagged = turns.withColumn("origin", F.spark_partition_id())
+    marked = lookup_join(tagged, long.rows, ["conv_id"], null_safe=True, keys_from=turns)
+    placed = with_totals_before(
+        marked.filter(~F.col("is_whole")), ["conv_id"], ["turn", "origin"], {"offset": size}
+    )
     divided = placed.select(*marked.columns, F.floor(F.col("offset") / max_bytes).alias("part"))
     return marked.filter(F.col("is_whole").isNull()).withColumns(undivided).unionByName(divided)
 
@@ -171,7 +173,7 @@ def _combine_parts(parts: Iterable[dict]) -> Iterator[dict]:
     """Sum up each conversation's parts, which stream through its digests one by one."""
     for conv_id, its_parts in groupby(parts, itemgetter("conv_id")):
         totals = {"conv_id": conv_id} | dict.fromkeys(_COUNTS, 0)
-        digests = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+        digests = {"turns": sha256(), "loss": sha256()}
         for part in its_parts:
             totals |= {name: totals[name] + part[name] for name in _COUNTS}
             for name, digest in digests.items():
@@ -183,7 +185,7 @@ def _combine_parts(parts: Iterable[dict]) -> Iterator[dict]:
 def _map_rows(
     rows: DataFrame, function: Callable[[Iterable[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:
-    """Stream each task's rows through ``function``, holding only a few of them as Python objects."""
+    """Stream each task's rows through ``function``, a few at a time as Python objects."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
