@@ -10,6 +10,7 @@ words, so reading a count touches little memory.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ class CountScale:
 
 @dataclass(frozen=True)
 class FilterLayout:
-    """Where a key's bits lie among ``n_shards`` arrays, each with ``n_starts`` words to start at."""
+    """Where a key's bits lie among ``n_shards`` arrays with ``n_starts`` words to start at."""
 
     steps: np.ndarray
     n_shards: int
@@ -92,7 +93,8 @@ class FilterLayout:
 
     def read(self, bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The counts of ``keys``, from the ``bits`` of the whole filter or of their own shard."""
-        counts, present, hashes = np.zeros(len(keys), np.int64), np.arange(len(keys)), scramble(keys)
+        counts, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        hashes = scramble(keys)
         starts = self.shards(keys) * self.shard_words % len(bits) + scaled(hashes, self.n_starts)
         for level in range(1, len(self.steps)):
             patterns = _patterns(hashes, level)
@@ -123,7 +125,8 @@ class CountFilter:
         self.layout = layout = FilterLayout(scale.steps(), n_shards, shard_bytes // 8)
 
         def build(entries: pa.Table) -> pa.Table:
-            bits = layout.fill(entries["key"].to_numpy().view(np.uint64), entries["count"].to_numpy())
+            keys = entries["key"].to_numpy().view(np.uint64)
+            bits = layout.fill(keys, entries["count"].to_numpy())
             return pa.table({"shard": entries["shard"][:1], "bits": [bits.tobytes()]})
 
         by_shard = counts.withColumn("shard", F.pmod("key", F.lit(n_shards))).groupBy("shard")
@@ -143,26 +146,27 @@ class CountFilter:
         Each request has an ``asker``, a ``shard`` and packed ``keys`` of that shard. Its answer has
         the ``asker`` and the packed ``keys`` that are present, with their ``counts``.
         """
-        layout = self.layout
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            loaded = bits = None
-            for batch in batches:
-                answers = []
-                for row in batch.to_pylist():
-                    if row["bits"] is not None:
-                        loaded, bits = row["shard"], np.frombuffer(row["bits"], np.uint64)
-                    elif row["shard"] == loaded:
-                        keys = np.frombuffer(row["keys"], np.uint64)
-                        counts = layout.read(bits, keys)
-                        present = (column[counts > 0].tobytes() for column in (keys, counts))
-                        answers.append((row["asker"], *present))
-                if answers:
-                    yield pa.record_batch(list(map(pa.array, zip(*answers))), ["asker", "keys", "counts"])
-
+        probe = partial(_probe, layout=self.layout)
         return (
             requests.unionByName(self.shards, allowMissingColumns=True)
             .repartition("shard")
             .sortWithinPartitions("shard", F.col("bits").isNull())
             .mapInArrow(probe, "asker bigint, keys binary, counts binary")
         )
+
+
+def _probe(batches: Iterator[pa.RecordBatch], layout: FilterLayout) -> Iterator[pa.RecordBatch]:
+    """Answer the requests that follow each shard's own row."""
+    loaded = bits = None
+    for batch in batches:
+        answers = []
+        for row in batch.to_pylist():
+            if row["bits"] is not None:
+                loaded, bits = row["shard"], np.frombuffer(row["bits"], np.uint64)
+            elif row["shard"] == loaded:
+                keys = np.frombuffer(row["keys"], np.uint64)
+                counts = layout.read(bits, keys)
+                keys, counts = (column[counts > 0].tobytes() for column in (keys, counts))
+                answers.append({"asker": row["asker"], "keys": keys, "counts": counts})
+        if answers:
+            yield pa.RecordBatch.from_pylist(answers)

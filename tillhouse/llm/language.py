@@ -44,10 +44,11 @@ class LanguageClassifier:
     temperature: float = 1.0
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Add or replace ``lang_pred`` and its probability ``score``, from the whole ``text`` alone.
+        """Add or replace ``lang_pred`` and its probability ``score``, from the whole ``text``.
 
         A text that is null or has no letter is ``und`` with a score of 0, and so is every text if
-        no language was learned. Of equally likely languages the first by code point wins.
+        no language was learned. Of equally likely languages the first by code point wins. Each row
+        is judged on its own, and no other column is read.
         """
         return with_fields(documents, map_texts(self._predict, "lang_pred string, score double"))
 
@@ -57,7 +58,8 @@ class LanguageClassifier:
         has_letter = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()])
         known = has_letter & bool(self.languages)
         names = pa.array([UNDETERMINED, *self.languages])
-        return records(lang_pred=names.take((1 + logits.argmax(axis=1)) * known), score=score * known)
+        best = names.take((1 + logits.argmax(axis=1)) * known)
+        return records(lang_pred=best, score=score * known)
 
 
 def fit_language_classifier(

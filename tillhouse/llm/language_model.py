@@ -41,7 +41,9 @@ class BloomLanguageModel:
         shard_bytes: the size of the pieces in which the filter is built and stored.
     """
 
-    def __init__(self, counts: NgramCounts, *, base: float = 1.3, shard_bytes: int = 1 << 18) -> None:
+    def __init__(
+        self, counts: NgramCounts, *, base: float = 1.3, shard_bytes: int = 1 << 18
+    ) -> None:
         scale = CountScale(base)
         is_token = F.col("context") == NO_CONTEXT
         discounted = F.col("count") - (~is_token).cast("int")
@@ -96,7 +98,8 @@ class BloomLanguageModel:
 
         def ask(block: pa.Table) -> pa.Table:
             keys = smoothing.keys(block["text"].combine_chunks())
-            parcels = pa.table(pack(layout.shards(keys), keys=keys)).rename_columns(["shard", "keys"])
+            parcels = pa.table(pack(layout.shards(keys), keys=keys))
+            parcels = parcels.rename_columns({"bucket": "shard"})
             return parcels.append_column("asker", pa.repeat(block["asker"][0], len(parcels)))
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -109,7 +112,8 @@ class BloomLanguageModel:
         n_bytes = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
         asker = F.pmod(F.xxhash64("document"), F.lit(1 + n_bytes // _BLOCK_BYTES))
         blocks = documents.withColumn("asker", asker).groupBy("asker")
-        answers = self.filter.answer(blocks.applyInArrow(ask, "shard long, keys binary, asker long"))
+        requests = blocks.applyInArrow(ask, "shard bigint, keys binary, asker bigint")
+        answers = self.filter.answer(requests)
         schema = documents.select("document").schema.add("score", "double")
         return blocks.cogroup(answers.groupBy("asker")).applyInArrow(score, schema)
 
@@ -121,7 +125,8 @@ class _Smoothing:
 
     def keys(self, texts: pa.Array) -> np.ndarray:
         """All keys that :meth:`scores` reads for ``texts``."""
-        *shorter, longest = (np.unique(found.hashes) for found in Tokens.of(texts).ngrams(self.order))
+        orders = Tokens.of(texts).ngrams(self.order)
+        *shorter, longest = (np.unique(ngrams.hashes) for ngrams in orders)
         flips = np.array([0, _KEPT, _FOLLOWERS], np.uint64)
         return np.concatenate([longest, *(ngrams ^ flip for ngrams in shorter for flip in flips)])
 

@@ -62,15 +62,16 @@ def remove_repeated_lines(
 
     marked = attach(documents, document_key(), cuts.rows)
     name = unused_name(marked)
-    cut = F.arrow_udf(_cut, _CUT)(F.when(F.col("removed").isNotNull(), F.col("text")), "removed")
+    affected_text = F.when(F.col("removed").isNotNull(), F.col("text"))
+    cut = F.arrow_udf(_cut, _CUT).asNondeterministic()(affected_text, "removed")
     results = {"text": F.coalesce(F.col(name)["text"], "text"), "removed": F.col(name)["removed"]}
     return marked.withColumn(name, cut).withColumns(results).drop(name)
 
 
 def _extended_matches(lines: DataFrame, long: "_LongRuns") -> DataFrame:
     """The long runs around each position whose fingerprint another position has too."""
-    positions = lines.select("document", "lines.hash", F.explode("fingerprints").alias("line"))
-    positions = positions.select("document", "line", F.col("hash")[F.col("line")].alias("print"))
+    prints = F.transform("fingerprints", lambda line: F.struct(line, F.col("lines")[line]["hash"]))
+    positions = lines.select("document", F.inline(prints).alias("line", "print"))
     shared = positions.groupBy("print").count().filter(F.col("count") > 1).select("print")
     matches = (
         lookup_join(positions, ScratchTable(shared, "prints").rows, ["print"], "inner")
@@ -81,8 +82,9 @@ def _extended_matches(lines: DataFrame, long: "_LongRuns") -> DataFrame:
     def extend(its_lines: pa.Array, matched: pa.Array) -> pa.Array:
         return _extend(its_lines, matched, long)
 
-    runs = F.arrow_udf(extend, _RUNS)("lines", "matched").alias("runs")
-    return lines.join(matches, "document").select("document", runs).select("document", F.inline("runs"))
+    runs = F.arrow_udf(extend, _RUNS).asNondeterministic()("lines", "matched").alias("runs")
+    extended = lines.join(matches, "document").select("document", runs)
+    return extended.select("document", F.inline("runs"))
 
 
 def _later_runs(runs: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def plan_mix(
     )
     sources = sized.rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = _targets(_weigh(sources, weights), budget * sized.measures["words"], max_epochs)
-    queue = with_totals_before(sized.rows, ["source"], ["draw", "document"], {"ahead": F.col("size")})
+    ahead = {"ahead": F.col("size")}
+    queue = with_totals_before(sized.rows, ["source"], ["draw", "document"], ahead)
 
     # Joining by range as well keeps a large source spread over its tasks.
     parts = queue.select("source", RANGE).distinct()
@@ -86,20 +87,22 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Repeat ``documents`` as their :func:`plan_mix` says, numbering the repeats from 0 in ``copy``.
+    """Repeat ``documents`` as their :func:`plan_mix` says, numbering them from 0 in ``copy``.
 
     Of rows that agree in id, text and source, one stands for the copies of all.
     """
-    copies = (
+    numbers = F.sequence(F.lit(0), F.sum("copies").cast("int") - 1).alias("copy")
+    copies = ScratchTable(
         plan.filter(F.col("copies") > 0)
         .groupBy(F.struct("document", "source").alias("key"))
-        .agg(F.sequence(F.lit(0), F.sum("copies").cast("int") - 1).alias("copy"))
+        .agg(numbers, F.count("*").alias("rows")),
+        "copies",
+        has_repeats=F.bool_or(F.col("rows") > 1),
     )
+    if copies.measures["has_repeats"]:
+        documents = documents.dropDuplicates(["doc_id", "text", "source"])
     key = F.struct(document_key().alias("document"), "source")
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).repartition("key")
-    taken = attach(rows.dropDuplicates(["key"]), F.col("key"), ScratchTable(copies, "copies").rows)
-    repeated = taken.select("row", F.explode("copy").alias("copy"))
-    return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return attach(documents, key, copies.rows.drop("rows")).withColumn("copy", F.explode("copy"))
 
 
 def prose_share(text: Column) -> Column:

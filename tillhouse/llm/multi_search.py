@@ -48,7 +48,8 @@ class PatternSet:
         sizes = np.searchsorted(self.bucket_keys, keys, "right") - begins
         for part in slices(sizes, _COMPARISONS_AT_ONCE):
             firsts = np.repeat(stops[part] - self.reach + 1, sizes[part])
-            yield self._confirmed(texts, firsts, self.bucket_members[ranges(begins[part], sizes[part])])
+            patterns = self.bucket_members[ranges(begins[part], sizes[part])]
+            yield self._confirmed(texts, firsts, patterns)
 
     def stops(self, texts: Words) -> np.ndarray:
         """The words at which the shift table cannot rule out that a pattern's ``reach`` ends."""

@@ -14,7 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, chain, lists, look_up, ranges, records, run_starts, scaled
+from tillhouse.llm.arrays import (
+    bounds_of,
+    chain,
+    lists,
+    look_up,
+    ranges,
+    records,
+    run_starts,
+    scaled,
+)
 from tillhouse.llm.parcels import pack, unpack
 from tillhouse.llm.tables import document_key
 from tillhouse.llm.words import Words, chunks, map_texts
@@ -88,7 +97,8 @@ class NgramCounts:
         if order < 1:
             raise ValueError("the order must be at least 1")
         n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_buckets = max(shuffle_partitions(documents.sparkSession), order * n_bytes // _BUCKET_BYTES)
+        n_tasks = shuffle_partitions(documents.sparkSession)
+        n_buckets = max(n_tasks, order * n_bytes // _BUCKET_BYTES)
         send = partial(_send_counts, order=order, n_buckets=n_buckets)
         is_token = F.col("context") == NO_CONTEXT
         table = ScratchTable(
@@ -104,7 +114,9 @@ class NgramCounts:
         self.n_tokens, self.n_distinct = table.measures["n_tokens"], table.measures["n_distinct"]
 
 
-def unigram_scores(documents: DataFrame, counts: NgramCounts, *, head_size: int = 500_000) -> DataFrame:
+def unigram_scores(
+    documents: DataFrame, counts: NgramCounts, *, head_size: int = 500_000
+) -> DataFrame:
     """Score ``documents`` (doc_id, text) by exact token counts, each raised by ``PSEUDO_COUNT``.
 
     The counts of at most ``head_size`` frequent tokens go to every task. The other tokens, which

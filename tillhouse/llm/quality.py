@@ -90,7 +90,7 @@ def _site_posteriors(evidence: DataFrame) -> DataFrame:
     host_strength, share = corpus.agg(_strength(), (F.sum("clean") + 1) / (F.sum("n") + 2)).first()
     path_strength = hosts.measures["strength"]
 
-    totals = hosts.rows.select("host", F.col("n").alias("host_n"), F.col("clean").alias("host_clean"))
+    totals = hosts.rows.select("host", "n", "clean").toDF("host", "host_n", "host_clean")
     host_share = (F.col("host_clean") - F.col("clean") + host_strength * F.lit(share)) / (
         F.col("host_n") - F.col("n") + host_strength
     )
@@ -114,14 +114,10 @@ def _pooled() -> list[Column]:
     share = F.try_divide(clean, n)
     variance = share * (1 - share)
     between = F.sum(F.try_divide(F.col("clean") ** 2, "n")) - clean * share
-    return [
-        n.alias("n"),
-        clean.alias("clean"),
-        (between - (F.count_if(F.col("n") > 0) - 1) * variance).alias("excess"),
-        (
-            variance * (n - F.try_divide(F.sum(F.col("n") ** 2), n) - F.count_if(F.col("n") > 0) + 1)
-        ).alias("scale"),
-    ]
+    freedom = F.count_if(F.col("n") > 0) - 1
+    excess = between - freedom * variance
+    scale = variance * (n - F.try_divide(F.sum(F.col("n") ** 2), n) - freedom)
+    return [n.alias("n"), clean.alias("clean"), excess.alias("excess"), scale.alias("scale")]
 
 
 def _strength() -> Column:

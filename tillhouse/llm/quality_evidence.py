@@ -56,7 +56,7 @@ class TextClassifier:
     clean_share: float
 
     def evidence(self) -> Column:
-        """From ``text``: the ``log_odds`` that it is clean, and whether, if not, it ``is_toxic``."""
+        """From ``text``: the ``log_odds`` that it is clean, and if not whether it ``is_toxic``."""
         return map_texts(self._evidence, "log_odds double, is_toxic boolean")
 
     def _evidence(self, texts: pa.Array) -> pa.StructArray:
@@ -222,6 +222,7 @@ def _repeats(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
 def _character_shares(texts: pa.Array) -> np.ndarray:
     """A row for each kind of character, with its share of each text's bytes."""
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    tallies = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in encoded])
+    codes = (np.frombuffer(text, np.uint8) for text in encoded)
+    tallies = np.array([np.bincount(its_codes, minlength=256) for its_codes in codes])
     totals = [tallies[:, list(kind.encode())].sum(axis=1) for kind in _CHARACTER_KINDS]
     return totals / np.maximum(tallies.sum(axis=1), 1)

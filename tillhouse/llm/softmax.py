@@ -132,7 +132,8 @@ def bounded_sample(labelled: DataFrame, n_labels: int, per_label: int) -> DataFr
     """
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(1 + F.abs(F.col("draw").cast("double"))))
     sizes = np.zeros((n_labels, 64 * _BANDS_PER_DOUBLING), np.int64)
-    for label, its_band, size in labelled.groupBy("label", band).agg(F.count_distinct("draw")).collect():
+    counted = labelled.groupBy("label", band).agg(F.count_distinct("draw"))
+    for label, its_band, size in counted.collect():
         sizes[label, its_band] = size
     n_bands = (sizes.cumsum(axis=1) <= per_label).sum(axis=1)
     return labelled.filter(band < F.get(F.lit(n_bands.tolist()), "label"))

@@ -87,7 +87,8 @@ def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     def up_to(choices: list[int], most: Column) -> Column:
         return F.explode(F.filter(F.lit(choices).cast("array<int>"), lambda n: n <= most))
 
-    shapes = urls.withColumn("depth", up_to(depths, labels)).withColumn("end", up_to(lengths, length))
+    shapes = urls.withColumn("depth", up_to(depths, labels))
+    shapes = shapes.withColumn("end", up_to(lengths, length))
     suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("depth"))
     return _with_digest(shapes, F.concat(suffix, F.left("path", "end")))
 
