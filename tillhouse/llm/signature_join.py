@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import chain, lists, run_starts, scaled
+from tillhouse.llm.arrays import chain, run_starts, scaled
 from tillhouse.llm.parcels import pack, unpack
 from tillhouse.llm.shingles import ShingleSets
 from tillhouse.llm.words import chunks
@@ -32,10 +32,10 @@ def shared_signatures(documents: DataFrame, n_shingles: int, width: int, percent
         documents.select("text")
         .mapInArrow(send, "bucket bigint, signatures binary, holders binary, shared binary")
         .groupBy("bucket")
-        .applyInArrow(_sift, "holder bigint, signatures array<bigint>")
+        .applyInArrow(_sift, "holder bigint, signature bigint")
         .repartition("holder")
         .groupBy("holder")
-        .agg(F.array_distinct(F.flatten(F.collect_list("signatures"))).alias("signatures"))
+        .agg(F.collect_set("signature").alias("signatures"))
     )
 
 
@@ -86,7 +86,7 @@ def _send(
 
 
 def _sift(parcels: pa.Table) -> pa.Table:
-    """The signatures of one bucket that have several holders, listed by holder."""
+    """The signatures of one bucket that have several holders, with each holder."""
     signatures = unpack(parcels, "signatures", np.int64)
     order = np.argsort(signatures)
     signatures, holders = signatures[order], unpack(parcels, "holders", np.int64)[order]
@@ -94,10 +94,4 @@ def _sift(parcels: pa.Table) -> pa.Table:
     shared[1:] |= (signatures[1:] == signatures[:-1]) & (holders[1:] != holders[:-1])
     starts = run_starts(signatures)
     shared = np.repeat(np.logical_or.reduceat(shared, starts), np.diff(starts, append=len(order)))
-
-    signatures, holders = signatures[shared], holders[shared]
-    order = np.argsort(holders, kind="stable")
-    distinct = order[run_starts(holders[order], signatures[order])]
-    starts = run_starts(holders[distinct])
-    listed = lists(np.append(starts, len(distinct)), signatures[distinct])
-    return pa.table({"holder": holders[distinct[starts]], "signatures": listed})
+    return pa.table({"holder": holders[shared], "signature": signatures[shared]})
