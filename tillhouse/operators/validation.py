@@ -6,18 +6,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import SALT, flag_matches, with_salt
+from tillhouse.operators.joins import SALT, lookup_join, salted_join, with_salt
 from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.runtime.sizes import fits_broadcast
 
 FAILED_RULES = "failed_rules"
 
 
-def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def flag_orphans(
+    rows: DataFrame, parents: Mapping[str, DataFrame], **hot: DataFrame | None
+) -> DataFrame:
     """Add ``<link>_unknown`` for each link column: whether it is null or none of its ``parents``.
 
     Each table of parents has one column. Where there are too many to broadcast, the distinct links
     are checked instead, all in one pass. Few fail as a rule, and then ``rows`` is not shuffled.
+    Pass a link's ``hot`` keys by its name if they are known, so that it need not be sampled again.
     """
     large = [link for link, keys in parents.items() if not fits_broadcast(keys)]
     if large:
@@ -26,12 +29,14 @@ def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
         missing = links.join(reduce(DataFrame.union, known), links.columns, "anti")
         unknown = ScratchTable(missing, "orphans").rows
     for link, keys in parents.items():
-        flag = f"{link}_unknown"
-        if link in large:
-            orphans = unknown.filter(F.col("link") == link).select(F.col("value").alias(link))
-            rows = flag_matches(rows, orphans, [link], flag, null_safe=True)
+        flag, lists_orphans = f"{link}_unknown", link in large
+        listed = unknown.filter(F.col("link") == link).select("value") if lists_orphans else keys
+        listed = listed.toDF(link).distinct().withColumn(flag, F.lit(lists_orphans))
+        if link in hot and not fits_broadcast(listed):
+            rows = salted_join(rows, listed, [link], "left", hot[link], null_safe=lists_orphans)
         else:
-            rows = flag_matches(rows, keys.toDF(link), [link], flag).withColumn(flag, ~F.col(flag))
+            rows = lookup_join(rows, listed, [link], null_safe=lists_orphans)
+        rows = rows.fillna({flag: not lists_orphans})
     return rows
 
 

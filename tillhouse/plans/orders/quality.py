@@ -60,8 +60,10 @@ def _check_lines(spark: SparkSession, data_dir: str, failures_path: str) -> Data
         "line_ships_early": F.col("l_shipdate") < F.col("o_orderdate"),
     }
     line_key = ["l_orderkey", "l_linenumber"]
-    hot_orders, hot_lines = hot_keys_each(lines, [["l_orderkey"], line_key])
-    linked = flag_orphans(lines, {"l_suppkey": suppliers, "l_partkey": parts})
+    parents = {"l_suppkey": suppliers, "l_partkey": parts}
+    keys = [["l_orderkey"], line_key, *([link] for link in parents)]
+    hot_orders, hot_lines, *hot_links = hot_keys_each(lines, keys)
+    linked = flag_orphans(lines, parents, **dict(zip(parents, hot_links)))
     linked = salted_join(linked, orders, ["l_orderkey"], "left", hot_orders)
     linked = flag_repeated(linked, line_key, "is_repeated", hot_lines)
     return _check(lines, linked, rules, failures_path)
