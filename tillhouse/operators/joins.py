@@ -55,9 +55,7 @@ def salted_join(
     """Spread the facts of each ``hot`` key over tasks and copy its lookup rows to all of them."""
     if hot is None:
         return join_on(facts, lookup, key, how, null_safe=null_safe)
-    every_salt = F.explode(F.coalesce(F.sequence(F.lit(1), SPLITS), F.array(F.lit(0))))
-    copies = _with_splits(lookup, key, hot).withColumn(SALT, every_salt).drop(SPLITS)
-    salted = with_salt(facts, key, hot)
+    salted, copies = with_salt(facts, key, hot), with_every_salt(lookup, key, hot)
     return join_on(salted, copies, [*key, SALT], how, null_safe=null_safe).drop(SALT)
 
 
@@ -69,6 +67,12 @@ def with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
     return _with_splits(rows, key, hot).withColumn(SALT, F.zeroifnull(salt)).drop(SPLITS)
 
 
+def with_every_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Copy each row once for every ``SALT`` that :func:`with_salt` can give to its key."""
+    every_salt = F.explode(F.coalesce(F.sequence(F.lit(1), SPLITS), F.array(F.lit(0))))
+    return _with_splits(rows, key, hot).withColumn(SALT, every_salt).drop(SPLITS)
+
+
 def flag_matches(
     rows: DataFrame, others: DataFrame, key: Sequence[str], flag: str, *, null_safe: bool = False
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join, salted_join
+from tillhouse.operators.joins import SALT, lookup_join, with_every_salt, with_salt
 from tillhouse.operators.skew import hot_keys
 from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.runtime.sizes import fits_broadcast
@@ -92,18 +92,27 @@ def _joining(links: DataFrame, broadcast_scores: bool) -> Iterator[_Join]:
     """Prepare ``links`` once and yield a function that joins scores to the links they feed.
 
     If scores can be broadcast, the links are kept grouped by target and a step shuffles nothing.
+    Otherwise they are kept sorted by source, with hubs salted, and only scores and sums move.
     """
     spark, stored = links.sparkSession, ScratchTable(links, "links")
+    tasks = min(shuffle_partitions(spark), math.ceil(stored.count / min_block_rows(spark)))
+    hubs = None if broadcast_scores else hot_keys(stored.rows, ["node"])
+    key = ["node"] if hubs is None else ["node", SALT]
     if broadcast_scores:
-        tasks = min(shuffle_partitions(spark), math.ceil(stored.count / min_block_rows(spark)))
-        by_target = stored.rows.repartition(tasks, "target").persist()
-        try:
-            yield lambda scores: by_target.join(F.broadcast(scores), "node")
-        finally:
-            by_target.unpersist()
+        arranged = stored.rows.repartition(tasks, "target")
     else:
-        hubs = hot_keys(stored.rows, ["node"])
-        yield lambda scores: salted_join(stored.rows, scores, ["node"], "inner", hubs)
+        salted = stored.rows if hubs is None else with_salt(stored.rows, ["node"], hubs)
+        arranged = salted.repartition(tasks, *key).sortWithinPartitions(key)
+
+    def join(scores: DataFrame) -> DataFrame:
+        scores = scores if hubs is None else with_every_salt(scores, ["node"], hubs)
+        return arranged.join(F.broadcast(scores) if broadcast_scores else scores, key)
+
+    arranged.persist()
+    try:
+        yield join
+    finally:
+        arranged.unpersist()
     stored.discard()
 
 

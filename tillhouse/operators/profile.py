@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 
 from tillhouse.functions.clock import epoch_micros
 
+_DIGEST_LENGTH = 64
+
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, rows of the commonest value and longest text.
@@ -21,7 +23,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     is_null = F.col("number").isNull() & F.col("text").isNull()
     is_text = [isinstance(field.dataType, T.StringType) for field in table.schema]
-    longest = F.when(F.get(F.lit(is_text), "position"), F.max(F.length("text")))
+    longest = F.when(F.get(F.lit(is_text), "position"), F.max("number").cast("int"))
     return (
         counts.unionByName(every_column, allowMissingColumns=True)
         .groupBy("position")
@@ -38,7 +40,10 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 
 def _cell(position: int, field: T.StructField) -> Column:
-    """A value as a number where that is lossless, which is cheaper to group, and else as text."""
+    """A value as a number where that is lossless, which is cheaper to group, and else as text.
+
+    A string comes with its length as the number, and a long one is represented by its SHA-256.
+    """
     value = F.col(f"`{field.name}`")
     number = text = F.lit(None)
     if isinstance(field.dataType, T.IntegralType):
@@ -47,6 +52,9 @@ def _cell(position: int, field: T.StructField) -> Column:
         number = epoch_micros(value)
     elif isinstance(field.dataType, T.TimestampType):
         number = F.unix_micros(value)
+    elif isinstance(field.dataType, T.StringType):
+        number = F.length(value)
+        text = F.when(number > _DIGEST_LENGTH, F.sha2(value, 256)).otherwise(value)
     else:
         text = value
     return F.struct(

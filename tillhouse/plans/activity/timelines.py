@@ -1,11 +1,11 @@
 """Jobs that walk along the events of each account or device in the order they happened."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import micros_between
+from tillhouse.functions.clock import hour_start, micros_between
 from tillhouse.functions.events import SESSION_GAP, event_kind, is_on_timeline, session_measures
-from tillhouse.functions.money import MONEY
+from tillhouse.functions.money import MONEY, total_amount
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.ordered import KeyOrder
 from tillhouse.sources.tables import read_table
@@ -85,15 +85,27 @@ def restated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A session ends after more than 30 idle minutes. The columns are those of the streamed
     sessions, which this result can replace once late events have come in.
+
+    The events of one half hour on the clock always share a session and are summed up first. The
+    calendar then bounds what is left of even the busiest account.
     """
-    events = _timeline_events(spark, data_dir)
-    history = KeyOrder(events, ["account_id"], ["event_ts", "event_id"])
-    paused = history.scan(events.distinct(), previous={"previous_ts": F.col("event_ts")})
-    starts_session = F.col("event_ts") > F.col("previous_ts") + F.expr(f"INTERVAL {SESSION_GAP}")
+    half_hour = hour_start(F.col("event_ts")), F.minute("event_ts") >= 30
+    in_order = Window.partitionBy("account_id").orderBy("first_ts")
+    deadline = F.lag("last_ts").over(in_order) + F.expr(f"INTERVAL {SESSION_GAP}")
     return (
-        history.scan(paused, totals={"session": starts_session.cast("bigint")})
-        .groupBy("account_id", "session")
+        _timeline_events(spark, data_dir)
+        .distinct()
+        .groupBy("account_id", *half_hour)
         .agg(*session_measures())
+        .withColumn("starts_session", F.col("first_ts") > deadline)
+        .withColumn("session", F.count_if("starts_session").over(in_order))
+        .groupBy("account_id", "session")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("event_count").alias("event_count"),
+            total_amount("amount_total").alias("amount_total"),
+        )
         .drop("session")
     )
 
