@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.events import received_date
 from tillhouse.runtime import files
+from tillhouse.runtime.scratch import new_folder
 from tillhouse.session import side_by_side
 from tillhouse.sources.dated import DatedTable
 from tillhouse.sources.layout import files_in_row_order, read_folders
@@ -71,10 +72,10 @@ class CompactingEventTable:
         rows = self._small.read(dates).drop("received_date")
         before, name = _fingerprint(rows), f"data/{month}-{uuid4().hex}"
         folder, tasks = f"{self._folder}/{name}", math.ceil(before.rows / max_file_rows)
-        # The row number lets a flood of copies be spread over files.
-        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-        ordered = numbered.repartitionByRange(tasks, *_ORDER, "_row").sortWithinPartitions(*_ORDER)
-        ordered.drop("_row").write.option("maxRecordsPerFile", max_file_rows).parquet(folder)
+        # The input partition lets a flood of copies be spread over tasks.
+        tagged = rows.withColumn("_origin", F.spark_partition_id())
+        ordered = tagged.repartitionByRange(tasks, *_ORDER, "_origin").sortWithinPartitions(*_ORDER)
+        ordered.drop("_origin").write.option("maxRecordsPerFile", max_file_rows).parquet(folder)
         for number, part in enumerate(files_in_row_order(self._spark, folder), 1):
             files.publish(self._spark, part, f"{folder}/{number:06}.parquet")
         if _fingerprint(read_folders(self._spark, [folder], _EVENTS)) != before:

@@ -75,9 +75,9 @@ class EventFeed:
             raise FeedClosedError(f"{self.folder} is closed")
         if name == _END or name.startswith(("_", ".")):
             raise ValueError(f"a delivery cannot be named {name}")
-        # The row number lets a flood that arrived in one instant be spread over tasks.
-        numbered = events.withColumn("_row", F.monotonically_increasing_id())
-        ordered = numbered.repartitionByRange("received_ts", "_row").drop("_row")
+        # The input partition lets a flood that arrived in one instant be spread over tasks.
+        tagged = events.withColumn("_origin", F.spark_partition_id())
+        ordered = tagged.repartitionByRange("received_ts", "_origin").drop("_origin")
         self._publish(ordered.sortWithinPartitions("received_ts"), name)
 
     def close(self) -> None:
