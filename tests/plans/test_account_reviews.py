@@ -83,15 +83,17 @@ def test_risk_signals_have_no_hindsight(spark, tmp_path):
         purchase(5, now - timedelta(days=28) - TICK),
         purchase(6, now - TICK, device_id=4, received_ts=now),
         purchase(7, now, device_id=5, received_ts=now - TICK),
+        event(8, at(), account_id=2, received_ts=at(days=29)),
     ]
     orders = [checkout(n, time, account_id=1) for n, time in enumerate([at(), now, now])]
-    orders.append(checkout(3, now))
+    orders += [checkout(3, now), checkout(4, now, account_id=2)]
     data_dir = write_tables(tmp_path, activity_log=events * 2, checkouts=orders)
     for _ in range(2):
         assert rows_of(checkout_risk_signals(spark, data_dir, str(tmp_path / "out"))) == [
             (0, 1, 0, 0, 0, 0, None),
             *[(n, 1, 1, 2, 5, 1, 86_400_000_000) for n in (1, 2)],
             (3, None, 0, 0, 0, 0, None),
+            (4, 2, 0, 0, 0, 0, 30 * 86_400_000_000),
         ]
 
 

@@ -36,7 +36,10 @@ def checkout_risk_signals(
         "checkout_id", "account_id", epoch_micros(F.col("placed_ts")).alias("time")
     )
     events = _known_events(read_table(spark, data_dir, "activity_log"))
+    # An event that comes too late for the shortest window can still be the latest one known.
+    overdue = events.rows.filter(F.col("known") >= F.col("happened") + _DAY_MICROS)
     changes = [
+        overdue.withColumn("time", F.col("known")),
         _while_in_window(events.rows, 1, events_24h=F.lit(1)),
         _while_in_window(events.rows.dropna(subset="spend"), 28, spend_28d=F.col("spend")),
         _device_changes(events.rows),
