@@ -6,13 +6,14 @@ seeds come from the ids, and the normal equations of a hot id, which are sums, a
 parts. Factors lie on a binary grid, so those sums are exact and their order does not matter.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import SALT, salted_join, with_salt
@@ -26,6 +27,8 @@ ship_with_tasks(__name__)
 _GRID = 2.0**-14
 _ROWS_AT_ONCE = 4096
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def factorise(
     pairs: DataFrame, *, rank: int, penalty: float, confidence: float, sweeps: int
@@ -33,7 +36,7 @@ def factorise(
     """The ``id`` and ``features`` of the users and of the items in ``pairs``.
 
     Args:
-        pairs: a stored table of distinct ``user`` and ``item``, which is not empty.
+        pairs: a stored table of distinct ``user`` and ``item``, not empty and without nulls.
         rank: the number of features.
         penalty: the weight of the squared features, for each pair that an id is in.
         confidence: how much more a listed pair counts than a missing one.
@@ -43,23 +46,22 @@ def factorise(
     hot = dict(zip(("user", "item"), hot_keys_each(pairs, [["user"], ["item"]])))
     seed = F.transform(F.lit(list(range(rank))), lambda n: F.xxhash64("id", n) % 2**12 * _GRID)
     seeded = pairs.select(F.col("item").alias("id")).distinct().withColumn("features", seed)
-    gram = _gram(rank)
-    sides = {"user": [], "item": [ScratchTable(seeded, "factors", gram=gram)]}
+    seeded = seeded.withColumn("sums", F.lit(None).cast("array<double>"))
+    sides = {"user": [], "item": [_store(seeded, iter)]}
 
     for side, other in [("user", "item"), ("item", "user")] * sweeps + [("user", "item")]:
-        known = _factors(sides[other])
-        known_gram = sum(np.array(table.measures["gram"]) for table in sides[other])
-        solver = _Solver(known_gram, penalty, confidence)
+        known = _factors(sides[other]).toDF(other, "features")
+        gram = np.sum([part for table in sides[other] for part in table.measures["grams"]], axis=0)
+        solver = _Solver(gram, penalty, confidence)
         salted = None if fits_broadcast(known) else hot[other]
-        terms = salted_join(pairs, known.toDF(other, "features"), [other], "inner", salted)
-        terms = terms.withColumn(SALT, F.lit(0))
+        terms = salted_join(pairs, known, [other], "inner", salted).withColumn(SALT, F.lit(0))
         if hot[side] is not None:
             terms = with_salt(terms, [side], hot[side])
-        terms = terms.select(F.col(side).alias("id"), F.col(SALT).alias("part"), "features")
-        tables = [ScratchTable(_solved(terms, solver), "factors", gram=gram)]
+        terms = terms.select(side, SALT, "features").toDF("id", "part", "features")
+        tables = [_store(_by_id(terms), solver.run)]
         if hot[side] is not None:
             parts = tables[0].rows.select("id", F.lit(0).alias("part"), "sums").dropna()
-            tables.append(ScratchTable(_solved(parts, solver), "factors", gram=gram))
+            tables.append(_store(_by_id(parts), solver.run))
         for table in sides[side]:
             table.discard()
         sides[side] = tables
@@ -67,20 +69,32 @@ def factorise(
 
 
 def _factors(tables: list[ScratchTable]) -> DataFrame:
-    rows = tables[0].rows if len(tables) == 1 else tables[0].rows.union(tables[1].rows)
-    return rows.select("id", "features").dropna()
+    return reduce(DataFrame.union, (table.rows for table in tables)).drop("sums").dropna()
+
+
+def _by_id(terms: DataFrame) -> DataFrame:
+    return terms.repartition("id", "part").sortWithinPartitions("id")
 
 
-def _gram(rank: int) -> Column:
-    """The upper triangle of the sum of each row's features times their transpose."""
-    cells = zip(*np.triu_indices(rank))
-    sums = (f"zeroifnull(sum(features[{row}] * features[{column}]))" for row, column in cells)
-    return F.expr(f"array({', '.join(sums)})")
+def _store(rows: DataFrame, solve: Callable[[_Batches], _Batches]) -> ScratchTable:
+    """Store what ``solve`` makes of ``rows``, and measure each task's share of the Gram matrix.
+
+    That is the upper triangle of the features times their transpose, sent in a row without an id.
+    """
 
+    def run(batches: _Batches) -> _Batches:
+        gram, schema = 0, None
+        for batch in solve(batches):
+            if len(features := batch["features"].drop_null()):
+                matrix = features.flatten().to_numpy().reshape(len(features), -1)
+                gram, schema = gram + np.einsum("ij,ik->jk", matrix, matrix), batch.schema
+            yield batch
+        if schema:
+            yield pa.RecordBatch.from_pylist([{"sums": gram[np.triu_indices_from(gram)]}], schema)
 
-def _solved(terms: DataFrame, solver: "_Solver") -> DataFrame:
-    schema = f"id {dict(terms.dtypes)['id']}, features array<double>, sums array<double>"
-    return terms.repartition("id", "part").sortWithinPartitions("id").mapInArrow(solver.run, schema)
+    columns = f"id {dict(rows.dtypes)['id']}, features array<double>, sums array<double>"
+    grams = F.collect_list(F.when(F.col("id").isNull(), F.col("sums")))
+    return ScratchTable(rows.mapInArrow(run, columns), "factors", grams=grams)
 
 
 @dataclass(frozen=True)
@@ -91,7 +105,7 @@ class _Solver:
     penalty: float
     confidence: float
 
-    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(self, batches: _Batches) -> _Batches:
         """Give each of the sorted ids its ``features``, or ``sums`` if its ``part`` is not 0."""
         open_key = open_sums = None
         for batch in batches:
