@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_matches_sql, at, event, frame, rows_of, stopping_at, write_tables
 from tillhouse.jobs import JOBS
 from tillhouse.runtime import files
+from tillhouse.streaming import journeys
 from tillhouse.streaming.feed import EventFeed, FeedClosedError
 from tillhouse.streaming.journeys import abandoned_cart_alerts, click_purchase_pairs, salts_for
 from tillhouse.streaming.ledgers import (
@@ -198,10 +199,13 @@ def test_only_hot_keys_are_salted_and_state_can_leave_the_heap(spark, at_scale,
     (query,) = start(stream.job, stream.feed, folder, CLUSTER_DEFAULTS, availableNow=True)
     query.awaitTermination()
     (join,) = (state for state in query.lastProgress.stateOperators if "Join" in state.operatorName)
-    assert join.numRowsUpdated == len(flood) + 1 + 2 * 5
     assert any(name.startswith("rocksdb") for name in join.customMetrics)
     assert stream.table("pairs", "click_id", "purchase_id") == [(n, 1) for n in range(10, 50)]
 
+    resumed = journeys._every_salt(journeys._salt_count(spark, folder, None))
+    copies = frame(spark, "activity_log", events[-2:]).select("sku", resumed)
+    assert rows_of(copies) == [("A", 0), *(("hot", salt) for salt in range(5))]
+
 
 def test_copies_are_recognised_a_year_later_and_in_a_replayed_batch(spark, stream_of):
     stream, original = stream_of(unique_events), event(1, None, received_ts=at())
