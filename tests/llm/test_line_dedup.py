@@ -9,8 +9,8 @@ from tests.support import rows_of
 from tillhouse.llm.line_dedup import remove_repeated_lines
 
 
-def brute_force(rows, min_lines, min_words):
-    """The words of each line that stays."""
+def deleted_lines(rows, min_lines, min_words):
+    """Each document's lines, as their words, and the numbers of those that go."""
     seen = set()
     for doc_id, text in sorted(rows):
         lines = [words for line in text.split("\n") if (words := tuple(spaced_words(line)))]
@@ -21,9 +21,29 @@ def brute_force(rows, min_lines, min_words):
                 if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_words):
                     deleted.update(range(first, end))
                 seen.add(run)
+        yield doc_id, lines, deleted
+
+
+def brute_force(rows, min_lines, min_words):
+    """The words of each line that stays."""
+    for doc_id, lines, deleted in deleted_lines(rows, min_lines, min_words):
         yield doc_id, [list(line) for number, line in enumerate(lines) if number not in deleted]
 
 
+def brute_force_with_passages(rows, min_lines, min_words):
+    """The words that stay."""
+    seen = set()
+    for doc_id, lines, deleted in deleted_lines(rows, min_lines, min_words):
+        words = [None if n in deleted else word for n, line in enumerate(lines) for word in line]
+        repeated = set()
+        for first in range(len(words) - min_words + 1):
+            window = tuple(words[first : first + min_words])
+            if all(window) and window in seen:
+                repeated.update(range(first, first + min_words))
+            seen.add(window)
+        yield doc_id, [word for n, word in enumerate(words) if word and n not in repeated]
+
+
 def texts_after(spark, rows, **options):
     cut = remove_repeated_lines(table(spark, "documents", rows), **options)
     return rows_of(cut.select("doc_id", "text"))
@@ -59,16 +79,35 @@ def test_a_run_is_extended_both_ways_and_the_rest_stays_as_it_was(spark):
     ]
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("passages", [False, True])
+def test_odd_rows(spark, passages):
     passage, echo = prose(1, 51), "\n".join(["again"] * 20_000)
     rows = [(None, passage), (1, passage), (2, None), (3, ""), (4, "\n \n"), (5, echo)]
     rows += [(6, "a\nb\nc")] * 2 + [(7, "x\na\nb\nc")] * 2
     kept = [(None, passage), (1, ""), *rows[2:5], (5, "again"), *rows[6:8], (7, "x"), (7, "x")]
-    assert texts_after(spark, rows) == kept
+    assert texts_after(spark, rows, passages=passages) == kept
+
+
+@pytest.mark.parametrize("min_words", [2, 50])
+def test_passages_match_brute_force(spark, at_scale, min_words):
+    chance, book = random.Random(min_words), prose(0, 400).split()
+
+    def piece():
+        first = chance.randrange(len(book))
+        quotation = " ".join(book[first : first + chance.choice([5, 49, 50, 51, 90])])
+        content = chance.choice([quotation, prose(chance.random(), 7), "a\nb\nc\nd", "la " * 30])
+        return content + chance.choice([" ", " ", "\t ", "\n"])
+
+    rows = [(n, "".join(piece() for _ in range(chance.randrange(9)))) for n in range(200)]
+    cut = texts_after(spark, rows, min_words=min_words, passages=True)
+    kept = [(doc_id, spaced_words(text)) for doc_id, text in cut]
+    assert kept == list(brute_force_with_passages(rows, 3, min_words))
 
 
-def test_sentences_reveal_a_passage_inside_a_paragraph(spark):
-    passage = " ".join(prose(n, 9) + "." for n in range(6))
-    rows = [(1, f"First one. {passage} The end."), (2, f"Second one. {passage} Goodbye.")]
+def test_a_passage_goes_from_inside_a_paragraph_but_a_near_copy_can_stay_whole(spark):
+    passage, before, after = prose(0, 51), prose(1, 20), prose(2, 20)
+    rows = [(1, f"First {passage} end"), (2, f"{before} {passage} {after}"), (3, f"{passage} too")]
+    rows += [(4, after + " " + passage.replace(" ", "\n", 9))]
     assert texts_after(spark, rows) == rows
-    assert texts_after(spark, rows, sentences=True, min_lines=10)[1] == (2, "Second one. Goodbye.")
+    kept = [rows[0], (2, f"{before} {after}"), rows[2], (4, after)]
+    assert texts_after(spark, rows, passages=True, max_passage_share=0.8) == kept

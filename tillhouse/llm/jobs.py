@@ -50,7 +50,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of 3 lines or 50 words that occurred earlier."""
-    return remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_lines(documents, passages=True)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,13 @@ that match are extended both ways.
 A fingerprint may have millions of positions, so they are not extended in pairs. Each is grown to
 the left and right into the runs around it, and positions go on matching for as long as they fall
 into the same group of equal runs. Overlapping runs are then chained into the longest ones.
+
+On request the same steps then go on inside the lines that stay; see :mod:`tillhouse.llm.passages`.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +22,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, chain, lists, ranges, records
-from tillhouse.llm.tables import attach, document_key, unused_name
+from tillhouse.llm.passages import Passages, outside_cuts
+from tillhouse.llm.tables import attach, document_key, select_documents, unused_name
 from tillhouse.llm.words import Words, map_texts
 from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime.scratch import ScratchTable
 
-_LINES = "lines array<struct<hash:bigint,words:int,start:int,end:int>>, fingerprints array<int>"
+_PHRASES = "array<struct<hash:bigint,start:int>>"
+_LINES = (
+    "lines array<struct<hash:bigint,words:int,start:int,end:int>>, fingerprints array<int>, "
+    f"phrases {_PHRASES}"
+)
 _RUNS = "array<struct<hash:bigint,start:int,end:int>>"
 _CUT = "text string, removed array<struct<start:int,end:int,first_seen_in:bigint>>"
-_SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 
 def remove_repeated_lines(
-    documents: DataFrame, *, min_lines: int = 3, min_words: int = 50, sentences: bool = False
+    documents: DataFrame,
+    *,
+    min_lines: int = 3,
+    min_words: int = 50,
+    passages: bool = False,
+    max_passage_share: float = 1.0,
 ) -> DataFrame:
     """Delete from ``documents`` (doc_id, text) every line of a long run that occurred earlier.
 
     A run is long if it has ``min_lines`` lines or ``min_words`` words. Earlier means in a document
     with a smaller id, or further up in the same one, so the first occurrence of each line stays.
     Lines are equal if their words are. Blank lines are skipped, and go with the line before them.
-    With ``sentences``, each sentence counts as a line, which also finds passages that were pasted
-    into the middle of paragraphs.
+
+    With ``passages``, any run of ``min_words`` words that occurred earlier goes too, with a space
+    after it, wherever it begins and ends. Both occurrences must be clear of deleted lines. A text
+    keeps its passages if they exceed ``max_passage_share`` of its bytes, which can be used to leave
+    near copies whole for a later step instead of cutting them down to their edits.
 
     Returns:
         ``documents`` with ``text`` shortened and ``removed`` added or replaced: the ``start`` and
@@ -52,18 +67,30 @@ def remove_repeated_lines(
     if min(min_lines, min_words) < 1:
         raise ValueError("min_lines and min_words must be positive")
     long = _LongRuns(min_lines, min_words)
-    winnowed = map_texts(partial(_winnow, long=long, sentences=sentences), _LINES).alias("found")
+    search = Passages(min_words) if passages else None
+    winnowed = map_texts(partial(_winnow, long=long, search=search), _LINES).alias("found")
     lines = ScratchTable(
         documents.select(document_key().alias("document"), winnowed).select("document", "found.*"),
         "lines",
     )
-    runs = lines.replaced_by(_extended_matches(lines.rows, long))
+    runs = ScratchTable(_extended_matches(lines.rows, long), "runs")
     cuts = runs.replaced_by(_later_runs(runs.rows))
+    if search:
+        windows = ScratchTable(_extended_phrases(documents, lines.rows, cuts.rows, search), "runs")
+        later = windows.replaced_by(_later_runs(windows.rows)).rows.toDF("document", "passages")
+        found = cuts.rows.join(later, "document", "full")
+    else:
+        found = cuts.rows.withColumn("passages", F.slice("runs", 1, 0))
+    cuts = cuts.replaced_by(found.select("document", F.struct("runs", "passages").alias("removed")))
+    lines.discard()
+
+    def delete(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        return _cut(texts, *removed.flatten(), max_passage_share)
 
     marked = attach(documents, document_key(), cuts.rows)
     name = unused_name(marked)
     affected_text = F.when(F.col("removed").isNotNull(), F.col("text"))
-    cut = F.arrow_udf(_cut, _CUT).asNondeterministic()(affected_text, "removed")
+    cut = F.arrow_udf(delete, _CUT).asNondeterministic()(affected_text, "removed")
     results = {"text": F.coalesce(F.col(name)["text"], "text"), "removed": F.col(name)["removed"]}
     return marked.withColumn(name, cut).withColumns(results).drop(name)
 
@@ -71,13 +98,7 @@ def remove_repeated_lines(
 def _extended_matches(lines: DataFrame, long: "_LongRuns") -> DataFrame:
     """The long runs around each position whose fingerprint another position has too."""
     prints = F.transform("fingerprints", lambda line: F.struct(line, F.col("lines")[line]["hash"]))
-    positions = lines.select("document", F.inline(prints).alias("line", "print"))
-    shared = positions.groupBy("print").count().filter(F.col("count") > 1).select("print")
-    matches = (
-        lookup_join(positions, ScratchTable(shared, "prints").rows, ["print"], "inner")
-        .groupBy("document")
-        .agg(F.collect_set("line").alias("matched"))
-    )
+    matches = _matches(lines.select("document", F.inline(prints).alias("place", "print")))
 
     def extend(its_lines: pa.Array, matched: pa.Array) -> pa.Array:
         return _extend(its_lines, matched, long)
@@ -87,6 +108,43 @@ def _extended_matches(lines: DataFrame, long: "_LongRuns") -> DataFrame:
     return extended.select("document", F.inline("runs"))
 
 
+def _extended_phrases(
+    documents: DataFrame, lines: DataFrame, cuts: DataFrame, search: Passages
+) -> DataFrame:
+    """The windows around each phrase that is a fingerprint twice outside the deleted lines.
+
+    Copied documents are deleted lines by now, so few texts have to be read again.
+    """
+    remaining = F.arrow_udf(outside_cuts, _PHRASES).asNondeterministic()("phrases", "runs")
+    phrases = ScratchTable(
+        lines.join(cuts, "document", "left").select("document", remaining.alias("phrases")),
+        "phrases",
+    )
+    positions = phrases.rows.select("document", F.inline("phrases").alias("print", "place"))
+    matches = phrases.replaced_by(_matches(positions).join(cuts, "document", "left"))
+
+    def extend(texts: pa.Array, matched: pa.Array, its_cuts: pa.Array) -> pa.Array:
+        return search.extend(texts, matched, its_cuts)
+
+    windows = F.arrow_udf(extend, _RUNS).asNondeterministic()("text", "matched", "runs")
+    return (
+        select_documents(documents.select("doc_id", "text"), matches, "semi")
+        .join(matches.rows.hint("shuffle_hash"), document_key() == F.col("document"))
+        .select("document", windows.alias("windows"))
+        .select("document", F.inline("windows"))
+    )
+
+
+def _matches(positions: DataFrame) -> DataFrame:
+    """For each ``document``, each ``place`` whose ``print`` another position has too."""
+    shared = positions.groupBy("print").count().filter(F.col("count") > 1).select("print")
+    return (
+        lookup_join(positions, ScratchTable(shared, "prints").rows, ["print"], "inner")
+        .groupBy("document")
+        .agg(F.collect_set("place").alias("matched"))
+    )
+
+
 def _later_runs(runs: DataFrame) -> DataFrame:
     """For each document, its runs that have an earlier occurrence, in order."""
     place = F.struct("document", "start")
@@ -101,7 +159,7 @@ def _later_runs(runs: DataFrame) -> DataFrame:
         lookup_join(runs, ScratchTable(firsts, "firsts").rows, ["hash"], "inner")
         .filter(place != F.col("first"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set(run)).alias("removed"))
+        .agg(F.sort_array(F.collect_set(run)).alias("runs"))
     )
 
 
@@ -124,17 +182,14 @@ class _LongRuns:
         return len(words) - self.to_the_right(words[::-1], len(words) - bounds[::-1])[::-1]
 
 
-def _winnow(texts: pa.Array, long: _LongRuns, sentences: bool) -> pa.StructArray:
-    """Each text's lines that have words, and which of them are fingerprints."""
+def _winnow(texts: pa.Array, long: _LongRuns, search: Passages | None) -> pa.StructArray:
+    """Each text's lines that have words, and which lines and phrases are fingerprints."""
     words = Words.of(texts, lower=False)
-    data = np.frombuffer(words.data, np.uint8)
-    is_break = data == ord("\n")
-    if sentences:
-        is_break[1:] |= (data[1:] == ord(" ")) & np.isin(data[:-1], _SENTENCE_ENDS)
-    starts = np.flatnonzero(is_break) + 1
+    data, word_hashes = np.frombuffer(words.data, np.uint8), words.hashes()
+    starts = np.flatnonzero(data == ord("\n")) + 1
     sizes = np.diff(np.searchsorted(words.starts, starts))
     starts, sizes = starts[:-1][sizes > 0], sizes[sizes > 0]
-    hashes = np.add.reduceat(chain(words.hashes(), ranges(0, sizes)), bounds_of(sizes)[:-1])
+    hashes = np.add.reduceat(chain(word_hashes, ranges(0, sizes)), bounds_of(sizes)[:-1])
     bounds = np.searchsorted(starts, words.text_starts)
 
     firsts, ends = long.to_the_right(sizes, bounds)
@@ -157,7 +212,9 @@ def _winnow(texts: pa.Array, long: _LongRuns, sentences: bool) -> pa.StructArray
     )
     numbers = (chosen - per_line(bounds[:-1])[chosen]).astype(np.int32)
     return records(
-        lines=lists(bounds, lines), fingerprints=lists(np.searchsorted(chosen, bounds), numbers)
+        lines=lists(bounds, lines),
+        fingerprints=lists(np.searchsorted(chosen, bounds), numbers),
+        phrases=search.fingerprints(words, word_hashes) if search else pa.nulls(len(texts)),
     )
 
 
@@ -178,21 +235,31 @@ def _extend(lines: pa.Array, matched: pa.Array, long: _LongRuns) -> pa.Array:
     return lists(np.searchsorted(firsts, bounds), found)
 
 
-def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """Each text without its runs, and the runs chained into stretches; null if it has none."""
+def _cut(texts: pa.Array, runs: pa.Array, passages: pa.Array, max_share: float) -> pa.Array:
+    """Each text without its runs and passages (null if it has none), and the deleted stretches."""
     kept, removed = [], []
-    for text, its_runs in zip(texts, runs):
-        stretches = []
-        for run in its_runs.as_py() or ():
-            if stretches and run["start"] <= stretches[-1]["end"]:
-                stretches[-1]["end"] = max(stretches[-1]["end"], run["end"])
-            else:
-                stretches.append(run)
+    for text, its_runs, its_passages in zip(texts, runs, passages):
+        content = (text.as_py() or "").encode()
+        quoted = _chained(its_passages.as_py() or [])
+        if sum(stretch["end"] - stretch["start"] for stretch in quoted) > max_share * len(content):
+            quoted = []
+        stretches = _chained((its_runs.as_py() or []) + quoted)
         removed.append(stretches)
-        kept.append(_without(text.as_py().encode(), stretches).decode() if stretches else None)
+        kept.append(_without(content, stretches).decode() if stretches else None)
     return records(text=pa.array(kept, pa.string()), removed=pa.array(removed, runs.type))
 
 
+def _chained(runs: list[dict]) -> list[dict]:
+    """Join the runs that overlap or touch into stretches."""
+    stretches = []
+    for run in sorted(runs, key=itemgetter("start")):
+        if stretches and run["start"] <= stretches[-1]["end"]:
+            stretches[-1]["end"] = max(stretches[-1]["end"], run["end"])
+        else:
+            stretches.append(run)
+    return stretches
+
+
 def _without(text: bytes, stretches: list[dict]) -> bytes:
     begins = [0, *(stretch["end"] for stretch in stretches)]
     ends = [*(stretch["start"] for stretch in stretches), len(text)]
