@@ -8,7 +8,7 @@ with one entry per block is bounded by the session's settings and safe to broadc
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import min_block_rows, shuffle_partitions
@@ -33,9 +33,8 @@ def sample_blocks(rows: DataFrame) -> BlockSample | None:
 
     The sample decides where work is done, never what it returns.
     """
-    spark = rows.sparkSession
     total = rows.count()
-    block = max(min_block_rows(spark), total // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
+    block = _block_rows(rows.sparkSession, total)
     if total <= block:
         return None
     per_block = min(_SAMPLED_PER_BLOCK, block)
@@ -55,6 +54,13 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return hot_keys_each(rows, [key])[0]
 
 
+def hot_keys_by_count(counts: DataFrame, key: Sequence[str], total: int) -> DataFrame | None:
+    """The :func:`hot_keys` of ``total`` rows, without a sample, from each key's ``count``."""
+    block = _block_rows(counts.sparkSession, total)
+    blocks = F.ceil(F.col("count") / block).cast("int").alias(SPLITS)
+    return pinned(counts.filter(F.col("count") > block).select(*key, blocks))
+
+
 def hot_keys_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[DataFrame | None]:
     """The :func:`hot_keys` for each of several ``keys``, from a single sample of ``rows``."""
     columns = list(dict.fromkeys(name for key in keys for name in key))
@@ -71,3 +77,7 @@ def hot_keys_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[DataFr
         return None if found.isEmpty() else found
 
     return [hot and of(key) for key in keys]
+
+
+def _block_rows(spark: SparkSession, total: int) -> int:
+    return max(min_block_rows(spark), total // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
