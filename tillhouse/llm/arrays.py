@@ -44,6 +44,11 @@ def owners(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def by_owner(sizes: np.ndarray, values: np.ndarray | pa.Array) -> np.ndarray:
+    """Elements from 0 to below 2**31 as numbers that sort by their list first."""
+    return owners(sizes) << 32 | np.asarray(values)
+
+
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """All of ``range(start, start + size)``, end to end."""
     bounds = bounds_of(sizes)
@@ -81,6 +86,11 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def sizes_of(per_row: pa.Array) -> np.ndarray:
+    """The size of each list of an Arrow array, in which null is empty."""
+    return per_row.value_lengths().fill_null(0).to_numpy()
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as an Arrow array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

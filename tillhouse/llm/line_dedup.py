@@ -14,19 +14,20 @@ On request the same steps then go on inside the lines that stay; see :mod:`tillh
 
 from dataclasses import dataclass
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, chain, lists, ranges, records
+from tillhouse.llm.arrays import bounds_of, by_owner, chain, lists, ranges, records, sizes_of
 from tillhouse.llm.passages import Passages, outside_cuts
 from tillhouse.llm.tables import attach, document_key, select_documents, unused_name
 from tillhouse.llm.words import Words, map_texts
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
+from tillhouse.operators.skew import hot_keys_by_count
 from tillhouse.runtime.scratch import ScratchTable
+from tillhouse.runtime.sizes import fits_broadcast
 
 _PHRASES = "array<struct<hash:bigint,start:int>>"
 _LINES = (
@@ -34,7 +35,8 @@ _LINES = (
     f"phrases {_PHRASES}"
 )
 _RUNS = "array<struct<hash:bigint,start:int,end:int>>"
-_CUT = "text string, removed array<struct<start:int,end:int,first_seen_in:bigint>>"
+_STRETCHES = "array<struct<start:int,end:int,first_seen_in:bigint>>"
+_CUT = f"text string, removed {_STRETCHES}"
 
 
 def remove_repeated_lines(
@@ -84,13 +86,11 @@ def remove_repeated_lines(
     cuts = cuts.replaced_by(found.select("document", F.struct("runs", "passages").alias("removed")))
     lines.discard()
 
-    def delete(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return _cut(texts, *removed.flatten(), max_passage_share)
-
     marked = attach(documents, document_key(), cuts.rows)
     name = unused_name(marked)
     affected_text = F.when(F.col("removed").isNotNull(), F.col("text"))
-    cut = F.arrow_udf(delete, _CUT).asNondeterministic()(affected_text, "removed")
+    stretches = _to_delete(max_passage_share)
+    cut = F.arrow_udf(_cut, _CUT).asNondeterministic()(affected_text, stretches)
     results = {"text": F.coalesce(F.col(name)["text"], "text"), "removed": F.col(name)["removed"]}
     return marked.withColumn(name, cut).withColumns(results).drop(name)
 
@@ -137,32 +137,47 @@ def _extended_phrases(
 
 def _matches(positions: DataFrame) -> DataFrame:
     """For each ``document``, each ``place`` whose ``print`` another position has too."""
-    shared = positions.groupBy("print").count().filter(F.col("count") > 1).select("print")
     return (
-        lookup_join(positions, ScratchTable(shared, "prints").rows, ["print"], "inner")
+        _repeated(positions, "print")
         .groupBy("document")
         .agg(F.collect_set("place").alias("matched"))
     )
 
 
 def _later_runs(runs: DataFrame) -> DataFrame:
-    """For each document, its runs that have an earlier occurrence, in order."""
+    """For each document, the stretches of its runs that have an earlier occurrence, in order."""
     place = F.struct("document", "start")
-    firsts = (
-        runs.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .filter(F.col("occurrences") > 1)
-        .select("hash", "first")
-    )
     run = F.struct("start", "end", F.col("first.document.doc_id").alias("first_seen_in"))
+    chained = F.arrow_udf(_chained, _STRETCHES).asNondeterministic()("runs")
     return (
-        lookup_join(runs, ScratchTable(firsts, "firsts").rows, ["hash"], "inner")
+        _repeated(runs, "hash", F.min(place).alias("first"))
         .filter(place != F.col("first"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set(run)).alias("runs"))
+        .agg(F.collect_set(run).alias("runs"))
+        .withColumn("runs", chained)
     )
 
 
+def _repeated(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The rows whose ``key`` occurs again, with its ``aggregates``. Frequent keys are salted."""
+    counted = rows.groupBy(key).agg(F.count("*").alias("count"), *aggregates)
+    total = F.zeroifnull(F.sum("count"))
+    repeats = ScratchTable(counted.filter(F.col("count") > 1), "repeats", total=total)
+    lookup = repeats.rows.drop("count")
+    if fits_broadcast(repeats.rows):
+        return rows.join(F.broadcast(lookup), key)
+    hot = hot_keys_by_count(repeats.rows, [key], repeats.measures["total"])
+    return salted_join(rows, lookup, [key], "inner", hot)
+
+
+def _to_delete(max_passage_share: float) -> Column:
+    """A row's stretches of lines, and its passages unless they are too much of its ``text``."""
+    runs, passages = F.col("removed.runs"), F.col("removed.passages")
+    quoted = F.aggregate(passages, F.lit(0), lambda total, one: total + (one.end - one.start))
+    deleted = F.when(quoted <= max_passage_share * F.octet_length("text"), passages)
+    return F.flatten(F.array_compact(F.array(runs, deleted)))
+
+
 @dataclass(frozen=True)
 class _LongRuns:
     """The shortest runs that are long enough, as their first lines and the lines after them."""
@@ -235,29 +250,27 @@ def _extend(lines: pa.Array, matched: pa.Array, long: _LongRuns) -> pa.Array:
     return lists(np.searchsorted(firsts, bounds), found)
 
 
-def _cut(texts: pa.Array, runs: pa.Array, passages: pa.Array, max_share: float) -> pa.Array:
-    """Each text without its runs and passages (null if it has none), and the deleted stretches."""
-    kept, removed = [], []
-    for text, its_runs, its_passages in zip(texts, runs, passages):
-        content = (text.as_py() or "").encode()
-        quoted = _chained(its_passages.as_py() or [])
-        if sum(stretch["end"] - stretch["start"] for stretch in quoted) > max_share * len(content):
-            quoted = []
-        stretches = _chained((its_runs.as_py() or []) + quoted)
-        removed.append(stretches)
-        kept.append(_without(content, stretches).decode() if stretches else None)
-    return records(text=pa.array(kept, pa.string()), removed=pa.array(removed, runs.type))
-
-
-def _chained(runs: list[dict]) -> list[dict]:
-    """Join the runs that overlap or touch into stretches."""
-    stretches = []
-    for run in sorted(runs, key=itemgetter("start")):
-        if stretches and run["start"] <= stretches[-1]["end"]:
-            stretches[-1]["end"] = max(stretches[-1]["end"], run["end"])
-        else:
-            stretches.append(run)
-    return stretches
+def _chained(runs: pa.Array) -> pa.Array:
+    """For each document, its runs in order, with those that overlap or touch joined into one."""
+    sizes, flat = sizes_of(runs), runs.flatten()
+    starts, ends = (by_owner(sizes, flat.field(edge)) for edge in ("start", "end"))
+    order = np.lexsort((ends, starts))
+    reached = np.maximum.accumulate(np.append(-1, ends[order]))
+    firsts = np.flatnonzero(starts[order] > reached[:-1])
+    start, _, first_seen_in = flat.take(order[firsts]).flatten()
+    end = reached[np.append(firsts, len(order))[1:]].astype(np.int32)
+    stretches = records(start=start, end=end, first_seen_in=first_seen_in)
+    return lists(np.searchsorted(firsts, bounds_of(sizes)), stretches)
+
+
+def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """Each text without its runs (null if it has none), and the runs chained into stretches."""
+    removed = _chained(runs)
+    kept = [
+        _without(text.as_py().encode(), stretches).decode() if stretches else None
+        for text, stretches in zip(texts, removed.to_pylist())
+    ]
+    return records(text=pa.array(kept, pa.string()), removed=removed)
 
 
 def _without(text: bytes, stretches: list[dict]) -> bytes:

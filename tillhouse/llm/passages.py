@@ -2,7 +2,7 @@
 
 Here a window is any run of ``min_words`` words, and its fingerprint is the least hash among its
 *phrases*, the runs a third as long. Everything works on a chunk of texts inside a task. Positions
-are bytes from the start of a text, and ``cuts`` are its stretches of deleted lines.
+are bytes from the start of a text, and ``cuts`` are its stretches of deleted lines, in order.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import bounds_of, lists, owners, ranges, records, scramble
+from tillhouse.llm.arrays import (
+    bounds_of,
+    by_owner,
+    lists,
+    owners,
+    ranges,
+    records,
+    scramble,
+    sizes_of,
+)
 from tillhouse.llm.words import Words, chunks
 
 _BASE = 0x9E3779B97F4A7C15
@@ -41,9 +50,9 @@ class Passages:
         words = Words.of(texts, lower=False)
         hashes, text = words.hashes(), owners(words.counts)
         starts = words.starts - words.text_starts[text]
-        places = _places(words.counts, starts)
+        places = by_owner(words.counts, starts)
         is_hit = np.zeros(len(places), bool)
-        is_hit[np.searchsorted(places, _places(_sizes(matched), matched.flatten()))] = True
+        is_hit[np.searchsorted(places, by_owner(sizes_of(matched), matched.flatten()))] = True
         cut_before = bounds_of(_is_cut(places, cuts))
 
         firsts, least, _ = self._windows(words, hashes)
@@ -67,8 +76,8 @@ class Passages:
 
 def outside_cuts(fingerprints: pa.Array, cuts: pa.Array) -> pa.Array:
     """Each text's ``fingerprints`` that start in none of its ``cuts``, which may be null."""
-    sizes, found = _sizes(fingerprints), fingerprints.flatten()
-    kept = np.flatnonzero(~_is_cut(_places(sizes, found.field("start")), cuts))
+    sizes, found = sizes_of(fingerprints), fingerprints.flatten()
+    kept = np.flatnonzero(~_is_cut(by_owner(sizes, found.field("start")), cuts))
     return lists(np.searchsorted(kept, bounds_of(sizes)), found.take(kept))
 
 
@@ -91,17 +100,6 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _is_cut(places: np.ndarray, cuts: pa.Array) -> np.ndarray:
-    begun, ended = (
-        np.searchsorted(np.sort(_places(_sizes(cuts), cuts.flatten().field(edge))), places, "right")
-        for edge in ("start", "end")
-    )
+    edges = (by_owner(sizes_of(cuts), cuts.flatten().field(edge)) for edge in ("start", "end"))
+    begun, ended = (np.searchsorted(edge, places, "right") for edge in edges)
     return begun > ended
-
-
-def _places(sizes: np.ndarray, positions: np.ndarray | pa.Array) -> np.ndarray:
-    """The positions of several texts as numbers that sort by text first."""
-    return owners(sizes) << 32 | np.asarray(positions)
-
-
-def _sizes(per_text: pa.Array) -> np.ndarray:
-    return per_text.value_lengths().fill_null(0).to_numpy()
