@@ -1,6 +1,7 @@
 """Exact round trips of conversations. All turns here are made up."""
 
 import hashlib
+import os
 from itertools import compress
 
 import pytest
@@ -13,6 +14,7 @@ from tests.support import in_order, rows_of
 from tillhouse.llm.chat import ChatFormat, audit_conversations, format_conversations, read_tokenizer
 from tillhouse.llm.chat_template import ChatTemplate
 
+VOCABULARIES = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 TEMPLATE = ChatTemplate()
 TRICKY = st.lists(st.sampled_from([*TEMPLATE.controls, *"\\[<\n😀 ", "/s>", "INST]"])).map("".join)
 ODD_TURNS = [
@@ -31,9 +33,13 @@ ODD_TURNS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def chat(spark):
-    return ChatFormat(read_tokenizer(spark))
+def chat_format(spark, file_name):
+    return ChatFormat(read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], file_name)))
+
+
+@pytest.fixture(scope="module", params=VOCABULARIES)
+def chat(spark, request):
+    return chat_format(spark, request.param)
 
 
 def expected_audit(rows):
@@ -72,10 +78,25 @@ def test_odd_conversations_are_read_back_exactly(spark, chat, max_part_bytes):
 
 def test_texts_cannot_forge_special_tokens(spark, chat):
     (row,) = format_conversations(table(spark, "conversations", ODD_TURNS[1:3]), chat).collect()
-    specials = chat.tokenizer().get_added_tokens_decoder()
-    found = [specials[token].content for token in row.input_ids if token in specials]
+    specials = chat.encoder().specials
+    found = [specials[token] for token in row.input_ids if token in specials]
     assert found == ["<s>", "[INST]", "[/INST]", "[REPLY]", "</s>"]
-    assert chat.tokenizer().decode(row.input_ids, skip_special_tokens=False) == row.text
+    assert chat.encoder().decode(row.input_ids) == row.text
+
+
+def test_offsets_from_token_lengths_equal_those_that_a_tokenizer_tracks(spark):
+    text, _ = TEMPLATE.render([("user", f"{prose(0, 9000)} 😀漢字  \n it's"), ("tool", "é")])
+    derived, tracked = (chat_format(spark, name).encoder().encode(text) for name in VOCABULARIES)
+    assert derived.starts.tolist() == tracked.starts.tolist()
+    assert derived.ends.tolist() == tracked.ends.tolist()
+
+
+@pytest.mark.parametrize("character", " a[é")
+def test_one_huge_word_or_gap_is_read_back_exactly(spark, character):
+    chat, said = ChatFormat(read_tokenizer(spark)), character * 1_100_000 + "."
+    part = {"part": 0, "is_whole": False, "turns": [{"role": "assistant", "text": said}]}
+    (result,) = chat.read_back(chat.encode([part]))
+    assert result["loss"] == said
 
 
 @pytest.mark.parametrize(("closing", "expected"), [(False, ["o", "k"]), (True, ["o", "k", "</s>"])])
@@ -89,7 +110,7 @@ def test_the_mask_with_one_token_per_byte(spark, closing, expected):
     (row,) = format_conversations(turns, chat).collect()
     assert row.text == "<s>[INST]hi[/INST][REPLY]ok</s>"
     masked = compress(row.input_ids, row.loss_mask)
-    assert list(map(chat.tokenizer().id_to_token, masked)) == expected
+    assert [chat.encoder().decode([token]) for token in masked] == expected
 
 
 def test_parts_of_a_long_conversation_add_up_to_the_whole(spark, chat, at_scale):

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import ranges
 from tillhouse.llm.chat_template import ChatTemplate
+from tillhouse.llm.encoders import BYTE_LEVEL_SPLIT, Encoder, load_encoder
 from tillhouse.llm.prefix_sums import with_totals_before
 from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime import files
@@ -44,11 +44,14 @@ _ROWS_AT_ONCE = 64
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
-    """The JSON of a ``tokenizers`` file, by default the byte-level one in ``$TOKENIZER_DIR``."""
+    """The content of a ``tiktoken`` rank file, or of a ``tokenizers`` file, which is slower.
+
+    The default is the byte-level rank file in ``$TOKENIZER_DIR``.
+    """
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
-        path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_50k.json"
+        path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_50k.tiktoken"
     return files.read_text(spark, path)
 
 
@@ -57,53 +60,49 @@ class ChatFormat:
     """How conversations become training examples.
 
     Attributes:
-        tokenizer_json: see :func:`read_tokenizer`. The template's control strings are added to the
-            vocabulary as special tokens, so no token straddles the edge of a turn.
+        vocabulary: see :func:`read_tokenizer`. The template's control strings are added to it as
+            special tokens, so no token straddles the edge of a turn.
         template: the control strings.
         trained_roles: the roles whose texts lie under the loss mask.
         train_on_closing: whether the token that closes such a turn does too.
+        split: the pattern that belongs to a rank file. With such a file, a turn that holds a word
+            or gap of 16,384 characters is encoded in slices of that length, without loss.
     """
 
-    tokenizer_json: str = field(repr=False)
+    vocabulary: str = field(repr=False)
     template: ChatTemplate = field(default_factory=ChatTemplate)
     trained_roles: tuple[str, ...] = ("assistant",)
     train_on_closing: bool = False
+    split: str = BYTE_LEVEL_SPLIT
 
-    def tokenizer(self) -> Tokenizer:
-        """The tokenizer with the control strings added, and nothing that would shift offsets."""
-        tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        tokenizer.add_special_tokens(self.template.controls)
-        tokenizer.post_processor = None
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def encoder(self) -> Encoder:
+        """The tokenizer, with the control strings added."""
+        return load_encoder(self.vocabulary, self.template.controls, self.split)
 
     def encode(self, parts: Iterable[dict]) -> Iterator[dict]:
         """Add to each ``part`` the ``text``, ``input_ids`` and ``loss_mask`` of its ``turns``."""
-        tokenizer = self.tokenizer()
-        added = tokenizer.get_added_tokens_decoder().values()
-        template = replace(self.template, reserved=tuple(t.content for t in added if t.special))
+        encoder = self.encoder()
+        template = replace(self.template, reserved=tuple(encoder.specials.values()))
         for part in parts:
             turns = [(turn["role"], turn["text"]) for turn in part["turns"]]
             text, spans = template.render(turns, opening=part["part"] == 0)
-            encoding = tokenizer.encode(text, add_special_tokens=False)
-            token_starts, token_ends = np.array(encoding.offsets).T
+            ids, token_starts, token_ends = encoder.encode(text)
 
             trained = [role in self.trained_roles for role, _ in turns]
             starts, ends, closed = np.array(spans)[trained].T
             firsts = np.searchsorted(token_ends, starts, "right")
             afters = np.searchsorted(token_starts, closed if self.train_on_closing else ends)
-            mask = np.zeros(len(encoding), bool)
+            mask = np.zeros(len(ids), bool)
             mask[ranges(firsts, afters - firsts)] = True
-            yield part | {"text": text, "input_ids": encoding.ids, "loss_mask": mask}
+            yield part | {"text": text, "input_ids": ids, "loss_mask": mask}
 
     def read_back(self, parts: Iterable[dict]) -> Iterator[dict]:
         """Add each part's counts, and its ``turns`` and ``loss`` texts or their digests."""
-        tokenizer = self.tokenizer()
+        encoder = self.encoder()
         for part in parts:
             turns = [f"{role}\n{text}\n" for role, text in self.template.parse(part["text"])]
             masked = list(compress(part["input_ids"], part["loss_mask"]))
-            loss = self.template.unescape(tokenizer.decode(masked, skip_special_tokens=False))
+            loss = self.template.unescape(encoder.decode(masked))
             counts = len(turns), len(loss), len(part["text"]), len(part["input_ids"])
             texts = {"turns": "".join(turns), "loss": loss}
             if part["is_whole"]:

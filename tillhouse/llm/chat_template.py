@@ -87,5 +87,5 @@ class ChatTemplate:
 
     @cached_property
     def _forbidden_start(self) -> re.Pattern:
-        forbidden = [*self.controls, *self.reserved]
+        forbidden = sorted({*self.controls, *self.reserved})
         return re.compile("|".join(f"{re.escape(s[0])}(?={re.escape(s[1:])})" for s in forbidden))
