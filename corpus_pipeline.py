@@ -29,11 +29,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete lines and passages that occurred earlier, and drop documents that had nothing else.
-
-    Passages that make up over four fifths of a text stay, for the next stage to judge it whole.
-    """
-    cut = remove_repeated_lines(docs.select(COLUMNS), passages=True, max_passage_share=0.8)
+    """Delete lines and passages that occurred earlier, and drop documents that had nothing else."""
+    cut = remove_repeated_lines(docs.select(COLUMNS), passages=True)
     is_whole = F.size("removed") == 0
     n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
     kept = cut.filter(is_whole | F.col("text").rlike(SPACED))

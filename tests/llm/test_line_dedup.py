@@ -104,10 +104,10 @@ def test_passages_match_brute_force(spark, at_scale, min_words):
     assert kept == list(brute_force_with_passages(rows, 3, min_words))
 
 
-def test_a_passage_goes_from_inside_a_paragraph_but_a_near_copy_can_stay_whole(spark):
+def test_a_passage_goes_from_inside_a_paragraph_however_much_of_the_text_it_is(spark):
     passage, before, after = prose(0, 51), prose(1, 20), prose(2, 20)
     rows = [(1, f"First {passage} end"), (2, f"{before} {passage} {after}"), (3, f"{passage} too")]
     rows += [(4, after + " " + passage.replace(" ", "\n", 9))]
     assert texts_after(spark, rows) == rows
-    kept = [rows[0], (2, f"{before} {after}"), rows[2], (4, after)]
-    assert texts_after(spark, rows, passages=True, max_passage_share=0.8) == kept
+    kept = [rows[0], (2, f"{before} {after}"), (3, "too"), (4, after)]
+    assert texts_after(spark, rows, passages=True) == kept

@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.llm.support import prose, table, with_columns_named, write_corpus
 from tillhouse.runtime.scratch import ScratchTable
 
-CLEAN, JUNK, TOXIC, EMPTY, COPY, QUOTING, NEAR_COPY, CONTAMINATED = range(1000, 1008)
+CLEAN, JUNK, TOXIC, EMPTY, COPY, QUOTING, NEAR_COPY, CONTAMINATED, EXTENDED = range(1000, 1009)
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +18,8 @@ def corpus(tmp_path_factory):
     texts = {n: kinds[n % 3](prose(n, random.Random(n).randint(30, 200))) for n in range(150)}
     labels = [(n, int(n % 3 != 1), int(n % 3 == 2)) for n in texts]
     original, item = prose(CLEAN, 150), prose(2000, 20)
+    # An edit every 40 words leaves no passage to delete, and a similarity of 131 / 161.
+    edited = ["edit" if n % 40 == 39 else word for n, word in enumerate(original.split())]
     texts |= {
         CLEAN: original,
         JUNK: kinds[1](prose(JUNK, 60)),
@@ -25,7 +27,8 @@ def corpus(tmp_path_factory):
         EMPTY: None,
         COPY: original,
         QUOTING: f"{prose(QUOTING, 40)}\n{original}",
-        NEAR_COPY: f"{original} and more",
+        NEAR_COPY: " ".join(edited),
+        EXTENDED: f"{original} and more",
         CONTAMINATED: f"{prose(CONTAMINATED, 60)} {item}",
         None: prose(2001, 60),
     }
@@ -50,13 +53,24 @@ def test_each_stage_catches_its_case_and_nothing_else(spark, corpus):
         assert {row.doc_id for row in docs.collect()} == expected
     kept = {row.doc_id: row for row in docs.collect()}
     assert docs.count() == len(kept) and kept[QUOTING].text == prose(QUOTING, 40)
+    assert kept[EXTENDED].text == "and more"
     assert all(row.n_chars == len(row.text) for row in kept.values())
 
 
+def test_short_documents_lose_what_they_quote_from_long_ones(spark, tmp_path):
+    first, second, own = prose(1, 58), prose(2, 60), prose(3, 6)
+    texts = {1: f"{prose(4, 200)} {first} {prose(5, 200)}", 2: f"{second} {prose(6, 300)}"}
+    quoting = {3: f"{own} {first}", 4: f"{first} and {second}", 5: second}
+    docs = table(spark, "documents", list((texts | quoting).items()))
+    kept = corpus_pipeline.dedup_lines(spark, docs, str(tmp_path)).collect()
+    assert {row.doc_id: row.text for row in kept} == texts | {3: own, 4: "and"}
+
+
 def test_the_whole_run_gives_a_mix_of_half_as_many_words_again(spark, corpus):
     rows, data_dir = corpus
     survivors = {*range(0, 150, 3), CLEAN, None}
-    sizes = {row[0]: len(row[1].split()) for row in rows if row[0] in survivors} | {QUOTING: 40}
+    sizes = {row[0]: len(row[1].split()) for row in rows if row[0] in survivors}
+    sizes |= {QUOTING: 40, EXTENDED: 2}
     mix = corpus_pipeline.run(spark, data_dir).collect()
     assert {(row.doc_id, len(row.text.split())) for row in mix} <= sizes.items()
     assert len({(row.doc_id, row.copy) for row in mix if row.copy in (0, 1)}) == len(mix)

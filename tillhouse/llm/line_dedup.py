@@ -45,7 +45,6 @@ def remove_repeated_lines(
     min_lines: int = 3,
     min_words: int = 50,
     passages: bool = False,
-    max_passage_share: float = 1.0,
 ) -> DataFrame:
     """Delete from ``documents`` (doc_id, text) every line of a long run that occurred earlier.
 
@@ -54,9 +53,7 @@ def remove_repeated_lines(
     Lines are equal if their words are. Blank lines are skipped, and go with the line before them.
 
     With ``passages``, any run of ``min_words`` words that occurred earlier goes too, with a space
-    after it, wherever it begins and ends. Both occurrences must be clear of deleted lines. A text
-    keeps its passages if they exceed ``max_passage_share`` of its bytes, which can be used to leave
-    near copies whole for a later step instead of cutting them down to their edits.
+    after it, wherever it begins and ends. Both occurrences must be clear of deleted lines.
 
     Returns:
         ``documents`` with ``text`` shortened and ``removed`` added or replaced: the ``start`` and
@@ -89,7 +86,7 @@ def remove_repeated_lines(
     marked = attach(documents, document_key(), cuts.rows)
     name = unused_name(marked)
     affected_text = F.when(F.col("removed").isNotNull(), F.col("text"))
-    stretches = _to_delete(max_passage_share)
+    stretches = F.flatten(F.array_compact(F.array("removed.runs", "removed.passages")))
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()(affected_text, stretches)
     results = {"text": F.coalesce(F.col(name)["text"], "text"), "removed": F.col(name)["removed"]}
     return marked.withColumn(name, cut).withColumns(results).drop(name)
@@ -170,14 +167,6 @@ def _repeated(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return salted_join(rows, lookup, [key], "inner", hot)
 
 
-def _to_delete(max_passage_share: float) -> Column:
-    """A row's stretches of lines, and its passages unless they are too much of its ``text``."""
-    runs, passages = F.col("removed.runs"), F.col("removed.passages")
-    quoted = F.aggregate(passages, F.lit(0), lambda total, one: total + (one.end - one.start))
-    deleted = F.when(quoted <= max_passage_share * F.octet_length("text"), passages)
-    return F.flatten(F.array_compact(F.array(runs, deleted)))
-
-
 @dataclass(frozen=True)
 class _LongRuns:
     """The shortest runs that are long enough, as their first lines and the lines after them."""
