@@ -34,14 +34,15 @@ def brute_force_with_passages(rows, min_lines, min_words):
     """The words that stay."""
     seen = set()
     for doc_id, lines, deleted in deleted_lines(rows, min_lines, min_words):
-        words = [None if n in deleted else word for n, line in enumerate(lines) for word in line]
-        repeated = set()
+        words = [word for line in lines for word in line]
+        line_numbers = [n for n, line in enumerate(lines) for _ in line]
+        repeated = {n for n, number in enumerate(line_numbers) if number in deleted}
         for first in range(len(words) - min_words + 1):
             window = tuple(words[first : first + min_words])
-            if all(window) and window in seen:
+            if window in seen:
                 repeated.update(range(first, first + min_words))
             seen.add(window)
-        yield doc_id, [word for n, word in enumerate(words) if word and n not in repeated]
+        yield doc_id, [word for n, word in enumerate(words) if n not in repeated]
 
 
 def texts_after(spark, rows, **options):
@@ -104,6 +105,21 @@ def test_passages_match_brute_force(spark, at_scale, min_words):
     assert kept == list(brute_force_with_passages(rows, 3, min_words))
 
 
+def test_a_passage_is_followed_past_deleted_lines(spark):
+    passage = f"{prose(1, 30)}\na\nb\nc\n{prose(2, 30)}"
+    rows = [(1, f"one {passage} two"), (2, f"three {passage} four")]
+    assert texts_after(spark, rows, passages=True) == [rows[0], (2, "three four")]
+
+
+@pytest.mark.parametrize("sources", [["{0}", "{1}"], ["{0}\nbetween\n{1}"]])
+def test_a_passage_may_first_occur_across_two_deleted_runs(spark, sources):
+    upper, lower = prose(1, 60), prose(2, 60)
+    seam = " ".join(upper.split()[-25:] + lower.split()[:25])
+    earlier = [(n, source.format(upper, lower)) for n, source in enumerate(sources)]
+    rows = [*earlier, (8, f"{upper}\n{lower}"), (9, f"one {seam} two")]
+    assert texts_after(spark, rows, passages=True) == [*earlier, (8, ""), (9, "one two")]
+
+
 def test_a_passage_goes_from_inside_a_paragraph_however_much_of_the_text_it_is(spark):
     passage, before, after = prose(0, 51), prose(1, 20), prose(2, 20)
     rows = [(1, f"First {passage} end"), (2, f"{before} {passage} {after}"), (3, f"{passage} too")]

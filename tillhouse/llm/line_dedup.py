@@ -9,7 +9,7 @@ A fingerprint may have millions of positions, so they are not extended in pairs.
 the left and right into the runs around it, and positions go on matching for as long as they fall
 into the same group of equal runs. Overlapping runs are then chained into the longest ones.
 
-On request the same steps then go on inside the lines that stay; see :mod:`tillhouse.llm.passages`.
+On request the same steps then run over the texts' words; see :mod:`tillhouse.llm.passages`.
 """
 
 from dataclasses import dataclass
@@ -20,8 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, by_owner, chain, lists, ranges, records, sizes_of
-from tillhouse.llm.passages import Passages, outside_cuts
+from tillhouse.llm.arrays import (
+    bounds_of,
+    by_owner,
+    chain,
+    lists,
+    owners,
+    ranges,
+    records,
+    run_starts,
+    sizes_of,
+)
+from tillhouse.llm.passages import Passages, outside_copies
 from tillhouse.llm.tables import attach, document_key, select_documents, unused_name
 from tillhouse.llm.words import Words, map_texts
 from tillhouse.operators.joins import salted_join
@@ -29,12 +39,14 @@ from tillhouse.operators.skew import hot_keys_by_count
 from tillhouse.runtime.scratch import ScratchTable
 from tillhouse.runtime.sizes import fits_broadcast
 
-_PHRASES = "array<struct<hash:bigint,start:int>>"
+_RUNS = "array<struct<hash:bigint,start:int,end:int>>"
 _LINES = (
     "lines array<struct<hash:bigint,words:int,start:int,end:int>>, fingerprints array<int>, "
-    f"phrases {_PHRASES}"
+    f"phrases {_RUNS}"
 )
-_RUNS = "array<struct<hash:bigint,start:int,end:int>>"
+_PHRASES = "array<struct<hash:bigint,start:int>>"
+_LINE_RUNS = "array<struct<hash:bigint,start:int,end:int,line:int>>"
+_COPIES = "array<struct<start:int,end:int>>"
 _STRETCHES = "array<struct<start:int,end:int,first_seen_in:bigint>>"
 _CUT = f"text string, removed {_STRETCHES}"
 
@@ -53,7 +65,8 @@ def remove_repeated_lines(
     Lines are equal if their words are. Blank lines are skipped, and go with the line before them.
 
     With ``passages``, any run of ``min_words`` words that occurred earlier goes too, with a space
-    after it, wherever it begins and ends. Both occurrences must be clear of deleted lines.
+    after it, wherever it begins and ends. Passages are matched on the original texts, so either
+    occurrence may overlap deleted lines.
 
     Returns:
         ``documents`` with ``text`` shortened and ``removed`` added or replaced: the ``start`` and
@@ -73,9 +86,10 @@ def remove_repeated_lines(
         "lines",
     )
     runs = ScratchTable(_extended_matches(lines.rows, long), "runs")
-    cuts = runs.replaced_by(_later_runs(runs.rows))
+    cuts = runs.replaced_by(_later_lines(runs.rows))
     if search:
-        windows = ScratchTable(_extended_phrases(documents, lines.rows, cuts.rows, search), "runs")
+        copies = cuts.rows.select("document", "copies")
+        windows = ScratchTable(_extended_phrases(documents, lines.rows, copies, search), "runs")
         later = windows.replaced_by(_later_runs(windows.rows)).rows.toDF("document", "passages")
         found = cuts.rows.join(later, "document", "full")
     else:
@@ -100,30 +114,30 @@ def _extended_matches(lines: DataFrame, long: "_LongRuns") -> DataFrame:
     def extend(its_lines: pa.Array, matched: pa.Array) -> pa.Array:
         return _extend(its_lines, matched, long)
 
-    runs = F.arrow_udf(extend, _RUNS).asNondeterministic()("lines", "matched").alias("runs")
+    runs = F.arrow_udf(extend, _LINE_RUNS).asNondeterministic()("lines", "matched").alias("runs")
     extended = lines.join(matches, "document").select("document", runs)
     return extended.select("document", F.inline("runs"))
 
 
 def _extended_phrases(
-    documents: DataFrame, lines: DataFrame, cuts: DataFrame, search: Passages
+    documents: DataFrame, lines: DataFrame, copies: DataFrame, search: Passages
 ) -> DataFrame:
-    """The windows around each phrase that is a fingerprint twice outside the deleted lines.
+    """The windows around each phrase that is a fingerprint twice, except those within a copy.
 
-    Copied documents are deleted lines by now, so few texts have to be read again.
+    A copied document is one copy from end to end, so few texts have to be read again.
     """
-    remaining = F.arrow_udf(outside_cuts, _PHRASES).asNondeterministic()("phrases", "runs")
+    remaining = F.arrow_udf(outside_copies, _PHRASES).asNondeterministic()("phrases", "copies")
     phrases = ScratchTable(
-        lines.join(cuts, "document", "left").select("document", remaining.alias("phrases")),
+        lines.join(copies, "document", "left").select("document", remaining.alias("phrases")),
         "phrases",
     )
     positions = phrases.rows.select("document", F.inline("phrases").alias("print", "place"))
-    matches = phrases.replaced_by(_matches(positions).join(cuts, "document", "left"))
+    matches = phrases.replaced_by(_matches(positions).join(copies, "document", "left"))
 
-    def extend(texts: pa.Array, matched: pa.Array, its_cuts: pa.Array) -> pa.Array:
-        return search.extend(texts, matched, its_cuts)
+    def extend(texts: pa.Array, matched: pa.Array, its_copies: pa.Array) -> pa.Array:
+        return search.extend(texts, matched, its_copies)
 
-    windows = F.arrow_udf(extend, _RUNS).asNondeterministic()("text", "matched", "runs")
+    windows = F.arrow_udf(extend, _RUNS).asNondeterministic()("text", "matched", "copies")
     return (
         select_documents(documents.select("doc_id", "text"), matches, "semi")
         .join(matches.rows.hint("shuffle_hash"), document_key() == F.col("document"))
@@ -141,16 +155,24 @@ def _matches(positions: DataFrame) -> DataFrame:
     )
 
 
-def _later_runs(runs: DataFrame) -> DataFrame:
+def _later_lines(runs: DataFrame) -> DataFrame:
+    """The :func:`_later_runs` of lines, and as ``copies`` the parts that occurred in one piece."""
+    source = F.xxhash64("first.document", F.col("line") - F.col("first.line")).alias("source")
+    sourced = F.collect_set(F.struct("start", "end", source)).alias("copies")
+    copies = F.arrow_udf(_chained_by_source, _COPIES).asNondeterministic()("copies")
+    return _later_runs(runs, sourced, position="line").withColumn("copies", copies)
+
+
+def _later_runs(runs: DataFrame, *aggregates: Column, position: str = "start") -> DataFrame:
     """For each document, the stretches of its runs that have an earlier occurrence, in order."""
-    place = F.struct("document", "start")
+    place = F.struct("document", position)
     run = F.struct("start", "end", F.col("first.document.doc_id").alias("first_seen_in"))
     chained = F.arrow_udf(_chained, _STRETCHES).asNondeterministic()("runs")
     return (
         _repeated(runs, "hash", F.min(place).alias("first"))
         .filter(place != F.col("first"))
         .groupBy("document")
-        .agg(F.collect_set(run).alias("runs"))
+        .agg(F.collect_set(run).alias("runs"), *aggregates)
         .withColumn("runs", chained)
     )
 
@@ -235,7 +257,12 @@ def _extend(lines: pa.Array, matched: pa.Array, long: _LongRuns) -> pa.Array:
     for offset in range((ends - firsts).max(initial=0)):
         growing = firsts + offset < ends
         content[growing] = chain(content[growing], hashes[firsts[growing] + offset])
-    found = records(hash=content.view(np.int64), start=starts[firsts], end=line_ends[ends - 1])
+    found = records(
+        hash=content.view(np.int64),
+        start=starts[firsts],
+        end=line_ends[ends - 1],
+        line=ranges(0, np.diff(bounds))[firsts].astype(np.int32),
+    )
     return lists(np.searchsorted(firsts, bounds), found)
 
 
@@ -252,6 +279,18 @@ def _chained(runs: pa.Array) -> pa.Array:
     return lists(np.searchsorted(firsts, bounds_of(sizes)), stretches)
 
 
+def _chained_by_source(runs: pa.Array) -> pa.Array:
+    """For each document, its runs, joined only where their first occurrences join up as well."""
+    sizes, flat = sizes_of(runs), runs.flatten()
+    document, source = owners(sizes), flat.field("source").to_numpy()
+    order = np.lexsort((source, document))
+    groups = run_starts(document, source[order])
+    chained = _chained(lists(np.append(groups, len(order)), flat.take(order)))
+    start, end, _ = chained.flatten().flatten()
+    bounds = bounds_of(sizes_of(chained))[np.searchsorted(groups, bounds_of(sizes))]
+    return lists(bounds, records(start=start, end=end))
+
+
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     """Each text without its runs (null if it has none), and the runs chained into stretches."""
     removed = _chained(runs)

@@ -2,7 +2,11 @@
 
 Here a window is any run of ``min_words`` words, and its fingerprint is the least hash among its
 *phrases*, the runs a third as long. Everything works on a chunk of texts inside a task. Positions
-are bytes from the start of a text, and ``cuts`` are its stretches of deleted lines, in order.
+are bytes from the start of a text.
+
+A text's ``copies`` are stretches of deleted lines that each occurred earlier in one piece. A window
+within one copy is deleted already and cannot be a first occurrence, so skipping it changes nothing.
+Every other window is searched, also one that runs out of a copy or from one into the next.
 """
 
 from dataclasses import dataclass
@@ -17,6 +21,7 @@ from tillhouse.llm.arrays import (
     owners,
     ranges,
     records,
+    run_starts,
     scramble,
     sizes_of,
 )
@@ -33,31 +38,42 @@ class Passages:
     min_words: int
 
     def fingerprints(self, words: Words, hashes: np.ndarray) -> pa.Array:
-        """For each text, the ``hash`` and ``start`` of each phrase that is least in a window."""
-        _, least, phrases = self._windows(words, hashes)
-        chosen = least[np.diff(least, prepend=-1) != 0]
-        bounds = np.searchsorted(chosen, words.bounds)
-        starts = words.starts[chosen] - np.repeat(words.text_starts[:-1], np.diff(bounds))
-        found = records(hash=phrases[chosen].view(np.int64), start=starts.astype(np.int32))
+        """For each text, the phrases that are least in a window.
+
+        Each has its ``hash``, the ``start`` of its first window and the ``end`` of its last.
+        """
+        firsts, least, phrases = self._windows(words, hashes)
+        chosen = run_starts(least)
+        first = firsts[chosen]
+        last = first + np.diff(chosen, append=len(least)) + self.min_words - 2
+        bounds = np.searchsorted(first, words.bounds)
+        origin = np.repeat(words.text_starts[:-1], np.diff(bounds))
+        found = records(
+            hash=phrases[least[chosen]].view(np.int64),
+            start=(words.starts[first] - origin).astype(np.int32),
+            end=(words.starts[last] + words.lengths[last] - origin).astype(np.int32),
+        )
         return lists(bounds, found)
 
-    def extend(self, texts: pa.Array, matched: pa.Array, cuts: pa.Array) -> pa.Array:
-        """For each text, the windows clear of its ``cuts`` whose fingerprint is ``matched``."""
-        found = [self._extend(texts[rows], matched[rows], cuts[rows]) for rows in chunks(texts)]
+    def extend(self, texts: pa.Array, matched: pa.Array, copies: pa.Array) -> pa.Array:
+        """For each text, the windows of ``matched`` fingerprints, except those within a copy."""
+        found = [self._extend(texts[rows], matched[rows], copies[rows]) for rows in chunks(texts)]
         return pa.concat_arrays(found)
 
-    def _extend(self, texts: pa.Array, matched: pa.Array, cuts: pa.Array) -> pa.Array:
+    def _extend(self, texts: pa.Array, matched: pa.Array, copies: pa.Array) -> pa.Array:
         words = Words.of(texts, lower=False)
         hashes, text = words.hashes(), owners(words.counts)
         starts = words.starts - words.text_starts[text]
         places = by_owner(words.counts, starts)
         is_hit = np.zeros(len(places), bool)
         is_hit[np.searchsorted(places, by_owner(sizes_of(matched), matched.flatten()))] = True
-        cut_before = bounds_of(_is_cut(places, cuts))
 
         firsts, least, _ = self._windows(words, hashes)
-        firsts = firsts[is_hit[least] & (cut_before[firsts + self.min_words] == cut_before[firsts])]
+        chosen = run_starts(least)
+        firsts = firsts[np.repeat(is_hit[firsts[chosen]], np.diff(chosen, append=len(least)))]
         lasts = firsts + self.min_words - 1
+        is_new = ~_is_copied(places[firsts], places[lasts] + words.lengths[lasts], copies)
+        firsts, lasts = firsts[is_new], lasts[is_new]
         following = np.frombuffer(words.data, np.uint8)[words.starts[lasts] + words.lengths[lasts]]
         found = records(
             hash=_run_hashes(hashes, self.min_words)[firsts].view(np.int64),
@@ -74,10 +90,11 @@ class Passages:
         return firsts, _sliding_argmin(phrases, self.min_words - phrase_words + 1)[firsts], phrases
 
 
-def outside_cuts(fingerprints: pa.Array, cuts: pa.Array) -> pa.Array:
-    """Each text's ``fingerprints`` that start in none of its ``cuts``, which may be null."""
-    sizes, found = sizes_of(fingerprints), fingerprints.flatten()
-    kept = np.flatnonzero(~_is_cut(by_owner(sizes, found.field("start")), cuts))
+def outside_copies(fingerprints: pa.Array, copies: pa.Array) -> pa.Array:
+    """The ``hash`` and ``start`` of the ``fingerprints`` whose windows are not all in one copy."""
+    sizes, (hashes, starts, ends) = sizes_of(fingerprints), fingerprints.flatten().flatten()
+    kept = np.flatnonzero(~_is_copied(by_owner(sizes, starts), by_owner(sizes, ends), copies))
+    found = records(hash=hashes, start=starts)
     return lists(np.searchsorted(kept, bounds_of(sizes)), found.take(kept))
 
 
@@ -99,7 +116,10 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & _LOW_HALF).view(np.int64)
 
 
-def _is_cut(places: np.ndarray, cuts: pa.Array) -> np.ndarray:
-    edges = (by_owner(sizes_of(cuts), cuts.flatten().field(edge)) for edge in ("start", "end"))
-    begun, ended = (np.searchsorted(edge, places, "right") for edge in edges)
-    return begun > ended
+def _is_copied(starts: np.ndarray, ends: np.ndarray, copies: pa.Array) -> np.ndarray:
+    """Whether each stretch lies within one of the ``copies``, which may overlap or be null."""
+    sizes, flat = sizes_of(copies), copies.flatten()
+    copy_starts, copy_ends = (by_owner(sizes, flat.field(edge)) for edge in ("start", "end"))
+    order = np.argsort(copy_starts)
+    reached = np.maximum.accumulate(np.append(-1, copy_ends[order]))
+    return ends <= reached[np.searchsorted(copy_starts[order], starts, "right")]
