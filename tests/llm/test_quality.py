@@ -11,6 +11,7 @@ from tests.llm.support import prose, table, with_columns_named
 from tests.support import rows_of
 from tillhouse.llm.jobs import standard_quality
 from tillhouse.llm.quality import accepted, judge_quality
+from tillhouse.llm.quality_evidence import fit_text_classifier
 from tillhouse.llm.tables import read_table
 
 
@@ -75,6 +76,19 @@ def test_odd_rows(spark):
     assert kept.columns == documents.columns and kept.count() == 83
 
 
+def test_markers_without_a_column_still_count_as_toxic_evidence(spark):
+    # The insults are made up for the test. The commonest and its stems fill all five columns.
+    insults = ["grobnikal", "grobnikal", "zarfuxion", "plimwocky", "vexdrubble"]
+    rows = [(n, f"{prose(n, 30 + n % 41)} {insults[n % 5] * (n % 2)}") for n in range(440)]
+    documents = table(spark, "documents", rows)
+    labels = table(spark, "labels", [(n, 1, n % 2) for n in range(400)])
+    classifier = fit_text_classifier(documents, labels, max_markers=5)
+    held_out = documents.filter("doc_id >= 400").select("doc_id", classifier.evidence()).collect()
+    toxic = {n for n, evidence in held_out if evidence.log_odds < 0 and evidence.is_toxic}
+    assert toxic == set(range(401, 440, 2))
+    assert len(classifier.markers) == 20 and np.count_nonzero(classifier.columns >= 0) == 5
+
+
 def test_without_labels_every_text_is_kept(spark):
     documents = table(spark, "documents", [(1, "anything"), (2, "AT ALL!!")])
     verdicts = standard_quality(documents, table(spark, "labels", []))

@@ -45,12 +45,14 @@ class TextClassifier:
 
     Attributes:
         markers: the sorted hashes of the markers.
+        columns: for each marker, the number of its own feature, or -1 if it is only counted.
         softmax: the regression.
         offsets: what turns its logits for the sample into those for all labelled documents.
         clean_share: the share of clean ones among all labelled documents.
     """
 
     markers: np.ndarray
+    columns: np.ndarray
     softmax: Softmax
     offsets: np.ndarray
     clean_share: float
@@ -60,7 +62,7 @@ class TextClassifier:
         return map_texts(self._evidence, "log_odds double, is_toxic boolean")
 
     def _evidence(self, texts: pa.Array) -> pa.StructArray:
-        logits = self.softmax.logits(_features(texts, self.markers)) + self.offsets
+        logits = self.softmax.logits(_features(texts, self.markers, self.columns)) + self.offsets
         clean, junk, toxic = log_probabilities(logits).T
         return records(log_odds=clean - np.logaddexp(junk, toxic), is_toxic=toxic > junk)
 
@@ -78,6 +80,9 @@ def fit_text_classifier(
     A document is toxic if ``toxic`` is 1, and otherwise junk or clean as ``quality`` is 0 or 1.
     Other labels, null ids and null texts teach nothing. At most ``max_examples`` ids are used,
     chosen by hash with an equal quota for each class. Without labels every text looks clean.
+
+    Every marker adds to a text's count and share of marked words. The ``max_markers`` most telling
+    ones also have a feature of their own.
     """
     label = F.when(F.col("toxic") == 1, TOXIC)
     label = label.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN)
@@ -98,16 +103,17 @@ def fit_text_classifier(
         .withColumn("min_hashes", map_texts(_min_hashes, "array<bigint>"))
     )
     varied = texts.replaced_by(_without_near_copies(texts.rows))
-    markers = _find_markers(varied, max_markers)
-    features = map_texts(lambda chunk: _features(chunk, markers).to_arrow(), FEATURES)
+    markers, columns = _find_markers(varied, max_markers)
+    features = map_texts(lambda chunk: _features(chunk, markers, columns).to_arrow(), FEATURES)
     examples = varied.replaced_by(varied.rows.select("label", "draw", features.alias("features")))
-    softmax = optimiser.fit(examples.rows, _N_STATISTIC_FEATURES + len(markers), len(CLASSES))
+    softmax = optimiser.fit(examples.rows, _n_features(columns), len(CLASSES))
     examples.discard()
 
     # Before any label is seen, a text is presumed clean by four to one.
     population = _class_sizes(labelled) + [8, 1, 1]
     offsets = np.log(population / (_class_sizes(examples) + 1))
-    return TextClassifier(markers, softmax, offsets, float(population[CLEAN] / population.sum()))
+    clean_share = float(population[CLEAN] / population.sum())
+    return TextClassifier(markers, columns, softmax, offsets, clean_share)
 
 
 def _class_sizes(table: ScratchTable) -> np.ndarray:
@@ -133,11 +139,15 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
     return lists(np.arange(len(texts) + 1) * _MIN_HASHES, least.ravel().view(np.int64))
 
 
-def _find_markers(examples: ScratchTable, limit: int) -> np.ndarray:
-    """The terms whose texts are toxic too regularly for any of all the terms to be so by chance."""
+def _find_markers(examples: ScratchTable, max_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose texts are toxic too regularly for any of all the terms to be so by chance.
+
+    Returns:
+        The ``markers`` and ``columns`` of a :class:`TextClassifier`.
+    """
     n_toxic = int(_class_sizes(examples)[TOXIC])
     if n_toxic in (0, examples.count):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     toxic, other, base = F.sum("toxic"), F.sum("other"), n_toxic / examples.count
     purity = toxic / (toxic + other)
     log_likelihood_ratio = toxic * F.log(purity / base) + F.zeroifnull(
@@ -152,9 +162,11 @@ def _find_markers(examples: ScratchTable, limit: int) -> np.ndarray:
         "terms",
     )
     telling = terms.rows.filter(F.col("surprise") > np.log(1 + terms.count))
-    markers = telling.orderBy(F.desc("surprise"), "term").limit(limit).toArrow()["term"]
+    ranked = telling.toArrow().sort_by([("surprise", "descending"), ("term", "ascending")])
     terms.discard()
-    return np.sort(markers.to_numpy())
+    hashes = ranked["term"].to_numpy()
+    markers, strongest = np.sort(hashes), np.sort(hashes[:max_columns])
+    return markers, look_up(strongest, np.arange(len(strongest)), markers, -1)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +190,12 @@ def _terms(words: Words) -> np.ndarray:
     return np.stack([form.hashes() for form in forms]).view(np.int64)
 
 
-def _features(texts: pa.Array, markers: np.ndarray) -> SparseRows:
-    """A constant, the steps that each statistic reaches, and the markers that occur."""
+def _n_features(columns: np.ndarray) -> int:
+    return _N_STATISTIC_FEATURES + int(np.count_nonzero(columns >= 0))
+
+
+def _features(texts: pa.Array, markers: np.ndarray, columns: np.ndarray) -> SparseRows:
+    """A constant, the steps that each statistic reaches, and the columns of markers that occur."""
     words = Words.of(texts, ALPHANUMERIC)
     terms, text = _terms(words), owners(words.counts)
     found = look_up(markers, np.arange(len(markers)), terms.ravel(), -1).reshape(terms.shape)
@@ -201,14 +217,15 @@ def _features(texts: pa.Array, markers: np.ndarray) -> SparseRows:
     shares = [*_character_shares(texts), *(tally / n_words for tally in word_tallies)]
     counts = [words.counts, np.bincount(text, words.lengths, len(texts)) / n_words, marked]
 
-    present = np.zeros((len(texts), _N_STATISTIC_FEATURES + len(markers)), bool)
+    present = np.zeros((len(texts), _n_features(columns)), bool)
     present[:, 0] = True
     present[:, 1:_N_STATISTIC_FEATURES] = np.hstack(
         [share[:, None] >= _SHARE_STEPS for share in shares]
         + [number[:, None] >= _COUNT_STEPS for number in counts]
     )
     for marker in found:
-        present[text[marker >= 0], _N_STATISTIC_FEATURES + marker[marker >= 0]] = True
+        row, column = text[marker >= 0], columns[marker[marker >= 0]]
+        present[row[column >= 0], _N_STATISTIC_FEATURES + column[column >= 0]] = True
     indices = np.nonzero(present)[1]
     return SparseRows(bounds_of(present.sum(axis=1)), indices, np.ones(len(indices), np.float32))
 
