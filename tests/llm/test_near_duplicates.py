@@ -1,6 +1,7 @@
 """Near-duplicate groups against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 from unittest import mock
 
@@ -10,7 +11,7 @@ import pytest
 
 from tests.llm.support import lower_ascii, prose, query, spaced_words, table, with_columns_named
 from tests.support import rows_of
-from tillhouse.llm import jobs, linking
+from tillhouse.llm import jobs, linking, signature_join
 from tillhouse.llm.near_duplicates import near_duplicate_groups, one_per_group, similar_pairs
 from tillhouse.llm.shingles import PARITY_WORDS, ShingleSets
 from tillhouse.operators import components
@@ -107,6 +108,41 @@ def test_large_groups_and_shared_passages_are_not_compared_pair_by_pair(spark):
     assert sum(call.args[0].distinct().count() for call in verify.call_args_list) < 10 * len(rows)
 
 
+def test_near_misses_are_not_joined_pair_by_pair_nor_shingle_by_shingle(spark, monkeypatch):
+    words = prose(1, 150).split()
+    # The two excerpts are too short to link, but the least size in a bucket then rules nothing out.
+    texts = [words[:135], words[15:], *([*words, prose(n, 30)] for n in range(2, 302))]
+    rows = list(enumerate(map(" ".join, texts)))
+    frame = type(spark.range(0))
+    join, joined = frame.join, []
+
+    def recorded(left, right, on, how=None):
+        result = join(left, right, on, how)
+        if "signature" in left.columns and "signature" in right.columns:
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(frame, "join", recorded)
+    assert groups_of(spark, rows) == brute_force(rows)
+    assert 0 < sum(joined) < len(rows) * len(words)
+
+
+@pytest.mark.parametrize("one_in", [1, 100, 50_000])
+def test_the_rarest_signatures_stay_whether_none_some_or_all_are_common(spark, monkeypatch, one_in):
+    monkeypatch.setattr(signature_join, "_COMMON_ONE_IN", one_in)
+    chance = random.Random(0)
+    held = [{round(chance.gauss(0, 25)) for _ in range(n % 40)} for n in range(120)]
+    rows = [(n, chance.randint(1, 25), n, 40, list(one)) for n, one in enumerate(held)]
+    members, expected = Counter(signature for one in held for signature in one), []
+    for _, needed, node, size, signatures in rows:
+        ranked = sorted((s for s in signatures if members[s] > 1), key=lambda s: (-members[s], s))
+        centrality = sum(members[s] for s in ranked) / size
+        expected += [(s, node, size, n, centrality) for n, s in enumerate(ranked, 1) if n >= needed]
+    schema = "holder bigint, needed bigint, node bigint, size bigint, signatures array<bigint>"
+    found = signature_join.rarest_signatures(spark.createDataFrame(rows, schema), "signatures")
+    assert rows_of(found) == sorted(expected)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     nine, long = "a b c d e f g h i", prose(3, 60_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Hi  THERE"), (5, "hi\nthere"), (6, "É"), (7, "é")]

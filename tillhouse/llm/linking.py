@@ -113,9 +113,8 @@ def _refined(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     needed = F.ceil((F.col("size") + partner) * percent / (100 + percent)).alias("needed")
     wanted = sets.hint("merge").join(nodes, "node").select(*sets.columns, "size", needed)
     stored = ScratchTable(wanted, "sets").rows
-    postings = stored.select("node", "size", "needed", F.explode("shingles").alias("signature"))
-    members = rarest_signatures(postings.withColumn("holder", F.col("node"))).drop("centrality")
-    return members.join(stored.select("node", "parity"), "node")
+    members = rarest_signatures(stored.withColumn("holder", F.col("node")), "shingles")
+    return members.drop("centrality").join(stored.select("node", "parity"), "node")
 
 
 def _pairs(waiting: DataFrame, is_pivot: Column, hot: DataFrame | None, percent: int) -> DataFrame:
@@ -127,9 +126,10 @@ def _pairs(waiting: DataFrame, is_pivot: Column, hot: DataFrame | None, percent:
         F.col("node").alias("pivot"),
         *(F.col(name).alias(f"pivot_{name}") for name in described),
     )
+    pivots, key = _with_partner_sizes(pivots, waiting, hot, percent), ["signature", "size"]
     sizes = F.col("size") + F.col("pivot_size")
     return (
-        salted_join(waiting, pivots, ["signature"], "inner", hot)
+        salted_join(waiting, pivots, key, "inner", hot and hot_keys(waiting, key))
         .filter(F.col("component") != F.col("pivot_component"))
         .filter(_suffices(F.least("most_shared", "pivot_most_shared"), sizes, percent))
         .filter(~is_pivot | (F.col("pivot") < F.col("node")))
@@ -138,6 +138,27 @@ def _pairs(waiting: DataFrame, is_pivot: Column, hot: DataFrame | None, percent:
     )
 
 
+def _with_partner_sizes(
+    pivots: DataFrame, waiting: DataFrame, hot: DataFrame | None, percent: int
+) -> DataFrame:
+    """Each pivot with every ``size`` at which its bucket may hold a new partner for it.
+
+    All members of one size are ruled out in one step, however many they are, if the best of them
+    shares too little or if they are connected to the pivot already.
+    """
+    by_size = waiting.groupBy("signature", "size").agg(
+        F.max("most_shared").alias("best_shared"),
+        F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole"),
+    )
+    sizes = F.col("size") + F.col("pivot_size")
+    return (
+        salted_join(pivots, by_size, ["signature"], "inner", hot)
+        .filter(~F.col("sole").eqNullSafe(F.col("pivot_component")))
+        .filter(_suffices(F.least("best_shared", "pivot_most_shared"), sizes, percent))
+        .select(*pivots.columns, "size")
+    )
+
+
 def _verify(candidates: DataFrame, sets: DataFrame, percent: int) -> ScratchTable:
     """The pairs of ``pivot`` and ``node`` whose sets are indeed similar."""
     pairs = ScratchTable(candidates.distinct(), "pairs")

@@ -114,8 +114,7 @@ def _sketch_join(
         "candidates",
     )
     sets = ScratchTable(_whole_sets(documents, candidates.rows, width), "sets")
-    postings = candidates.rows.withColumn("signature", F.explode("signatures"))
-    members = candidates.replaced_by(rarest_signatures(postings.drop("document", "signatures")))
+    members = candidates.replaced_by(rarest_signatures(candidates.rows, "signatures"))
     return rows, nodes, members, sets
 
 

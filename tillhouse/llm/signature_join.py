@@ -9,19 +9,36 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import chain, run_starts, scaled
+from tillhouse.llm.arrays import (
+    bounds_of,
+    chain,
+    lists,
+    look_up,
+    owners,
+    ranges,
+    records,
+    run_starts,
+    scaled,
+    sizes_of,
+    slices,
+)
 from tillhouse.llm.parcels import pack, unpack
 from tillhouse.llm.shingles import ShingleSets
 from tillhouse.llm.words import chunks
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
+from tillhouse.operators.skew import hot_keys_by_count
 from tillhouse.runtime.scratch import ScratchTable
+from tillhouse.runtime.sizes import fits_broadcast
 from tillhouse.session import shuffle_partitions
 
 _SHINGLES_PER_BUCKET = 2_000_000
 _CHUNK_BYTES = 2 << 20
+# A signature is common if it makes up over one in so many postings, which fewer than so many can.
+_COMMON_ONE_IN = 50_000
+_REST = "kept array<bigint>, given_up bigint, given_up_members bigint"
 
 
 def shared_signatures(documents: DataFrame, n_shingles: int, width: int, percent: int) -> DataFrame:
@@ -39,30 +56,78 @@ def shared_signatures(documents: DataFrame, n_shingles: int, width: int, percent
     )
 
 
-def rarest_signatures(postings: DataFrame) -> DataFrame:
-    """Thin out ``postings`` (signature, holder, needed, node, size) without losing a similar pair.
+def rarest_signatures(sketches: DataFrame, column: str) -> DataFrame:
+    """Thin out the signatures that ``sketches`` (holder, needed, node, size) list in ``column``.
 
     A similar pair shares at least ``needed`` signatures, so it still shares one after each side
     has given up its ``needed - 1`` commonest. That is what keeps boilerplate out of the join.
 
+    The signatures of large groups are few, so each task gets their counts and gives them up where
+    they lie. Only the rest become rows, and are ranked after a join with all the counts.
+
     Returns:
         ``signature``, ``node`` and ``size``; the ``most_shared`` with a set that has no rarer
         signature of the node's; and the node's ``centrality``, which grows with how many sets
         agree with it in how much.
     """
-    buckets = postings.groupBy("signature").agg(F.count("*").alias("members"))
-    stored = ScratchTable(buckets.filter(F.col("members") > 1), "buckets")
+    counted = sketches.select(F.explode(column).alias("signature")).groupBy("signature").count()
+    buckets = ScratchTable(
+        counted.filter(F.col("count") > 1), "buckets", total=F.zeroifnull(F.sum("count"))
+    )
+    total = buckets.measures["total"]
+    common = buckets.rows.filter(F.col("count") > total // _COMMON_ONE_IN)
+    postings = (
+        sketches.withColumn("rest", _without_common(column, common))
+        .select("holder", "needed", "node", "size", "rest.*")
+        .withColumn("signature", F.explode("kept"))
+        .drop("kept")
+    )
+    if fits_broadcast(buckets.rows):
+        postings = postings.join(F.broadcast(buckets.rows), ["signature"])
+    else:
+        hot = hot_keys_by_count(buckets.rows, ["signature"], total)
+        postings = salted_join(postings, buckets.rows, ["signature"], "inner", hot)
+
     sketch = Window.partitionBy("holder", "node")
-    place = F.row_number().over(sketch.orderBy(F.desc("members"), "signature"))
-    centrality = F.sum("members").over(sketch) / F.col("size")
+    place = F.col("given_up") + F.row_number().over(sketch.orderBy(F.desc("count"), "signature"))
+    centrality = (F.col("given_up_members") + F.sum("count").over(sketch)) / F.col("size")
     return (
-        lookup_join(postings, stored.rows, ["signature"], "inner")
-        .withColumns({"most_shared": place.cast("bigint"), "centrality": centrality})
+        postings.withColumns({"most_shared": place, "centrality": centrality})
         .filter(F.col("most_shared") >= F.col("needed"))
         .select("signature", "node", "size", "most_shared", "centrality")
     )
 
 
+def _without_common(column: str, common: DataFrame) -> Column:
+    """What is ``kept`` of ``column`` when up to ``needed - 1`` of the ``common`` ones have gone."""
+    table = common.toArrow().sort_by("signature")
+    keys, counts = table["signature"].to_numpy(), table["count"].to_numpy()
+
+    def thin(signatures: pa.Array, spare: pa.Array) -> pa.Array:
+        parts = slices(8 * sizes_of(signatures), _CHUNK_BYTES)
+        return pa.concat_arrays([_give_up(signatures[n], spare[n], keys, counts) for n in parts])
+
+    return F.arrow_udf(thin, _REST).asNondeterministic()(column, F.col("needed") - 1)
+
+
+def _give_up(
+    signatures: pa.Array, spare: pa.Array, common: np.ndarray, counts: np.ndarray
+) -> pa.StructArray:
+    """Take from each list up to ``spare`` of the sorted ``common`` signatures, commonest first."""
+    sizes, flat = sizes_of(signatures), signatures.flatten().to_numpy()
+    sketch, members = owners(sizes), look_up(common, counts, flat, 0)
+    found = np.flatnonzero(members)
+    found = found[np.lexsort((flat[found], -members[found], sketch[found]))]
+    n_found = np.bincount(sketch[found], minlength=len(sizes))
+    given_up = np.minimum(n_found, spare.to_numpy())
+    gone = found[ranges(bounds_of(n_found)[:-1], given_up)]
+    return records(
+        kept=lists(bounds_of(sizes - given_up), np.delete(flat, gone)),
+        given_up=given_up,
+        given_up_members=np.diff(bounds_of(members[gone])[bounds_of(given_up)]),
+    )
+
+
 def _send(
     batches: Iterator[pa.RecordBatch], width: int, percent: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
