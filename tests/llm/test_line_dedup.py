@@ -1,11 +1,13 @@
 """Line dedup against trying every run of every document."""
 
 import random
+from unittest import mock
 
 import pytest
 
-from tests.llm.support import prose, spaced_words, table, with_columns_named
+from tests.llm.support import prose, spaced_words, table, with_columns_named, write_corpus
 from tests.support import rows_of
+from tillhouse.llm import line_dedup, tables
 from tillhouse.llm.line_dedup import remove_repeated_lines
 
 
@@ -50,6 +52,19 @@ def texts_after(spark, rows, **options):
     return rows_of(cut.select("doc_id", "text"))
 
 
+def shuffled_texts(plan):
+    """How many rows with a text went through the shuffles of a plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_texts(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_texts(plan.plan())
+    children = plan.children()
+    below = sum(shuffled_texts(children.apply(n)) for n in range(children.size()))
+    if plan.nodeName() == "Exchange" and "text" in plan.schema().fieldNames():
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
 @pytest.mark.parametrize(("min_lines", "min_words"), [(3, 50), (5, 12), (1, 50)])
 def test_matches_brute_force(spark, at_scale, min_lines, min_words):
     chance = random.Random(min_lines)
@@ -127,3 +142,30 @@ def test_a_passage_goes_from_inside_a_paragraph_however_much_of_the_text_it_is(s
     assert texts_after(spark, rows) == rows
     kept = [rows[0], (2, f"{before} {after}"), (3, "too"), (4, after)]
     assert texts_after(spark, rows, passages=True) == kept
+
+
+def test_texts_that_stay_whole_are_not_shuffled(spark, at_scale, tmp_path):
+    passage, own = prose(0, 60), [(n, prose(n, 60)) for n in range(1, 501)]
+    rows = [(0, passage), *((n, text if n % 25 else f"{text} {passage}") for n, text in own)]
+    documents = tables.read_table(spark, write_corpus(tmp_path, documents=rows), "documents")
+    cut = remove_repeated_lines(documents, passages=True)
+    assert sorted((row.doc_id, row.text) for row in cut.collect()) == [rows[0], *own]
+    assert 20 <= shuffled_texts(cut._jdf.queryExecution().executedPlan()) < 40
+
+
+def test_fingerprints_that_occur_once_stay_out_of_the_joins(spark, at_scale):
+    own = [(n, "\n".join(prose(10 * n + line, 20) for line in range(10))) for n in range(500)]
+    quoting = (500, " ".join(["So", *own[0][1].split()[:60]]))
+    with mock.patch.object(line_dedup, "salted_join", wraps=line_dedup.salted_join) as join:
+        with mock.patch("tillhouse.runtime.scratch.ScratchTable.discard"):
+            assert texts_after(spark, [*own, quoting], passages=True) == [*own, (500, "So")]
+    assert 0 < sum(call.args[0].count() for call in join.call_args_list) < len(own)
+
+
+def test_an_overfull_filter_neither_loses_nor_cuts_a_text(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 3)
+    passage, own = prose(0, 60), [(n // 2, prose(n, 60)) for n in range(1, 201)]
+    quoting = [(doc_id, f"{text} {passage}") for doc_id, text in own[::2]]
+    rows = [(None, passage), (None, None), *quoting, *own[1::2]]
+    kept = rows_of(table(spark, "documents", [*rows[:2], *own]).select("doc_id", "text"))
+    assert texts_after(spark, rows, passages=True) == kept

@@ -32,7 +32,7 @@ from tillhouse.llm.arrays import (
     sizes_of,
 )
 from tillhouse.llm.passages import Passages, outside_copies
-from tillhouse.llm.tables import attach, document_key, select_documents, unused_name
+from tillhouse.llm.tables import attach, document_key, split_by_key, split_documents, unused_name
 from tillhouse.llm.words import Words, map_texts
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.skew import hot_keys_by_count
@@ -88,22 +88,24 @@ def remove_repeated_lines(
     runs = ScratchTable(_extended_matches(lines.rows, long), "runs")
     cuts = runs.replaced_by(_later_lines(runs.rows))
     if search:
-        copies = cuts.rows.select("document", "copies")
-        windows = ScratchTable(_extended_phrases(documents, lines.rows, copies, search), "runs")
+        matches = _replaced_by_phrase_matches(lines, cuts)
+        windows = matches.replaced_by(_extended_phrases(documents, matches, search))
         later = windows.replaced_by(_later_runs(windows.rows)).rows.toDF("document", "passages")
         found = cuts.rows.join(later, "document", "full")
     else:
+        lines.discard()
         found = cuts.rows.withColumn("passages", F.slice("runs", 1, 0))
     cuts = cuts.replaced_by(found.select("document", F.struct("runs", "passages").alias("removed")))
-    lines.discard()
 
-    marked = attach(documents, document_key(), cuts.rows)
+    affected, whole = split_documents(documents, cuts)
+    marked = attach(affected, document_key(), cuts.rows)
     name = unused_name(marked)
     affected_text = F.when(F.col("removed").isNotNull(), F.col("text"))
     stretches = F.flatten(F.array_compact(F.array("removed.runs", "removed.passages")))
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()(affected_text, stretches)
     results = {"text": F.coalesce(F.col(name)["text"], "text"), "removed": F.col(name)["removed"]}
-    return marked.withColumn(name, cut).withColumns(results).drop(name)
+    shortened = marked.withColumn(name, cut).withColumns(results).drop(name)
+    return shortened.union(whole.withColumn("removed", F.array().cast(_STRETCHES)))
 
 
 def _extended_matches(lines: DataFrame, long: "_LongRuns") -> DataFrame:
@@ -119,28 +121,30 @@ def _extended_matches(lines: DataFrame, long: "_LongRuns") -> DataFrame:
     return extended.select("document", F.inline("runs"))
 
 
-def _extended_phrases(
-    documents: DataFrame, lines: DataFrame, copies: DataFrame, search: Passages
-) -> DataFrame:
+def _replaced_by_phrase_matches(lines: ScratchTable, cuts: ScratchTable) -> ScratchTable:
+    """Store the :func:`_matches` of phrases with the ``copies`` in ``cuts``; discard ``lines``."""
+    copies = cuts.rows.select("document", "copies")
+    copying, others = split_by_key(lines.rows.select("document", "phrases"), "document", cuts)
+    marked = copying.join(copies, "document", "left").unionByName(others, allowMissingColumns=True)
+    remaining = F.arrow_udf(outside_copies, _PHRASES).asNondeterministic()("phrases", "copies")
+    phrases = lines.replaced_by(marked.select("document", remaining.alias("phrases")))
+    positions = phrases.rows.select("document", F.inline("phrases").alias("print", "place"))
+    return phrases.replaced_by(_matches(positions).join(copies, "document", "left"))
+
+
+def _extended_phrases(documents: DataFrame, matches: ScratchTable, search: Passages) -> DataFrame:
     """The windows around each phrase that is a fingerprint twice, except those within a copy.
 
     A copied document is one copy from end to end, so few texts have to be read again.
     """
-    remaining = F.arrow_udf(outside_copies, _PHRASES).asNondeterministic()("phrases", "copies")
-    phrases = ScratchTable(
-        lines.join(copies, "document", "left").select("document", remaining.alias("phrases")),
-        "phrases",
-    )
-    positions = phrases.rows.select("document", F.inline("phrases").alias("print", "place"))
-    matches = phrases.replaced_by(_matches(positions).join(copies, "document", "left"))
 
     def extend(texts: pa.Array, matched: pa.Array, its_copies: pa.Array) -> pa.Array:
         return search.extend(texts, matched, its_copies)
 
     windows = F.arrow_udf(extend, _RUNS).asNondeterministic()("text", "matched", "copies")
+    matching, _ = split_documents(documents.select("doc_id", "text"), matches)
     return (
-        select_documents(documents.select("doc_id", "text"), matches, "semi")
-        .join(matches.rows.hint("shuffle_hash"), document_key() == F.col("document"))
+        matching.join(matches.rows.hint("shuffle_hash"), document_key() == F.col("document"))
         .select("document", windows.alias("windows"))
         .select("document", F.inline("windows"))
     )
@@ -178,7 +182,10 @@ def _later_runs(runs: DataFrame, *aggregates: Column, position: str = "start") -
 
 
 def _repeated(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """The rows whose ``key`` occurs again, with its ``aggregates``. Frequent keys are salted."""
+    """The rows whose ``key`` occurs again, with its ``aggregates``. Frequent keys are salted.
+
+    Most keys occur once, so their rows are sifted out before the join shuffles anything.
+    """
     counted = rows.groupBy(key).agg(F.count("*").alias("count"), *aggregates)
     total = F.zeroifnull(F.sum("count"))
     repeats = ScratchTable(counted.filter(F.col("count") > 1), "repeats", total=total)
@@ -186,7 +193,8 @@ def _repeated(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     if fits_broadcast(repeats.rows):
         return rows.join(F.broadcast(lookup), key)
     hot = hot_keys_by_count(repeats.rows, [key], repeats.measures["total"])
-    return salted_join(rows, lookup, [key], "inner", hot)
+    candidates, _ = split_by_key(rows, key, repeats)
+    return salted_join(candidates, lookup, [key], "inner", hot)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """The corpus tables, and how results find their way back to the rows of a table of documents."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ SCHEMAS = {
 
 # A document key has 16 bytes, so this many are safe to broadcast.
 MAX_BROADCAST_KEYS = 500_000
+_KEYS_PER_FILTER_WORD = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +45,31 @@ def select_documents(documents: DataFrame, keys: ScratchTable, how: str) -> Data
     return documents.join(listed, document_key() == F.col(name), how)
 
 
+def split_documents(documents: DataFrame, keys: ScratchTable) -> tuple[DataFrame, DataFrame]:
+    """The ``documents`` that may be a ``document`` in ``keys``, and those that surely are not."""
+    return split_by_key(documents, "doc_id", keys, "document.doc_id")
+
+
+def split_by_key(
+    rows: DataFrame, key: str, keys: ScratchTable, listed_as: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be in ``keys``, and those whose key surely is not.
+
+    ``rows`` is not shuffled: a Bloom filter is broadcast, as a bounded table of 64-bit words. It
+    lets through a few unlisted keys, and more once there are many millions, so an exact join has
+    to follow. ``listed_as`` names the column of ``keys``, of the same type, if it is not ``key``.
+    """
+    n_words = min(1 + keys.count // _KEYS_PER_FILTER_WORD, MAX_BROADCAST_KEYS)
+    name = unused_name(rows)
+    word, bits = _filter_bits(listed_as or key, n_words)
+    words = keys.rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    listed = F.broadcast(words.select(F.struct("*").alias(name)))
+    word, bits = _filter_bits(key, n_words)
+    unset = bits.bitwiseAND(F.bitwise_not(F.col(name)["bits"]))
+    passes = (word == F.col(name)["word"]) & (unset == 0)
+    return rows.join(listed, passes, "semi"), rows.join(listed, passes, "anti")
+
+
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add to ``rows`` the columns of ``results``, whose first column holds each ``key`` once.
 
@@ -66,3 +94,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column, longer than that of any column of ``rows``."""
     return "_working".ljust(1 + max(map(len, rows.columns)), "_")
+
+
+def _filter_bits(key: str, n_words: int) -> tuple[Column, Column]:
+    """The word of the filter that a key, null included, falls into, and its four bits in it."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    return F.pmod(hashed, F.lit(n_words)), bits
