@@ -97,6 +97,31 @@ def test_risk_signals_have_no_hindsight(spark, tmp_path):
         ]
 
 
+def test_risk_signals_with_nulls_repeats_and_late_events(spark, at_both_scales, tmp_path):
+    now, purchase = at(days=30), partial(event, event_type="purchase", amount=Decimal(5))
+    events = [
+        *[purchase(n, at(days=29, minutes=n), device_id=n % 2) for n in range(20)],
+        purchase(20, at(days=29), amount=Decimal(-3), received_ts=None),
+        purchase(21, at(days=29), amount=None),
+        purchase(22, at(days=20), device_id=2, received_ts=at(days=29)),
+        purchase(23, None, device_id=3, received_ts=at(days=29)),
+        purchase(24, at(days=29), device_id=4, account_id=None),
+        purchase(25, at(), device_id=5, account_id=2, received_ts=at(days=28)),
+    ]
+    placed = [(1, 1, None), (None, 1, at()), (2, 1, now), (2, 1, now), (3, 1, at(days=60))]
+    placed += [(4, None, at()), (5, None, now), (6, 2, now)]
+    orders = [checkout(n, time, account_id=owner) for n, owner, time in placed]
+    data_dir = write_tables(tmp_path, activity_log=events * 2, checkouts=orders)
+    minute, day = 60_000_000, 86_400_000_000
+    assert rows_of(checkout_risk_signals(spark, data_dir)) == [
+        (1, 1, 0, 0, 0, 0, None),
+        *[(2, 1, 22, 2, 102, 0, day - 19 * minute)] * 2,
+        (3, 1, 0, 0, 0, 2, 31 * day - 19 * minute),
+        *[(n, None, 0, 0, 0, 0, None) for n in (4, 5)],
+        (6, 2, 0, 0, 0, 0, 30 * day),
+    ]
+
+
 def test_a_release_coarsens_until_groups_are_large_enough(spark, tmp_path):
     # The day of March 2024, the market and the account of each checkout.
     placed = [(4, "x", 1), (4, "x", 2), (4, "x", None), (5, "x", 3), (10, "x", 4), (5, None, 5)]

@@ -67,12 +67,22 @@ def test_the_date_range_reaches_the_scan(plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "table", "most"),
-    [("order_quality_report", "lineitem", 4), ("products_bought_together", "checkouts", 1)],
+    [
+        ("order_quality_report", "lineitem", 4),
+        ("products_bought_together", "checkouts", 1),
+        ("checkout_risk_signals", "checkouts", 1),
+    ],
 )
 def test_a_large_table_is_scanned_few_times(plans_run_by, at_scale, name, table, most):
     assert 0 < len(re.findall(rf"Location: .*/{table}\.parquet", plans_run_by(name))) <= most
 
 
+def test_risk_signals_pass_over_their_intermediate_tables_few_times(plans_run_by, at_scale):
+    # Each of two orderings samples, scans and sums up its blocks; one more pass stores arrivals.
+    scans = re.findall(r"Location: .*/timeline-", plans_run_by("checkout_risk_signals"))
+    assert 0 < len(scans) <= 7
+
+
 def test_payloads_are_never_a_shuffle_key(plans_run_by):
     keys = re.findall(r"hashpartitioning\(.*", plans_run_by("stream_dedup_events"))
     assert any("event_id" in key for key in keys) and not any("payload" in key for key in keys)

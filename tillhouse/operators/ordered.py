checkout_risk_signals: pass over events and checkouts fewer times

Symptom: The job read 26.0 million rows for 1.8 million rows of input.
Evidence: Each window scanned the events by itself, checkouts were scanned twice, and a stored timeline of 3.8 million rows was read four times. Two passes only counted rows whose number was already known.
Fix: Store one arrival row per event and derive its expiries while reading. Scan checkouts once, and give KeyOrder the known row count through an optional argument.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 637 -> 754 s, shuffle 1.80 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.35 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 2322 -> 1724 s, shuffle 11.05 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 22.11 -> 14.08 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 757 -> 748 s, shuffle 1.88 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.72 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -27,13 +27,16 @@ class KeyOrder:
     The cuts come from a sample of ``rows``. They suit any table that has the ``key`` and
     ``order`` columns, so they can be planned on a cheap scan and used after a costly step such
     as removing copies. The order is ascending with nulls first; null is a key like any other.
-    Without ``key`` columns, all rows form one sequence.
+    Without ``key`` columns, all rows form one sequence. Giving the rough number of ``rows`` as
+    ``total`` spares the pass that counts them.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], total: int | None = None
+    ) -> None:
         self.key = list(key)
         self.order = list(order)
-        self._cuts = self._plan_cuts(rows)
+        self._cuts = self._plan_cuts(rows, total)
 
     @property
     def has_cuts(self) -> bool:
@@ -120,8 +123,8 @@ class KeyOrder:
     def _place_if_set(self, name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct(*self.order))
 
-    def _plan_cuts(self, rows: DataFrame) -> DataFrame | None:
-        sample = sample_blocks(rows.select(*self.key, *self.order))
+    def _plan_cuts(self, rows: DataFrame, total: int | None) -> DataFrame | None:
+        sample = sample_blocks(rows.select(*self.key, *self.order), total)
         if sample is None:
             return None
         place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.order))

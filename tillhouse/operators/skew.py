@@ -28,12 +28,14 @@ class BlockSample:
     per_block: int
 
 
-def sample_blocks(rows: DataFrame) -> BlockSample | None:
+def sample_blocks(rows: DataFrame, total: int | None = None) -> BlockSample | None:
     """Sample ``rows`` to plan their division; None if together they fill only one block.
 
-    The sample decides where work is done, never what it returns.
+    The sample decides where work is done, never what it returns. So does ``total``, the rough
+    number of rows, which are counted if it is not given.
     """
-    total = rows.count()
+    if total is None:
+        total = rows.count()
     block = _block_rows(rows.sparkSession, total)
     if total <= block:
         return None

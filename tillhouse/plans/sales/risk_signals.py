@@ -6,6 +6,7 @@ those changes, read off wherever a checkout lies between them.
 """
 
 from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tillhouse.sources.tables import read_table
 
 _DAY_MICROS = 86_400_000_000
 _TOTALS = "events_24h", "devices_7d", "spend_28d", "earlier_checkouts"
+_WINDOW_DAYS = {"events_24h": 1, "spend_28d": 28}
 
 
 def checkout_risk_signals(
@@ -36,21 +38,15 @@ def checkout_risk_signals(
         "checkout_id", "account_id", epoch_micros(F.col("placed_ts")).alias("time")
     )
     events = _known_events(read_table(spark, data_dir, "activity_log"))
-    # An event that comes too late for the shortest window can still be the latest one known.
-    overdue = events.rows.filter(F.col("known") >= F.col("happened") + _DAY_MICROS)
-    changes = [
-        overdue.withColumn("time", F.col("known")),
-        _while_in_window(events.rows, 1, events_24h=F.lit(1)),
-        _while_in_window(events.rows.dropna(subset="spend"), 28, spend_28d=F.col("spend")),
-        _device_changes(events.rows),
-        checkouts.dropna().select("account_id", "time", F.lit(1).alias("earlier_checkouts")),
-    ]
-    both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes, checkouts)
+    entries = [_arrivals(events.rows), _device_changes(events), _read_and_counted(checkouts)]
+    both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
     # At equal times a checkout comes first, so a change takes effect just after its moment.
     is_change = F.col("checkout_id").isNull().alias("is_change")
     timeline = events.replaced_by(both.select(*checkouts.columns, is_change, "happened", *_TOTALS))
-    summed = KeyOrder(timeline.rows, ["account_id"], ["time", "is_change"]).scan(
-        timeline.rows,
+    # Expiries follow from the arrivals, so they are made while reading and never stored.
+    changes = _with_expiries(timeline.rows)
+    summed = KeyOrder(changes, ["account_id"], ["time", "is_change"], timeline.count).scan(
+        changes,
         totals={name: F.col(name) for name in _TOTALS},
         maxima={"latest": F.col("happened")},
     )
@@ -74,18 +70,61 @@ def _known_events(log: DataFrame) -> ScratchTable:
     return ScratchTable(events.distinct().drop("event_id"), "timeline")
 
 
-def _while_in_window(events: DataFrame, days: int, **values: Column) -> DataFrame:
-    """For each event known in time, a row that adds ``values`` and one that takes them off."""
-    expires = F.col("happened") + days * _DAY_MICROS
+def _expiry(days: Column | int) -> Column:
+    return F.col("happened") + days * _DAY_MICROS
+
+
+def _arrivals(events: DataFrame) -> DataFrame:
+    """A row for each event, with what it adds to the windows for which it is known in time.
+
+    An event that comes too late for all of them can still be the latest one known.
+    """
+    values = {"events_24h": F.lit(1), "spend_28d": F.col("spend")}
+    added = [
+        F.when(F.col("known") < _expiry(days), values[name]).alias(name)
+        for name, days in _WINDOW_DAYS.items()
+    ]
+    return events.select("account_id", F.col("known").alias("time"), "happened", *added)
+
+
+def _with_expiries(entries: DataFrame) -> DataFrame:
+    """Each entry, at an age of 0 days, and a row that takes it off each window that it added to."""
+    ends = [F.when(F.col(name).isNotNull(), days) for name, days in _WINDOW_DAYS.items()]
+    aged = entries.withColumn("age", F.explode(F.array(F.lit(0), *ends))).dropna(subset="age")
+    age = F.col("age")
+    signed = {
+        name: F.when(age == 0, F.col(name)).when(age == days, -F.col(name))
+        for name, days in _WINDOW_DAYS.items()
+    }
+    time = F.when(age == 0, F.col("time")).otherwise(_expiry(age))
+    happened = F.when(age == 0, F.col("happened"))
+    return aged.withColumns({"time": time, "happened": happened} | signed).drop("age")
+
+
+def _read_and_counted(checkouts: DataFrame) -> DataFrame:
+    """For each checkout, the row where its signals are read and a change that counts it."""
+    counts = F.col("counts")
+    is_complete = reduce(and_, map(F.isnotnull, checkouts.columns))
+    twice = checkouts.withColumn("counts", F.explode(F.lit([False, True])))
+    return twice.filter(~counts | is_complete).select(
+        F.when(~counts, F.col("checkout_id")).alias("checkout_id"),
+        "account_id",
+        "time",
+        F.when(counts, 1).alias("earlier_checkouts"),
+    )
+
+
+def _while_in_window(events: DataFrame, days: int) -> DataFrame:
+    """For each event known in time, a row with ``sign`` 1 as it enters and -1 as it leaves."""
+    expires = _expiry(days)
     signed = events.filter(F.col("known") < expires).withColumn("sign", F.explode(F.lit([1, -1])))
-    time = F.when(F.col("sign") > 0, F.col("known")).otherwise(expires)
-    return signed.withColumns({"time": time} | {n: F.col("sign") * v for n, v in values.items()})
+    return signed.withColumn("time", F.when(F.col("sign") > 0, F.col("known")).otherwise(expires))
 
 
-def _device_changes(events: DataFrame) -> DataFrame:
+def _device_changes(events: ScratchTable) -> DataFrame:
     """The moments when a device's number of events in the window rises from or falls to 0."""
-    uses = _while_in_window(events.dropna(subset="device_id"), 7)
-    order = KeyOrder(uses, ["account_id", "device_id"], ["time"])
+    uses = _while_in_window(events.rows.dropna(subset="device_id"), 7)
+    order = KeyOrder(uses, ["account_id", "device_id"], ["time"], 2 * events.count)
     counted = order.scan(uses, totals={"uses": F.col("sign")})
     turns = (F.col("uses") == 0) | (F.col("uses") == F.col("sign"))
     return counted.filter(turns).select("account_id", "time", F.col("sign").alias("devices_7d"))
