@@ -5,8 +5,9 @@ from itertools import groupby
 from unittest import mock
 
 import pytest
+from pyspark.sql import Observation
 
-from tests.support import file_stamps, in_order, rows_of, stopping_at
+from tests.support import at, event, file_stamps, in_order, rows_of, stopping_at, write_tables
 from tillhouse.plans.activity import compaction
 from tillhouse.plans.activity.compaction import CompactingEventTable, activity_table_compaction
 from tillhouse.runtime import files
@@ -63,3 +64,43 @@ def test_files_that_lack_rows_do_not_take_over(stored):
         with pytest.raises(compaction.CompactionError):
             table.compact(FILE_ROWS)
     assert events_in(table.read()) == expected
+
+
+@pytest.fixture
+def odd_month(spark, tmp_path):
+    """Like :func:`stored`, for 120 rows of one month with nulls, empty text and many copies."""
+    rows = [event(n, at(days=n % 3), account_id=n % 4 or None) for n in range(90)]
+    rows += [event(90, None, received_ts=at(), account_id=None, payload="")] * 30
+    events = read_table(spark, write_tables(tmp_path / "data", activity_log=rows), "activity_log")
+    table = CompactingEventTable(spark, str(tmp_path / "table"))
+    table.store(events)
+    return table, rows_of(events)
+
+
+def test_small_files_are_checked_while_they_are_rewritten(odd_month):
+    table, expected = odd_month
+    with mock.patch.object(compaction, "_fingerprint", wraps=compaction._fingerprint) as passes:
+        table.compact(40)
+    (only,) = passes.call_args_list
+    assert not any("/small/" in path for path in only.args[0].inputFiles())
+    rows = rows_of(table.read())
+    keys = [(row[6], row[3]) for row in rows]
+    assert events_in(table.read()) == expected and keys == in_order(keys)
+    sizes = {file: len(list(its_rows)) for file, its_rows in groupby(rows, lambda row: row[1])}
+    assert list(sizes) == list(range(1, len(sizes) + 1))
+    assert max(sizes.values()) <= 40 and len(sizes) <= 6
+
+
+def test_files_with_a_changed_value_do_not_take_over(odd_month):
+    table, _ = odd_month
+    read = compaction.read_folders
+    with mock.patch.object(compaction, "read_folders", lambda *given: read(*given).fillna("")):
+        with pytest.raises(compaction.CompactionError):
+            table.compact(1000)
+
+
+def test_a_retried_task_raises_no_false_alarm(odd_month):
+    table, expected = odd_month
+    with mock.patch.object(Observation, "get", {"rows": 240, "hashes": 0}):
+        table.compact(1000)
+    assert events_in(table.read().dropna(subset="file_number")) == expected

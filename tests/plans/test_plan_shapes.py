@@ -83,6 +83,14 @@ def test_risk_signals_pass_over_their_intermediate_tables_few_times(plans_run_by
     assert 0 < len(scans) <= 7
 
 
+def test_compaction_reads_each_month_of_small_files_once(plans_run_by):
+    plans = plans_run_by("activity_table_compaction")
+    scan = r"Location: .*/small/received_date=(\d+-\d+).*\n(?:.+\n)*?ReadSchema: .*payload"
+    months = re.findall(scan, plans)
+    assert months and len(months) == len(set(months))
+    assert "PushedAggregation: [COUNT(*)]" in plans
+
+
 def test_payloads_are_never_a_shuffle_key(plans_run_by):
     keys = re.findall(r"hashpartitioning\(.*", plans_run_by("stream_dedup_events"))
     assert any("event_id" in key for key in keys) and not any("payload" in key for key in keys)

@@ -19,6 +19,9 @@ IS_CUT = "_is_cut"
 _CUTS = "_cuts"
 # Catalyst traces a join key back by substitution, which triples it with every inlined step.
 _INLINED_STEPS = 4
+_SAMPLED_PER_RANGE = 2_000
+_MOST_SAMPLED = 3_000_000
+_SEED = 1
 
 
 class KeyOrder:
@@ -136,6 +139,31 @@ class KeyOrder:
         )
 
 
+class EvenRanges(KeyOrder):
+    """A table of ``total`` rows as one sequence, cut into ``ranges`` blocks of about equal size.
+
+    ``repartitionByRange`` finds its cuts by running its whole input a second time. These come
+    from the ``order`` columns alone, and a single range needs no sample.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], total: int, ranges: int) -> None:
+        self.ranges = ranges
+        super().__init__(rows, [], order, total)
+
+    def _plan_cuts(self, rows: DataFrame, total: int) -> DataFrame | None:
+        if self.ranges == 1:
+            return None
+        wanted = min(_SAMPLED_PER_RANGE * self.ranges, _MOST_SAMPLED, total)
+        sample = rows.select(*self.order).sample(wanted / total, _SEED)
+        return pinned(
+            sample.withColumn("_range", F.ntile(self.ranges).over(Window.orderBy(*self.order)))
+            .filter(F.col("_range") < self.ranges)
+            .groupBy("_range")
+            .agg(F.max(F.struct(*self.order)).alias("_end"))
+            .agg(F.sort_array(F.collect_list("_end")).alias(_CUTS))
+        )
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, width: Column | int = 1
 ) -> DataFrame:

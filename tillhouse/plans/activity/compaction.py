@@ -6,10 +6,11 @@ from datetime import date
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.events import received_date
+from tillhouse.operators.ordered import BLOCK, EvenRanges
 from tillhouse.runtime import files
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.session import side_by_side
@@ -48,7 +49,11 @@ class CompactingEventTable:
     def compact(self, max_file_rows: int) -> None:
         """Rewrite each month that is still in small files, ordered by account and event."""
         waiting = self._small_dates(self._compacted())
-        rewrites = [partial(self._rewrite, *month, max_file_rows) for month in waiting.items()]
+        counts = self._small.row_counts([day for days in waiting.values() for day in days])
+        rewrites = [
+            partial(self._rewrite, month, days, sum(counts.get(d, 0) for d in days), max_file_rows)
+            for month, days in waiting.items()
+        ]
         side_by_side(self._spark, rewrites)
 
     def read(self) -> DataFrame:
@@ -67,18 +72,23 @@ class CompactingEventTable:
         number, position = F.col("file_number").cast("int"), F.col("row_position").cast("bigint")
         return both.select(month, number, position, *rows.columns)
 
-    def _rewrite(self, month: date, dates: list[date], max_file_rows: int) -> None:
+    def _rewrite(self, month: date, dates: list[date], total: int, max_file_rows: int) -> None:
         """A task gets about a file's worth of rows, so there are under twice the fewest files."""
         rows = self._small.read(dates).drop("received_date")
-        before, name = _fingerprint(rows), f"data/{month}-{uuid4().hex}"
-        folder, tasks = f"{self._folder}/{name}", math.ceil(before.rows / max_file_rows)
-        # The input partition lets a flood of copies be spread over tasks.
-        tagged = rows.withColumn("_origin", F.spark_partition_id())
-        ordered = tagged.repartitionByRange(tasks, *_ORDER, "_origin").sortWithinPartitions(*_ORDER)
-        ordered.drop("_origin").write.option("maxRecordsPerFile", max_file_rows).parquet(folder)
+        before, name = Observation(), f"data/{month}-{uuid4().hex}"
+        folder, tasks = f"{self._folder}/{name}", math.ceil(total / max_file_rows)
+        # The file of origin lets a flood of copies be spread over tasks.
+        tagged = rows.withColumn("_origin", F.xxhash64("_metadata.file_name"))
+        ranges = EvenRanges(tagged, [*_ORDER, "_origin"], total, tasks)
+        blocks = ranges.with_blocks(tagged.observe(before, *_measures(rows)))
+        dealt = blocks.select(*rows.columns, BLOCK).repartitionById(tasks, F.col(BLOCK))
+        ordered = dealt.drop(BLOCK).sortWithinPartitions(*_ORDER)
+        ordered.write.option("maxRecordsPerFile", max_file_rows).parquet(folder)
         for number, part in enumerate(files_in_row_order(self._spark, folder), 1):
             files.publish(self._spark, part, f"{folder}/{number:06}.parquet")
-        if _fingerprint(read_folders(self._spark, [folder], _EVENTS)) != before:
+        after = _fingerprint(read_folders(self._spark, [folder], _EVENTS))
+        # A task that ran twice is observed twice, so a mismatch is settled by reading once more.
+        if after.asDict() != before.get and after != _fingerprint(rows):
             raise CompactionError(f"{folder} does not hold the rows of {month:%Y-%m}")
         files.write_text(self._spark, f"{self._folder}/months/{month}", name)
 
@@ -113,6 +123,10 @@ def activity_table_compaction(
 
 
 def _fingerprint(rows: DataFrame) -> Row:
+    return rows.agg(*_measures(rows)).first()
+
+
+def _measures(rows: DataFrame) -> list[Column]:
     """The number of rows and the sum of their hashes. Hashes skip nulls, hence the flags."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
-    return rows.agg(F.count("*").alias("rows"), F.sum(row_hash)).first()
+    return [F.count("*").alias("rows"), F.sum(row_hash).alias("hashes")]

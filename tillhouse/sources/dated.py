@@ -2,7 +2,7 @@
 
 import secrets
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -36,6 +36,15 @@ class DatedTable:
         """The dates that ``rows`` touch; the calendar bounds their number."""
         return {row[0] for row in rows.select(self.date_column).distinct().collect()}
 
+    def row_counts(self, dates: Dates) -> dict[date | None, int]:
+        """The number of rows on those of ``dates`` that have any, from the files' footers."""
+        # Only Spark's V2 reader does that, and it must not replace the one that others use.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        rows = replace(self, spark=session).read(dates)
+        return dict(rows.groupBy(self.date_column).count().collect())
+
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of ``dates``; the files of other dates are not even listed."""
         if dates is None:
