lookalike_accounts: shuffle each mailbox's variants once

Symptom: The job shuffled 119 MB for 5 MB of account updates.
Evidence: 80 MB of that were deletion variants. A mailbox in search of a match is also a candidate for others, so its variants were made and shuffled on both sides of a join.
Fix: close_texts merges both sides into one table of texts with their role, expands it once and pairs the texts within each variant. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 204 -> 218 s, shuffle 0.97 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 387 -> 340 s, shuffle 5.24 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 369 -> 294 MB; with hot keys, at 1 GB of input CPU 218 -> 214 s, shuffle 0.94 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 359 -> 359 MB.

@@ -1,38 +1,49 @@
 """Joining texts that lie within a few edits of each other, without missing any pair.
 
 Two such texts become equal when at most that many characters are deleted from each, and so do
-their beginnings. Those *variants* are the join keys, and the true distance is checked afterwards.
+their beginnings. Texts meet on those *variants*, and the true distance is checked afterwards.
 See Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries" (2007).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 
 # Keys come from this many characters, which bounds their number. The check reads whole texts.
 _KEY_LENGTH = 64
+# The role of a text that is in both tables is the sum of these.
+_PROBE, _TARGET = 1, 2
 
 
 def close_texts(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
     """The pairs of a ``probe`` and a different ``target`` that are at most ``max_edits`` apart.
 
     Each table has one column of distinct texts. The alphabet then limits how many share a variant.
+    A text that is in both tables is expanded and shuffled only once.
     """
+    tasks = shuffle_partitions(probes.sparkSession)
+    probes = probes.toDF("text").withColumn("role", F.lit(_PROBE))
+    targets = targets.toDF("text").withColumn("role", F.lit(_TARGET))
+    spread = probes.union(targets).repartition(tasks, "text")
+    texts = spread.groupBy("text").agg(F.bit_or("role").alias("role"))
+
+    # Only probes are listed, so a crowd of targets makes no more pairs than a join would.
+    listed = F.collect_list(F.when(F.col("role") != _TARGET, F.col("text")))
     distance = F.levenshtein("probe", "target", max_edits)
     return (
-        _variants(probes.toDF("probe"), max_edits)
-        .join(_variants(targets.toDF("target"), max_edits).hint("merge"), "variant")
+        _variants(texts, max_edits)
+        .repartition(tasks, "variant")
+        .withColumn("probes", listed.over(Window.partitionBy("variant")))
+        .filter(F.col("role") != _PROBE)
+        .select(F.explode("probes").alias("probe"), F.col("text").alias("target"))
         .filter((F.col("probe") != F.col("target")) & (distance > 0))
-        .select("probe", "target")
         .distinct()
     )
 
 
 def _variants(texts: DataFrame, max_edits: int) -> DataFrame:
-    (name,) = texts.columns
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), name)
-    rows = spread.withColumn("rest", F.left(name, F.lit(_KEY_LENGTH)))
+    rows = texts.withColumn("rest", F.left("text", F.lit(_KEY_LENGTH)))
     rows = rows.withColumn("place", F.length("rest") + 1)
     # Deleting from right to left makes each choice of places once. Place 0 deletes nothing.
     place = F.col("place")
@@ -40,4 +51,4 @@ def _variants(texts: DataFrame, max_edits: int) -> DataFrame:
     for _ in range(max_edits):
         earlier = F.sequence(F.lit(0), F.greatest(place - 1, F.lit(0)))
         rows = rows.withColumn("place", F.explode(earlier)).withColumn("rest", without)
-    return rows.select(name, F.xxhash64("rest").alias("variant"))
+    return rows.select(*texts.columns, F.xxhash64("rest").alias("variant"))
